@@ -1,0 +1,200 @@
+"""Rows that a job holds back until event time has moved past them.
+
+Spark's keyed state runs all rows of a key through one task, and nothing flushes it when a bounded input ends. Jobs
+that depend on the order of a key's events, or whose windows overlap hundreds of times, therefore keep their open
+rows in a table. Each micro-batch runs the ordinary batch plan over these and the new rows, emits the results that
+have become final, and carries over the rows that can still matter.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from storepulse.functions.times import micros, shifted
+from storepulse.operators.windows import Windows, clip, merge_pane_counts
+from storepulse.sources.sinks import write_reports, write_table
+from storepulse.sources.storage import cached, exists, touch
+from storepulse.streaming.job import StreamJob
+
+INSTANT = timedelta(microseconds=1)
+
+# What was still open at the end of the input is written as this batch, which a later run replaces.
+_END_OF_INPUT_BATCH = -1
+_BEFORE_ALL_US, _AFTER_ALL_US = -(1 << 62), 1 << 62
+
+
+class CarryOver:
+    """Rows handed from each micro-batch to the next. Two folders take turns, so a replay finds its input intact."""
+
+    def __init__(self, job: StreamJob, name: str, schema: str) -> None:
+        self._job, self._name, self._schema = job, f"state/{name}", schema
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Leave rows for the batch after ``batch_id``."""
+        rows.write.mode("overwrite").parquet(self._job.path(f"{self._name}/turn={batch_id % 2}"))
+
+    def load(self, batch_id: int) -> DataFrame:
+        """The rows left by the batch before ``batch_id``."""
+        return self._job.read(f"{self._name}/turn={(batch_id - 1) % 2}", self._schema)
+
+    def load_both_turns(self) -> DataFrame:
+        """The rows left by the last two batches."""
+        return self._job.read(self._name, self._schema)
+
+
+@dataclass(frozen=True)
+class Step:
+    """One advance of the watermark, in epoch microseconds. All events before the watermark are taken to be in."""
+
+    job: StreamJob
+    batch_id: int
+    previous_us: int
+    watermark_us: int
+
+    def has_passed(self, ts: Column | str) -> Column:
+        """Whether no event at or before ``ts`` is expected any more."""
+        return F.unix_micros(ts) < self.watermark_us
+
+    def just_passed(self, ts: Column | str) -> Column:
+        """Whether this is the one step in which :meth:`has_passed` turns true."""
+        return F.unix_micros(ts).between(self.previous_us, self.watermark_us - 1)
+
+    def emit(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append rows to a named output, and return them as written."""
+        return write_table(rows, self._folder(name))
+
+    def emit_routed(self, names: Sequence[str], rows: DataFrame, route: Column) -> None:
+        """Append each row to the one of the named outputs that ``route`` gives for it."""
+        with cached(rows):
+            for name in names:
+                self.emit(name, rows.where(route == name))
+
+    def emit_reports(self, reports: DataFrame) -> None:
+        """Append per-window text blocks to the output ``reports``."""
+        write_reports(reports, self._folder("reports"))
+
+    def _folder(self, name: str) -> str:
+        return self.job.path(f"{name}/batch={self.batch_id}")
+
+
+class OpenRows:
+    """The held-back rows of a job.
+
+    ``settle(rows, step)`` emits the results that the step makes final and returns the rows to keep. On a backlog
+    the watermark stands still, so rows are only set down and settled once, at the end of the input.
+
+    The watermark follows the slowest of ``clocks``, one event-time column per input, at a distance of ``delay``.
+    With ``settle_every_batch`` a backlog is settled batch by batch too, for jobs whose ``settle`` merges rows.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        schema: str,
+        delay: timedelta,
+        settle: Callable[[DataFrame, Step], DataFrame],
+        clocks: Sequence[Column | str] = ("ts",),
+        settle_every_batch: bool = False,
+    ) -> None:
+        self._job, self._schema, self._delay, self._settle, self._clocks = job, schema, delay, settle, clocks
+        self._settle_every_batch = settle_every_batch or job.options.live
+        self._kept = CarryOver(job, "open", schema)
+        self._progress = CarryOver(job, "progress", "batch_id bigint, watermark_us bigint, latest_us array<bigint>")
+        self._has_ended_before = exists(job.spark, job.path("state/_ENDED"))
+        job.at_end_of_input(self._flush)
+
+    def take(self, events: DataFrame, batch_id: int) -> None:
+        """Hold a micro-batch of events as they are, apart from the late ones."""
+        self.hold(self.without_late(events, batch_id), events, batch_id)
+
+    def without_late(self, events: DataFrame, batch_id: int, due: Column | str = "ts") -> DataFrame:
+        """Divert the events whose ``due`` time the watermark had already passed to the output ``late``."""
+        progress = self._last_progress(before=batch_id)
+        if progress is None:
+            return events
+        is_late = F.unix_micros(due) < progress.watermark_us
+        self._job.append("late", events.where(is_late), batch_id)
+        return events.where(~is_late)
+
+    def hold(self, rows: DataFrame, events: DataFrame, batch_id: int) -> None:
+        """Add the rows derived from a micro-batch, and settle what the times of its ``events`` allow."""
+        progress = self._last_progress(before=batch_id)
+        if progress is None and not self._settle_every_batch:
+            self._job.append("state/backlog", rows, batch_id)
+            return
+
+        held = self._held(progress)
+        if self._has_ended_before:
+            self._settle_to_end(held.limit(0), progress)
+            self._has_ended_before = False
+
+        previous_us = progress.watermark_us if progress else _BEFORE_ALL_US
+        latest_us = progress.latest_us if progress else [_BEFORE_ALL_US] * len(self._clocks)
+        if self._job.options.live:
+            times = zip(self._clocks, latest_us, strict=True)
+            latest_us = list(events.agg(*(F.greatest(F.max(F.unix_micros(ts)), F.lit(us)) for ts, us in times)).first())
+        step = Step(self._job, batch_id, previous_us, max(previous_us, min(latest_us) - micros(self._delay)))
+
+        self._kept.save(self._settle(held.unionByName(rows.select(*held.columns)), step), batch_id)
+        self._save_progress(step, latest_us)
+
+    def _flush(self) -> None:
+        touch(self._job.spark, self._job.path("state/_ENDED"))
+        progress = self._last_progress()
+        self._settle_to_end(self._held(progress), progress)
+
+    def _settle_to_end(self, rows: DataFrame, progress: Row | None) -> None:
+        """Replace the results emitted at the end of the input with those of ``rows``, and leave the state as it is."""
+        previous_us = progress.watermark_us if progress else _BEFORE_ALL_US
+        self._settle(rows, Step(self._job, _END_OF_INPUT_BATCH, previous_us, _AFTER_ALL_US))
+
+    def _held(self, progress: Row | None) -> DataFrame:
+        return self._kept.load(progress.batch_id + 1) if progress else self._job.read("state/backlog", self._schema)
+
+    def _last_progress(self, before: int | None = None) -> Row | None:
+        recorded = [row for row in self._progress.load_both_turns().collect() if before is None or row.batch_id < before]
+        return max(recorded, key=lambda row: row.batch_id, default=None)
+
+    def _save_progress(self, step: Step, latest_us: list[int]) -> None:
+        progress = self._job.spark.range(0, 1, numPartitions=1).select(
+            F.lit(step.batch_id).cast("bigint").alias("batch_id"),
+            F.lit(step.watermark_us).cast("bigint").alias("watermark_us"),
+            F.lit(latest_us).cast("array<bigint>").alias("latest_us"),
+        )
+        self._progress.save(progress, step.batch_id)
+
+
+class OpenWindows:
+    """The panes of the sliding windows that have not closed yet.
+
+    ``to_panes`` aggregates a micro-batch of events, and ``publish(panes, step)`` gets the panes cut to the windows
+    that close in a step. A late event still counts in those of its windows that are open. Panes that are not counts
+    need their own ``merge``, which is then applied after every batch.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        windows: Windows,
+        delay: timedelta,
+        pane_schema: str,
+        to_panes: Callable[[DataFrame], DataFrame],
+        publish: Callable[[DataFrame, Step], None],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self._windows, self._to_panes, self._publish = windows, to_panes, publish
+        self._merge = merge or merge_pane_counts
+        self._panes = OpenRows(job, pane_schema, delay, self._settle, settle_every_batch=merge is not None)
+
+    def take(self, events: DataFrame, batch_id: int) -> None:
+        """Count a micro-batch of events, and publish the windows that it closes."""
+        last_instant = shifted(self._windows.end(self._windows.last("ts")), -INSTANT)
+        self._panes.hold(self._to_panes(self._panes.without_late(events, batch_id, last_instant)), events, batch_id)
+
+    def _settle(self, panes: DataFrame, step: Step) -> DataFrame:
+        first_open = self._windows.first_after(step.watermark_us)
+        self._publish(clip(panes, self._windows.first_after(step.previous_us), first_open), step)
+        return self._merge(panes.where(F.col("last_window") >= first_open))
