@@ -53,20 +53,18 @@ class Delivery:
 
         The changes are fixed before any table that they derive from is altered, so ``apply`` may be repeated.
         """
-        unfinished = self._reached("started") - self._reached("applied") - {self.name}
-        if unfinished:
-            raise UnfinishedDeliveryError(f"merge {unfinished.pop()!r} again before {self.name!r}")
-        self._mark("started")
-
-        folder = self.path(f"changes/batch={self.name}")
-        if self.name not in self._reached("recorded"):
-            write_table(work_out(), folder)
-            self._mark("recorded")
-        changes = self.spark.read.parquet(folder)
-        if self.name not in self._reached("applied"):
-            apply(changes)
+        changes = self.path(f"changes/batch={self.name}")
+        applied = self._reached("applied")
+        if self.name not in applied:
+            if unfinished := self._reached("started") - applied - {self.name}:
+                raise UnfinishedDeliveryError(f"merge {unfinished.pop()!r} again before {self.name!r}")
+            self._mark("started")
+            if self.name not in self._reached("recorded"):
+                write_table(work_out(), changes)
+                self._mark("recorded")
+            apply(self.spark.read.parquet(changes))
             self._mark("applied")
-        return changes
+        return self.spark.read.parquet(changes)
 
     def _reached(self, stage: str) -> set[str]:
         return set(child_names(self.spark, self.path(f"journal/{stage}")))

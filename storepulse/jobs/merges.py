@@ -139,7 +139,7 @@ def reconcile_delivery(
         delivered = payments.book_entries(
             delivery.events(order_source, ORDER, ORDER_EVENTS), delivery.events(receipt_source, RECEIPT, PAY_RECEIPTS)
         ).withColumns({"tx_id": non_empty("tx_id"), "source": F.lit(name), "source_no": F.lit(delivery.merged_before())})
-        entries = read_table(spark, open_items, OPEN_ITEM_SCHEMA).unionByName(delivered)
+        entries = checkpointed(read_table(spark, open_items, OPEN_ITEM_SCHEMA).unionByName(delivered))
         return payments.pair_entries(entries, tolerance, ties=("source_no", "seq"))
 
     def update_books(outcomes: DataFrame) -> None:

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +38,14 @@ def train_classifier(examples: DataFrame, features: Sequence[Column], label: str
         if training.select("label").distinct().count() < 2:
             blank = _vector([F.lit(0)] * len(features))
             training = examples.sparkSession.range(2).select(blank, F.col("id").cast("double").alias("label"))
-        LogisticRegression(regParam=_REGULARISATION).fit(training).write().overwrite().save(path)
+        # With few features, reweighted least squares needs a handful of passes where gradient methods need dozens.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, predictionCol="score")
+        regression.fit(training).write().overwrite().save(path)
 
 
 def with_scores(rows: DataFrame, features: Sequence[Column], path: str) -> DataFrame:
     """Add ``score``, the chance of a true label according to the model saved at ``path``."""
-    predicted = LogisticRegressionModel.load(path).transform(rows.select("*", _vector(features)))
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    return GeneralizedLinearRegressionModel.load(path).transform(rows.select("*", _vector(features))).drop("features")
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:

@@ -49,45 +49,45 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Score distinct ``node`` values by a random walk over ``(source, target, weight)``; scores add up to 1.
 
     The walker follows an edge with probability ``damping`` and otherwise jumps to any node; from a node without
-    edges it always jumps. Iterates until the scores change by less than ``tolerance`` in total. The share that
-    jumps is measured only at each checkpoint, which has the same fixed point and lets the steps between two
-    checkpoints run as one query.
+    edges it always jumps. Iterates until the scores change by less than ``tolerance`` in total between two
+    checkpoints. The share that jumps is measured only at each checkpoint, which has the same fixed point and lets
+    the steps in between run as one query.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chances = checkpointed(
-        edges.join(outflow, "source").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    jump_chance = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
+    scores = checkpointed(
+        nodes.join(outflow, "node", "left").select(
+            "node", jump_chance, F.lit(1.0).alias("score"), F.lit(0.0).alias("previous")
         )
     )
-    nodes = checkpointed(
-        nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
-            "node", F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
-        )
+
+    # Scores are scaled so that jumps bring every node exactly 1, which its row to itself delivers.
+    followed = edges.join(outflow, F.col("source") == F.col("node")).select(
+        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance"), F.lit(0.0).alias("jumped")
     )
-    scores = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    flows = checkpointed(followed.union(scores.select("node", "node", F.lit(0.0), F.lit(1.0))))
+
     while True:
-        total, arrivals, change = scores.agg(
+        total, jumps_per_node, change = scores.agg(
             F.sum("score"),
             F.avg(F.col("score") * F.col("jump_chance")),
             F.sum(F.abs(F.col("score") - F.col("previous"))),
         ).first()
         if total is None or change < tolerance * total:
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        jumped = nodes.select("node", F.lit(arrivals).alias("score"))
-        walked = scores
+        start = scores.select("node", "jump_chance", (F.col("score") / jumps_per_node).alias("score"))
+        walked = start
         for _ in range(_WALK_STEPS_PER_CHECKPOINT):
-            walked = _walk_one_step(walked, chances, jumped)
-        scores = checkpointed(walked.join(scores.drop("previous").withColumnRenamed("score", "previous"), "node"))
+            walked = _walk_one_step(walked, flows)
+        scores = checkpointed(walked.join(start.withColumnRenamed("score", "previous"), "node"))
 
 
-def _walk_one_step(scores: DataFrame, chances: DataFrame, jumped: DataFrame) -> DataFrame:
-    followed = chances.join(scores, "node").select(
-        F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score")
-    )
-    return followed.unionByName(jumped).groupBy("node").agg(F.sum("score").alias("score"))
+def _walk_one_step(scores: DataFrame, flows: DataFrame) -> DataFrame:
+    arriving = F.sum(F.col("score") * F.col("chance") + F.col("jumped"))
+    return flows.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))

@@ -8,6 +8,7 @@ so without a hot key the plan is the plain window. The cuts affect only the bala
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -35,8 +36,8 @@ class Sequences:
 
     sliced: DataFrame
     keys: Sequence[str]
-    order: Sequence[Column]
-    has_cuts: bool
+    order: Sequence[str]
+    is_hot: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -48,11 +49,10 @@ class Sequences:
         numbers = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in order]
         key_hash = F.xxhash64(F.lit(0), *keys)
         cuts = _choose_cuts(rows, [key_hash, *numbers])
-        slice_number = F.lit(0)
-        if cuts:
-            is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-            slice_number = F.when(is_hot, 1 + _cuts_up_to(F.array(key_hash, *numbers), cuts)).otherwise(0)
-        return cls(rows.withColumn(_SLICE, slice_number), keys, [F.col(name) for name in order], bool(cuts))
+        if not cuts:
+            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_hot=None)
+        is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
+        return cls(_with_slice(rows, F.when(is_hot, F.array(key_hash, *numbers)), cuts), keys, order, is_hot)
 
     def rows(self) -> DataFrame:
         """The input rows with the added columns."""
@@ -79,7 +79,7 @@ class Sequences:
         row = F.struct(*columns)
         in_slice = self._in_slice(backwards=False)
         sliced = self.sliced.withColumns({name: F.lead(row, step).over(in_slice) for name, step in offsets.items()})
-        if self.has_cuts:
+        if self.is_hot is not None:
             for backwards in (False, True):
                 distances = {name: abs(step) for name, step in offsets.items() if (step > 0) == backwards}
                 if distances:
@@ -89,9 +89,9 @@ class Sequences:
     def _scan(self, name: str, aggregate: Aggregate, value: Column, backwards: bool) -> Sequences:
         earlier = (Window.unboundedPreceding, -1)
         sliced = self.sliced.withColumn(name, aggregate(value).over(self._in_slice(backwards).rowsBetween(*earlier)))
-        if self.has_cuts:
+        if self.is_hot is not None:
             carried = (
-                self._hot_rows()
+                self.sliced.where(self.is_hot)
                 .groupBy(*self.keys, _SLICE)
                 .agg(aggregate(value).alias("_carried"))
                 .withColumn("_carried", aggregate("_carried").over(self._over_slices(backwards).rowsBetween(*earlier)))
@@ -106,7 +106,7 @@ class Sequences:
         nearest_last = F.sort_array(F.collect_list(F.struct("_place", row.alias("row"))), asc=False).getField("row")
         passed = self._over_slices(backwards).rowsBetween(-reach, -1)
         carried = (
-            self._hot_rows()
+            self.sliced.where(self.is_hot)
             .withColumn("_place", F.row_number().over(self._in_slice(not backwards)))
             .where(F.col("_place") <= reach)
             .groupBy(*self.keys, _SLICE)
@@ -121,12 +121,8 @@ class Sequences:
         placed = sliced.withColumn("_place", F.row_number().over(self._in_slice(backwards)))
         return self._attach(placed, carried).withColumns(filled).drop("_place", "_carried")
 
-    def _hot_rows(self) -> DataFrame:
-        return self.sliced.where(F.col(_SLICE) > 0)
-
     def _in_slice(self, backwards: bool) -> WindowSpec:
-        order = [column.desc() if backwards else column for column in self.order]
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*order)
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc if backwards else F.asc, self.order))
 
     def _over_slices(self, backwards: bool) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE) if backwards else F.asc(_SLICE))
@@ -165,13 +161,16 @@ def _choose_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int,
     return [cut for _, of_key in by_key for cut in list(of_key)[_PROBES_PER_SLICE::_PROBES_PER_SLICE]]
 
 
-def _cuts_up_to(position: Column, cuts: Sequence[tuple[int, ...]]) -> Column:
-    """How many of the sorted cuts are at or before ``position``, by binary search."""
-    arrays = ("array(" + ", ".join(f"{number}L" for number in cut) + ")" for cut in cuts)
-    table = F.expr(f"array({', '.join(arrays)})")
-    strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(F.get(table, found + stride - 1) <= position, found + stride).otherwise(found),
-    )
+def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Add the number of cuts at or before ``position``, or 0 where that is null.
+
+    The binary search is one projection per step, which keeps it inside generated code.
+    """
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    found = F.col(_SLICE)
+    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        stride = 1 << power
+        is_past_cut = F.get(table, found + (stride - 1)) <= F.col("_position")
+        rows = rows.withColumn(_SLICE, F.when(is_past_cut, found + stride).otherwise(found))
+    return rows.drop("_position")

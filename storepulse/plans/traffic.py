@@ -65,8 +65,8 @@ def bitmap_visitor_counts(
     events: DataFrame, size: timedelta = HOUR, size_log2: int = BITMAP_SIZE_LOG2, multiplier: int = HASH_MULTIPLIER
 ) -> DataFrame:
     """Set bits in each window's visitor bitmap. Users who share a bit count once."""
-    offsets = user_views(events).withColumn("offset", bit_offset(F.col("user_id"), size_log2, multiplier))
-    words = bitmap_words(offsets, [_window_end(size)], "offset")
+    offsets = _window_visitors(events, size).withColumn("offset", bit_offset(F.col("user_id"), size_log2, multiplier))
+    words = bitmap_words(offsets, ["window_end"], "offset")
     return as_metric(words.groupBy("window_end").agg(F.sum(F.bit_count("bits")).alias("cnt")), "uv")
 
 
@@ -75,7 +75,9 @@ def running_visitors(
 ) -> DataFrame:
     """One row for each view that sets a new bit in its window's bitmap, with the count of set bits at that point."""
     offset = bit_offset(F.col("user_id"), size_log2, multiplier).alias("bit_offset")
-    first_views = checkpointed(user_views(events).groupBy(_window_end(size), offset).agg(F.min("seq").alias("seq")))
+    first_seq = F.min("seq").alias("seq")
+    per_user = user_views(events).groupBy(_window_end(size), "user_id").agg(first_seq)
+    first_views = checkpointed(per_user.groupBy("window_end", offset).agg(first_seq))
     counted = Sequences.of(first_views, ["window_end"], ["seq"]).numbered("cnt").rows()
     return counted.select("window_end", "cnt", "seq", "bit_offset")
 

@@ -86,3 +86,9 @@ VIEW_TO_BUY = f"""
     SELECT item_id, count(*) AS views, count(*) FILTER (converts) AS converted, converted / views AS rate
     FROM judged GROUP BY item_id
 """
+
+# The exact figures that the heavy-hitter sketch estimates.
+EXACT_DAILY_ITEM_VIEWS = f"""
+    SELECT {SHOP_DAY} AS day, item_id, count(*) AS views, sum(count(*)) OVER (PARTITION BY day) AS day_views
+    FROM {_EVENTS} WHERE behavior = 'pv' AND item_id IS NOT NULL GROUP BY day, item_id
+"""

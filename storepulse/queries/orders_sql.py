@@ -63,3 +63,10 @@ BACKLOG = f"""
            ) AS timed_out
     FROM marks GROUP BY mark_ts HAVING open_orders + timed_out > 0
 """
+
+# Each day's latencies in ascending order, from which the quantiles are approximated.
+SORTED_LATENCIES = f"""
+    SELECT CAST(create_ts + INTERVAL 8 HOUR AS DATE) AS day,
+           list_sort(list((epoch_us(pay_ts) - epoch_us(create_ts)) / 1e6)) AS latencies
+    FROM {statuses(EVENTS)} WHERE pay_ts >= create_ts GROUP BY day
+"""

@@ -49,3 +49,15 @@ LATE_REQUESTS = f"""
     SELECT seq, ip, user_name, url, ts, watermark_ts FROM {_page_requests(_REQUESTS)}
     WHERE watermark_ts >= time_bucket(INTERVAL 5 SECOND, ts) + INTERVAL 660 SECOND
 """
+
+# The graph on which page importance is computed.
+
+PAGES = f"SELECT DISTINCT url FROM {_page_requests(_REQUESTS)}"
+
+MOVES = f"""
+    WITH steps AS (
+        SELECT lag(url) OVER w AS source, url AS target, ts <= lag(ts) OVER w + INTERVAL 1800 SECOND AS is_close
+        FROM {_page_requests(_REQUESTS)} WHERE ip IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY ts, seq)
+    )
+    SELECT source, target, count(*) AS weight FROM steps WHERE is_close AND source <> target GROUP BY ALL
+"""

@@ -77,3 +77,24 @@ SESSIONS = f"""
 """
 
 FIRST_COPIES = f"SELECT min(seq) AS seq, user_id, item_id, category_id, behavior, ts FROM {_EVENTS} GROUP BY ALL"
+
+# The exact figures that the sketch-based queries estimate.
+
+EXACT_CATEGORY_VISITORS = f"""
+    SELECT window_end, category_id, count(*) AS views, count(DISTINCT user_id) AS visitors
+    FROM {in_windows(_EVENTS)} WHERE behavior = 'pv' AND user_id IS NOT NULL GROUP BY ALL
+"""
+
+EXACT_DAY_AND_WEEK_VISITORS = f"""
+    WITH views AS (FROM {_VIEWS} WHERE user_id IS NOT NULL)
+    SELECT day, count(DISTINCT window_end) AS n_hours, count(DISTINCT user_id) AS day_visitors,
+           (SELECT count(DISTINCT user_id) FROM views WHERE day BETWEEN v.day - 6 AND v.day) AS week_visitors
+    FROM views AS v GROUP BY day
+"""
+
+EXACT_RETURNING_VISITORS = f"""
+    WITH visits AS (SELECT DISTINCT day, user_id FROM {_VIEWS} WHERE user_id IS NOT NULL)
+    SELECT today.day, count(*) AS visitors, count(eve.user_id) AS returned
+    FROM visits AS today LEFT JOIN visits AS eve ON eve.user_id = today.user_id AND eve.day = today.day - 1
+    GROUP BY today.day
+"""

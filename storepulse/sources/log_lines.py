@@ -4,6 +4,8 @@ A location whose name ends in ``.parquet`` is the collected table, which holds a
 Any other location is a folder of text files of one log.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,16 +30,26 @@ def read_log(spark: SparkSession, location: str, log_name: str) -> DataFrame:
     return scan_text_files(spark, location).select("seq", F.lit(log_name).alias("log_name"), "file_name", "line")
 
 
-def stream_log(spark: SparkSession, location: str, log_name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of one log as a stream. Text files get their ``seq`` per micro-batch from :func:`with_batch_seq`."""
-    if is_line_table(location):
-        return LOG_LINES.stream_path(spark, location, files_per_batch).where(F.col("log_name") == log_name)
-    text = stream_files(spark, location, "text", "value string", files_per_batch, recursiveFileLookup=True)
-    return _with_origin(text).withColumn("log_name", F.lit(log_name))
+def stream_logs(spark: SparkSession, locations: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the named logs as one stream. Logs that lie in the same table share one reading of it.
+
+    Lines of text files get their ``seq`` per micro-batch, from :func:`with_batch_seq`.
+    """
+    streams = []
+    for location in dict.fromkeys(locations.values()):
+        names = [name for name in locations if locations[name] == location]
+        if is_line_table(location):
+            streams.append(LOG_LINES.stream_path(spark, location, files_per_batch).where(F.col("log_name").isin(names)))
+        elif len(names) == 1:
+            text = stream_files(spark, location, "text", "value string", files_per_batch, recursiveFileLookup=True)
+            streams.append(_with_origin(text).withColumn("log_name", F.lit(names[0])))
+        else:
+            raise ValueError(f"the logs {names} cannot share the folder {location}")
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
 def with_batch_seq(lines: DataFrame, location: str, batch_id: int) -> DataFrame:
-    """A micro-batch of :func:`stream_log` in the shape of :func:`read_log`."""
+    """One log's part of a micro-batch of :func:`stream_logs`, in the shape of :func:`read_log`."""
     if not is_line_table(location):
         lines = _number_lines(lines, first_seq=batch_id * _SEQ_RANGE_PER_BATCH)
     return lines.select("seq", "log_name", "file_name", "line")

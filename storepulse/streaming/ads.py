@@ -23,7 +23,7 @@ FIRST_WARNING_SCHEMA = "user_id bigint, ad_id bigint, day date, warn_seq bigint,
 BLACKLIST_SCHEMA = f"{FIRST_WARNING_SCHEMA}, dropped bigint"
 
 _COUNTERS = "state/clicks"
-_COUNTER_SCHEMA = "user_id bigint, ad_id bigint, day date, clicks bigint, batch bigint"
+_COUNTER_SCHEMA = "user_id bigint, ad_id bigint, day date, clicks bigint"
 
 
 def clicks_by_province(
@@ -91,6 +91,6 @@ def click_blacklist(
 
 def _number_batch(job: StreamJob, clicks: DataFrame, batch_id: int) -> DataFrame:
     """Record a micro-batch's click counts, and number its clicks after those of earlier batches on the same days."""
-    counters = read_days(job.path(_COUNTERS), _COUNTER_SCHEMA, "day", clicks)
+    counters = job.read_days_before(_COUNTERS, _COUNTER_SCHEMA, "day", clicks, batch_id)
     job.append(_COUNTERS, ads.click_counts(clicks), batch_id, "day")
-    return ads.continue_numbering(clicks, counters.where(F.col("batch") < batch_id))
+    return ads.continue_numbering(clicks, counters)

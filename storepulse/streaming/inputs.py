@@ -2,14 +2,13 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.sources import topics
 from storepulse.sources.log_formats import BEHAVIOR, LogFormat, rejected_lines, well_formed
-from storepulse.sources.log_lines import stream_log, with_batch_seq
+from storepulse.sources.log_lines import stream_logs, with_batch_seq
 from storepulse.sources.sinks import write_table
 from storepulse.sources.storage import cached, exists, touch
 from storepulse.sources.tables import Table
@@ -17,6 +16,12 @@ from storepulse.streaming.aggregates import first_arrivals
 from storepulse.streaming.job import BatchHandler, StreamJob
 
 
+def line_stream(job: StreamJob, sources: dict[LogFormat, str]) -> DataFrame:
+    """The raw lines of the given logs."""
+    locations = {log.name: location for log, location in sources.items()}
+    return stream_logs(job.spark, locations, job.options.files_per_batch)
+
+
 def for_each_log_batch(job: StreamJob, sources: dict[LogFormat, str], handler: Callable[..., None]) -> None:
     """Call ``handler(*events, batch_id)`` for every micro-batch, with the typed events of each log in turn.
 
@@ -32,19 +37,18 @@ def for_each_log_batch(job: StreamJob, sources: dict[LogFormat, str], handler: C
                 events.append(log.events(parsed))
             handler(*events, batch_id)
 
-    streams = (_lines(job, log, location) for log, location in sources.items())
-    all_lines = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-    job.for_each_batch("lines", all_lines, parse_batch)
+    job.for_each_batch("lines", line_stream(job, sources), parse_batch)
 
 
 def log_event_stream(job: StreamJob, log: LogFormat, location: str) -> DataFrame:
     """The well-formed lines of a log as a stream for Spark's stateful operators. A second query quarantines."""
 
-    def quarantine(lines: DataFrame, batch_id: int) -> None:
-        _quarantine(job, log, _parse_batch(lines, log, location, batch_id), batch_id)
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        _quarantine(job, log, _parse_batch(batch, log, location, batch_id), batch_id)
 
-    job.for_each_batch("quarantine", _lines(job, log, location), quarantine)
-    return well_formed(log.parse(_lines(job, log, location))).select(*log.columns)
+    lines = line_stream(job, {log: location})
+    job.for_each_batch("quarantine", lines, quarantine)
+    return well_formed(log.parse(lines)).select(*log.columns)
 
 
 def table_stream(job: StreamJob, table: Table, location: str, usable: Column | None = None) -> DataFrame:
@@ -91,12 +95,10 @@ def _after_attaching(job: StreamJob, stream: DataFrame, present: DataFrame) -> D
     return stream.join(job.spark.read.parquet(offsets), "msg_partition", "left").where(is_newer)
 
 
-def _lines(job: StreamJob, log: LogFormat, location: str) -> DataFrame:
-    return stream_log(job.spark, location, log.name, job.options.files_per_batch)
-
-
 def _parse_batch(lines: DataFrame, log: LogFormat, location: str, batch_id: int) -> DataFrame:
-    return log.parse(with_batch_seq(lines.where(F.col("log_name") == log.name), location, batch_id))
+    """One log's parsed lines. Only malformed ones keep their text, which makes the batch much smaller to cache."""
+    parsed = log.parse(with_batch_seq(lines.where(F.col("log_name") == log.name), location, batch_id))
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def _quarantine(job: StreamJob, log: LogFormat, parsed: DataFrame, batch_id: int) -> None:

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.times import interval_text
-from storepulse.sources.sinks import read_table, write_batch
+from storepulse.sources.sinks import read_days, read_table, write_batch
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, so it need not fit the heap. Only changes are uploaded, and writes skip a lookup that
+# would serve only the row-count metric.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -69,6 +76,11 @@ class StreamJob:
         """The rows that earlier batches appended, without any left by a failed attempt at ``batch_id``."""
         return self.read(name, f"{schema}, batch bigint").where(F.col("batch") < batch_id).drop("batch")
 
+    def read_days_before(self, name: str, schema: str, day_column: str, days_of: DataFrame, batch_id: int) -> DataFrame:
+        """:meth:`read_before` for an output partitioned by day, limited to the days that occur in ``days_of``."""
+        rows = read_days(self.path(name), f"{schema}, batch bigint", day_column, days_of)
+        return rows.where(F.col("batch") < batch_id).drop("batch")
+
     def append(self, name: str, rows: DataFrame, batch_id: int, day_column: str | None = None) -> None:
         """Add a micro-batch to a named output, exactly once."""
         write_batch(rows, self.path(name), batch_id, day_column)
@@ -92,7 +104,7 @@ class StreamJob:
         """Run the queries side by side until all have ended. If one fails, stop the others and raise its error."""
         running = []
         try:
-            with _state_on_disk(self.spark):
+            with _state_store_defaults(self.spark):
                 for writer in self._writers:
                     running.append(writer.start())
             while running:
@@ -106,13 +118,13 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which need not fit the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state store settings that the session leaves open, while queries start and copy them."""
+    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.sources import topics
 from storepulse.sources.log_formats import BEHAVIOR
-from storepulse.sources.log_lines import stream_log, with_batch_seq
+from storepulse.sources.log_lines import with_batch_seq
 from storepulse.sources.sinks import with_event_date
-from storepulse.streaming.inputs import for_each_topic_batch
+from storepulse.streaming.inputs import for_each_topic_batch, line_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 
 EVENT_SCHEMA = (
@@ -33,7 +33,7 @@ def publish_behavior(
         records = topics.encode_lines(with_batch_seq(lines, source, batch_id), topic)
         topics.publish(records, target or job.path("messages"), batch_id)
 
-    job.for_each_batch("lines", stream_log(spark, source, BEHAVIOR.name, options.files_per_batch), send)
+    job.for_each_batch("lines", line_stream(job, {BEHAVIOR: source}), send)
     job.run()
     return job.read("messages", topics.MESSAGE_SCHEMA)
 

@@ -190,19 +190,22 @@ def user_sessions(
     return job.read("sessions", SESSION_SCHEMA)
 
 
-def deduplicate_behavior(
-    spark: SparkSession, source: str, output: str, delay: timedelta = timedelta(days=1), options: RunOptions = BACKLOG
-) -> DataFrame:
+def deduplicate_behavior(spark: SparkSession, source: str, output: str, options: RunOptions = BACKLOG) -> DataFrame:
     """Append the first arrival of every behaviour record to ``events``, by event date; untimed rows are set aside.
 
-    A backlog remembers every record; on live input records are remembered, and accepted, for ``delay``.
+    The table is its own memory. A copy has the date of its original, so a micro-batch is checked only against the
+    dates it touches, and a copy is recognised however much later it comes.
     """
     job = StreamJob(spark, output, options)
+    record = ["user_id", "item_id", "category_id", "behavior", "ts", "event_date"]
 
-    def store(kept: DataFrame, batch_id: int) -> None:
-        job.append("events", with_event_date(kept), batch_id, "event_date")
+    def store_unseen(arrived: DataFrame, batch_id: int) -> None:
+        stored = job.read_days_before("events", f"{SHOP_EVENTS.schema}, event_date date", "event_date", arrived, batch_id)
+        firsts = arrived.groupBy(*record).agg(F.min("seq").alias("seq"))
+        is_copy = [firsts[name].eqNullSafe(stored[name]) for name in record]
+        job.append("events", firsts.join(stored, is_copy, "left_anti"), batch_id, "event_date")
 
-    timed = job.watermarked(table_stream(job, SHOP_EVENTS, source, usable=F.col("ts").isNotNull()), delay)
-    job.for_each_batch("events", first_arrivals(timed, timed.drop("seq").columns, F.min("seq").alias("seq")), store)
+    timed = table_stream(job, SHOP_EVENTS, source, usable=F.col("ts").isNotNull())
+    job.for_each_batch("events", with_event_date(timed), store_unseen)
     job.run()
     return job.read("events", SHOP_EVENTS.schema)

@@ -1,8 +1,11 @@
 """Helpers shared by the tests. Times are written as seconds after the start of 2024 in UTC."""
 
+import io
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storepulse.streaming.job import StreamJob
+
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_S = int(START.timestamp())
 
@@ -19,6 +24,37 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def crash_before_commit():
+    """Make streaming jobs fail after a micro-batch has written everything, so that Spark has to replay it."""
+    register = StreamJob.for_each_batch
+
+    def register_failing(job, name, stream, handler):
+        def handle_and_fail(batch, batch_id):
+            handler(batch, batch_id)
+            raise RuntimeError("made-up crash")
+
+        register(job, name, stream, handler if name in ("quarantine", "set-aside") else handle_and_fail)
+
+    with mock.patch.object(StreamJob, "for_each_batch", register_failing):
+        yield
+
+
 def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -57,6 +93,12 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(map(plain, row.values())) for row in table.to_pylist())
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -66,6 +108,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with database(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Check that a result has the columns, types and rows of a DuckDB query, and return the number of rows."""
     with database(data_dir) as connection:
@@ -75,7 +122,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
             {name: kind.removesuffix(" WITH TIME ZONE") for name, kind, *_ in connection.sql(f"DESCRIBE {side}").fetchall()}
             for side in ("actual", "expected")
         )
-        assert actual_types == expected_types
+        assert actual_types == expected_types, f"columns {actual_types} instead of {expected_types}"
 
         columns = ", ".join(
             f'CAST("{name}" AS {"DECIMAL(38, 7)" if kind == "DOUBLE" else kind})' for name, kind in actual_types.items()
