@@ -12,11 +12,12 @@ from storepulse.functions.parsing import non_empty
 from storepulse.functions.times import utc_day
 from storepulse.jobs.delivery import Delivery
 from storepulse.operators.ranking import PLACE, changed_places, leaderboards
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.windows import EXTENT, Windows, each_window
 from storepulse.plans import items, orders, payments, traffic
 from storepulse.sources.log_formats import BEHAVIOR, ORDER, RECEIPT
 from storepulse.sources.sinks import UpsertTable, read_days, read_table, with_window_date, write_batch, write_table
-from storepulse.sources.storage import broadcast_if_small, checkpointed
+from storepulse.sources.storage import checkpointed
 from storepulse.sources.tables import ORDER_EVENTS, PAY_RECEIPTS, SHOP_EVENTS
 
 HOURLY_SCHEMA = "window_end timestamp, views bigint, visitors bigint, window_date date"
@@ -25,7 +26,7 @@ STATUS_SCHEMA = "order_id bigint, status string, create_ts timestamp, pay_ts tim
 OPEN_ITEM_SCHEMA = f"{payments.ENTRY_SCHEMA}, source string, source_no int"
 
 _TALLY_SCHEMA = "window_end timestamp, user_id bigint, views bigint, window_date date, batch string"
-_PANE_SCHEMA = f"{items.ITEM_PANE_SCHEMA}, pane_date date, batch string"
+_PANE_SCHEMA = f"{items.ITEM_PANE_SCHEMA}, pane_date date"
 
 
 def merge_traffic(spark: SparkSession, source: str, store: str, name: str, typed: bool = False) -> DataFrame:
@@ -35,14 +36,14 @@ def merge_traffic(spark: SparkSession, source: str, store: str, name: str, typed
     """
     delivery = Delivery(spark, store, name, typed)
     hourly = UpsertTable(spark, delivery.path("hourly"), HOURLY_SCHEMA, ["window_end"], "window_date")
-    tallies, is_new = delivery.path("views-per-user"), F.col("batch") == name
 
     def recount_touched_hours() -> DataFrame:
         delivered = traffic.views_per_hour_and_user(delivery.events(source, BEHAVIOR, SHOP_EVENTS))
-        write_batch(with_window_date(delivered), tallies, name, "window_date")
+        new_tallies = delivery.append("views-per-user", with_window_date(delivered), "window_date")
+        is_new = F.col("batch") == name
         action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
         return (
-            read_days(tallies, _TALLY_SCHEMA, "window_date", read_table(spark, tallies, _TALLY_SCHEMA).where(is_new))
+            read_days(delivery.path("views-per-user"), _TALLY_SCHEMA, "window_date", new_tallies)
             .groupBy("window_date", "window_end")
             .agg(*traffic.traffic_measures(), action.alias("row_action"))
             .where(F.col("row_action").isNotNull())
@@ -68,20 +69,18 @@ def restate_hot_items(
     """
     delivery = Delivery(spark, store, name, typed)
     rankings = UpsertTable(spark, delivery.path("rankings"), RANKING_SCHEMA, PLACE, "window_date")
-    pane_table = delivery.path("panes")
     pane_date = utc_day(windows.end(F.col("first_window"))).alias("pane_date")
 
     def rank_touched_windows() -> DataFrame:
         delivered = items.item_panes(delivery.events(source, BEHAVIOR, SHOP_EVENTS), windows)
-        write_batch(delivered.select("*", pane_date), pane_table, name, "pane_date")
-        new_panes = read_table(spark, pane_table, _PANE_SCHEMA).where(F.col("batch") == name)
+        new_panes = delivery.append("panes", delivered.select("*", pane_date), "pane_date")
         extents = checkpointed(new_panes.select(*EXTENT).distinct())
         touched = with_window_date(each_window(extents, windows))
 
         overlap = F.sequence(F.col("first_window") - windows.per_event + 1, "last_window")
         needed = extents.select(F.explode(overlap).alias("first_window")).distinct()
-        panes = read_days(pane_table, _PANE_SCHEMA, "pane_date", needed.select(pane_date))
-        boards = leaderboards(panes.join(broadcast_if_small(needed), "first_window"), windows, "item_id", top)
+        panes = read_days(delivery.path("panes"), _PANE_SCHEMA, "pane_date", needed.select(pane_date))
+        boards = leaderboards(lookup_join(panes, needed, ["first_window"]), windows, "item_id", top)
         return changed_places(rankings.read_days_of(touched), boards.join(touched, "window_end", "left_semi"), "item_id")
 
     def replace_places(changes: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import HOUR, SHOP_ZONE, local_day, period_end
 from storepulse.operators.sketches import bloom_filters, might_be_member
-from storepulse.plans.traffic import daily_visitors, user_views, visitor_sketch
+from storepulse.plans.traffic import user_views, visitor_sketch
 from storepulse.sources.sinks import write_table
 
 _DAYS_PER_WEEK = 7
@@ -34,16 +34,16 @@ def visitors_from_sketches(hourly: DataFrame) -> DataFrame:
     )
 
 
-def write_daily_filters(events: DataFrame, path: str, zone: str = SHOP_ZONE) -> DataFrame:
-    """Store one Bloom filter of each day's visitors, which holds no user id, and return the filters as read back."""
-    return write_table(bloom_filters(daily_visitors(events, zone), "day", "user_id"), path, ["day"])
+def write_daily_filters(visitors: DataFrame, path: str) -> DataFrame:
+    """Store a Bloom filter per day of distinct ``(day, user_id)``, and return the filters, which hold no user id."""
+    return write_table(bloom_filters(visitors, "day", "user_id").hint("rebalance", "day"), path, ["day"])
 
 
-def returning_visitors(events: DataFrame, filters: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
-    """Each day's exact visitors, and how many of them pass the filter of the day before. None who returns is missed."""
+def returning_visitors(visitors: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each day's visitors, and how many of them pass the filter of the day before. None who returns is missed."""
     of_day_before = filters.withColumn("day", F.date_add("day", 1))
     return (
-        might_be_member(daily_visitors(events, zone), of_day_before, "day", "user_id")
+        might_be_member(visitors, of_day_before, "day", "user_id")
         .groupBy("day")
         .agg(F.count("*").alias("visitors"), F.count_if("is_member").alias("returning_est"))
     )

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.models.training import epoch_day, last_day, report_quality
+from storepulse.operators.joins import tagged_union
 from storepulse.operators.ranking import top_n
 from storepulse.operators.sequences import Sequences
+from storepulse.operators.skew import lookup_join
 from storepulse.plans.items import TOP_ITEMS, item_views
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached
+from storepulse.sources.storage import cached, checkpointed
 
 # The shop's taste weighs as much as this many items that the user viewed.
 _SHOP_TASTE_WEIGHT = 10
@@ -25,58 +27,68 @@ _WHOLE_SHOP = "all"
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``shelves`` ranks items by viewers; ``tastes`` has the number of items that each user viewed per shelf."""
+    """``shelves`` ranks the items by their viewers; ``tastes`` weighs each shelf that a user has viewed."""
 
     shelves: DataFrame
     tastes: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
-        """Read a saved model."""
+        """Read a model saved by :func:`train_tastes`."""
         return cls(spark.read.parquet(f"{path}/shelves"), spark.read.parquet(f"{path}/tastes"))
 
-    @classmethod
-    def train(cls, seen: DataFrame, path: str) -> "TasteModel":
-        """Learn from distinct ``(user_id, item_id)`` with a ``category_id``, save the model and read it back."""
-        category = F.coalesce(F.col("category_id").cast("string"), F.lit("none"))
-        placed = (
-            seen.groupBy("item_id", "category_id")
-            .agg(F.count("*").alias("viewers"))
-            .groupBy("item_id")
-            .agg(
-                F.sum("viewers").alias("viewers"),
-                F.max(F.struct("viewers", "category_id"))["category_id"].alias("category_id"),
-            )
-            .select("item_id", "viewers", F.explode(F.array(category, F.lit(_WHOLE_SHOP))).alias("shelf"))
-            .withColumn("minus_viewers", -F.col("viewers"))
-        )
-        with cached(placed):
-            ranked = Sequences.of(placed, ["shelf"], ["minus_viewers", "item_id"]).numbered("place").rows()
-            shelves = write_table(ranked.drop("minus_viewers"), f"{path}/shelves")
-        sizes = shelves.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
-        tastes = seen.join(shelves, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen_items"))
-        return cls(shelves, write_table(tastes.join(sizes, "shelf"), f"{path}/tastes"))
-
-    def recommend(self, seen: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
-        """The ``n`` likeliest unseen items of each user, as ``(user_id, row_num, item_id)``."""
-        all_viewers = self.shelves.where(F.col("shelf") == _WHOLE_SHOP).agg(F.sum("viewers")).first()[0] or 1
-        own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen_items") / F.col("shelf_viewers")).otherwise(0)
-        chance = F.col("viewers") * (own_taste + _SHOP_TASTE_WEIGHT / all_viewers)
-        scored = self._candidates(self.tastes, n).groupBy("user_id", "item_id").agg(F.max(chance).alias("score"))
-        return _best_unseen(scored, seen, n)
-
-    def recommend_most_viewed(self, seen: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
-        """The baseline: the ``n`` unseen items with most viewers, whoever the user is."""
-        candidates = self._candidates(self.tastes.where(F.col("shelf") == _WHOLE_SHOP), n)
-        return _best_unseen(candidates.withColumnRenamed("viewers", "score"), seen, n)
-
-    def _candidates(self, tastes: DataFrame, n: int) -> DataFrame:
-        """The front of each of a user's shelves, deep enough to hold ``n`` unseen items.
-
-        An item further back is beaten by those ``n``, so leaving it out changes no list.
+    def candidates(self, seen: DataFrame, n: int) -> DataFrame:
+        """The first ``n`` unseen items on each of a user's shelves, as ``(user_id, shelf, item_id, score)``.
+
+        An item further back is beaten by those ``n``, so leaving it out changes no list. The unseen places are the
+        gaps between the seen ones, which works the same for a crawler that has seen nearly everything.
         """
-        places = F.sequence(F.lit(1), F.col("seen_items") + n)
-        return tastes.withColumn("place", F.explode(places)).join(self.shelves, ["shelf", "place"])
+        user_shelf = ["user_id", "shelf"]
+        fronts = self.tastes.select(*user_shelf, F.lit(0).alias("place"))
+        taken = _on_shelves(seen, self.shelves, "place").unionByName(fronts)
+
+        place = F.col("place")
+        nth_unseen = F.col("position") - 1 + n
+        gap_end = F.least(F.col("next.place") - 1, nth_unseen)
+        unseen = (
+            Sequences.of(taken, user_shelf, ["place"])
+            .numbered("position")
+            .neighbours(["place"], next=1)
+            .rows()
+            .where(place < gap_end)
+            .join(self.tastes, user_shelf)
+            .select(*user_shelf, "weight", F.explode(F.sequence(place + 1, gap_end)).alias("place"))
+        )
+        return lookup_join(unseen, self.shelves, ["shelf", "place"]).select(
+            *user_shelf, "item_id", (F.col("weight") * F.col("viewers")).alias("score")
+        )
+
+
+def train_tastes(seen: DataFrame, path: str) -> None:
+    """Learn from distinct ``(user_id, item_id)`` with a ``category_id``, and save the model."""
+    category = F.max(F.struct("viewers", "category_id"))["category_id"]
+    shelved = checkpointed(
+        seen.groupBy("item_id", "category_id")
+        .agg(F.count("*").alias("viewers"))
+        .groupBy("item_id")
+        .agg(F.sum("viewers").alias("viewers"), F.coalesce(category.cast("string"), F.lit("none")).alias("shelf"))
+        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+        .withColumn("minus_viewers", -F.col("viewers"))
+    )
+    ranked = Sequences.of(shelved, ["shelf"], ["minus_viewers", "item_id"]).numbered("place").rows()
+    shelves = write_table(ranked.drop("minus_viewers"), f"{path}/shelves")
+
+    sizes = shelves.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
+    counts = _on_shelves(seen, shelves).groupBy("user_id", "shelf").agg(F.count("*").alias("seen_items"))
+    own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen_items") / F.col("shelf_viewers")).otherwise(0)
+    weight = own_taste + _SHOP_TASTE_WEIGHT / max(seen.count(), 1)
+    write_table(lookup_join(counts, sizes, ["shelf"]).select("user_id", "shelf", weight.alias("weight")), f"{path}/tastes")
+
+
+def best_candidates(candidates: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` likeliest items, as ``(user_id, row_num, item_id)``."""
+    scored = candidates.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    return top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "row_num", "item_id")
 
 
 def recommend_items(events: DataFrame, output: str, n: int = TOP_ITEMS) -> DataFrame:
@@ -84,36 +96,35 @@ def recommend_items(events: DataFrame, output: str, n: int = TOP_ITEMS) -> DataF
 
     Writes ``model``, ``recommendations`` and ``quality`` under ``output``, and returns the recommendations.
     """
-    views = item_views(events).where(F.col("user_id").isNotNull())
-    held_out = last_day(views)
+    views = item_views(events).where(F.col("user_id").isNotNull()).withColumn("day", epoch_day())
+    is_training = F.col("day") < last_day(views)
     first_views = views.groupBy("user_id", "item_id").agg(
-        F.min(epoch_day()).alias("day"), F.min(F.when(epoch_day() < held_out, F.col("category_id"))).alias("category_id")
+        F.min("day").alias("day"), F.min(F.when(is_training, F.col("category_id"))).alias("category_id")
     )
     with cached(first_views):
-        seen, discovered = first_views.where(F.col("day") < held_out), first_views.where(F.col("day") == held_out)
-        model = TasteModel.train(seen, f"{output}/model")
-        lists = write_table(model.recommend(seen, n), f"{output}/recommendations")
-        report_quality(_hit_shares(discovered, lists, model.recommend_most_viewed(seen, n)), output)
+        seen, discovered = first_views.where(is_training), first_views.where(~is_training)
+        train_tastes(seen, f"{output}/model")
+        with cached(TasteModel.load(events.sparkSession, f"{output}/model").candidates(seen, n)) as candidates:
+            lists = write_table(best_candidates(candidates, n), f"{output}/recommendations")
+            most_viewed = candidates.where(F.col("shelf") == _WHOLE_SHOP)
+            report_quality(_hit_shares(discovered, hit_share=lists, most_viewed_hit_share=most_viewed), output)
     return lists
 
 
-def _best_unseen(scored: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    unseen = scored.join(seen, ["user_id", "item_id"], "left_anti")
-    return top_n(unseen, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "row_num", "item_id")
+def _on_shelves(seen: DataFrame, shelves: DataFrame, *details: str) -> DataFrame:
+    placed = lookup_join(seen.select("user_id", "item_id"), shelves.select("item_id", "shelf", *details), ["item_id"])
+    return placed.drop("item_id")
 
 
-def _hit_shares(discovered: DataFrame, lists: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Of the listed users who discover an item, the share who discover a recommended one, for both kinds of list."""
-    both = lists.withColumn("is_model", F.lit(True)).unionByName(baseline.withColumn("is_model", F.lit(False)))
-    is_hit = F.col("day").isNotNull()
+def _hit_shares(discovered: DataFrame, **offers: DataFrame) -> DataFrame:
+    """Of the users with an offer who discover any item, the share who discover one that each kind of list offers."""
+    pair = ["user_id", "item_id"]
+    offered = tagged_union(**{name: lists.select(*pair) for name, lists in offers.items()})
+    is_taken_up = F.col("day").isNotNull()
     return (
-        both.join(discovered, ["user_id", "item_id"], "left")
+        offered.join(discovered.select("user_id").distinct(), "user_id")
+        .join(discovered, pair, "left")
         .groupBy("user_id")
-        .agg(F.bool_or(is_hit & F.col("is_model")).alias("model"), F.bool_or(is_hit & ~F.col("is_model")).alias("plain"))
-        .join(discovered.select("user_id").distinct(), "user_id")
-        .agg(
-            F.count("*").alias("users"),
-            F.avg(F.col("model").cast("int")).alias("hit_share"),
-            F.avg(F.col("plain").cast("int")).alias("most_viewed_hit_share"),
-        )
+        .agg(*(F.max((is_taken_up & (F.col("side") == name)).cast("int")).alias(name) for name in offers))
+        .agg(F.count("*").alias("users"), *(F.avg(name).alias(name) for name in offers))
     )

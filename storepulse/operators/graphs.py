@@ -1,8 +1,9 @@
 """Connected components and PageRank as iterated joins. Lineage is cut with reliable checkpoints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.skew import find_hot_keys, lookup_join, salted_join
 from storepulse.sources.storage import checkpointed
 
 _WALK_STEPS_PER_CHECKPOINT = 8
@@ -27,19 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link to that end's smallest neighbour."""
-    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    return (
-        links.join(smallest, F.col("low") == F.col("node"), "left")
-        .select("high", F.coalesce("smallest", "low").alias("low"))
-        .distinct()
-    )
+    onward = lookup_join(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
+    return onward.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbours, to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    gathered = lookup_join(links, _smallest_neighbours(links), ["high"])
+    return gathered.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -68,10 +69,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
 
     # Scores are scaled so that jumps bring every node exactly 1, which its row to itself delivers.
-    followed = edges.join(outflow, F.col("source") == F.col("node")).select(
+    followed = lookup_join(edges.withColumnRenamed("source", "node"), outflow, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance"), F.lit(0.0).alias("jumped")
     )
     flows = checkpointed(followed.union(scores.select("node", "node", F.lit(0.0), F.lit(1.0))))
+    is_hub = find_hot_keys(flows, ["node"])
 
     while True:
         total, jumps_per_node, change = scores.agg(
@@ -84,10 +86,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         start = scores.select("node", "jump_chance", (F.col("score") / jumps_per_node).alias("score"))
         walked = start
         for _ in range(_WALK_STEPS_PER_CHECKPOINT):
-            walked = _walk_one_step(walked, flows)
+            walked = _walk_one_step(walked, flows, is_hub)
         scores = checkpointed(walked.join(start.withColumnRenamed("score", "previous"), "node"))
 
 
-def _walk_one_step(scores: DataFrame, flows: DataFrame) -> DataFrame:
+def _walk_one_step(scores: DataFrame, flows: DataFrame, is_hub: Column | None) -> DataFrame:
     arriving = F.sum(F.col("score") * F.col("chance") + F.col("jumped"))
-    return flows.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
+    scored_flows = salted_join(flows, scores, ["node"], is_hub)
+    return scored_flows.groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))

@@ -11,20 +11,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Session setting: about how many rows a key must have before it is cut.
-SLICE_ROWS_SETTING = "spark.storepulse.sliceRows"
-DEFAULT_SLICE_ROWS = 32_768
+from storepulse.operators.skew import choose_cuts, has_cuts, key_hash
 
-# Bounds the collected probes and the broadcast summaries, whatever the size of the input.
-MAX_CUTS = 16_384
-
-_CUTS_PER_SHUFFLE_PARTITION = 8
-_PROBES_PER_SLICE = 16
 _SLICE = "_slice"
 
 Aggregate = Callable[[Column | str], Column]
@@ -47,12 +39,11 @@ class Sequences:
         """
         types = dict(rows.dtypes)
         numbers = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in order]
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        cuts = _choose_cuts(rows, [key_hash, *numbers])
-        if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_hot=None)
-        is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-        return cls(_with_slice(rows, F.when(is_hot, F.array(key_hash, *numbers)), cuts), keys, order, is_hot)
+        cuts = choose_cuts(rows, keys, numbers)
+        is_hot = has_cuts(keys, cuts)
+        if is_hot is None:
+            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_hot)
+        return cls(_with_slice(rows, F.when(is_hot, F.array(key_hash(keys), *numbers)), cuts), keys, order, is_hot)
 
     def rows(self) -> DataFrame:
         """The input rows with the added columns."""
@@ -128,7 +119,7 @@ class Sequences:
         return Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE) if backwards else F.asc(_SLICE))
 
     def _attach(self, sliced: DataFrame, carried: DataFrame) -> DataFrame:
-        """Join a summary to the rows of its slice. It has at most two rows per cut, so it is safe to broadcast."""
+        """Join a summary to the rows of its slice. It has one row per slice of a hot key, bounded by ``MAX_CUTS``."""
         slice_id = F.struct(*self.keys, _SLICE)
         summary = F.broadcast(carried.select(slice_id.alias("_slice_id"), "_carried"))
         return sliced.join(summary, slice_id == F.col("_slice_id"), "left").drop("_slice_id")
@@ -141,26 +132,6 @@ def _add(left: Column, right: Column) -> Column:
 _COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 
 
-def _choose_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, ...]]:
-    """Sorted positions (key hash, then order) that cut the hot keys into slices of about equal size.
-
-    Rows are probed evenly by hash. A key is cut at every sixteenth of its probes, so small keys get no cut.
-    """
-    conf = rows.sparkSession.conf
-    rows_per_probe = max(1, int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) // _PROBES_PER_SLICE)
-    most_cuts = min(MAX_CUTS, _CUTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    lot = F.xxhash64(*position)
-    probes = (
-        rows.select(lot.alias("lot"), F.array(*position).alias("position"))
-        .where(F.pmod("lot", F.lit(rows_per_probe)) == 0)
-        .orderBy("lot")
-        .limit(most_cuts * _PROBES_PER_SLICE)
-        .collect()
-    )
-    by_key = groupby(sorted(tuple(probe.position) for probe in probes), key=lambda probe: probe[0])
-    return [cut for _, of_key in by_key for cut in list(of_key)[_PROBES_PER_SLICE::_PROBES_PER_SLICE]]
-
-
 def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
     """Add the number of cuts at or before ``position``, or 0 where that is null.
 

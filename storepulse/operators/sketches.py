@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.bits import WORD_BITS, WORD_BITS_LOG2, word_mask, word_number
+from storepulse.operators.skew import lookup_join
 
 # With 24 bits per member and 6 bits set per member, about one stranger in 1,000 passes a Bloom filter.
 _BLOOM_BITS_PER_MEMBER = 24
@@ -32,7 +33,7 @@ def bloom_filters(members: DataFrame, group: str, member: str) -> DataFrame:
     n_words = F.ceil(F.count("*") * _BLOOM_BITS_PER_MEMBER / WORD_BITS)
     sizes = members.groupBy(group).agg(n_words.alias("n_words"))
     return (
-        members.join(sizes, group)
+        lookup_join(members, sizes, [group])
         .groupBy(group, "n_words", _bloom_word(member).alias("word"))
         .agg(F.bit_or(_bloom_bits(member)).alias("bits"))
     )
@@ -45,7 +46,7 @@ def might_be_member(candidates: DataFrame, filters: DataFrame, group: str, membe
     # Candidates of a group without a filter still get a word of their own, to keep them spread in the join.
     word = F.coalesce(_bloom_word(member), F.xxhash64(member))
     return (
-        candidates.join(filters.select(group, "n_words").distinct(), group, "left")
+        lookup_join(candidates, filters.select(group, "n_words").distinct(), [group], "left")
         .withColumn("word", word)
         .join(filters.drop("n_words"), [group, "word"], "left")
         .select(*candidates.columns, found.alias("is_member"))

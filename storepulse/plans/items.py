@@ -9,9 +9,9 @@ from storepulse.functions.times import HOUR, SHOP_ZONE, interval_text, local_day
 from storepulse.operators.patterns import followed_by
 from storepulse.operators.ranking import leaderboards, rank_spans, text_reports, top_n
 from storepulse.operators.sketches import frequent_items
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.windows import EXTENT, EXTENT_SCHEMA, Windows, pane_counts, sum_into_spans, window_totals
 from storepulse.plans.traffic import BUY, LAST_HOUR, VIEW, views
-from storepulse.sources.storage import broadcast_if_small
 
 TOP_ITEMS = 5
 BUY_WITHIN = timedelta(minutes=15)
@@ -134,8 +134,9 @@ def leaderboard_streaks(boards: DataFrame, windows: Windows = LAST_HOUR) -> Data
 
 def without_blacklisted(events: DataFrame, blacklist: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Drop the events of users on the days for which ``blacklist`` has their ``(user_id, day)``."""
-    barred = broadcast_if_small(blacklist.select("user_id", "day").distinct())
-    return events.withColumn("day", local_day("ts", zone)).join(barred, ["user_id", "day"], "left_anti").drop("day")
+    user_day = ["user_id", "day"]
+    dated = events.withColumn("day", local_day("ts", zone))
+    return lookup_join(dated, blacklist.select(*user_day).distinct(), user_day, "left_anti").select(*events.columns)
 
 
 def view_to_buy_conversion(events: DataFrame, within: timedelta = BUY_WITHIN) -> DataFrame:

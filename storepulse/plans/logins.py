@@ -11,6 +11,7 @@ from storepulse.operators.graphs import connected_components
 from storepulse.operators.lateness import with_watermark
 from storepulse.operators.patterns import ARRIVAL_ORDER, TIME_ORDER, adjacent_runs
 from storepulse.operators.sequences import Sequences
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.windows import EXTENT, Windows, roll_up_spans, sum_into_spans
 from storepulse.plans.traffic import LAST_HOUR
 from storepulse.sources.storage import checkpointed
@@ -133,7 +134,7 @@ def attack_rings(attempts: DataFrame, gap: timedelta = FAILURE_GAP) -> DataFrame
     )
     # Tying each user to one user of the address connects them all without forming every pair.
     addresses = links.groupBy("ip").agg(F.min("user_id").alias("anchor"))
-    edges = links.join(addresses, "ip").select(F.col("user_id").alias("a"), F.col("anchor").alias("b"))
+    edges = lookup_join(links, addresses, ["ip"]).select(F.col("user_id").alias("a"), F.col("anchor").alias("b"))
     members = connected_components(edges).toDF("user_id", "ring_id")
     anchored = addresses.groupBy(F.col("anchor").alias("user_id")).agg(F.count("*").alias("ips"))
     sizes = (
@@ -141,7 +142,7 @@ def attack_rings(attempts: DataFrame, gap: timedelta = FAILURE_GAP) -> DataFrame
         .groupBy("ring_id")
         .agg(F.count("*").alias("ring_users"), F.sum("ips").alias("ring_ips"))
     )
-    return members.join(sizes, "ring_id").select("user_id", "ring_id", "ring_users", "ring_ips")
+    return lookup_join(members, sizes, ["ring_id"]).select("user_id", "ring_id", "ring_users", "ring_ips")
 
 
 def _close_failures(attempts: DataFrame, gap: timedelta, *details: str) -> DataFrame:

@@ -9,6 +9,7 @@ from storepulse.functions.parsing import non_empty
 from storepulse.functions.times import SHOP_ZONE, local_day, seconds_between
 from storepulse.operators.joins import first_in_interval, interval_join, pair_one_to_one, tagged_union
 from storepulse.operators.sequences import Sequences
+from storepulse.operators.skew import find_hot_keys, salted_join
 from storepulse.plans.orders import CREATE, PAY, PAY_LIMIT, creates_and_pays, earliest, payment_status
 from storepulse.sources.storage import checkpointed
 
@@ -100,14 +101,14 @@ def unmatched_payments(entries: DataFrame, tolerance: timedelta = MATCH_TOLERANC
     """Leftover payments with the number of receipts that bear their id: 0 if missing, more if only mistimed."""
     leftovers = pair_entries(entries, tolerance).where(F.col("status") == UNMATCHED_PAY)
     lone = leftovers.select("left.seq", "left.order_id", "tx_id", "left.ts")
-    return _with_id_count(lone, entries.where(is_receipt()), "receipts_with_id")
+    return _with_id_count(lone, entries, is_receipt(), "receipts_with_id")
 
 
 def unmatched_receipts(entries: DataFrame, tolerance: timedelta = MATCH_TOLERANCE) -> DataFrame:
     """Leftover receipts with the number of payments that bear their id: 0 if stray, more if doubled or mistimed."""
     leftovers = pair_entries(entries, tolerance).where(F.col("status") == UNMATCHED_RECEIPT)
     lone = leftovers.select("right.seq", "tx_id", "right.pay_channel", "right.ts")
-    return _with_id_count(lone, entries.where(~is_receipt()), "payments_with_id")
+    return _with_id_count(lone, entries, ~is_receipt(), "payments_with_id")
 
 
 def daily_statement(outcomes: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
@@ -168,12 +169,10 @@ def settlement(
 def duplicate_payments(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Orders paid under several transaction ids, and how many of those ids any receipt confirms."""
     confirmed = receipts.select("tx_id", F.lit(True).alias("confirmed")).distinct()
+    pays = payments(order_events).where((F.col("event_type") == PAY) & F.col("order_id").isNotNull())
+    transactions = pays.groupBy("order_id", "tx_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return (
-        payments(order_events)
-        .where((F.col("event_type") == PAY) & F.col("order_id").isNotNull())
-        .groupBy("order_id", "tx_id")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .join(confirmed, "tx_id", "left")
+        salted_join(transactions, confirmed, ["tx_id"], find_hot_keys(pays, ["tx_id"]), "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("n_tx"),
@@ -185,6 +184,8 @@ def duplicate_payments(order_events: DataFrame, receipts: DataFrame) -> DataFram
     )
 
 
-def _with_id_count(leftovers: DataFrame, other_side: DataFrame, name: str) -> DataFrame:
-    counts = other_side.groupBy("tx_id").agg(F.count("*").alias(name))
-    return leftovers.join(counts, "tx_id", "left").select(*leftovers.columns, F.coalesce(name, F.lit(0)).alias(name))
+def _with_id_count(leftovers: DataFrame, entries: DataFrame, is_other_side: Column, name: str) -> DataFrame:
+    counts = entries.where(is_other_side).groupBy("tx_id").agg(F.count("*").alias(name))
+    is_hot = find_hot_keys(entries.where(~is_other_side).select("tx_id", "seq"), ["tx_id"])
+    counted = salted_join(leftovers, counts, ["tx_id"], is_hot, "left")
+    return counted.select(*leftovers.columns, F.coalesce(name, F.lit(0)).alias(name))

@@ -13,7 +13,7 @@ def ad_click_cap(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the billable clicks, at most 100 per user, ad and day, to ``passed``; incomplete rows to ``set-aside``."""
     output = output or fresh_folder(spark)
     write_table(AD_CLICK_EVENTS.read(spark, data_dir).where(~ads.is_complete()), f"{output}/set-aside")
-    return write_table(ads.first_clicks(_clicks(spark, data_dir)), f"{output}/passed", ["day"]).drop("day")
+    return write_table(ads.first_clicks(_clicks(spark, data_dir)).drop("day"), f"{output}/passed")
 
 
 def ad_blacklist_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from storepulse.functions.times import HOUR
 from storepulse.jobs import summaries
 from storepulse.operators.windows import sliding_counts, tumbling_counts
 from storepulse.plans import traffic
-from storepulse.sources.storage import fresh_folder
+from storepulse.sources.storage import checkpointed, fresh_folder
 from storepulse.sources.tables import LOG_LINES, SHOP_EVENTS
 from storepulse.streaming import traffic as streaming
 
@@ -84,9 +84,9 @@ def uv_sketch_rollup(spark: SparkSession, data_dir: str, output: str | None = No
 
 def returning_visitors_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a Bloom filter of each day's visitors, and count who returns on the next day."""
-    events = SHOP_EVENTS.read(spark, data_dir)
-    filters = summaries.write_daily_filters(events, f"{output or fresh_folder(spark)}/daily-filters")
-    return summaries.returning_visitors(events, filters)
+    visitors = checkpointed(traffic.daily_visitors(SHOP_EVENTS.read(spark, data_dir)))
+    filters = summaries.write_daily_filters(visitors, f"{output or fresh_folder(spark)}/daily-filters")
+    return summaries.returning_visitors(visitors, filters)
 
 
 def page_views_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,13 +1,54 @@
-"""The Spark session used by the command line."""
+"""Spark settings. The library works in any session; :func:`build_session` gives the command line a tuned one."""
+
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_AT_STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming job runs the same few hundred generated classes in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small shuffle of spans can expand into many windows, so it is worth keeping parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Sketches are at most 16 KiB each, so a task can keep this many before it falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+_SETTINGS_LOCK = threading.RLock()
+
+
+def build_session(app_name: str = "storepulse", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and parallelism are left to ``settings`` or to spark-submit."""
+    spark = SparkSession.builder.appName(app_name).config(map=_AT_STARTUP | (settings or {})).getOrCreate()
+    _set_where_unset(spark, _UNLESS_SET)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the length of a block and one thread at a time."""
+    with _SETTINGS_LOCK:
+        filled = _set_where_unset(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in filled:
+                spark.conf.unset(key)
+
 
-def build_session(app_name: str = "storepulse") -> SparkSession:
-    """Return a session that shows times in UTC; master, memory and parallelism are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def _set_where_unset(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.sources.storage import broadcast_if_small, stream_files
+from storepulse.operators.skew import lookup_join
+from storepulse.sources.storage import stream_files
 from storepulse.sources.tables import LOG_LINES
 
 _SPLIT = ("file_name", "file_path", "split_start")
@@ -92,7 +93,7 @@ def _number_lines(lines: DataFrame, first_seq: int) -> DataFrame:
         F.raise_error("the log files, or their division among tasks, changed while they were read")
     )
     return (
-        stamped.join(broadcast_if_small(splits), list(_SPLIT), "left")
+        lookup_join(stamped, splits.drop("file_name"), ["file_path", "split_start"], "left")
         .withColumns({"line_no": F.col("in_file") + in_split + 1, "seq": F.col("in_folder") + in_split + first_seq})
         .drop("row_id", "first_id", "n_lines", "in_file", "in_folder")
     )

@@ -9,7 +9,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
 
 _ANY_FILE_AGE = "36500d"
 
@@ -48,16 +47,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table once, and mark it for broadcast only if it has at most ``max_rows`` rows.
-
-    That spares the large side its shuffle. A larger table is joined by shuffle, where adaptive execution splits
-    the partitions of hot keys.
-    """
-    stored = checkpointed(rows)
-    return stored.hint("broadcast") if stored.count() <= max_rows else stored
-
-
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None, **options: bool
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from storepulse.operators.windows import Windows, pane_counts
 from storepulse.plans import items
 from storepulse.plans.traffic import LAST_HOUR
 from storepulse.sources.log_formats import BEHAVIOR
+from storepulse.sources.sinks import with_window_date
 from storepulse.sources.storage import cached
 from storepulse.sources.topics import DEFAULT_TOPIC
 from storepulse.streaming.inputs import for_each_log_batch, for_each_topic_batch, log_event_stream
@@ -88,12 +89,16 @@ def hot_items_changelog(
 
     def write_changes(changed_counts: DataFrame, batch_id: int) -> None:
         with cached(items.rank_counts_in_sql(changed_counts, top)) as challengers:
-            earlier = job.read_before("changelog", CHANGELOG_SCHEMA, batch_id)
-            standing = apply_changelog(earlier.drop("change_no").join(challengers, "window_end", "left_semi"))
+            touched = with_window_date(challengers)
+            earlier = job.read_days_before("changelog", CHANGELOG_SCHEMA, "window_date", touched, batch_id)
+            standing = apply_changelog(earlier.drop("change_no").join(touched, "window_end", "left_semi"))
             counts = standing.unionByName(challengers).groupBy("item_id", "window_end").agg(F.max("cnt").alias("cnt"))
-            changes = changes_between(standing, items.rank_counts_in_sql(counts, top))
-            numbered = changes.withColumn("change_no", 2 * batch_id + F.col("is_add").cast("bigint"))
-            job.append("changelog", numbered.sortWithinPartitions("change_no", "window_end", "row_num"), batch_id)
+            changes = (
+                with_window_date(changes_between(standing, items.rank_counts_in_sql(counts, top)))
+                .withColumn("change_no", 2 * batch_id + F.col("is_add").cast("bigint"))
+                .sortWithinPartitions("window_date", "change_no", "window_end", "row_num")
+            )
+            job.append("changelog", changes, batch_id, "window_date")
 
     events = job.watermarked(log_event_stream(job, BEHAVIOR, source), delay)
     job.for_each_batch("counts", items.count_views_in_sql(events, windows, view="behavior_stream"), write_changes)

@@ -1,7 +1,6 @@
 """What every streaming job shares: how it is run, where it keeps its checkpoints, and how it ends."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.times import interval_text
+from storepulse.session import default_settings
 from storepulse.sources.sinks import read_days, read_table, write_batch
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -72,12 +72,8 @@ class StreamJob:
         """All rows of several outputs of the same shape."""
         return reduce(DataFrame.unionByName, (self.read(name, schema) for name in names))
 
-    def read_before(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        """The rows that earlier batches appended, without any left by a failed attempt at ``batch_id``."""
-        return self.read(name, f"{schema}, batch bigint").where(F.col("batch") < batch_id).drop("batch")
-
     def read_days_before(self, name: str, schema: str, day_column: str, days_of: DataFrame, batch_id: int) -> DataFrame:
-        """:meth:`read_before` for an output partitioned by day, limited to the days that occur in ``days_of``."""
+        """What earlier batches appended on the days in ``days_of``, without what a failed ``batch_id`` has left."""
         rows = read_days(self.path(name), f"{schema}, batch bigint", day_column, days_of)
         return rows.where(F.col("batch") < batch_id).drop("batch")
 
@@ -104,7 +100,7 @@ class StreamJob:
         """Run the queries side by side until all have ended. If one fails, stop the others and raise its error."""
         running = []
         try:
-            with _state_store_defaults(self.spark):
+            with default_settings(self.spark, _STATE_STORE_DEFAULTS):
                 for writer in self._writers:
                     running.append(writer.start())
             while running:
@@ -115,16 +111,3 @@ class StreamJob:
         if self.options.finish and self.options.every is None:
             for step in self._final_steps:
                 step()
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state store settings that the session leaves open, while queries start and copy them."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

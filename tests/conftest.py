@@ -3,26 +3,23 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from storepulse.operators.sequences import SLICE_ROWS_SETTING
+from storepulse.session import build_session
 from tests.hostile_tables import hostile_tables, write_tables
-from tests.support import session_settings
+from tests.support import LARGE_INPUT_PLANS, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -44,13 +41,6 @@ def hostile_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def small_slices(spark):
-    """Make keys with a few dozen rows count as hot, so that small inputs are cut into slices."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "16"}):
-        yield
-
-
-@pytest.fixture
-def foreign_session_zone(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+def large_input_plans(spark):
+    with session_settings(spark, LARGE_INPUT_PLANS):
         yield

@@ -2,10 +2,11 @@
 
 import io
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,16 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from storepulse.streaming.job import StreamJob
+from storepulse.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_S = int(START.timestamp())
 
+# Gives small inputs the plans of large ones: a few dozen rows make a key hot, and lookups are salted.
+LARGE_INPUT_PLANS = {HOT_KEY_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0"}
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+@contextmanager
+def side_by_side(request, check: Callable):
+    """Start ``check(case)`` for every selected test of a class, and give their futures by ``case``.
+
+    A small Spark job spends most of its time waiting, so several at once finish much sooner.
+    """
+    cases = [item.callspec.params["case"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(check, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -39,22 +55,6 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def crash_before_commit():
-    """Make streaming jobs fail after a micro-batch has written everything, so that Spark has to replay it."""
-    register = StreamJob.for_each_batch
-
-    def register_failing(job, name, stream, handler):
-        def handle_and_fail(batch, batch_id):
-            handler(batch, batch_id)
-            raise RuntimeError("made-up crash")
-
-        register(job, name, stream, handler if name in ("quarantine", "set-aside") else handle_and_fail)
-
-    with mock.patch.object(StreamJob, "for_each_batch", register_failing):
-        yield
-
-
 def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 

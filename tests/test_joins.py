@@ -14,7 +14,7 @@ from tests.support import frame, numbered, rows_of
 SCHEMA = "seq bigint, key string, on_right boolean, ts timestamp"
 BEFORE, AFTER = timedelta(seconds=3), timedelta(seconds=5)
 
-pytestmark = pytest.mark.usefixtures("small_slices")
+pytestmark = pytest.mark.usefixtures("large_input_plans")
 
 
 def random_rows() -> list[tuple]:

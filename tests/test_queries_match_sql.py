@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB, on the sample tables and on hostile ones."""
 
+from functools import partial
+
 import pytest
 
 from storepulse.queries import (
@@ -28,7 +30,7 @@ from storepulse.queries import (
     traffic,
     traffic_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LARGE_INPUT_PLANS, assert_matches_sql, session_settings, side_by_side
 
 EXPECTED = {
     loading.ingest_behavior: loading_sql.BEHAVIOR_EVENTS,
@@ -144,15 +146,33 @@ EXPECTED = {
     deliveries.reconcile_carry_over: deliveries_sql.CARRIED_OVER_OUTCOMES,
 }
 
-each_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+pytestmark = pytest.mark.parametrize("case", EXPECTED, ids=lambda query: query.__name__)
+
+
+def matching_rows(spark, data_dir: str, query) -> int:
+    return assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, sample_dir):
+        with side_by_side(request, partial(matching_rows, spark, sample_dir)) as futures:
+            yield futures
 
+    def test_query(self, runs, case):
+        assert runs[case].result() > 0
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert assert_matches_sql(query(spark, sample_dir), EXPECTED[query], sample_dir) > 0
 
+class TestOnHostileTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, hostile_dir):
+        with (
+            session_settings(spark, LARGE_INPUT_PLANS | {"spark.sql.session.timeZone": "America/St_Johns"}),
+            side_by_side(request, partial(matching_rows, spark, hostile_dir)) as futures,
+        ):
+            yield futures
 
-@each_query
-@pytest.mark.usefixtures("small_slices", "foreign_session_zone")
-def test_on_hostile_tables(spark, hostile_dir, query):
-    assert assert_matches_sql(query(spark, hostile_dir), EXPECTED[query], hostile_dir) > 0
+    def test_query_with_hot_keys_in_a_foreign_time_zone(self, runs, case):
+        assert runs[case].result() > 0

@@ -21,7 +21,7 @@ def events(spark):
     return frame(spark, "seq bigint, a bigint, b bigint, ts timestamp, value bigint", numbered(rows)).repartition(3)
 
 
-@pytest.mark.usefixtures("small_slices")
+@pytest.mark.usefixtures("large_input_plans")
 @pytest.mark.parametrize("keys", [["a", "b"], []], ids=["keyed", "unkeyed"])
 class TestAgainstPlainWindows:
     def test_row_numbers(self, events, keys):

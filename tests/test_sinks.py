@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.sources import sinks
-from storepulse.sources.storage import broadcast_if_small, fresh_folder, shared_folder
-from tests.support import frame, physical_plan, rows_of, session_settings
+from storepulse.sources.storage import fresh_folder, shared_folder
+from tests.support import frame, rows_of, session_settings
 
 SCHEMA = "key bigint, value string, day date"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -61,11 +61,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-
-
-@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
-def test_only_a_small_table_is_broadcast(spark, rows, is_broadcast):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
-        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-        assert joined.count() == rows

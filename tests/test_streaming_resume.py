@@ -1,9 +1,10 @@
 """Every streaming job gives the result of one pass over its input, however the input is cut and the job interrupted."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,14 +23,14 @@ from storepulse.queries import (
 )
 from storepulse.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_TOPIC, LOG_LINES, PROMO_EVENTS, SHOP_EVENTS, Table
 from storepulse.streaming import ads, items, logins, marketing, orders, pages, payments, topics, traffic
-from storepulse.streaming.job import RunOptions
+from storepulse.streaming.job import RunOptions, StreamJob
 from tests.hostile_tables import MAX_DISORDER_S, hostile_tables
-from tests.support import assert_matches_sql, crash_before_commit, write_parquet
+from tests.support import assert_matches_sql, side_by_side, write_parquet
 
 ENOUGH_DELAY = {"delay": timedelta(seconds=MAX_DISORDER_S)}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Case:
     job: Callable[..., DataFrame]
     table: Table
@@ -51,7 +52,7 @@ CASES = [
     # With so few users the sketches count exactly.
     Case(traffic.category_visitors, SHOP_EVENTS, traffic_sql.EXACT_CATEGORY_VISITORS),
     Case(traffic.user_sessions, SHOP_EVENTS, traffic_sql.SESSIONS),
-    Case(traffic.deduplicate_behavior, SHOP_EVENTS, traffic_sql.FIRST_COPIES),
+    Case(traffic.deduplicate_behavior, SHOP_EVENTS, traffic_sql.FIRST_COPIES, {}),
     Case(marketing.promotions_by_channel, PROMO_EVENTS, marketing_sql.COUNTS_BY_CHANNEL),
     Case(marketing.promotion_totals, PROMO_EVENTS, marketing_sql.TOTALS),
     Case(ads.clicks_by_province, LOG_LINES, ads_sql.DELIVERED_PROVINCE_COUNTS),
@@ -69,53 +70,71 @@ CASES = [
     Case(payments.join_payments, LOG_LINES, payments_sql.DELIVERED_NEARBY_RECEIPTS, inputs=2),
 ]
 
-each_job = pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
+pytestmark = pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
 
 
-class GrowingInput:
-    """A job whose input table arrives in three files."""
+@pytest.fixture(scope="module", autouse=True)
+def crashable_jobs():
+    """While its output has a file ``crash``, a job fails after a micro-batch has written everything."""
+    register = StreamJob.for_each_batch
 
-    def __init__(self, spark, case: Case, folder: Path, live: bool) -> None:
-        self.spark, self.case, self.folder = spark, case, folder
-        self.options, self.arguments = RunOptions(live=live), case.live_arguments if live else {}
-        rows = hostile_tables(stragglers=not self.arguments)[case.table]
-        self.parts = [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
+    def register_crashable(job, name, stream, handler):
+        def handle_and_crash(batch, batch_id):
+            handler(batch, batch_id)
+            if name not in ("quarantine", "set-aside") and Path(job.path("crash")).exists():
+                raise RuntimeError("made-up crash")
 
-    def deliver(self, part: int) -> None:
-        write_parquet(Path(self.case.table.path(self.folder), f"{part}.parquet"), self.case.table.schema, self.parts[part])
+        register(job, name, stream, handle_and_crash)
 
-    def run(self, finish: bool = True) -> DataFrame:
-        sources = [self.case.table.path(self.folder)] * self.case.inputs
-        options = replace(self.options, finish=finish)
-        return self.case.job(self.spark, *sources, str(self.folder / "output"), options=options, **self.arguments)
+    with mock.patch.object(StreamJob, "for_each_batch", register_crashable):
+        yield
 
-    def check(self, result: DataFrame) -> int:
-        return assert_matches_sql(result, self.case.sql, str(self.folder))
 
+def rows_after_interruptions(spark, folder: Path, case: Case, live: bool) -> int:
+    """Deliver the input in three files. The job stops after the first and crashes on the second."""
+    arguments = case.live_arguments if live else {}
+    rows = hostile_tables(stragglers="delay" not in arguments)[case.table]
+    source, output = case.table.path(folder), folder / "output"
 
-@each_job
-def test_backlog_survives_a_pause_and_a_crash(spark, tmp_path, case):
-    job = GrowingInput(spark, case, tmp_path, live=False)
-    job.deliver(0)
-    job.run(finish=False)
+    def run_after_file(part: int, finish: bool = True) -> DataFrame:
+        third = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+        write_parquet(Path(source, f"{part}.parquet"), case.table.schema, third)
+        options = RunOptions(live=live, finish=finish)
+        return case.job(spark, *[source] * case.inputs, str(output), options=options, **arguments)
 
-    job.deliver(1)
-    with crash_before_commit(), pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.run()
+    if live:
+        assert_matches_sql(run_after_file(0), case.sql, str(folder))
+    else:
+        run_after_file(0, finish=False)
 
-    job.deliver(2)
-    assert job.check(job.run()) > 0
+    (output / "crash").touch()
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run_after_file(1)
+    (output / "crash").unlink()
 
+    return assert_matches_sql(run_after_file(2), case.sql, str(folder))
 
-@each_job
-def test_live_input_survives_an_early_finish_and_a_crash(spark, tmp_path, case):
-    job = GrowingInput(spark, case, tmp_path, live=True)
-    job.deliver(0)
-    job.check(job.run())
 
-    job.deliver(1)
-    with crash_before_commit(), pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.run()
+@pytest.fixture(scope="class")
+def runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("jobs")
 
-    job.deliver(2)
-    assert job.check(job.run()) > 0
+    def run(case: Case) -> int:
+        return rows_after_interruptions(spark, folder / case.job.__name__, case, request.cls.live)
+
+    with side_by_side(request, run) as futures:
+        yield futures
+
+
+class TestOnABacklog:
+    live = False
+
+    def test_job_survives_a_pause_and_a_crash(self, runs, case):
+        assert runs[case].result() > 0
+
+
+class TestOnLiveInput:
+    live = True
+
+    def test_job_survives_an_early_finish_and_a_crash(self, runs, case):
+        assert runs[case].result() > 0
