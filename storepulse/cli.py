@@ -10,14 +10,13 @@ from datetime import timedelta
 from types import NoneType
 from typing import Any, get_args
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from storepulse.jobs import ingest, merges
 from storepulse.operators.windows import Windows
 from storepulse.queries.catalog import catalog
 from storepulse.session import build_session
-from storepulse.sources.sinks import labelled_lines
+from storepulse.sources.sinks import print_rows
 from storepulse.streaming import ads, items, logins, marketing, orders, pages, payments, topics, traffic
 from storepulse.streaming.job import RunOptions
 
@@ -70,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if given["save"]:
         result.write.parquet(given["save"])
     if given["show"]:
-        labelled_lines(result.withColumn("label", _label(result, command))).show(given["show"], truncate=False)
+        print_rows(result, command.__name__, given["show"])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -131,7 +130,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
     else:
-        parser.add_argument(flag, type=duration if kind is timedelta else kind, default=default, help="default: %(default)s")
+        convert = duration if kind is timedelta else kind
+        parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
 def _parameters(command: Command) -> list[inspect.Parameter]:
@@ -141,7 +141,3 @@ def _parameters(command: Command) -> list[inspect.Parameter]:
 def _help_texts(command: Command) -> dict[str, str]:
     text = inspect.getdoc(command).replace("``", "'")
     return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
-
-
-def _label(result: DataFrame, command: Command) -> Column:
-    return F.col("label") if "label" in result.columns else F.lit(command.__name__)

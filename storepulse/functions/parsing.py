@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 # The last second of 2099; later times are taken for a clock or unit error.
 LAST_EPOCH_SECOND = 4_102_444_799
 
+_YEAR_AND_TIME = "(19[7-9][0-9]|20[0-9]{2}):([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_CLOCK_TIME = r"\A[0-9]{2}/[0-9]{2}/(19[7-9][0-9]|20[0-9]{2}):([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_CLOCK_TIME = rf"\A[0-9][0-9]/[0-9][0-9]/{_YEAR_AND_TIME}\z"
+
+# Patterns for the usual values, which are valid by their shape alone: too short to overflow, and no leap day.
+PLAIN_WHOLE_NUMBER = "-?[0-9]{1,18}"
+PLAIN_EPOCH_TIME = "[0-3][0-9]{9}"
+PLAIN_CLOCK_TIME = f"(?!29/02|30/02|31/(0[2469]|11))(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/{_YEAR_AND_TIME}"
 
 
 def non_empty(text: Column | str) -> Column:

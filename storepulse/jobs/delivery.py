@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.jobs.ingest import load_events
 from storepulse.sources.log_formats import LogFormat
 from storepulse.sources.sinks import read_table, write_batch, write_table
-from storepulse.sources.storage import child_names, touch
+from storepulse.sources.storage import child_names, write_note
 from storepulse.sources.tables import Table
 
 
@@ -76,4 +76,4 @@ class Delivery:
         return set(child_names(self.spark, self.path(f"journal/{stage}")))
 
     def _mark(self, stage: str) -> None:
-        touch(self.spark, self.path(f"journal/{stage}/{self.name}"))
+        write_note(self.spark, self.path(f"journal/{stage}/{self.name}"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.sources.log_formats import LOG_FORMATS, LogFormat, check_lines, rejected_lines
+from storepulse.sources.log_formats import LOG_FORMATS, LogFormat, parse_unusual_lines, rejected_lines
 from storepulse.sources.log_lines import is_line_table, read_log
 from storepulse.sources.sinks import with_event_date, write_table
 from storepulse.sources.storage import child_names
@@ -15,9 +15,9 @@ from storepulse.sources.tables import LOG_LINES
 
 def load_events(spark: SparkSession, source: str, log: LogFormat, quarantine: str, strict: bool = False) -> DataFrame:
     """The typed events of a log, after its malformed lines have been written to the table ``quarantine``."""
-    parsed = log.parse(read_log(spark, source, log.name))
-    write_table(rejected_lines(parsed, strict), quarantine)
-    return log.events(parsed)
+    lines = read_log(spark, source, log.name)
+    write_table(rejected_lines(parse_unusual_lines(lines, [log]), strict), quarantine)
+    return log.events(log.parse(lines))
 
 
 def ingest_log(
@@ -39,7 +39,8 @@ def validate_delivery(spark: SparkSession, source: str, output: str) -> DataFram
     ``source`` is the collected table, or a folder with one subfolder of text files per log.
     """
     lines = _lines_of_all_logs(spark, source)
-    rejects = write_table(rejected_lines(check_lines(lines)), f"{output}/quarantine", ["log_name"])
+    malformed = rejected_lines(parse_unusual_lines(lines, LOG_FORMATS.values()))
+    rejects = write_table(malformed, f"{output}/quarantine", ["log_name"])
 
     file = ["log_name", "file_name"]
     bad_lines = F.coalesce("bad_lines", F.lit(0))

@@ -1,6 +1,6 @@
 """Keep stored result tables current as deliveries come in, stragglers included, without rereading old events.
 
-Each job merges the delivery named ``name`` into the folder ``store``; see :class:`Delivery`.
+Each job merges the delivery named ``name`` into its own folder ``store``; see :class:`Delivery`.
 """
 
 from datetime import timedelta
@@ -17,7 +17,7 @@ from storepulse.operators.windows import EXTENT, Windows, each_window
 from storepulse.plans import items, orders, payments, traffic
 from storepulse.sources.log_formats import BEHAVIOR, ORDER, RECEIPT
 from storepulse.sources.sinks import UpsertTable, read_days, read_table, with_window_date, write_batch, write_table
-from storepulse.sources.storage import checkpointed
+from storepulse.sources.storage import checkpointed, pin_parameters
 from storepulse.sources.tables import ORDER_EVENTS, PAY_RECEIPTS, SHOP_EVENTS
 
 HOURLY_SCHEMA = "window_end timestamp, views bigint, visitors bigint, window_date date"
@@ -68,6 +68,7 @@ def restate_hot_items(
     The store keeps the pane counts of all items, because an item that was unranked can enter a board.
     """
     delivery = Delivery(spark, store, name, typed)
+    pin_parameters(spark, delivery.path("parameters"), windows=windows, top=top)
     rankings = UpsertTable(spark, delivery.path("rankings"), RANKING_SCHEMA, PLACE, "window_date")
     pane_date = utc_day(windows.end(F.col("first_window"))).alias("pane_date")
 
@@ -81,7 +82,8 @@ def restate_hot_items(
         needed = extents.select(F.explode(overlap).alias("first_window")).distinct()
         panes = read_days(delivery.path("panes"), _PANE_SCHEMA, "pane_date", needed.select(pane_date))
         boards = leaderboards(lookup_join(panes, needed, ["first_window"]), windows, "item_id", top)
-        return changed_places(rankings.read_days_of(touched), boards.join(touched, "window_end", "left_semi"), "item_id")
+        touched_boards = boards.join(touched, "window_end", "left_semi")
+        return changed_places(rankings.read_days_of(touched), touched_boards, "item_id")
 
     def replace_places(changes: DataFrame) -> None:
         rankings.upsert(with_window_date(changes.drop("old_item_id", "old_cnt")))
@@ -135,9 +137,10 @@ def reconcile_delivery(
     open_items, is_pair = delivery.path("open-items"), F.col("status") == payments.MATCHED
 
     def pair_with_open_items() -> DataFrame:
-        delivered = payments.book_entries(
-            delivery.events(order_source, ORDER, ORDER_EVENTS), delivery.events(receipt_source, RECEIPT, PAY_RECEIPTS)
-        ).withColumns({"tx_id": non_empty("tx_id"), "source": F.lit(name), "source_no": F.lit(delivery.merged_before())})
+        order_events = delivery.events(order_source, ORDER, ORDER_EVENTS)
+        receipts = delivery.events(receipt_source, RECEIPT, PAY_RECEIPTS).withColumn("tx_id", non_empty("tx_id"))
+        origin = {"source": F.lit(name), "source_no": F.lit(delivery.merged_before())}
+        delivered = payments.book_entries(order_events, receipts).withColumns(origin)
         entries = checkpointed(read_table(spark, open_items, OPEN_ITEM_SCHEMA).unionByName(delivered))
         return payments.pair_entries(entries, tolerance, ties=("source_no", "seq"))
 

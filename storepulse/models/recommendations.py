@@ -82,7 +82,8 @@ def train_tastes(seen: DataFrame, path: str) -> None:
     counts = _on_shelves(seen, shelves).groupBy("user_id", "shelf").agg(F.count("*").alias("seen_items"))
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen_items") / F.col("shelf_viewers")).otherwise(0)
     weight = own_taste + _SHOP_TASTE_WEIGHT / max(seen.count(), 1)
-    write_table(lookup_join(counts, sizes, ["shelf"]).select("user_id", "shelf", weight.alias("weight")), f"{path}/tastes")
+    tastes = lookup_join(counts, sizes, ["shelf"]).select("user_id", "shelf", weight.alias("weight"))
+    write_table(tastes, f"{path}/tastes")
 
 
 def best_candidates(candidates: DataFrame, n: int) -> DataFrame:

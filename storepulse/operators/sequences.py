@@ -74,7 +74,7 @@ class Sequences:
             for backwards in (False, True):
                 distances = {name: abs(step) for name, step in offsets.items() if (step > 0) == backwards}
                 if distances:
-                    sliced = self._look_across_cuts(sliced, row, distances, backwards)
+                    sliced = self._look_past_cuts(sliced, row, distances, backwards)
         return replace(self, sliced=sliced)
 
     def _scan(self, name: str, aggregate: Aggregate, value: Column, backwards: bool) -> Sequences:
@@ -91,7 +91,7 @@ class Sequences:
             sliced = self._attach(sliced, carried).withColumn(name, combined).drop("_carried")
         return replace(self, sliced=sliced)
 
-    def _look_across_cuts(self, sliced: DataFrame, row: Column, distances: dict[str, int], backwards: bool) -> DataFrame:
+    def _look_past_cuts(self, sliced: DataFrame, row: Column, distances: dict[str, int], backwards: bool) -> DataFrame:
         """Fill in the neighbours that lie in slices passed earlier, when walking in the given direction."""
         reach = max(distances.values())
         nearest_last = F.sort_array(F.collect_list(F.struct("_place", row.alias("row"))), asc=False).getField("row")

@@ -62,7 +62,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return has_cuts(keys, choose_cuts(rows, keys, [F.xxhash64(*rows.columns)]))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "inner"
+) -> DataFrame:
     """Join by shuffle, scattering the ``rows`` of hot keys and copying their rows of ``table`` to every part.
 
     ``how`` is an inner or a left join of any kind. The keys must have the same types on both sides.

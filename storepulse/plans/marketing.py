@@ -52,7 +52,7 @@ def funnel(promos: DataFrame) -> DataFrame:
     """Per channel, the users who reach each stage, no earlier than the stage before and without skipping one."""
     staged = (
         promos.dropna(subset=["user_id", "ts"])
-        .select("user_id", "channel", "ts", "seq", F.array_position(F.lit(list(FUNNEL)), F.col("behavior")).alias("stage"))
+        .withColumn("stage", F.array_position(F.lit(list(FUNNEL)), F.col("behavior")))
         .where(F.col("stage") > 0)
     )
     journeys = Sequences.of(staged, ["user_id", "channel"], ["ts", "stage", "seq"])

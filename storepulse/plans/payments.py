@@ -56,9 +56,11 @@ def receipts_near_payments(
 
 
 def pair_entries(entries: DataFrame, tolerance: timedelta | None, ties: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """One-to-one pairs and leftovers with their ``status``; the payment is the struct ``left``, the receipt ``right``."""
+    """Pairs and leftovers with their ``status``; the payment is the struct ``left``, the receipt ``right``."""
     status = (
-        F.when(F.col("right").isNull(), UNMATCHED_PAY).when(F.col("left").isNull(), UNMATCHED_RECEIPT).otherwise(MATCHED)
+        F.when(F.col("right").isNull(), UNMATCHED_PAY)
+        .when(F.col("left").isNull(), UNMATCHED_RECEIPT)
+        .otherwise(MATCHED)
     )
     return pair_one_to_one(entries, "tx_id", is_receipt(), tolerance, ties).withColumn("status", status)
 

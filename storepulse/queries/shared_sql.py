@@ -7,7 +7,8 @@ handled by an ordinary window function.
 SHOP_DAY = "CAST(ts + INTERVAL 8 HOUR AS DATE)"
 HOUR_END = "date_trunc('hour', ts) + INTERVAL 1 HOUR"
 BIT_OFFSET = """list_reduce(
-    [CAST(ascii(c) AS BIGINT) FOR c IN string_split(CAST(user_id AS VARCHAR), '')], lambda h, c: (h * 61 + c) % 536870912
+    [CAST(ascii(c) AS BIGINT) FOR c IN string_split(CAST(user_id AS VARCHAR), '')],
+    lambda h, c: (h * 61 + c) % 536870912
 )"""
 
 LOG_FIELDS = {

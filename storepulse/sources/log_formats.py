@@ -1,17 +1,29 @@
 """The six text log formats, and how their lines become typed events or are rejected with a reason."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.parsing import clock_time, epoch_time, non_empty, whole_number
+from storepulse.functions.parsing import (
+    PLAIN_CLOCK_TIME,
+    PLAIN_EPOCH_TIME,
+    PLAIN_WHOLE_NUMBER,
+    clock_time,
+    epoch_time,
+    non_empty,
+    whole_number,
+)
 
 REJECT_COLUMNS = ("seq", "log_name", "file_name", "line", "reason")
 
 _ID_FIELDS = frozenset({"user_id", "item_id", "category_id", "ad_id", "order_id"})
 _TIME_FIELDS = frozenset({"epoch_s", "clock_time"})
+_PLAIN_VALUES = dict.fromkeys(_ID_FIELDS, PLAIN_WHOLE_NUMBER) | {
+    "epoch_s": PLAIN_EPOCH_TIME,
+    "clock_time": PLAIN_CLOCK_TIME,
+}
 
 
 class MalformedLineError(ValueError):
@@ -53,6 +65,12 @@ class LogFormat:
                 reason = reason.when(values[name].isNull(), "bad_id")
         return reason.when(values["ts"].isNull(), "bad_time")
 
+    def is_unusual(self) -> Column:
+        """Whether ``line`` may be malformed. One pattern clears most lines far more cheaply than parsing does."""
+        fields = (_PLAIN_VALUES.get(field, f"[^{self.separator}]*+") for field in self.fields)
+        plain_line = rf"\A{self.separator.join(fields)}({self.separator}|\z)"
+        return F.col("line").isNull() | ~F.col("line").rlike(plain_line)
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns and ``reason`` to a table or stream with a ``line`` column."""
         parts = F.col("parts")
@@ -82,17 +100,17 @@ RECEIPT = LogFormat("receipt", ",", ("tx_id", "pay_channel", "epoch_s"))
 LOG_FORMATS = {log.name: log for log in (BEHAVIOR, ACCESS, AD_CLICK, LOGIN, ORDER, RECEIPT)}
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` to the lines of all known logs in one pass; lines of other logs are left out."""
+def parse_unusual_lines(lines: DataFrame, logs: Collection[LogFormat]) -> DataFrame:
+    """The lines of the given logs that may be malformed, with their ``reason``, in one pass."""
 
-    def by_log(choices: dict[str, Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("log_name") == name, choice) for name, choice in choices.items()))
+    def by_log(choice: Callable[[LogFormat], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("log_name") == log.name, choice(log)) for log in logs))
 
     parts = F.col("parts")
-    reason = by_log({name: log.fault(parts, log.values(parts)) for name, log in LOG_FORMATS.items()})
+    reason = by_log(lambda log: log.fault(parts, log.values(parts)))
     return (
-        lines.where(F.col("log_name").isin(*LOG_FORMATS))
-        .withColumn("parts", by_log({name: log.split() for name, log in LOG_FORMATS.items()}))
+        lines.where(by_log(LogFormat.is_unusual))
+        .withColumn("parts", by_log(LogFormat.split))
         .select(*lines.columns, _computed_once(reason.alias("reason")))
     )
 

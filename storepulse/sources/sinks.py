@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.functions.times import utc_day
-from storepulse.sources.storage import cached, child_names, exists, touch
+from storepulse.sources.storage import cached, child_names, exists, read_note, write_note
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -66,6 +66,13 @@ def labelled_lines(rows: DataFrame) -> DataFrame:
     return rows.select(F.concat_ws("> ", "label", fields).alias("line"))
 
 
+def print_rows(rows: DataFrame, label: str, limit: int) -> None:
+    """Print the first rows of a result as :func:`labelled_lines`. Rows that have a label of their own keep it."""
+    labelled = rows if "label" in rows.columns else rows.withColumn("label", F.lit(label))
+    for (line,) in labelled_lines(labelled).take(limit):
+        print(line)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, partitioned by a date that never changes for a key.
@@ -93,24 +100,27 @@ class UpsertTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert the rows, or replace the stored rows with the same non-null keys."""
         if not exists(self.spark, self.path):
-            _replace_partitions(changes, self.path, [self.day_column])
+            _replace_partitions(changes.hint("rebalance", self.day_column), self.path, [self.day_column])
             return
         with cached(changes):
             kept = self.read_days_of(changes).join(changes, list(self.keys), "left_anti")
             merged = kept.unionByName(changes).hint("rebalance", self.day_column)
             merged.write.mode("overwrite").parquet(self._merged)
-        touch(self.spark, f"{self._merged}/_READY")
+        write_note(self.spark, self._status, "replacing")
         self._complete_replacement()
 
     @property
     def _merged(self) -> str:
         return f"{self.path}/_upsert/merged"
 
+    @property
+    def _status(self) -> str:
+        return f"{self.path}/_upsert/status"
+
     def _complete_replacement(self) -> None:
-        markers = child_names(self.spark, self._merged)
-        if "_READY" in markers and "_REPLACED" not in markers:
+        if read_note(self.spark, self._status) == "replacing":
             _replace_partitions(read_table(self.spark, self._merged, self.schema), self.path, [self.day_column])
-            touch(self.spark, f"{self._merged}/_REPLACED")
+            write_note(self.spark, self._status, "done")
 
 
 def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +67,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small marker file."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a marker file; empty if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def pin_parameters(spark: SparkSession, path: str, **parameters: object) -> None:
+    """Note the parameters that stored state depends on, and refuse to go on if an earlier run had other ones."""
+    given = ", ".join(f"{name}={value!r}" for name, value in sorted(parameters.items()))
+    pinned = read_note(spark, path)
+    if not pinned:
+        write_note(spark, path, given)
+    elif pinned != given:
+        raise ValueError(f"the state at {path} was built with {pinned}; use a new location for {given}")
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.parsing import utf8_text
 from storepulse.sources.log_formats import LogFormat
-from storepulse.sources.sinks import write_batch
 from storepulse.sources.storage import stream_files
 from storepulse.sources.tables import BEHAVIOR_TOPIC
 
@@ -72,14 +71,13 @@ def encode_lines(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def publish(records: DataFrame, location: str, batch_id: int) -> None:
-    """Send a micro-batch of :func:`encode_lines`: at least once to a broker, exactly once to a folder.
+def send_to_brokers(records: DataFrame, location: str) -> None:
+    """Send the records of :func:`encode_lines` to Kafka. A retry sends them again."""
+    records.drop("seq").write.format("kafka").options(**broker_options(location)).save()
 
-    In a folder a message's offset is the ``seq`` of its line.
-    """
-    if is_broker(location):
-        records.drop("seq").write.format("kafka").options(**broker_options(location)).save()
-        return
+
+def as_stored_messages(records: DataFrame) -> DataFrame:
+    """The records of :func:`encode_lines` as a stand-in folder holds them, with the line's ``seq`` for an offset."""
     accepted = records.withColumns(
         {
             "offset": F.col("seq"),
@@ -87,7 +85,7 @@ def publish(records: DataFrame, location: str, batch_id: int) -> None:
             "timestamp": F.current_timestamp(),
         }
     )
-    write_batch(from_broker_records(accepted), location, batch_id)
+    return from_broker_records(accepted)
 
 
 def _of_topic(messages: DataFrame, topic: str) -> DataFrame:

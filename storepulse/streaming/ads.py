@@ -38,7 +38,7 @@ def clicks_by_province(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the capped clicks of an ad log per province and closed window to ``counts``, warnings to ``black-user``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "clicks_by_province", output, options, cap=cap, zone=zone, windows=windows)
 
     def publish(panes: DataFrame, step: Step) -> None:
         step.emit("counts", window_totals(panes, windows, ["province"]))
@@ -70,7 +70,7 @@ def click_blacklist(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Warn once in ``black-user`` per user, ad and day over the cap, and keep their dropped clicks in ``blacklist``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "click_blacklist", output, options, cap=cap, zone=zone)
     blacklist = UpsertTable(spark, job.path("blacklist"), BLACKLIST_SCHEMA, ads.USER_AD_DAY, "day")
 
     def take(clicks: DataFrame, batch_id: int) -> None:
@@ -81,7 +81,9 @@ def click_blacklist(
             job.append(ads.WARNING_OUTPUT, first_dropped, batch_id, "day")
             warnings = read_days(job.path(ads.WARNING_OUTPUT), FIRST_WARNING_SCHEMA, "day", dropped)
             totals = dropped.groupBy(*ads.USER_AD_DAY).agg((F.max("click_no") - cap).alias("dropped"))
-            blacklist.upsert(warnings.join(totals, list(ads.USER_AD_DAY)))
+            entries = warnings.join(totals, list(ads.USER_AD_DAY))
+            job.echo("blacklist", entries)
+            blacklist.upsert(entries)
 
     rows = table_stream(job, AD_CLICK_EVENTS, source).drop("province", "city")
     job.for_each_batch("clicks", ads.dated_clicks(rows, zone), take)

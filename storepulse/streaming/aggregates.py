@@ -31,9 +31,10 @@ class WindowTable:
     """An output with one row per ``window_end`` that is kept current while the window is open."""
 
     def __init__(self, job: StreamJob, name: str, schema: str) -> None:
-        self._job = job
+        self._job, self._name = job, name
         self._parts = f"state/{name}"
-        self._table = UpsertTable(job.spark, job.path(name), f"{schema}, window_date date", ["window_end"], "window_date")
+        dated_schema = f"{schema}, window_date date"
+        self._table = UpsertTable(job.spark, job.path(name), dated_schema, ["window_end"], "window_date")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -41,7 +42,9 @@ class WindowTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows."""
-        self._table.upsert(with_window_date(rows))
+        with cached(with_window_date(rows)) as changes:
+            self._job.echo(self._name, changes.drop("window_date"))
+            self._table.upsert(changes)
 
     def accumulate(self, parts: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Record what a micro-batch says about some windows, and ``combine`` all their parts into their new rows.

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.sources import topics
-from storepulse.sources.log_formats import BEHAVIOR, LogFormat, rejected_lines, well_formed
+from storepulse.sources.log_formats import BEHAVIOR, LogFormat, parse_unusual_lines, rejected_lines, well_formed
 from storepulse.sources.log_lines import stream_logs, with_batch_seq
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached, exists, touch
+from storepulse.sources.storage import cached, exists, write_note
 from storepulse.sources.tables import Table
 from storepulse.streaming.aggregates import first_arrivals
 from storepulse.streaming.job import BatchHandler, StreamJob
@@ -44,7 +45,7 @@ def log_event_stream(job: StreamJob, log: LogFormat, location: str) -> DataFrame
     """The well-formed lines of a log as a stream for Spark's stateful operators. A second query quarantines."""
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(job, log, _parse_batch(batch, log, location, batch_id), batch_id)
+        _quarantine(job, log, parse_unusual_lines(with_batch_seq(batch, location, batch_id), [log]), batch_id)
 
     lines = line_stream(job, {log: location})
     job.for_each_batch("quarantine", lines, quarantine)
@@ -56,7 +57,7 @@ def table_stream(job: StreamJob, table: Table, location: str, usable: Column | N
     rows = table.stream_path(job.spark, location, job.options.files_per_batch)
     if usable is None:
         return rows
-    job.for_each_batch("set-aside", rows.where(~usable), lambda batch, batch_id: job.append("set-aside", batch, batch_id))
+    job.for_each_batch("set-aside", rows.where(~usable), partial(job.append, "set-aside"))
     return rows.where(usable)
 
 
@@ -90,7 +91,7 @@ def _after_attaching(job: StreamJob, stream: DataFrame, present: DataFrame) -> D
     offsets = job.path("state/attached")
     if not exists(job.spark, f"{offsets}/_RECORDED"):
         write_table(present.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset")), offsets)
-        touch(job.spark, f"{offsets}/_RECORDED")
+        write_note(job.spark, f"{offsets}/_RECORDED")
     is_newer = F.col("last_offset").isNull() | (F.col("msg_offset") > F.col("last_offset"))
     return stream.join(job.spark.read.parquet(offsets), "msg_partition", "left").where(is_newer)
 

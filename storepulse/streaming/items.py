@@ -33,7 +33,7 @@ def hot_items(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the most viewed items of each closed window of a behaviour log to ``rankings`` and ``reports``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "hot_items", output, options, windows=windows, top=top)
     for_each_log_batch(job, {BEHAVIOR: source}, _rank_closed_windows(job, windows, top, delay))
     job.run()
     return job.read("rankings", items.ITEM_BOARD_SCHEMA)
@@ -51,7 +51,7 @@ def hot_items_from_topic(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the most viewed items of each closed window of a message topic to ``rankings`` and ``reports``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "hot_items_from_topic", output, options, topic=topic, windows=windows, top=top)
     for_each_topic_batch(job, source, topic, _rank_closed_windows(job, windows, top, delay), from_latest)
     job.run()
     return job.read("rankings", items.ITEM_BOARD_SCHEMA)
@@ -85,7 +85,7 @@ def hot_items_changelog(
     Applying the adds and retracts in the order of ``change_no`` gives the current rankings, which are returned.
     Counts only grow, so a new ranking follows from the standing one and the counts that changed.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "hot_items_changelog", output, options, windows=windows, top=top)
 
     def write_changes(changed_counts: DataFrame, batch_id: int) -> None:
         with cached(items.rank_counts_in_sql(changed_counts, top)) as challengers:

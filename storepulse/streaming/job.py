@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.times import interval_text
 from storepulse.session import default_settings
-from storepulse.sources.sinks import read_days, read_table, write_batch
+from storepulse.sources.sinks import print_rows, read_days, read_table, write_batch
+from storepulse.sources.storage import pin_parameters
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -36,8 +37,9 @@ class RunOptions:
         finish: Once the available input is read, also emit what is still open. If more input comes after all,
             a later run replaces these rows.
         every: Keep running and look for new input at this interval, instead of stopping when the input is read.
-        files_per_batch: Read at most this many files per micro-batch.
+        files_per_batch: Read at most this many files per micro-batch, oldest first. That must be their arrival order.
         strict: Fail on a malformed line instead of quarantining it.
+        echo: Print up to this many rows of whatever a micro-batch writes, labelled with the name of the output.
     """
 
     live: bool = False
@@ -45,20 +47,25 @@ class RunOptions:
     every: timedelta | None = None
     files_per_batch: int | None = None
     strict: bool = False
+    echo: int = 0
 
 
 BACKLOG = RunOptions()
 
 
 class StreamJob:
-    """The streaming queries behind one output folder. Running again on the same folder resumes them."""
+    """The streaming queries behind one output folder. Running again on the same folder resumes them.
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions) -> None:
+    ``kind`` and the ``pinned`` parameters give the stored state its meaning, so a resumed job must have the same.
+    """
+
+    def __init__(self, spark: SparkSession, kind: str, output: str, options: RunOptions, **pinned: object) -> None:
         self.spark = spark
         self.options = options
         self._output = output.rstrip("/")
         self._writers: list[DataStreamWriter] = []
         self._final_steps: list[Callable[[], None]] = []
+        pin_parameters(spark, self.path("state/parameters"), job=kind, **pinned)
 
     def path(self, name: str) -> str:
         """Where a named output lies."""
@@ -79,8 +86,14 @@ class StreamJob:
 
     def append(self, name: str, rows: DataFrame, batch_id: int, day_column: str | None = None) -> None:
         """Add a micro-batch to a named output, exactly once."""
+        self.echo(name, rows)
         write_batch(rows, self.path(name), batch_id, day_column)
 
+    def echo(self, name: str, rows: DataFrame) -> None:
+        """Show rows that go to a named output on the console, if the run asks for that."""
+        if self.options.echo and not name.startswith("state/"):
+            print_rows(rows, name, self.options.echo)
+
     def watermarked(self, events: DataFrame, delay: timedelta) -> DataFrame:
         """On live input, let Spark drop state and events that are more than ``delay`` behind the latest ``ts``."""
         return events.withWatermark("ts", interval_text(delay)) if self.options.live else events

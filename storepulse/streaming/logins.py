@@ -19,8 +19,8 @@ _ATTEMPT_SCHEMA = "user_id bigint, seq bigint, ts timestamp, login_state string"
 def login_failure_pairs(
     spark: SparkSession, source: str, output: str, gap: timedelta = logins.FAILURE_GAP, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """Append a warning to ``login-fail`` as soon as two successively arriving attempts of a user fail within ``gap``."""
-    job = StreamJob(spark, output, options)
+    """Warn in ``login-fail`` as soon as two successively arriving attempts of a user fail within ``gap``."""
+    job = StreamJob(spark, "login_failure_pairs", output, options)
     last_failures = CarryOver(job, "last-failures", _ATTEMPT_SCHEMA)
 
     def take(arrived: DataFrame, batch_id: int) -> None:
@@ -43,7 +43,7 @@ def login_failure_runs(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Append a warning to ``login-fail`` for every ``length`` consecutive failures of a user in under ``limit``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "login_failure_runs", output, options, limit=limit)
 
     def settle(attempts: DataFrame, step: Step) -> DataFrame:
         warnings = logins.failure_runs(attempts, length, limit)

@@ -25,7 +25,7 @@ def promotions_by_channel(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the promotion events per channel, behaviour and closed window to ``counts``, without uninstalls."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "promotions_by_channel", output, options, windows=windows)
     return _count_per_window(job, _promotions(job, source), windows, delay)
 
 
@@ -38,7 +38,7 @@ def promotion_totals(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the promotion events of all channels per closed window to ``counts``, without uninstalls."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "promotion_totals", output, options, windows=windows)
     return _count_per_window(job, as_totals(_promotions(job, source)), windows, delay)
 
 

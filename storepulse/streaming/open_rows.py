@@ -6,6 +6,7 @@ rows in a table. Each micro-batch runs the ordinary batch plan over these and th
 have become final, and carries over the rows that can still matter.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.times import micros, shifted
 from storepulse.operators.windows import Windows, clip, merge_pane_counts
 from storepulse.sources.sinks import write_reports, write_table
-from storepulse.sources.storage import cached, exists, touch
+from storepulse.sources.storage import cached, exists, write_note
 from storepulse.streaming.job import StreamJob
 
 INSTANT = timedelta(microseconds=1)
@@ -64,7 +65,9 @@ class Step:
 
     def emit(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows to a named output, and return them as written."""
-        return write_table(rows, self._folder(name))
+        written = write_table(rows, self._folder(name))
+        self.job.echo(name, written)
+        return written
 
     def emit_routed(self, names: Sequence[str], rows: DataFrame, route: Column) -> None:
         """Append each row to the one of the named outputs that ``route`` gives for it."""
@@ -142,7 +145,7 @@ class OpenRows:
         self._save_progress(step, latest_us)
 
     def _flush(self) -> None:
-        touch(self._job.spark, self._job.path("state/_ENDED"))
+        write_note(self._job.spark, self._job.path("state/_ENDED"))
         progress = self._last_progress()
         self._settle_to_end(self._held(progress), progress)
 
@@ -154,8 +157,8 @@ class OpenRows:
     def _held(self, progress: Row | None) -> DataFrame:
         return self._kept.load(progress.batch_id + 1) if progress else self._job.read("state/backlog", self._schema)
 
-    def _last_progress(self, before: int | None = None) -> Row | None:
-        recorded = [row for row in self._progress.load_both_turns().collect() if before is None or row.batch_id < before]
+    def _last_progress(self, before: float = math.inf) -> Row | None:
+        recorded = [row for row in self._progress.load_both_turns().collect() if row.batch_id < before]
         return max(recorded, key=lambda row: row.batch_id, default=None)
 
     def _save_progress(self, step: Step, latest_us: list[int]) -> None:
@@ -195,6 +198,7 @@ class OpenWindows:
         self._panes.hold(self._to_panes(self._panes.without_late(events, batch_id, last_instant)), events, batch_id)
 
     def _settle(self, panes: DataFrame, step: Step) -> DataFrame:
-        first_open = self._windows.first_after(step.watermark_us)
-        self._publish(clip(panes, self._windows.first_after(step.previous_us), first_open), step)
+        first_closing, first_open = map(self._windows.first_after, (step.previous_us, step.watermark_us))
+        if first_closing < first_open:
+            self._publish(clip(panes, first_closing, first_open), step)
         return self._merge(panes.where(F.col("last_window") >= first_open))

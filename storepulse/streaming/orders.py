@@ -32,7 +32,7 @@ def order_timeouts(
     On live input an order times out as soon as the events of other orders move time past its deadline and grace.
     It is then remembered for ``remember`` more, during which repeats of its events change nothing.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "order_timeouts", output, options, limit=limit, grace=grace)
 
     def settle(partial_times: DataFrame, step: Step) -> DataFrame:
         times = orders.merge_order_times(partial_times)
@@ -58,7 +58,7 @@ def order_patterns(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Report for every create of an order log whether a pay follows it in less than ``limit``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "order_patterns", output, options, limit=limit)
 
     def settle(events: DataFrame, step: Step) -> DataFrame:
         decided = orders.create_outcomes(events, limit).where(step.just_passed(F.coalesce("pay_ts", "deadline")))

@@ -36,7 +36,7 @@ def hot_pages(
     final and goes to ``reports``. Requests that no window accepts go to ``late``. Each request is judged by the
     lines that arrived before it, on a backlog as on live input, so batch boundaries do not matter.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "hot_pages", output, options, windows=windows, lateness=lateness, top=top)
     rankings = UpsertTable(spark, job.path("rankings"), RANKING_SCHEMA, PLACE, "window_date")
     latest_time = CarryOver(job, "latest", "ts timestamp")
 
@@ -45,6 +45,7 @@ def hot_pages(
             panes, windows.first_after(step.previous_us - micros(lateness)), windows.first_after(step.watermark_us)
         )
         with cached(leaderboards(revisable, windows, "url", top)) as boards:
+            job.echo("rankings", boards)
             rankings.upsert(with_window_date(boards))
             is_final = step.has_passed(shifted("window_end", lateness - INSTANT))
             step.emit_reports(pages.page_reports(boards.where(is_final)))

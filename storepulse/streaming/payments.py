@@ -37,7 +37,7 @@ def reconcile_payments(
         step.emit_routed(OUTPUTS, payments.flatten(outcomes.where(is_final)), payments.outcome_route())
         return payments.entries_of(outcomes.where(~is_final))
 
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "reconcile_payments", output, options, tolerance=tolerance)
     _run_on_entries(job, order_source, receipt_source, delay, settle)
     return job.read_together(OUTPUTS, OUTCOME_SCHEMA)
 
@@ -59,7 +59,7 @@ def join_payments(
         step.emit("pairs", pairs.where(step.just_passed(F.greatest("pay_ts", "receipt_ts"))))
         return entries.where(~step.has_passed(shifted("ts", max(before, after))))
 
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "join_payments", output, options, before=before, after=after)
     _run_on_entries(job, order_source, receipt_source, delay, settle)
     return job.read("pairs", PAIR_SCHEMA)
 

@@ -20,18 +20,21 @@ def publish_behavior(
     source: str,
     output: str,
     topic: str = topics.DEFAULT_TOPIC,
-    target: str | None = None,
+    brokers: str | None = None,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Publish every line of a behaviour log, unparsed, as one keyless message.
 
-    Messages go to ``target``, brokers or a folder. By default that is the output ``messages``, which is returned.
+    Messages go to ``brokers`` at least once, or else exactly once to the output ``messages``, which is returned.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "publish_behavior", output, options, topic=topic)
 
     def send(lines: DataFrame, batch_id: int) -> None:
         records = topics.encode_lines(with_batch_seq(lines, source, batch_id), topic)
-        topics.publish(records, target or job.path("messages"), batch_id)
+        if brokers:
+            topics.send_to_brokers(records, brokers)
+        else:
+            job.append("messages", topics.as_stored_messages(records), batch_id)
 
     job.for_each_batch("lines", line_stream(job, {BEHAVIOR: source}), send)
     job.run()
@@ -42,7 +45,7 @@ def ingest_topic(
     spark: SparkSession, source: str, output: str, topic: str = topics.DEFAULT_TOPIC, options: RunOptions = BACKLOG
 ) -> DataFrame:
     """Append each good message of a behaviour topic once to the typed table ``events``, partitioned by event date."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "ingest_topic", output, options, topic=topic)
 
     def store(events: DataFrame, batch_id: int) -> None:
         job.append("events", with_event_date(events), batch_id, "event_date")

@@ -35,7 +35,7 @@ def page_views(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Keep the page views per tumbling window of a behaviour log in the table ``views``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "page_views", output, options, size=size)
     totals = WindowTable(job, "views", METRIC_SCHEMA)
     views = job.watermarked(traffic.views(log_event_stream(job, BEHAVIOR, source)), delay)
     counts = views.groupBy(tumbling(size)).agg(F.count("*").alias("cnt")).select(window_end(), "cnt")
@@ -53,7 +53,7 @@ def unique_visitors(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Keep the exact distinct viewers per tumbling window of a behaviour log in the table ``visitors``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "unique_visitors", output, options, size=size)
     totals = WindowTable(job, "visitors", METRIC_SCHEMA)
 
     def add_up(gains: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def bitmap_visitors(
 
     The state of a window never outgrows its bitmap, however many users come. Users who share a bit count once.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "bitmap_visitors", output, options, size=size, size_log2=size_log2, multiplier=multiplier)
     totals = WindowTable(job, "visitors", METRIC_SCHEMA)
 
     def add_up(versions: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def traffic_dashboard(
 
     One aggregation counts per hour, per user and per item at once, so the figures of a row always agree.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "traffic_dashboard", output, options)
     dashboard = WindowTable(job, "dashboard", DASHBOARD_SCHEMA)
 
     def combine(parts: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def category_visitors(
 
     The state is one sketch of bounded size per category and open pane.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "category_visitors", output, options, windows=windows)
 
     def publish(panes: DataFrame, step: Step) -> None:
         step.emit("visitors", traffic.estimated_category_visitors(panes, windows))
@@ -173,7 +173,7 @@ def user_sessions(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write each user's visits to ``sessions``. A visit ends when the user is idle for more than ``gap``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "user_sessions", output, options, gap=gap)
 
     def settle(fragments: DataFrame, step: Step) -> DataFrame:
         sessions = merge_sessions(fragments, "user_id", gap)
@@ -196,11 +196,12 @@ def deduplicate_behavior(spark: SparkSession, source: str, output: str, options:
     The table is its own memory. A copy has the date of its original, so a micro-batch is checked only against the
     dates it touches, and a copy is recognised however much later it comes.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, "deduplicate_behavior", output, options)
     record = ["user_id", "item_id", "category_id", "behavior", "ts", "event_date"]
+    dated_schema = f"{SHOP_EVENTS.schema}, event_date date"
 
     def store_unseen(arrived: DataFrame, batch_id: int) -> None:
-        stored = job.read_days_before("events", f"{SHOP_EVENTS.schema}, event_date date", "event_date", arrived, batch_id)
+        stored = job.read_days_before("events", dated_schema, "event_date", arrived, batch_id)
         firsts = arrived.groupBy(*record).agg(F.min("seq").alias("seq"))
         is_copy = [firsts[name].eqNullSafe(stored[name]) for name in record]
         job.append("events", firsts.join(stored, is_copy, "left_anti"), batch_id, "event_date")

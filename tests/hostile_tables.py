@@ -74,7 +74,8 @@ class _Maker:
 
     def behavior(self) -> list[tuple]:
         def fields():
-            return self.key(30), self.key(12), self.key(3), self.pick(*["pv"] * 7, "buy", "buy", "cart", "PV", "pv ", "")
+            ids = self.key(30), self.key(12), self.key(3)
+            return *ids, self.pick(*["pv"] * 7, "buy", "buy", "cart", "PV", "pv ", "")
 
         return self.events(400, (*[0, 1, 60] * 8, 299, 300, 900, 1800), fields)
 
@@ -135,7 +136,8 @@ class _Maker:
 
     def comma_line(self, row: tuple) -> str:
         *fields, second = row
-        return ",".join([*map(str, fields), f"{self.pick('', '', '', '+0')}{START_S + second}"]) + self.pick("", "", ",x")
+        time = self.pick("", "", "", "+0") + str(START_S + second)
+        return ",".join([*map(str, fields), time]) + self.pick("", "", ",x")
 
     def access_line(self, row: tuple) -> str:
         address, user, method, url, second = row

@@ -118,10 +118,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     with database(data_dir) as connection:
         connection.register("actual", result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {sql}")
-        actual_types, expected_types = (
-            {name: kind.removesuffix(" WITH TIME ZONE") for name, kind, *_ in connection.sql(f"DESCRIBE {side}").fetchall()}
-            for side in ("actual", "expected")
-        )
+        actual_types, expected_types = _column_types(connection, "actual"), _column_types(connection, "expected")
         assert actual_types == expected_types, f"columns {actual_types} instead of {expected_types}"
 
         columns = ", ".join(
@@ -132,3 +129,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
             examples = surplus.limit(3).fetchall()
             assert not examples, f"only in the {one} rows {list(actual_types)}: {examples}"
         return connection.sql("SELECT count(*) FROM actual").fetchall()[0][0]
+
+
+def _column_types(connection: duckdb.DuckDBPyConnection, table: str) -> dict[str, str]:
+    described = connection.sql(f"DESCRIBE {table}").fetchall()
+    return {name: kind.removesuffix(" WITH TIME ZONE") for name, kind, *_ in described}

@@ -3,8 +3,6 @@
 from collections import Counter
 from datetime import timedelta
 
-import pytest
-
 from storepulse.operators.patterns import merge_sessions
 from storepulse.plans import ads, logins, orders, pages, traffic
 from storepulse.sources.tables import AD_CLICK_EVENTS, LOGIN_ATTEMPTS, ORDER_EVENTS, SHOP_EVENTS, WEB_REQUESTS
@@ -26,7 +24,8 @@ def attempts(spark, *users):
 def order_events(spark, *lives):
     """One life per order, written like ``"create 0, pay 899"``."""
     events = [(order, *event.split()) for order, life in enumerate(lives) for event in life.split(",")]
-    return frame(spark, ORDER_EVENTS.schema, numbered((order, kind, None, int(second)) for order, kind, second in events))
+    rows = numbered((order, kind, None, int(second)) for order, kind, second in events)
+    return frame(spark, ORDER_EVENTS.schema, rows)
 
 
 def test_failure_pairs_go_by_arrival_and_include_the_limit(spark):

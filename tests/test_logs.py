@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -55,9 +56,23 @@ def test_reasons(spark, ansi):
             assert dict(parsed.select("line", "reason").collect()) == reasons
 
 
+def test_no_malformed_line_passes_for_a_usual_one(spark):
+    dates = (f"{day:02}/{month:02}/{year}:00:00:00" for day, month, year in product(range(34), range(14), (2023, 2024)))
+    access_lines = [f"192.0.2.1 - - {time} +0000 GET /" for time in (*CLOCK_TIME_REASONS, *dates)]
+    near_misses = (f"{'9' * digits},a,fail,{START_S}{end}" for digits, end in product((0, 18, 19), ", \n0"))
+    login_lines = [*LOGIN_REASONS, *near_misses]
+    for log, lines in ((ACCESS, access_lines), (LOGIN, login_lines)):
+        usual = frame(spark, "line string", [(line,) for line in lines]).where(~log.is_unusual())
+        assert set(rows_of(log.parse(usual), "reason")) == {(None,)}
+
+
 @pytest.mark.parametrize("split_bytes", ["300", "128m"])
 def test_positions_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
-    files = {"a.log": [f"é {n % 7}" * (n % 3) for n in range(500)], "b.log": ["", "x" * 1000, ""], "c.log.gz": ["z"] * 9}
+    files = {
+        "a.log": [f"é {n % 7}" * (n % 3) for n in range(500)],
+        "b.log": ["", "x" * 1000, ""],
+        "c.log.gz": ["z"] * 9,
+    }
     write_lines(tmp_path / "node 2" / "a.log", files["a.log"])
     write_lines(tmp_path / "node 1" / "b.log", files["b.log"])
     write_lines(tmp_path / "empty.log", [])

@@ -74,6 +74,15 @@ def test_a_job_can_go_live_after_finishing_its_backlog(folders):
     assert rows_of(result, "window_end", "cnt") == Counter([(10, 1), (20, 2)])
 
 
+def test_state_is_not_resumed_with_other_windows_or_by_another_job(folders):
+    folders.add(("1,7,1,pv", 0))
+    folders.run(items.hot_items)
+    with pytest.raises(ValueError, match="use a new location"):
+        folders.run(items.hot_items, windows=TEN_SECONDS)
+    with pytest.raises(ValueError, match="use a new location"):
+        folders.run(orders.order_patterns)
+
+
 @pytest.mark.parametrize("job", [items.hot_items, traffic.page_views])
 def test_strict_mode_stops_the_job(spark, folders, job):
     folders.add(("1,7,1,pv", 0), ("x,7,1,pv", 1))
@@ -120,6 +129,13 @@ def test_an_order_times_out_without_a_further_event_of_its_own(folders):
     assert folders.written("order-timeout", "order_id", "status", "deadline") == Counter([(1, "timeout", 900)])
 
 
+def test_outputs_are_echoed_under_their_names(folders, capsys):
+    folders.add(("1,pay,t", 0), ("2,pay,t", 0))
+    folders.run(orders.order_timeouts, options=RunOptions(echo=5))
+    expected = [f'order-timeout> {{"order_id":{order},"status":"pay_without_create"}}' for order in (1, 2)]
+    assert sorted(capsys.readouterr().out.splitlines()) == expected
+
+
 def test_a_failure_is_remembered_from_one_file_to_the_next(folders):
     folders.add(("1,a,fail", 0), ("2,a,fail", 0), ("2,a,success", 0))
     assert folders.run(logins.login_failure_pairs).isEmpty()
