@@ -13,7 +13,6 @@ from storepulse.models.training import (
 )
 from storepulse.plans.traffic import BUY, VIEW
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached
 
 _BEHAVIORS = (VIEW, "cart", "fav", BUY)
 
@@ -53,14 +52,15 @@ def user_histories(activity: DataFrame, day: int) -> DataFrame:
 def score_buyers(events: DataFrame, output: str) -> DataFrame:
     """Score every known user for the last day of ``events``, which is held out and serves only to check the scores.
 
-    Writes ``model``, ``scores`` and ``quality`` under ``output``, and returns ``(user_id, n_events, bought, score)``.
+    Writes ``activity``, ``model``, ``scores`` and ``quality`` under ``output``, and returns
+    ``(user_id, n_events, bought, score)``.
     """
     held_out = last_day(events.where(F.col("user_id").isNotNull()))
     model = f"{output}/model"
-    with cached(daily_activity(events)) as activity:
-        train_classifier(user_histories(activity, held_out - 1), _features(), "bought", model)
-        scored = with_scores(user_histories(activity, held_out), _features(), model)
-        scores = write_table(scored.select("user_id", "n_events", "bought", "score"), f"{output}/scores")
+    activity = write_table(daily_activity(events), f"{output}/activity")
+    train_classifier(user_histories(activity, held_out - 1), _features(), "bought", model)
+    scored = with_scores(user_histories(activity, held_out), _features(), model)
+    scores = write_table(scored.select("user_id", "n_events", "bought", "score"), f"{output}/scores")
     report_quality(classifier_quality(scores, "bought"), output)
     return scores
 

@@ -7,7 +7,6 @@ from storepulse.functions.times import HOUR, MINUTE, SHOP_ZONE, period_number
 from storepulse.models.training import classifier_quality, report_quality, train_classifier, with_scores
 from storepulse.plans.ads import dated_clicks
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached
 
 # Local hours before this one count as night, when few people shop.
 _END_OF_NIGHT = 6
@@ -33,17 +32,17 @@ def click_profiles(rows: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
 def score_clickers(rows: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Train on the verdicts of the fold ``train``, score all clickers, and check the scores on the fold ``test``.
 
-    Writes ``model``, ``scores`` and ``quality`` under ``output``, and returns ``(user_id, n_clicks, score)``.
+    Writes ``profiles``, ``model``, ``scores`` and ``quality`` under ``output``; returns ``(user_id, n_clicks, score)``.
     """
 
     def verdicts(fold: str) -> DataFrame:
         return reviews.where((F.col("fold") == fold) & F.col("is_fraud").isNotNull())
 
     model = f"{output}/model"
-    with cached(click_profiles(rows)) as profiles:
-        train_classifier(profiles.join(verdicts("train"), "user_id"), _features(), "is_fraud", model)
-        scored = with_scores(profiles, _features(), model).select("user_id", "n_clicks", "score")
-        scores = write_table(scored, f"{output}/scores")
+    profiles = write_table(click_profiles(rows), f"{output}/profiles")
+    train_classifier(profiles.join(verdicts("train"), "user_id"), _features(), "is_fraud", model)
+    scored = with_scores(profiles, _features(), model).select("user_id", "n_clicks", "score")
+    scores = write_table(scored, f"{output}/scores")
     report_quality(classifier_quality(scores.join(verdicts("test"), "user_id"), "is_fraud"), output)
     return scores
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY, period_number
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached
+from storepulse.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +33,13 @@ def train_classifier(examples: DataFrame, features: Sequence[Column], label: str
 
     Without examples of both labels there is nothing to tell apart, and the saved model gives everybody one half.
     """
-    labelled = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
-    with cached(labelled) as training:
-        if training.select("label").distinct().count() < 2:
-            blank = _vector([F.lit(0)] * len(features))
-            training = examples.sparkSession.range(2).select(blank, F.col("id").cast("double").alias("label"))
-        # With few features, reweighted least squares needs a handful of passes where gradient methods need dozens.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, predictionCol="score")
-        regression.fit(training).write().overwrite().save(path)
+    training = checkpointed(examples.select(_vector(features), F.col(label).cast("double").alias("label")))
+    if training.select("label").distinct().count() < 2:
+        blank = _vector([F.lit(0)] * len(features))
+        training = examples.sparkSession.range(2).select(blank, F.col("id").cast("double").alias("label"))
+    # With few features, reweighted least squares needs a handful of passes where gradient methods need dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, predictionCol="score")
+    regression.fit(training).write().overwrite().save(path)
 
 
 def with_scores(rows: DataFrame, features: Sequence[Column], path: str) -> DataFrame:

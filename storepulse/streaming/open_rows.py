@@ -6,12 +6,11 @@ rows in a table. Each micro-batch runs the ordinary batch plan over these and th
 have become final, and carries over the rows that can still matter.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import micros, shifted
@@ -83,14 +82,44 @@ class Step:
         return self.job.path(f"{name}/batch={self.batch_id}")
 
 
+class Watermarks:
+    """The watermark of each micro-batch: the slowest of ``clocks``, one event-time column per input, less ``delay``.
+
+    It is recorded before the batch emits anything, so a replay emits the same even if the job's options changed.
+    """
+
+    def __init__(self, job: StreamJob, delay: timedelta, clocks: Sequence[Column | str]) -> None:
+        self._job, self._delay, self._clocks = job, delay, clocks
+        self._records = CarryOver(job, "watermarks", "batch_id bigint, watermark_us bigint, latest_us array<bigint>")
+
+    def recent(self) -> dict[int, int]:
+        """The watermarks of the last two batches, by batch id."""
+        return {row.batch_id: row.watermark_us for row in self._records.load_both_turns().collect()}
+
+    def advance(self, events: DataFrame, batch_id: int) -> int:
+        """Record and return the watermark after a micro-batch. It moves only on live input, and never back."""
+        before = self._records.load(batch_id).first()
+        latest_us = before.latest_us if before else [_BEFORE_ALL_US] * len(self._clocks)
+        if self._job.options.live:
+            times = zip(self._clocks, latest_us, strict=True)
+            latest_us = list(events.agg(*(F.greatest(F.max(F.unix_micros(ts)), F.lit(us)) for ts, us in times)).first())
+        watermark_us = max(before.watermark_us if before else _BEFORE_ALL_US, min(latest_us) - micros(self._delay))
+
+        record = self._job.spark.range(0, 1, numPartitions=1).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(watermark_us).cast("bigint").alias("watermark_us"),
+            F.lit(latest_us).cast("array<bigint>").alias("latest_us"),
+        )
+        self._records.save(record, batch_id)
+        return watermark_us
+
+
 class OpenRows:
     """The held-back rows of a job.
 
     ``settle(rows, step)`` emits the results that the step makes final and returns the rows to keep. On a backlog
-    the watermark stands still, so rows are only set down and settled once, at the end of the input.
-
-    The watermark follows the slowest of ``clocks``, one event-time column per input, at a distance of ``delay``.
-    With ``settle_every_batch`` a backlog is settled batch by batch too, for jobs whose ``settle`` merges rows.
+    the watermark stands still, so rows are only set down and settled once, at the end of the input. With
+    ``settle_every_batch`` a backlog is settled batch by batch too, for jobs whose ``settle`` merges rows.
     """
 
     def __init__(
@@ -102,10 +131,10 @@ class OpenRows:
         clocks: Sequence[Column | str] = ("ts",),
         settle_every_batch: bool = False,
     ) -> None:
-        self._job, self._schema, self._delay, self._settle, self._clocks = job, schema, delay, settle, clocks
+        self._job, self._schema, self._settle = job, schema, settle
         self._settle_every_batch = settle_every_batch or job.options.live
         self._kept = CarryOver(job, "open", schema)
-        self._progress = CarryOver(job, "progress", "batch_id bigint, watermark_us bigint, latest_us array<bigint>")
+        self._watermarks = Watermarks(job, delay, clocks)
         self._has_ended_before = exists(job.spark, job.path("state/_ENDED"))
         job.at_end_of_input(self._flush)
 
@@ -115,59 +144,44 @@ class OpenRows:
 
     def without_late(self, events: DataFrame, batch_id: int, due: Column | str = "ts") -> DataFrame:
         """Divert the events whose ``due`` time the watermark had already passed to the output ``late``."""
-        progress = self._last_progress(before=batch_id)
-        if progress is None:
+        previous_us = self._watermarks.recent().get(batch_id - 1)
+        if previous_us is None:
             return events
-        is_late = F.unix_micros(due) < progress.watermark_us
+        is_late = F.unix_micros(due) < previous_us
         self._job.append("late", events.where(is_late), batch_id)
         return events.where(~is_late)
 
     def hold(self, rows: DataFrame, events: DataFrame, batch_id: int) -> None:
         """Add the rows derived from a micro-batch, and settle what the times of its ``events`` allow."""
-        progress = self._last_progress(before=batch_id)
-        if progress is None and not self._settle_every_batch:
+        recent = self._watermarks.recent()
+        if not recent and not self._settle_every_batch:
             self._job.append("state/backlog", rows, batch_id)
             return
 
-        held = self._held(progress)
+        previous_us = recent.get(batch_id - 1, _BEFORE_ALL_US)
+        watermark_us = recent[batch_id] if batch_id in recent else self._watermarks.advance(events, batch_id)
+        held = self._kept.load(batch_id) if batch_id - 1 in recent else self._backlog(F.col("batch") < batch_id)
         if self._has_ended_before:
-            self._settle_to_end(held.limit(0), progress)
+            self._settle_to_end(held.limit(0), previous_us)
             self._has_ended_before = False
 
-        previous_us = progress.watermark_us if progress else _BEFORE_ALL_US
-        latest_us = progress.latest_us if progress else [_BEFORE_ALL_US] * len(self._clocks)
-        if self._job.options.live:
-            times = zip(self._clocks, latest_us, strict=True)
-            latest_us = list(events.agg(*(F.greatest(F.max(F.unix_micros(ts)), F.lit(us)) for ts, us in times)).first())
-        step = Step(self._job, batch_id, previous_us, max(previous_us, min(latest_us) - micros(self._delay)))
-
+        step = Step(self._job, batch_id, previous_us, watermark_us)
         self._kept.save(self._settle(held.unionByName(rows.select(*held.columns)), step), batch_id)
-        self._save_progress(step, latest_us)
 
     def _flush(self) -> None:
         write_note(self._job.spark, self._job.path("state/_ENDED"))
-        progress = self._last_progress()
-        self._settle_to_end(self._held(progress), progress)
+        if recent := self._watermarks.recent():
+            last_batch = max(recent)
+            self._settle_to_end(self._kept.load(last_batch + 1), recent[last_batch])
+        else:
+            self._settle_to_end(self._backlog(F.lit(True)), _BEFORE_ALL_US)
 
-    def _settle_to_end(self, rows: DataFrame, progress: Row | None) -> None:
+    def _settle_to_end(self, rows: DataFrame, previous_us: int) -> None:
         """Replace the results emitted at the end of the input with those of ``rows``, and leave the state as it is."""
-        previous_us = progress.watermark_us if progress else _BEFORE_ALL_US
         self._settle(rows, Step(self._job, _END_OF_INPUT_BATCH, previous_us, _AFTER_ALL_US))
 
-    def _held(self, progress: Row | None) -> DataFrame:
-        return self._kept.load(progress.batch_id + 1) if progress else self._job.read("state/backlog", self._schema)
-
-    def _last_progress(self, before: float = math.inf) -> Row | None:
-        recorded = [row for row in self._progress.load_both_turns().collect() if row.batch_id < before]
-        return max(recorded, key=lambda row: row.batch_id, default=None)
-
-    def _save_progress(self, step: Step, latest_us: list[int]) -> None:
-        progress = self._job.spark.range(0, 1, numPartitions=1).select(
-            F.lit(step.batch_id).cast("bigint").alias("batch_id"),
-            F.lit(step.watermark_us).cast("bigint").alias("watermark_us"),
-            F.lit(latest_us).cast("array<bigint>").alias("latest_us"),
-        )
-        self._progress.save(progress, step.batch_id)
+    def _backlog(self, of_batches: Column) -> DataFrame:
+        return self._job.read("state/backlog", f"{self._schema}, batch bigint").where(of_batches).drop("batch")
 
 
 class OpenWindows:

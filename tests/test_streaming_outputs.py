@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from storepulse.sources import topics as topic_io
 from storepulse.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_TOPIC, PROMO_EVENTS
 from storepulse.streaming import ads, items, logins, marketing, orders, pages, payments, topics, traffic
 from storepulse.streaming.job import RunOptions
+from storepulse.streaming.open_rows import OpenRows, Step
 from tests.support import START_S, at, frame, numbered, rows_of, write_lines, write_parquet
 
 LIVE = RunOptions(live=True, finish=False)
@@ -74,6 +76,22 @@ def test_a_job_can_go_live_after_finishing_its_backlog(folders):
     assert rows_of(result, "window_end", "cnt") == Counter([(10, 1), (20, 2)])
 
 
+@pytest.mark.parametrize("live_at_first", [False, True])
+def test_a_crashed_batch_can_be_replayed_in_the_other_mode(folders, live_at_first):
+    owner, method = (Step, "emit_reports") if live_at_first else (OpenRows, "hold")
+    write = getattr(owner, method)
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise RuntimeError("made-up crash")
+
+    folders.add(("1,7,1,pv", 0), ("1,7,1,pv", 15))
+    with mock.patch.object(owner, method, write_and_crash), pytest.raises(StreamingQueryException, match="made-up"):
+        folders.run(items.hot_items, windows=TEN_SECONDS, options=RunOptions(live=live_at_first))
+    result = folders.run(items.hot_items, windows=TEN_SECONDS, options=RunOptions(live=not live_at_first))
+    assert rows_of(result, "window_end", "cnt") == Counter([(10, 1), (20, 1)])
+
+
 def test_state_is_not_resumed_with_other_windows_or_by_another_job(folders):
     folders.add(("1,7,1,pv", 0))
     folders.run(items.hot_items)
