@@ -12,7 +12,7 @@ from storepulse.sources.tables import Table
 from tests.support import START_S, at, write_parquet
 
 # Without stragglers, no event arrives more than this many seconds behind a later one.
-MAX_DISORDER_S = 10
+MAX_DISORDER_S = 4
 
 _FIRST_SECOND = 15 * 3600
 _LONG_IDS = (-(2**63), 2**63 - 1, -7, 0)
@@ -66,7 +66,7 @@ class _Maker:
         rows, now = [], _FIRST_SECOND
         for _ in range(count):
             now += self.pick(*steps)
-            lag = self.pick(0, 0, 0, 0, 0, 1, 2, 3, 4)
+            lag = self.pick(0, 0, 0, 0, 0, 1, 2, 3, MAX_DISORDER_S)
             if self.stragglers and self.dice.random() < 0.05:
                 lag = self.pick(59, 61, 300, 655, 661, 900, 4000, 90_000, START_S + now, START_S + now + 1)
             rows += [(*fields(), now - lag)] * self.pick(*[1] * 15, 2)

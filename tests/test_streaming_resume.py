@@ -1,8 +1,10 @@
 """Every streaming job gives the result of one pass over its input, however the input is cut and the job interrupted."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -70,7 +72,11 @@ CASES = [
     Case(payments.join_payments, LOG_LINES, payments_sql.DELIVERED_NEARBY_RECEIPTS, inputs=2),
 ]
 
-pytestmark = pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
+DETECTORS = [case for case in CASES if case.job.__module__ in (logins.__name__, orders.__name__, payments.__name__)]
+
+
+def each(cases: list[Case]):
+    return pytest.mark.parametrize("case", cases, ids=lambda case: case.job.__name__)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -115,26 +121,43 @@ def rows_after_interruptions(spark, folder: Path, case: Case, live: bool) -> int
     return assert_matches_sql(run_after_file(2), case.sql, str(folder))
 
 
+def rows_after_many_batches(spark, folder: Path, case: Case, files: int = 8) -> int:
+    rows, source = hostile_tables(stragglers=False, seed=21)[case.table], case.table.path(folder)
+    for part in range(files):
+        path = Path(source, f"{part}.parquet")
+        write_parquet(path, case.table.schema, rows[len(rows) * part // files : len(rows) * (part + 1) // files])
+        os.utime(path, (part + 1, part + 1))
+    options = RunOptions(live=True, files_per_batch=1)
+    result = case.job(spark, *[source] * case.inputs, f"{folder}/output", options=options, **case.live_arguments)
+    return assert_matches_sql(result, case.sql, str(folder))
+
+
 @pytest.fixture(scope="class")
 def runs(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("jobs")
-
-    def run(case: Case) -> int:
-        return rows_after_interruptions(spark, folder / case.job.__name__, case, request.cls.live)
-
-    with side_by_side(request, run) as futures:
+    with side_by_side(request, lambda case: request.cls.scenario(spark, folder / case.job.__name__, case)) as futures:
         yield futures
 
 
 class TestOnABacklog:
-    live = False
+    scenario = staticmethod(partial(rows_after_interruptions, live=False))
 
+    @each(CASES)
     def test_job_survives_a_pause_and_a_crash(self, runs, case):
         assert runs[case].result() > 0
 
 
 class TestOnLiveInput:
-    live = True
+    scenario = staticmethod(partial(rows_after_interruptions, live=True))
 
+    @each(CASES)
     def test_job_survives_an_early_finish_and_a_crash(self, runs, case):
         assert runs[case].result() > 0
+
+
+class TestInManyBatches:
+    scenario = staticmethod(rows_after_many_batches)
+
+    @each(DETECTORS)
+    def test_detector_decides_nothing_too_early(self, runs, case):
+        assert runs[case].result() > 0
