@@ -99,6 +99,7 @@ def merge_order_status(
     Returns the whole table with ``old_status``, an order's status before the delivery, or null for a new order.
     """
     delivery = Delivery(spark, store, name, typed)
+    pin_parameters(spark, delivery.path("parameters"), limit=limit)
     statuses = UpsertTable(spark, delivery.path("status"), STATUS_SCHEMA, ["order_id"], "first_seen")
 
     def classify_touched_orders() -> DataFrame:

@@ -37,9 +37,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, before: timedelta
     return lefts.join(rights, [key, "bucket"]).where(in_interval).drop("bucket")
 
 
-def first_in_interval(
-    left: DataFrame, right: DataFrame, key: str, before: timedelta, after: timedelta
-) -> DataFrame:
+def first_in_interval(left: DataFrame, right: DataFrame, key: str, before: timedelta, after: timedelta) -> DataFrame:
     """For each left row, the first right row by ``(ts, seq)`` that :func:`interval_join` would pair it with.
 
     Returns the structs ``left`` and ``right``, the latter null if there is no such row. It is one ordered pass

@@ -69,13 +69,18 @@ class Sequences:
         """
         row = F.struct(*columns)
         in_slice = self._in_slice(backwards=False)
-        sliced = self.sliced.withColumns({name: F.lead(row, step).over(in_slice) for name, step in offsets.items()})
-        if self.is_hot is not None:
-            for backwards in (False, True):
-                distances = {name: abs(step) for name, step in offsets.items() if (step > 0) == backwards}
-                if distances:
-                    sliced = self._look_past_cuts(sliced, row, distances, backwards)
-        return replace(self, sliced=sliced)
+        in_own_slice = {name: F.lead(row, step).over(in_slice) for name, step in offsets.items()}
+        if self.is_hot is None:
+            return replace(self, sliced=self.sliced.withColumns(in_own_slice))
+
+        from_start = F.row_number().over(in_slice)
+        size = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        places = {"_from_start": from_start, "_from_end": size.cast("int") - from_start + 1}
+        sliced = self.sliced.withColumns(in_own_slice | places)
+        for backwards in (False, True):
+            if distances := {name: abs(step) for name, step in offsets.items() if (step > 0) == backwards}:
+                sliced = self._look_past_cuts(sliced, row, distances, backwards)
+        return replace(self, sliced=sliced.drop(*places))
 
     def _scan(self, name: str, aggregate: Aggregate, value: Column, backwards: bool) -> Sequences:
         earlier = (Window.unboundedPreceding, -1)
@@ -104,13 +109,12 @@ class Sequences:
             .agg(nearest_last.alias("_carried"))
             .withColumn("_carried", F.flatten(F.collect_list("_carried").over(passed)))
         )
-        place = F.col("_place")
+        place = F.col("_from_end" if backwards else "_from_start")
         filled = {
             name: F.when(place <= distance, F.try_element_at("_carried", place - distance - 1)).otherwise(F.col(name))
             for name, distance in distances.items()
         }
-        placed = sliced.withColumn("_place", F.row_number().over(self._in_slice(backwards)))
-        return self._attach(placed, carried).withColumns(filled).drop("_place", "_carried")
+        return self._attach(sliced, carried).withColumns(filled).drop("_carried")
 
     def _in_slice(self, backwards: bool) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc if backwards else F.asc, self.order))

@@ -21,16 +21,29 @@ from storepulse.queries import (
     traffic,
 )
 
-_SHOPPING = (items, pages, traffic, marketing, predictions)
-_RISK = (ads, logins, orders, payments, alerts)
-_UPKEEP = (loading, disorder, deliveries)
+# In the order in which the command line lists them.
+_MODULES = (
+    items,
+    pages,
+    traffic,
+    marketing,
+    ads,
+    logins,
+    orders,
+    payments,
+    alerts,
+    predictions,
+    loading,
+    disorder,
+    deliveries,
+)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (*_SHOPPING, *_RISK, *_UPKEEP)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

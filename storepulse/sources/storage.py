@@ -40,6 +40,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs in the cache for the length of a block."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

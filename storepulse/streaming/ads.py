@@ -14,7 +14,7 @@ from storepulse.sources.log_formats import AD_CLICK
 from storepulse.sources.sinks import UpsertTable, read_days
 from storepulse.sources.storage import cached
 from storepulse.sources.tables import AD_CLICK_EVENTS
-from storepulse.streaming.inputs import for_each_log_batch, table_stream
+from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order, table_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 from storepulse.streaming.open_rows import OpenWindows, Step
 
@@ -56,7 +56,7 @@ def clicks_by_province(
         to_panes=lambda clicks: pane_counts(clicks, windows, ["province"]),
         publish=publish,
     )
-    for_each_log_batch(job, {AD_CLICK: source}, take)
+    for_each_log_batch(job, {AD_CLICK: source}, in_arrival_order(job, take))
     job.run()
     return job.read("counts", PROVINCE_SCHEMA)
 
@@ -86,7 +86,7 @@ def click_blacklist(
             blacklist.upsert(entries)
 
     rows = table_stream(job, AD_CLICK_EVENTS, source).drop("province", "city")
-    job.for_each_batch("clicks", ads.dated_clicks(rows, zone), take)
+    job.for_each_batch("clicks", ads.dated_clicks(rows, zone), in_arrival_order(job, take))
     job.run()
     return blacklist.read()
 

@@ -15,6 +15,7 @@ from storepulse.sources.storage import cached, exists, write_note
 from storepulse.sources.tables import Table
 from storepulse.streaming.aggregates import first_arrivals
 from storepulse.streaming.job import BatchHandler, StreamJob
+from storepulse.streaming.open_rows import CarryOver
 
 
 def line_stream(job: StreamJob, sources: dict[LogFormat, str]) -> DataFrame:
@@ -61,6 +62,26 @@ def table_stream(job: StreamJob, table: Table, location: str, usable: Column | N
     return rows.where(usable)
 
 
+def in_arrival_order(job: StreamJob, handler: BatchHandler) -> BatchHandler:
+    """Guard a handler whose result depends on ``seq`` against micro-batches that cut across that order.
+
+    Only a limit on the files per batch can cause that; without one, a batch has everything that has arrived.
+    """
+    if not job.options.files_per_batch:
+        return handler
+    last_seq = CarryOver(job, "last-seq", "seq bigint")
+
+    def check_and_handle(events: DataFrame, batch_id: int) -> None:
+        earlier = last_seq.load(batch_id)
+        (reached,) = earlier.first() or [None]
+        if not events.where(F.col("seq") <= F.lit(reached)).isEmpty():
+            raise ValueError("the files are not in arrival order; start anew without a limit on the files per batch")
+        handler(events, batch_id)
+        last_seq.save(earlier.union(events.select("seq")).agg(F.max("seq").alias("seq")), batch_id)
+
+    return check_and_handle
+
+
 def for_each_topic_batch(
     job: StreamJob, location: str, topic: str, handler: BatchHandler, from_latest: bool = False
 ) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.functions.times import shifted
 from storepulse.plans import logins
 from storepulse.sources.log_formats import LOGIN
-from storepulse.streaming.inputs import for_each_log_batch
+from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 from storepulse.streaming.open_rows import CarryOver, OpenRows, Step
 
@@ -28,7 +28,7 @@ def login_failure_pairs(
         job.append(logins.WARNING_OUTPUT, logins.failure_pairs(attempts, gap), batch_id)
         last_failures.save(logins.last_failures(attempts), batch_id)
 
-    for_each_log_batch(job, {LOGIN: source}, take)
+    for_each_log_batch(job, {LOGIN: source}, in_arrival_order(job, take))
     job.run()
     return job.read(logins.WARNING_OUTPUT, WARNING_SCHEMA)
 

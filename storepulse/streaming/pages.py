@@ -13,7 +13,7 @@ from storepulse.plans import pages
 from storepulse.sources.log_formats import ACCESS
 from storepulse.sources.sinks import UpsertTable, with_window_date
 from storepulse.sources.storage import cached
-from storepulse.streaming.inputs import for_each_log_batch
+from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 from storepulse.streaming.open_rows import INSTANT, CarryOver, OpenRows, Step
 
@@ -61,6 +61,6 @@ def hot_pages(
         latest_time.save(earlier.union(requests.select("ts")).agg(F.max("ts").alias("ts")), batch_id)
 
     open_panes = OpenRows(job, f"url string, {EXTENT_SCHEMA}, cnt bigint", delay, settle)
-    for_each_log_batch(job, {ACCESS: source}, take)
+    for_each_log_batch(job, {ACCESS: source}, in_arrival_order(job, take))
     job.run()
     return rankings.read().drop("window_date")

@@ -16,7 +16,7 @@ from storepulse.sources.log_formats import BEHAVIOR
 from storepulse.sources.sinks import with_event_date
 from storepulse.sources.tables import SHOP_EVENTS
 from storepulse.streaming.aggregates import WindowTable, aggregate_noting_new, first_arrivals, tumbling, window_end
-from storepulse.streaming.inputs import log_event_stream, table_stream
+from storepulse.streaming.inputs import in_arrival_order, log_event_stream, table_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 from storepulse.streaming.open_rows import OpenRows, OpenWindows, Step
 
@@ -207,6 +207,6 @@ def deduplicate_behavior(spark: SparkSession, source: str, output: str, options:
         job.append("events", firsts.join(stored, is_copy, "left_anti"), batch_id, "event_date")
 
     timed = table_stream(job, SHOP_EVENTS, source, usable=F.col("ts").isNotNull())
-    job.for_each_batch("events", with_event_date(timed), store_unseen)
+    job.for_each_batch("events", with_event_date(timed), in_arrival_order(job, store_unseen))
     job.run()
     return job.read("events", SHOP_EVENTS.schema)

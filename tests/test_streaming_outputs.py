@@ -157,8 +157,10 @@ def test_outputs_are_echoed_under_their_names(folders, capsys):
 def test_a_failure_is_remembered_from_one_file_to_the_next(folders):
     folders.add(("1,a,fail", 0), ("2,a,fail", 0), ("2,a,success", 0))
     assert folders.run(logins.login_failure_pairs).isEmpty()
-    folders.add(("1,a,fail", 1), ("2,a,fail", 1))
-    assert rows_of(folders.run(logins.login_failure_pairs), "user_id", "first_fail_ts") == Counter([(1, 0)])
+    folders.add(("2,a,fail", 1))
+    folders.add(("1,a,fail", 1))
+    warnings = folders.run(logins.login_failure_pairs, options=RunOptions(files_per_batch=1))
+    assert rows_of(warnings, "user_id", "first_fail_ts") == Counter([(1, 0)])
 
 
 def test_every_dropped_click_is_reported(folders):
@@ -177,6 +179,14 @@ def test_the_blacklist_warns_once_while_its_count_grows(folders):
     assert folders.written("black-user", "warn_seq") == Counter([(2,)])
 
 
+def test_files_that_cut_across_arrival_order_are_refused_in_small_batches(folders):
+    clicks = numbered([(1, 1, None, None, 0)] * 4)
+    for part in range(2):
+        write_parquet(Path(folders.source, f"{part}.parquet"), AD_CLICK_EVENTS.schema, clicks[part::2])
+    with pytest.raises(StreamingQueryException, match="not in arrival order"):
+        folders.run(ads.click_blacklist, options=RunOptions(files_per_batch=1))
+
+
 def test_payments_wait_for_the_slower_log(spark, folders):
     def reconcile():
         payments.reconcile_payments(spark, folders.source, f"{folders.root}/receipts", folders.output, options=LIVE)
