@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.jobs.ingest import load_events
 from storepulse.sources.log_formats import LogFormat
-from storepulse.sources.sinks import read_table, write_batch, write_table
+from storepulse.sources.sinks import clustered_by_day, read_table, write_batch, write_table
 from storepulse.sources.storage import child_names, write_note
 from storepulse.sources.tables import Table
 
@@ -46,7 +46,7 @@ class Delivery:
 
     def append(self, table: str, rows: DataFrame, day_column: str) -> DataFrame:
         """Store the delivery's part of a table that is partitioned by day, and return that part as read back."""
-        write_batch(rows.hint("rebalance", day_column), self.path(table), self.name, day_column)
+        write_batch(clustered_by_day(rows, day_column), self.path(table), self.name, day_column)
         stored = read_table(self.spark, self.path(table), f"{rows.schema.toDDL()}, batch string")
         return stored.where(stored.batch == self.name)
 

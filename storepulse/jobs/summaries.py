@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.times import HOUR, SHOP_ZONE, local_day, period_end
 from storepulse.operators.sketches import bloom_filters, might_be_member
 from storepulse.plans.traffic import user_views, visitor_sketch
-from storepulse.sources.sinks import write_table
+from storepulse.sources.sinks import clustered_by_day, write_table
 
 _DAYS_PER_WEEK = 7
 
@@ -36,7 +36,7 @@ def visitors_from_sketches(hourly: DataFrame) -> DataFrame:
 
 def write_daily_filters(visitors: DataFrame, path: str) -> DataFrame:
     """Store a Bloom filter per day of distinct ``(day, user_id)``, and return the filters, which hold no user id."""
-    return write_table(bloom_filters(visitors, "day", "user_id").hint("rebalance", "day"), path, ["day"])
+    return write_table(clustered_by_day(bloom_filters(visitors, "day", "user_id"), "day"), path, ["day"])
 
 
 def returning_visitors(visitors: DataFrame, filters: DataFrame) -> DataFrame:

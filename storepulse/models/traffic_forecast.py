@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import HOUR, micros, period_number
-from storepulse.models.training import epoch_day, last_day, report_quality
+from storepulse.models.training import epoch_day, last_day, repeatable, report_quality
 from storepulse.plans.traffic import views
 from storepulse.sources.sinks import write_table
 from storepulse.sources.storage import cached
@@ -40,6 +40,7 @@ def fit_profiles(hourly: DataFrame, day: int) -> DataFrame:
         F.sum("weighted"), F.sum(F.col("views") * F.col("weighted")) / F.sum("weighted")
     ).first()
 
+    # The site's shape has at most 24 rows, so it is broadcast.
     site_shape = history.groupBy("hour").agg((F.sum("weighted") / F.lit(site_total)).alias("site_share"))
     own_shape = history.groupBy("category_id", "hour").agg(F.sum("weighted").alias("in_hour"))
     blended = _or_zero("in_hour") + _SITE_SHAPE_WEIGHT * _or_zero("site_share")
@@ -80,7 +81,7 @@ def forecast_traffic(events: DataFrame, output: str) -> DataFrame:
             "category_id",
             F.timestamp_micros((hours_since_epoch + 1) * micros(HOUR)).alias("window_end"),
             _or_zero("actual").alias("actual"),
-            (F.col("daily_views") * F.col("hour_share")).alias("forecast"),
+            repeatable(F.col("daily_views") * F.col("hour_share")).alias("forecast"),
             _or_zero("day_before").alias("day_before"),
         )
         forecasts = write_table(compared, f"{output}/forecasts")

@@ -44,7 +44,13 @@ def train_classifier(examples: DataFrame, features: Sequence[Column], label: str
 
 def with_scores(rows: DataFrame, features: Sequence[Column], path: str) -> DataFrame:
     """Add ``score``, the chance of a true label according to the model saved at ``path``."""
-    return GeneralizedLinearRegressionModel.load(path).transform(rows.select("*", _vector(features))).drop("features")
+    scored = GeneralizedLinearRegressionModel.load(path).transform(rows.select("*", _vector(features)))
+    return scored.select(*rows.columns, repeatable(F.col("score")).alias("score"))
+
+
+def repeatable(prediction: Column) -> Column:
+    """A prediction without its last digits, which vary with the order in which tasks add up their parts."""
+    return F.round(prediction, 8)
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:

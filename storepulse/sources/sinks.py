@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from storepulse.functions.times import utc_day
 from storepulse.sources.storage import cached, child_names, exists, read_note, write_note
 
+_PARTS_PER_DAY = 32
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The declared columns of a written table; no rows if nothing has been written yet."""
@@ -50,6 +52,15 @@ def write_batch(rows: DataFrame, path: str, batch_id: int | str, day_column: str
         rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def clustered_by_day(rows: DataFrame, day_column: str) -> DataFrame:
+    """Gather shuffled rows so that a day is written as a few files, not one per task, and not by a single task.
+
+    Adaptive execution splits the parts of a large day further and merges those of small days.
+    """
+    part = F.pmod(F.hash(*rows.columns), F.lit(_PARTS_PER_DAY))
+    return rows.withColumn("_part", part).hint("rebalance", day_column, "_part").drop("_part")
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date by which event tables are partitioned."""
     return events.withColumn("event_date", utc_day("ts"))
@@ -100,11 +111,11 @@ class UpsertTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert the rows, or replace the stored rows with the same non-null keys."""
         if not exists(self.spark, self.path):
-            _replace_partitions(changes.hint("rebalance", self.day_column), self.path, [self.day_column])
+            _replace_partitions(clustered_by_day(changes, self.day_column), self.path, [self.day_column])
             return
         with cached(changes):
             kept = self.read_days_of(changes).join(changes, list(self.keys), "left_anti")
-            merged = kept.unionByName(changes).hint("rebalance", self.day_column)
+            merged = clustered_by_day(kept.unionByName(changes), self.day_column)
             merged.write.mode("overwrite").parquet(self._merged)
         write_note(self.spark, self._status, "replacing")
         self._complete_replacement()
