@@ -8,9 +8,12 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ANY_FILE_AGE = "36500d"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +32,29 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/storepulse-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one, which is removed again when the application ends."""
+    folder = fresh_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table that outlives any executor, and release their shuffle files.
+
+    Unlike a checkpoint, the table is compressed, is read by column and has a known size. Spark therefore broadcasts
+    it only if it is small, and otherwise shuffles it afresh, which lets adaptive execution split the hot keys of a
+    join between rows and their own aggregate.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -72,9 +98,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small marker file."""
+    write_file(spark, path, text.encode())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
