@@ -1,5 +1,6 @@
 """NumPy helpers for working on a whole batch of variable-length rows at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -31,6 +32,12 @@ class Ragged:
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Self]) -> Self:
+        """The rows of one or more parts, one part after another."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls.from_lengths(np.concatenate([part.values for part in parts]), lengths)
+
     def to_binary(self) -> pa.Array:
         """Each row packed into one binary value."""
         offsets = (self.offsets * self.values.itemsize).astype(np.int32)

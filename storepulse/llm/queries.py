@@ -1,13 +1,23 @@
 """Ready-made reports of the corpus operators over a data folder, with their usual parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.documents import DOCUMENTS
+from storepulse.llm.decontamination import contamination_report
+from storepulse.llm.documents import BENCHMARK, DOCUMENTS, LABELS
+from storepulse.llm.language_id import fit_language_id, identify_languages
+from storepulse.llm.language_model import fit_language_model, score_texts
 from storepulse.llm.licenses import scan_licenses
+from storepulse.llm.mixing import Mix, mix_report, repeating_weights
 from storepulse.llm.near_duplicates import near_duplicate_classes
 from storepulse.llm.quality import judge_quality
 from storepulse.llm.repeated_spans import remove_repeated_spans
+from storepulse.llm.secret_scan import BASE_RULES, find_secrets
+from storepulse.llm.subwords import Subwords
+from storepulse.llm.toxicity import fit_toxicity, score_toxicity
+
+TRAINING_MIX = Mix(repeating_weights(3, 1, 2), budget=1.5, max_epochs=2)
+TOXIC_SCORE = 0.3
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +25,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
 
 
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains half or more of a benchmark item, and of which item most."""
+    return contamination_report(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. The labels of a quarter of the documents are held out."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(2, of=4)
+    model = fit_toxicity(docs, LABELS.read(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, model, TOXIC_SCORE).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        _joined(F.col("spans"), "start", "end").alias("spans"),
+    )
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50-byte strings of earlier ones, and a digest of what remains."""
     return remove_repeated_spans(DOCUMENTS.read(spark, data_dir)).select(
@@ -26,6 +54,11 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return mix_report(DOCUMENTS.read(spark, data_dir), TRAINING_MIX)
+
+
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares, and how closely its best notice follows a template."""
     return scan_licenses(DOCUMENTS.read(spark, data_dir)).select(
@@ -36,6 +69,52 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of the documents are held out from training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(2, of=4)
+    identified = identify_languages(docs, fit_language_id(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus. A tenth of the documents are held out from training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(0, of=10)
+    model = fit_language_model(docs.where(~held_out), Subwords())
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_joined(of_kinds(*base_kinds), "kind", "start", "end"), 256).alias("base_sha256"),
+        _joined(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes the base rules and the fences of its group."""
     return judge_quality(DOCUMENTS.read(spark, data_dir)).withColumn("outliers", F.array_join("outliers", ","))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+
+
+def _joined(spans: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")

@@ -29,7 +29,7 @@ def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Apply ``work`` to consecutive rows with about ``piece_bytes`` of ``text``. A text is never cut."""
-    return map_batches(rows, lambda batch: map(work, _pieces(batch, piece_bytes)), schema)
+    return map_batches(rows, lambda batch: map(work, pieces(batch, piece_bytes)), schema)
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str) -> DataFrame:
@@ -54,7 +54,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def _pieces(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch | pa.Table, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
+    """Consecutive slices of rows with about ``piece_bytes`` of ``text`` each."""
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
     cuts = run_offsets(offsets_of(sizes)[:-1] // piece_bytes)
     return (batch[start:end] for start, end in zip(cuts, cuts[1:]))

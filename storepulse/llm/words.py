@@ -46,6 +46,11 @@ def span_column(runs: Runs, rows: Ragged) -> pa.Array:
     return list_column(runs.offsets, spans)
 
 
+def is_word_byte(content: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 belong to the words of :func:`words_of`."""
+    return (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+
+
 def lowered_bytes(texts: pa.Array) -> Ragged:
     """The UTF-8 bytes of each text, with A to Z in lower case."""
     content = Ragged.from_binary(texts)
@@ -62,7 +67,7 @@ def folded_characters(texts: pa.Array) -> Ragged:
 def spaced_words(texts: pa.Array) -> Ragged:
     """Fingerprints of the words of :func:`words_of`, with A to Z in lower case."""
     content = lowered_bytes(texts)
-    return _fingerprints(content, (content.values != 0x20) & ((content.values < 0x09) | (content.values > 0x0D)))
+    return _fingerprints(content, is_word_byte(content.values))
 
 
 def folded_words(texts: pa.Array) -> Ragged:
