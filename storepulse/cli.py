@@ -94,6 +94,8 @@ def arguments_for(command: Command, given: dict[str, Any]) -> dict[str, Any]:
             return Windows(given["window"], given["slide"])
         if parameter.annotation is RunOptions:
             return RunOptions(**{field.name: given[field.name] for field in fields(RunOptions)})
+        if parameter.annotation == dict[str, str] | None:
+            return dict(given[parameter.name] or ())
         return given[parameter.name]
 
     return {parameter.name: value(parameter) for parameter in _parameters(command)}
@@ -107,6 +109,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A setting written like ``NAME=VALUE``."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _declare(parser: argparse.ArgumentParser, command: Command, rows_shown: int) -> None:
     parser.set_defaults(function=command)
     for parameter in _parameters(command):
@@ -127,6 +137,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     kind = next(kind for kind in get_args(annotation) or [annotation] if kind is not NoneType)
     if default is inspect.Parameter.empty:
         parser.add_argument(flag, type=kind, required=True)
+    elif kind == dict[str, str]:
+        parser.add_argument(flag, type=setting, nargs="+", action="extend", metavar="NAME=VALUE")
     elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
     else:

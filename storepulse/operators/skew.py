@@ -84,15 +84,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     otherwise the join is salted.
     """
     table = checkpointed(table)
-    if _size_in_bytes(table) <= _setting(table, BROADCAST_BYTES_SETTING):
+    if (table.agg(size_in_bytes(table)).first()[0] or 0) <= max_broadcast_bytes(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, find_hot_keys(rows, keys), how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows of a flat table take."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    fixed_part = F.lit(8 * (len(table.columns) + 1))
-    return table.agg(F.sum(sum(texts, fixed_part))).first()[0] or 0
+    return F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1))))
+
+
+def max_broadcast_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that is broadcast in the session of ``rows``."""
+    return _setting(rows, BROADCAST_BYTES_SETTING)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

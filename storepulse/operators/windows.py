@@ -67,11 +67,6 @@ def pane_counts(events: DataFrame, windows: Windows, keys: Sequence[str]) -> Dat
     return windows.assign(events).groupBy(*keys, *EXTENT).agg(F.count("*").alias("cnt"))
 
 
-def merge_pane_counts(panes: DataFrame) -> DataFrame:
-    """Add up the counts that several parts of the input gave for the same key and pane."""
-    return panes.groupBy(*panes.drop("cnt").columns).agg(F.sum("cnt").alias("cnt"))
-
-
 def sum_into_spans(
     panes: DataFrame, windows: Windows, keys: Sequence[str], measures: Sequence[str] = ("cnt",)
 ) -> DataFrame:
@@ -115,12 +110,6 @@ def each_window(spans: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def clip(panes: DataFrame, start: int, stop: int) -> DataFrame:
-    """Restrict panes to the windows numbered from ``start`` up to but not including ``stop``."""
-    first, last = F.greatest("first_window", F.lit(start)), F.least("last_window", F.lit(stop - 1))
-    return panes.where(first <= last).withColumns({"first_window": first, "last_window": last})
-
-
 def window_totals(panes: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Turn pane counts into ``(*keys, window_end, cnt)``, one row per key and window with an event."""
     return each_window(sum_into_spans(panes, windows, keys), windows).select(*keys, "window_end", "cnt")

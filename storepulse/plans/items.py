@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.times import HOUR, SHOP_ZONE, interval_text, local_day, period_end, period_number
+from storepulse.functions.times import HOUR, SHOP_ZONE, local_day, micros, period_end, period_number
 from storepulse.operators.patterns import followed_by
 from storepulse.operators.ranking import leaderboards, rank_spans, text_reports, top_n
 from storepulse.operators.sketches import frequent_items
@@ -19,11 +19,39 @@ BUY_WITHIN = timedelta(minutes=15)
 ITEM_PANE_SCHEMA = f"item_id bigint, {EXTENT_SCHEMA}, cnt bigint"
 ITEM_BOARD_SCHEMA = "window_end timestamp, row_num int, item_id bigint, cnt bigint"
 
-COUNT_VIEWS_SQL = """
-    SELECT item_id, window.end AS window_end, count(*) AS cnt
-    FROM IDENTIFIER(:view)
-    WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY item_id, window(ts, :size, :slide)
+# These statements follow the steps of operators.windows: views become panes, panes become spans of windows with equal
+# counts, and only spans are expanded into windows. Sizes and slides are in microseconds.
+COUNT_PANES_SQL = """
+    SELECT item_id,
+        (us - pmod(us, :slide)) div :slide + 1 AS first_window,
+        (us + :size - pmod(us + :size, :slide)) div :slide AS last_window,
+        count(*) AS cnt
+    FROM (SELECT *, unix_micros(ts) AS us FROM IDENTIFIER(:view))
+    WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL
+    GROUP BY ALL
+"""
+
+_SPANS_SQL = """
+    SELECT * FROM (
+        SELECT item_id, edge AS first_window, lead(edge) OVER in_order - 1 AS last_window,
+            sum(step) OVER in_order AS cnt
+        FROM (SELECT item_id, stack(2, first_window, cnt, last_window + 1, -cnt) AS (edge, step) FROM {panes})
+        WINDOW in_order AS (PARTITION BY item_id ORDER BY edge)
+    )
+    WHERE first_window <= last_window AND cnt > 0
+"""
+
+_EACH_WINDOW_SQL = """
+    SELECT item_id, timestamp_micros(window_no * :slide) AS window_end, cnt
+    FROM ({spans}) LATERAL VIEW explode(sequence(first_window, last_window)) AS window_no
+"""
+
+_CONTENDING_SPANS_SQL = f"""
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY first_window, last_window ORDER BY cnt DESC, item_id) AS place
+        FROM ({_SPANS_SQL})
+    )
+    WHERE place <= :n
 """
 
 RANK_COUNTS_SQL = """
@@ -35,6 +63,9 @@ RANK_COUNTS_SQL = """
     WHERE row_num <= :n
 """
 
+SUM_PANES_SQL = _EACH_WINDOW_SQL.format(spans=_SPANS_SQL)
+RANK_PANES_SQL = RANK_COUNTS_SQL.format(counts=f"({_EACH_WINDOW_SQL.format(spans=_CONTENDING_SPANS_SQL)})")
+
 
 def item_views(events: DataFrame) -> DataFrame:
     """The page views of known items."""
@@ -67,11 +98,26 @@ def expose_behavior(events: DataFrame, view: str = "behavior") -> DataFrame:
     return events.sparkSession.table(view)
 
 
+def count_panes_in_sql(events: DataFrame, windows: Windows = LAST_HOUR, view: str = "behavior") -> DataFrame:
+    """:func:`item_panes` stated in SQL over a named view."""
+    return _over_behavior(COUNT_PANES_SQL, events, windows, view)
+
+
 def count_views_in_sql(events: DataFrame, windows: Windows = LAST_HOUR, view: str = "behavior") -> DataFrame:
-    """:func:`item_view_counts` stated in SQL over a named view. Works on streams too."""
-    expose_behavior(events, view)
-    args = {"view": view, "size": interval_text(windows.size), "slide": interval_text(windows.slide)}
-    return events.sparkSession.sql(COUNT_VIEWS_SQL, args)
+    """:func:`item_view_counts` stated in SQL over a named view."""
+    return _over_behavior(SUM_PANES_SQL.format(panes=f"({COUNT_PANES_SQL})"), events, windows, view)
+
+
+def hot_items_in_sql(
+    events: DataFrame, windows: Windows = LAST_HOUR, n: int = TOP_ITEMS, view: str = "behavior"
+) -> DataFrame:
+    """:func:`hot_items` as one nested SQL statement over a named view."""
+    return _over_behavior(RANK_PANES_SQL.format(panes=f"({COUNT_PANES_SQL})"), events, windows, view, n=n)
+
+
+def rank_panes_in_sql(panes: DataFrame, windows: Windows = LAST_HOUR, n: int = TOP_ITEMS) -> DataFrame:
+    """The first ``n`` places of each window of :func:`item_panes`, stated in SQL."""
+    return panes.sparkSession.sql(RANK_PANES_SQL, {"slide": micros(windows.slide), "n": n}, panes=panes)
 
 
 def rank_counts_in_sql(counts: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
@@ -156,3 +202,9 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001,
     by_day = item_views(events).withColumn("day", local_day("ts", zone))
     found = frequent_items(by_day, "day", "item_id", share, error)
     return found.withColumnsRenamed({"estimate": "est_views", "total": "day_views"})
+
+
+def _over_behavior(statement: str, events: DataFrame, windows: Windows, view: str, **more: int) -> DataFrame:
+    expose_behavior(events, view)
+    args = {"view": view, "size": micros(windows.size), "slide": micros(windows.slide), **more}
+    return events.sparkSession.sql(statement, args)

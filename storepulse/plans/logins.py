@@ -52,10 +52,9 @@ def failure_runs(attempts: DataFrame, length: int = RUN_LENGTH, limit: timedelta
     return _warnings(_quick_runs(attempts, ["user_id"], length, limit), message)
 
 
-def last_failures(attempts: DataFrame) -> DataFrame:
-    """Each user's last attempt by arrival, if it failed: all that :func:`failure_pairs` needs of the past."""
-    last = F.max(F.struct("seq", "ts", "login_state")).alias("last")
-    return attempts.groupBy("user_id").agg(last).select("user_id", "last.*").where(is_failure())
+def last_attempts(attempts: DataFrame) -> DataFrame:
+    """Each user's ``last`` attempt by arrival: all that :func:`failure_pairs` needs of the past."""
+    return attempts.groupBy("user_id").agg(F.max(F.struct("seq", "ts", "login_state")).alias("last"))
 
 
 def runs_under_watermark(

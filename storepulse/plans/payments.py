@@ -11,7 +11,7 @@ from storepulse.operators.joins import first_in_interval, interval_join, pair_on
 from storepulse.operators.sequences import Sequences
 from storepulse.operators.skew import find_hot_keys, salted_join
 from storepulse.plans.orders import CREATE, PAY, PAY_LIMIT, creates_and_pays, earliest, payment_status
-from storepulse.sources.storage import checkpointed
+from storepulse.sources.storage import checkpointed, stored
 
 # In reconciliation either side waits 5 s for the other. In the join a receipt may be 3 s early or 5 s late.
 MATCH_TOLERANCE = timedelta(seconds=5)
@@ -55,6 +55,13 @@ def receipts_near_payments(
     return flatten(pairs)
 
 
+def new_pairs(entries: DataFrame, is_new: Column, before: timedelta, after: timedelta) -> DataFrame:
+    """The pairs of :func:`receipts_near_payments` in which at least one entry is new."""
+    marked = entries.withColumn("is_new", is_new)
+    pairs = interval_join(marked.where(~is_receipt()), marked.where(is_receipt()), "tx_id", before, after)
+    return flatten(pairs.where(F.col("left.is_new") | F.col("right.is_new")))
+
+
 def pair_entries(entries: DataFrame, tolerance: timedelta | None, ties: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Pairs and leftovers with their ``status``; the payment is the struct ``left``, the receipt ``right``."""
     status = (
@@ -83,6 +90,18 @@ def flatten(pairs: DataFrame) -> DataFrame:
     )
 
 
+def unflatten(outcomes: DataFrame) -> DataFrame:
+    """Take outcomes with the columns of ``SIDES_SCHEMA`` apart into the entries that they were made of."""
+
+    def entry(side: str, order_id: Column, pay_channel: Column) -> Column:
+        fields = {"side": F.lit(side), "seq": F.col(f"{side}_seq"), "ts": F.col(f"{side}_ts")}
+        fields |= {"order_id": order_id, "pay_channel": pay_channel}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    sides = F.array(entry("pay", F.col("order_id"), F.lit(None)), entry("receipt", F.lit(None), F.col("pay_channel")))
+    return outcomes.select("tx_id", F.inline(sides)).where(F.col("seq").isNotNull())
+
+
 def entries_of(outcomes: DataFrame) -> DataFrame:
     """Take outcomes of :func:`pair_entries` apart into the entries that they were made of."""
     sides = outcomes.select("tx_id", F.inline(F.array_compact(F.array("left", "right"))))
@@ -101,6 +120,7 @@ def receipt_gap() -> Column:
 
 def unmatched_payments(entries: DataFrame, tolerance: timedelta = MATCH_TOLERANCE) -> DataFrame:
     """Leftover payments with the number of receipts that bear their id: 0 if missing, more if only mistimed."""
+    entries = stored(entries)
     leftovers = pair_entries(entries, tolerance).where(F.col("status") == UNMATCHED_PAY)
     lone = leftovers.select("left.seq", "left.order_id", "tx_id", "left.ts")
     return _with_id_count(lone, entries, is_receipt(), "receipts_with_id")
@@ -108,6 +128,7 @@ def unmatched_payments(entries: DataFrame, tolerance: timedelta = MATCH_TOLERANC
 
 def unmatched_receipts(entries: DataFrame, tolerance: timedelta = MATCH_TOLERANCE) -> DataFrame:
     """Leftover receipts with the number of payments that bear their id: 0 if stray, more if doubled or mistimed."""
+    entries = stored(entries)
     leftovers = pair_entries(entries, tolerance).where(F.col("status") == UNMATCHED_RECEIPT)
     lone = leftovers.select("right.seq", "tx_id", "right.pay_channel", "right.ts")
     return _with_id_count(lone, entries, ~is_receipt(), "payments_with_id")

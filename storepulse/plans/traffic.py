@@ -146,16 +146,10 @@ def category_sketch_panes(events: DataFrame, windows: Windows) -> DataFrame:
     return panes.agg(F.count("*").alias("views"), visitor_sketch())
 
 
-def merge_category_sketches(sketches: DataFrame, per: Sequence[str] = EXTENT) -> DataFrame:
-    """Merge rows of :func:`category_sketch_panes` per category and the given columns."""
-    merged = sketches.groupBy(*per, "category_id")
-    return merged.agg(F.sum("views").alias("views"), F.hll_union_agg("sketch").alias("sketch"))
-
-
 def estimated_category_visitors(panes: DataFrame, windows: Windows) -> DataFrame:
     """Exact views and estimated distinct viewers per sliding window and category."""
-    merged = merge_category_sketches(each_window(panes, windows), per=["window_end"])
-    return merged.select("window_end", "category_id", "views", F.hll_sketch_estimate("sketch").alias("visitors"))
+    visitors = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors")
+    return each_window(panes, windows).groupBy("window_end", "category_id").agg(F.sum("views").alias("views"), visitors)
 
 
 def visit_fragments(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:

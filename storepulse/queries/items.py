@@ -84,7 +84,7 @@ def rank_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five of every sliding hour, with filter, count and ranking all stated in SQL."""
-    return items.rank_counts_in_sql(item_views_sql(spark, data_dir))
+    return items.hot_items_in_sql(SHOP_EVENTS.read(spark, data_dir))
 
 
 def hot_items_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,19 +4,19 @@ A location whose name ends in ``.parquet`` is the collected table, which holds a
 Any other location is a folder of text files of one log.
 """
 
+import math
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.operators.skew import lookup_join
-from storepulse.sources.storage import stream_files
+from storepulse.operators.skew import lookup_join, max_broadcast_bytes, size_in_bytes
+from storepulse.sources.storage import checkpointed, stream_files
 from storepulse.sources.tables import LOG_LINES
 
-_SPLIT = ("file_name", "file_path", "split_start")
-
-# Each micro-batch numbers its lines in a range of its own, so ``seq`` keeps rising without any stored counter.
-_SEQ_RANGE_PER_BATCH = 1 << 40
+_FILE = ("file_name", "file_path")
+_SPLIT = ["file_path", "split_start"]
 
 
 def is_line_table(location: str) -> bool:
@@ -31,29 +31,34 @@ def read_log(spark: SparkSession, location: str, log_name: str) -> DataFrame:
     return scan_text_files(spark, location).select("seq", F.lit(log_name).alias("log_name"), "file_name", "line")
 
 
-def stream_logs(spark: SparkSession, locations: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the named logs as one stream. Logs that lie in the same table share one reading of it.
+def stream_logs(
+    spark: SparkSession, locations: dict[str, str], table_files: int | None = None, text_files: int | None = None
+) -> DataFrame:
+    """The lines of the named logs as one stream, with at most so many files of each kind per micro-batch.
 
-    Lines of text files get their ``seq`` per micro-batch, from :func:`with_batch_seq`.
+    Logs that lie in the same table share one reading of it. Lines of text files have no ``seq`` yet; see
+    :func:`number_lines`.
     """
     streams = []
     for location in dict.fromkeys(locations.values()):
         names = [name for name in locations if locations[name] == location]
         if is_line_table(location):
-            streams.append(LOG_LINES.stream_path(spark, location, files_per_batch).where(F.col("log_name").isin(names)))
+            streams.append(LOG_LINES.stream_path(spark, location, table_files).where(F.col("log_name").isin(names)))
         elif len(names) == 1:
-            text = stream_files(spark, location, "text", "value string", files_per_batch, recursiveFileLookup=True)
+            text = stream_files(spark, location, "text", "value string", text_files, recursiveFileLookup=True)
             streams.append(_with_origin(text).withColumn("log_name", F.lit(names[0])))
         else:
             raise ValueError(f"the logs {names} cannot share the folder {location}")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
-def with_batch_seq(lines: DataFrame, location: str, batch_id: int) -> DataFrame:
-    """One log's part of a micro-batch of :func:`stream_logs`, in the shape of :func:`read_log`."""
-    if not is_line_table(location):
-        lines = _number_lines(lines, first_seq=batch_id * _SEQ_RANGE_PER_BATCH)
-    return lines.select("seq", "log_name", "file_name", "line")
+def in_file_order(lines: DataFrame, location: str, files_per_part: int | None) -> list[DataFrame]:
+    """Divide one log's part of a micro-batch by the names of its text files. Each part reads only its own files."""
+    if is_line_table(location) or not files_per_part:
+        return [lines]
+    paths = [path for _, path in sorted(lines.select(*_FILE).distinct().collect())]
+    text = _read_text(lines.sparkSession, location)
+    return [text.where(F.col("file_path").isin(*part)) for part in batched(paths, files_per_part)]
 
 
 def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +66,39 @@ def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``line_no`` is the position in the file, from 1. ``seq`` orders all lines by file name, then position.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    return _number_lines(_with_origin(text), first_seq=0).select("seq", "file_path", "file_name", "line_no", "line")
+    lines, _ = number_lines(_read_text(spark, folder))
+    return lines.select("seq", "file_path", "file_name", "line_no", "line")
+
+
+def number_lines(lines: DataFrame, first_seq: int = 0) -> tuple[DataFrame, int]:
+    """Add ``line_no`` and ``seq`` without shuffling the lines, and say which ``seq`` comes next.
+
+    A task gives the lines of a split consecutive ids. A first scan counts the lines of every split, and running
+    totals over that table turn the ids into positions. If the table is too large to broadcast, the files are
+    numbered in groups, each with a table of its own.
+    """
+    splits = checkpointed(_count_splits(lines))
+    size, total, files = splits.agg(size_in_bytes(splits), F.sum("n_lines"), F.count_distinct("file_path")).first()
+    limit = max_broadcast_bytes(lines)
+    if (size or 0) <= limit:
+        joined = _with_row_id(lines).join(F.broadcast(_running_totals(splits)), _SPLIT, "left")
+        return _with_positions(joined, first_seq), first_seq + (total or 0)
+
+    file = F.struct(*_FILE)
+    ranges = splits.repartitionByRange(min(files, 2 * math.ceil(size / max(1, limit))), *_FILE)
+    groups = ranges.groupBy(F.spark_partition_id()).agg(F.min(file), F.max(file), F.sum("n_lines"))
+    numbered = []
+    for _, first, last, n_lines in sorted(groups.collect()):
+        bounds = (F.struct(*(F.lit(bound[name]).alias(name) for name in _FILE)) for bound in (first, last))
+        group = lines.where(file.between(*bounds))
+        joined = lookup_join(_with_row_id(group), _running_totals(_count_splits(group)), _SPLIT, "left")
+        numbered.append(_with_positions(joined, first_seq))
+        first_seq += n_lines
+    return reduce(DataFrame.unionByName, numbered), first_seq
+
+
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -74,26 +110,28 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _number_lines(lines: DataFrame, first_seq: int) -> DataFrame:
-    """Add ``line_no`` and ``seq`` without shuffling the lines, however files are divided among tasks.
+def _with_row_id(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
 
-    A task gives the lines of a split consecutive ids. A first scan counts the lines of every split; running totals
-    over that table, which is no longer than Spark's own list of splits, turn the ids into positions.
-    """
-    stamped = lines.withColumn("row_id", F.monotonically_increasing_id())
-    lines_before = F.sum("n_lines").over
-    splits = (
-        stamped.groupBy(*_SPLIT)
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .withColumn("in_file", lines_before(Window.partitionBy("file_path").orderBy("split_start")) - F.col("n_lines"))
-        .withColumn("in_folder", lines_before(Window.orderBy(*_SPLIT)) - F.col("n_lines"))
-    )
+
+def _count_splits(lines: DataFrame) -> DataFrame:
+    splits = _with_row_id(lines).groupBy(*_FILE, "split_start")
+    return splits.agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
+
+
+def _running_totals(splits: DataFrame) -> DataFrame:
+    windows = {
+        "in_file": Window.partitionBy("file_path").orderBy("split_start"),
+        "in_group": Window.orderBy(*_FILE, "split_start"),
+    }
+    lines_before = {name: F.sum("n_lines").over(window) - F.col("n_lines") for name, window in windows.items()}
+    return splits.withColumns(lines_before).drop("file_name")
+
+
+def _with_positions(joined: DataFrame, first_seq: int) -> DataFrame:
     position = F.col("row_id") - F.col("first_id")
     in_split = F.when(position.between(0, F.col("n_lines") - 1), position).otherwise(
         F.raise_error("the log files, or their division among tasks, changed while they were read")
     )
-    return (
-        lookup_join(stamped, splits.drop("file_name"), ["file_path", "split_start"], "left")
-        .withColumns({"line_no": F.col("in_file") + in_split + 1, "seq": F.col("in_folder") + in_split + first_seq})
-        .drop("row_id", "first_id", "n_lines", "in_file", "in_folder")
-    )
+    positions = {"line_no": F.col("in_file") + in_split + 1, "seq": F.col("in_group") + in_split + first_seq}
+    return joined.withColumns(positions).drop("row_id", "first_id", "n_lines", "in_file", "in_group")

@@ -15,7 +15,7 @@ _PARTS_PER_DAY = 32
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The declared columns of a written table; no rows if nothing has been written yet."""
-    return _read_folders(spark, path, [path] if exists(spark, path) else [], schema)
+    return read_folders(spark, path, [path] if exists(spark, path) else [], schema)
 
 
 def read_days(path: str, schema: StructType | str, day_column: str, days_of: DataFrame) -> DataFrame:
@@ -25,7 +25,25 @@ def read_days(path: str, schema: StructType | str, day_column: str, days_of: Dat
     if names:
         days = days_of.select(F.col(day_column).cast("string")).distinct().collect()
         names &= {f"{day_column}={day}" for (day,) in days}
-    return _read_folders(spark, path, [f"{path}/{name}" for name in sorted(names)], schema)
+    return read_folders(spark, path, [f"{path}/{name}" for name in sorted(names)], schema)
+
+
+def read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The declared columns of some partitions of a table; no rows if no folder is given."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not folders:
+        return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+    return spark.read.schema(fields).option("basePath", table).parquet(*folders).select(*fields.names)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions for which there are rows, and leave the others alone."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The join condition under which null equals null."""
+    return [left[key].eqNullSafe(right[key]) for key in keys]
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -39,15 +57,20 @@ def write_routed(rows: DataFrame, path: str, route: Column) -> DataFrame:
     return write_table(rows.withColumn("output", route), path, ["output"]).drop("output")
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Replace a folder of text files with ``report`` blocks, each file in window order, an empty line after each."""
-    reports.sortWithinPartitions("window_end").select("report").write.mode("overwrite").text(path, lineSep="\n\n")
+def write_reports(reports: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``report`` blocks as text, each file in window order, an empty line after each.
+
+    This replaces the folder or, if it is partitioned, the partitions for which there are blocks.
+    """
+    blocks = reports.sortWithinPartitions(*partition_by, "window_end").select("report", *partition_by)
+    writer = blocks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.text(path, lineSep="\n\n")
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int | str, day_column: str | None = None) -> None:
     """Append a micro-batch or delivery as the partition ``batch=<id>``, which a replay of it replaces."""
     if day_column:
-        _replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [day_column, "batch"])
+        replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [day_column, "batch"])
     else:
         rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -86,7 +109,7 @@ def print_rows(rows: DataFrame, label: str, limit: int) -> None:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, partitioned by a date that never changes for a key.
+    """A table with one row per key, partitioned by a date or bucket that never changes for a key.
 
     An upsert rewrites only the days it touches. Replacing a Parquet folder is not atomic, so the merged days are
     first written beside the table, and a replacement that was interrupted is completed from there on the next use.
@@ -109,13 +132,14 @@ class UpsertTable:
         return read_days(self.path, self.schema, self.day_column, rows)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert the rows, or replace the stored rows with the same non-null keys."""
+        """Insert the rows, or replace the stored rows with the same keys. Few changes shuffle no stored row."""
         if not exists(self.spark, self.path):
-            _replace_partitions(clustered_by_day(changes, self.day_column), self.path, [self.day_column])
+            replace_partitions(clustered_by_day(changes, self.day_column), self.path, [self.day_column])
             return
         with cached(changes):
-            kept = self.read_days_of(changes).join(changes, list(self.keys), "left_anti")
-            merged = clustered_by_day(kept.unionByName(changes), self.day_column)
+            changed_keys = changes.select(F.struct(*self.keys).alias("changed"))
+            kept = self.read_days_of(changes).join(changed_keys, F.struct(*self.keys) == F.col("changed"), "left_anti")
+            merged = kept.unionByName(clustered_by_day(changes, self.day_column))
             merged.write.mode("overwrite").parquet(self._merged)
         write_note(self.spark, self._status, "replacing")
         self._complete_replacement()
@@ -130,16 +154,5 @@ class UpsertTable:
 
     def _complete_replacement(self) -> None:
         if read_note(self.spark, self._status) == "replacing":
-            _replace_partitions(read_table(self.spark, self._merged, self.schema), self.path, [self.day_column])
+            replace_partitions(read_table(self.spark, self._merged, self.schema), self.path, [self.day_column])
             write_note(self.spark, self._status, "done")
-
-
-def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
-def _read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not folders:
-        return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
-    return spark.read.schema(fields).option("basePath", table).parquet(*folders).select(*fields.names)

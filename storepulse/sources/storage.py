@@ -1,9 +1,10 @@
 """Paths on the cluster's shared storage, whichever Hadoop file system holds them."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, is_reused: bool = True) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs in the cache for the length of a block."""
-    if rows.is_cached:
+    if rows.is_cached or not is_reused:
         yield rows
         return
     rows.persist()
@@ -117,6 +118,28 @@ def read_note(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+class Marker:
+    """A small record on shared storage. Two files take turns, so a crash while writing leaves the last one intact."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._version, self._text = 0, "{}"
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                version, record = json.loads(read_note(spark, f"{path}/{turn}.json"))
+                self._version, self._text = max((self._version, self._text), (version, json.dumps(record)))
+
+    def read(self) -> dict:
+        """The record written last; empty if there is none."""
+        return json.loads(self._text)
+
+    def write(self, record: dict) -> None:
+        """Replace the record."""
+        version = self._version + 1
+        write_note(self._spark, f"{self._path}/{version % 2}.json", json.dumps([version, record]))
+        self._version, self._text = version, json.dumps(record)
+
+
 def pin_parameters(spark: SparkSession, path: str, **parameters: object) -> None:
     """Note the parameters that stored state depends on, and refuse to go on if an earlier run had other ones."""
     given = ", ".join(f"{name}={value!r}" for name, value in sorted(parameters.items()))
@@ -135,6 +158,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

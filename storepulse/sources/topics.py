@@ -3,6 +3,8 @@
 Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,35 @@ _BROKER_PREFIX = "kafka://"
 _STAND_IN_PARTITIONS = 8
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """How to read a topic. ``client_options`` are further options of Spark's Kafka connector, such as credentials."""
+
+    topic: str
+    from_latest: bool = False
+    client_options: dict[str, str] | None = None
+    group: str | None = None
+    messages_per_batch: int | None = None
+
+    def reader_options(self, location: str) -> dict[str, str]:
+        """The connector's options. The starting point applies only until a query has a checkpoint."""
+        own = {
+            "subscribe": self.topic,
+            "startingOffsets": "latest" if self.from_latest else "earliest",
+            "kafka.group.id": self.group,
+            "maxOffsetsPerTrigger": self.messages_per_batch,
+        }
+        return {name: str(value) for name, value in own.items() if value} | broker_options(location, self.client_options)
+
+
 def is_broker(location: str) -> bool:
     """Whether a location names Kafka brokers rather than a folder."""
     return location.startswith(_BROKER_PREFIX)
 
 
-def broker_options(location: str) -> dict[str, str]:
-    """The Kafka connector's options for a broker location."""
-    return {"kafka.bootstrap.servers": location.removeprefix(_BROKER_PREFIX)}
+def broker_options(location: str, client_options: dict[str, str] | None = None) -> dict[str, str]:
+    """The Kafka connector's options for a broker location, followed by the user's own, unchanged."""
+    return {"kafka.bootstrap.servers": location.removeprefix(_BROKER_PREFIX)} | (client_options or {})
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
@@ -46,12 +69,9 @@ def stream_messages(spark: SparkSession, folder: str, topic: str, files_per_batc
     return _of_topic(messages, topic)
 
 
-def subscribe(spark: SparkSession, location: str, topic: str, from_latest: bool) -> DataFrame:
-    """Follow a Kafka topic. The starting point applies only until a query has a checkpoint."""
-    reader = spark.readStream.format("kafka").options(
-        **broker_options(location), subscribe=topic, startingOffsets="latest" if from_latest else "earliest"
-    )
-    return from_broker_records(reader.load())
+def subscribe(spark: SparkSession, location: str, subscription: Subscription) -> DataFrame:
+    """Follow a Kafka topic."""
+    return from_broker_records(spark.readStream.format("kafka").options(**subscription.reader_options(location)).load())
 
 
 def decode_messages(messages: DataFrame, log: LogFormat) -> DataFrame:
@@ -71,9 +91,9 @@ def encode_lines(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def send_to_brokers(records: DataFrame, location: str) -> None:
+def send_to_brokers(records: DataFrame, location: str, client_options: dict[str, str] | None = None) -> None:
     """Send the records of :func:`encode_lines` to Kafka. A retry sends them again."""
-    records.drop("seq").write.format("kafka").options(**broker_options(location)).save()
+    records.drop("seq").write.format("kafka").options(**broker_options(location, client_options)).save()
 
 
 def as_stored_messages(records: DataFrame) -> DataFrame:

@@ -1,30 +1,28 @@
 """Streaming jobs that apply the click cap. A click counts on its own day however late it arrives."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import SHOP_ZONE
 from storepulse.operators.lateness import IN_ORDER
-from storepulse.operators.windows import EXTENT_SCHEMA, Windows, pane_counts, window_totals
+from storepulse.operators.windows import Windows, pane_counts, window_totals
 from storepulse.plans import ads
 from storepulse.plans.traffic import LAST_HOUR
 from storepulse.sources.log_formats import AD_CLICK
 from storepulse.sources.sinks import UpsertTable, read_days
-from storepulse.sources.storage import cached
 from storepulse.sources.tables import AD_CLICK_EVENTS
 from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order, table_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import OpenWindows, Step
+from storepulse.streaming.results import WindowResults
+from storepulse.streaming.state import KeyedState
 
 PROVINCE_SCHEMA = "province string, window_end timestamp, cnt bigint"
 FIRST_WARNING_SCHEMA = "user_id bigint, ad_id bigint, day date, warn_seq bigint, warn_ts timestamp"
 BLACKLIST_SCHEMA = f"{FIRST_WARNING_SCHEMA}, dropped bigint"
 
-_COUNTERS = "state/clicks"
-_COUNTER_SCHEMA = "user_id bigint, ad_id bigint, day date, clicks bigint"
-
 
 def clicks_by_province(
     spark: SparkSession,
@@ -38,24 +36,18 @@ def clicks_by_province(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the capped clicks of an ad log per province and closed window to ``counts``, warnings to ``black-user``."""
-    job = StreamJob(spark, "clicks_by_province", output, options, cap=cap, zone=zone, windows=windows)
-
-    def publish(panes: DataFrame, step: Step) -> None:
-        step.emit("counts", window_totals(panes, windows, ["province"]))
+    pinned = {"cap": cap, "zone": zone, "windows": windows, "warn_once": warn_once}
+    job = StreamJob(spark, "clicks_by_province", output, options, **pinned)
+    summarise = partial(window_totals, windows=windows, keys=["province"])
+    results = WindowResults(job, "counts", PROVINCE_SCHEMA, windows, delay, summarise)
 
     def take(events: DataFrame, batch_id: int) -> None:
-        with cached(_number_batch(job, ads.dated_clicks(events, zone), batch_id)) as numbered:
-            job.append(ads.WARNING_OUTPUT, ads.cap_warnings(numbered, cap, warn_once), batch_id)
-            open_windows.take(numbered.where(F.col("click_no") <= cap), batch_id)
+        clicks = job.spool("clicks", ads.dated_clicks(events, zone).drop("city"))
+        numbered = job.spool("numbered", _number_batch(job, clicks, batch_id))
+        job.append(ads.WARNING_OUTPUT, ads.cap_warnings(numbered, cap, warn_once), batch_id)
+        passed = numbered.where(F.col("click_no") <= cap)
+        results.add_panes(pane_counts(passed, windows, ["province"]), passed, batch_id)
 
-    open_windows = OpenWindows(
-        job,
-        windows,
-        delay,
-        pane_schema=f"province string, {EXTENT_SCHEMA}, cnt bigint",
-        to_panes=lambda clicks: pane_counts(clicks, windows, ["province"]),
-        publish=publish,
-    )
     for_each_log_batch(job, {AD_CLICK: source}, in_arrival_order(job, take))
     job.run()
     return job.read("counts", PROVINCE_SCHEMA)
@@ -74,16 +66,16 @@ def click_blacklist(
     blacklist = UpsertTable(spark, job.path("blacklist"), BLACKLIST_SCHEMA, ads.USER_AD_DAY, "day")
 
     def take(clicks: DataFrame, batch_id: int) -> None:
-        with cached(_number_batch(job, clicks, batch_id).where(F.col("click_no") > cap)) as dropped:
-            first_dropped = dropped.where(F.col("click_no") == cap + 1).select(
-                *ads.USER_AD_DAY, F.col("seq").alias("warn_seq"), F.col("ts").alias("warn_ts"), ads.cap_message(cap)
-            )
-            job.append(ads.WARNING_OUTPUT, first_dropped, batch_id, "day")
-            warnings = read_days(job.path(ads.WARNING_OUTPUT), FIRST_WARNING_SCHEMA, "day", dropped)
-            totals = dropped.groupBy(*ads.USER_AD_DAY).agg((F.max("click_no") - cap).alias("dropped"))
-            entries = warnings.join(totals, list(ads.USER_AD_DAY))
-            job.echo("blacklist", entries)
-            blacklist.upsert(entries)
+        dropped = job.spool("dropped", _number_batch(job, clicks, batch_id).where(F.col("click_no") > cap))
+        first_dropped = dropped.where(F.col("click_no") == cap + 1).select(
+            *ads.USER_AD_DAY, F.col("seq").alias("warn_seq"), F.col("ts").alias("warn_ts"), ads.cap_message(cap)
+        )
+        job.append(ads.WARNING_OUTPUT, first_dropped, batch_id, "day")
+        warnings = read_days(job.path(ads.WARNING_OUTPUT), FIRST_WARNING_SCHEMA, "day", dropped)
+        totals = dropped.groupBy(*ads.USER_AD_DAY).agg((F.max("click_no") - cap).alias("dropped"))
+        entries = warnings.join(totals, list(ads.USER_AD_DAY))
+        job.echo("blacklist", entries)
+        blacklist.upsert(entries)
 
     rows = table_stream(job, AD_CLICK_EVENTS, source).drop("province", "city")
     job.for_each_batch("clicks", ads.dated_clicks(rows, zone), in_arrival_order(job, take))
@@ -92,7 +84,7 @@ def click_blacklist(
 
 
 def _number_batch(job: StreamJob, clicks: DataFrame, batch_id: int) -> DataFrame:
-    """Record a micro-batch's click counts, and number its clicks after those of earlier batches on the same days."""
-    counters = job.read_days_before(_COUNTERS, _COUNTER_SCHEMA, "day", clicks, batch_id)
-    job.append(_COUNTERS, ads.click_counts(clicks), batch_id, "day")
-    return ads.continue_numbering(clicks, counters)
+    """Add a micro-batch's clicks to their counters, and number them after those of earlier batches."""
+    counters = KeyedState(job, "clicks", "user_id bigint, ad_id bigint, day date", "clicks bigint")
+    updated = counters.update(ads.click_counts(clicks), batch_id, clicks=F.sum("clicks"))
+    return ads.continue_numbering(clicks, updated.select(*ads.USER_AD_DAY, "previous.clicks").dropna())

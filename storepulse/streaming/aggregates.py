@@ -1,15 +1,19 @@
-"""Building blocks for jobs whose state is a streaming aggregation in Spark's state store."""
+"""Building blocks for jobs whose state is a streaming aggregation in Spark's state store.
 
-from collections.abc import Callable, Sequence
+These jobs set no watermark. Their state is kept, so that an event revises its window however late it comes.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import interval_text
-from storepulse.sources.sinks import UpsertTable, read_days, with_window_date
+from storepulse.sources.sinks import UpsertTable, with_window_date
 from storepulse.sources.storage import cached
 from storepulse.streaming.job import StreamJob
+from storepulse.streaming.state import KeyedState
 
 
 def aggregate_noting_new(stream: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
@@ -28,11 +32,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], *measures: C
 
 
 class WindowTable:
-    """An output with one row per ``window_end`` that is kept current while the window is open."""
+    """An output with one row per ``window_end`` that is kept current as events arrive."""
 
     def __init__(self, job: StreamJob, name: str, schema: str) -> None:
         self._job, self._name = job, name
-        self._parts = f"state/{name}"
         dated_schema = f"{schema}, window_date date"
         self._table = UpsertTable(job.spark, job.path(name), dated_schema, ["window_end"], "window_date")
 
@@ -46,19 +49,15 @@ class WindowTable:
             self._job.echo(self._name, changes.drop("window_date"))
             self._table.upsert(changes)
 
-    def accumulate(self, parts: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Record what a micro-batch says about some windows, and ``combine`` all their parts into their new rows.
-
-        Adding to the stored row instead would count a replayed batch twice.
-        """
-        with cached(with_window_date(parts)) as new:
-            self._job.append(self._parts, new, batch_id, "window_date")
-            recorded = read_days(self._job.path(self._parts), new.schema, "window_date", new)
-            self.upsert(combine(recorded).join(new.select("window_end").distinct(), "window_end"))
+    def accumulate(self, parts: DataFrame, batch_id: int, **merged: Column) -> DataFrame:
+        """Merge what a micro-batch says about some windows into their running figures, and return those."""
+        value_schema = parts.select(*merged).schema.toNullable().toDDL()
+        running = KeyedState(self._job, self._name, "window_end timestamp, window_date date", value_schema)
+        return running.update(with_window_date(parts), batch_id, **merged).select("window_end", *merged)
 
 
 def tumbling(size: timedelta) -> Column:
-    """The grouping key ``window`` for tumbling windows over ``ts``, which lets a watermark evict their state."""
+    """The grouping key ``window`` for tumbling windows over ``ts``."""
     return F.window("ts", interval_text(size))
 
 

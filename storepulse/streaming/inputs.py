@@ -1,55 +1,95 @@
 """Connect a job to its logs, tables or topic, and set aside the rows that it cannot use."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.sources import topics
 from storepulse.sources.log_formats import BEHAVIOR, LogFormat, parse_unusual_lines, rejected_lines, well_formed
-from storepulse.sources.log_lines import stream_logs, with_batch_seq
+from storepulse.sources.log_lines import in_file_order, is_line_table, number_lines, stream_logs
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached, exists, write_note
+from storepulse.sources.storage import exists, write_note
 from storepulse.sources.tables import Table
-from storepulse.streaming.aggregates import first_arrivals
 from storepulse.streaming.job import BatchHandler, StreamJob
-from storepulse.streaming.open_rows import CarryOver
+from storepulse.streaming.state import HighWaterMarks
 
 
-def line_stream(job: StreamJob, sources: dict[LogFormat, str]) -> DataFrame:
-    """The raw lines of the given logs."""
-    locations = {log.name: location for log, location in sources.items()}
-    return stream_logs(job.spark, locations, job.options.files_per_batch)
+def for_each_part[Part](
+    job: StreamJob,
+    name: str,
+    stream: DataFrame,
+    limit: int | None,
+    divide: Callable[[DataFrame, int | None], Sequence[Part]],
+    handler: Callable[[Part, int, dict], None],
+) -> None:
+    """Work through each micro-batch in the parts that ``divide`` makes of it, as if they were batches of their own.
+
+    ``handler(part, batch_id, notes)`` may change ``notes``, which are saved with the part. After a crash the batch
+    is divided by the limit that it started with, and goes on at the part that failed.
+    """
+    marker = job.marker(f"{name}-progress")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        progress = marker.read() or {"batch": None, "parts": 0, "notes": {}}
+        if progress["batch"] != batch_id:
+            progress |= {"batch": batch_id, "earlier_parts": progress["parts"], "limit": limit}
+            marker.write(progress)
+        for part in divide(batch, progress["limit"])[progress["parts"] - progress["earlier_parts"] :]:
+            handler(part, progress["parts"], progress["notes"])
+            progress["parts"] += 1
+            marker.write(progress)
+
+    job.for_each_batch(name, stream, handle)
+
+
+def for_each_line_batch(job: StreamJob, name: str, sources: dict[LogFormat, str], handler: Callable[..., None]) -> None:
+    """Call ``handler(*lines, batch_id)`` for every micro-batch, with the raw lines of each log in turn.
+
+    Spark would hand out a limited number of text files by their age. They are taken all at once and divided by
+    name instead, so that their order and each line's ``seq`` do not depend on the size of the batches.
+    """
+
+    def divide(batch: DataFrame, files: int | None) -> list[tuple[DataFrame, ...]]:
+        logs = (in_file_order(batch.where(F.col("log_name") == log.name), at, files) for log, at in sources.items())
+        return list(zip_longest(*logs, fillvalue=batch.limit(0)))
+
+    def number_and_handle(part: tuple[DataFrame, ...], batch_id: int, lines_so_far: dict[str, int]) -> None:
+        numbered = []
+        for (log, location), lines in zip(sources.items(), part, strict=True):
+            if not is_line_table(location):
+                lines, lines_so_far[log.name] = number_lines(lines, lines_so_far.get(log.name, 0))
+            numbered.append(lines.select("seq", F.lit(log.name).alias("log_name"), "file_name", "line"))
+        handler(*numbered, batch_id)
+
+    limit = job.options.files_per_batch
+    stream = stream_logs(job.spark, {log.name: at for log, at in sources.items()}, table_files=limit)
+    for_each_part(job, name, stream, limit, divide, number_and_handle)
 
 
 def for_each_log_batch(job: StreamJob, sources: dict[LogFormat, str], handler: Callable[..., None]) -> None:
     """Call ``handler(*events, batch_id)`` for every micro-batch, with the typed events of each log in turn.
 
-    Malformed lines go to the output ``quarantine/<log>``.
+    Malformed lines go to the output ``quarantine/<log>``. The events are parsed again whenever they are used, so a
+    handler that needs them several times passes them through :meth:`StreamJob.spool`.
     """
 
-    def parse_batch(lines: DataFrame, batch_id: int) -> None:
-        with ExitStack() as caches:
-            events = []
-            for log, location in sources.items():
-                parsed = caches.enter_context(cached(_parse_batch(lines, log, location, batch_id)))
-                _quarantine(job, log, parsed, batch_id)
-                events.append(log.events(parsed))
-            handler(*events, batch_id)
+    def parse(*lines_and_id: DataFrame | int) -> None:
+        *lines, batch_id = lines_and_id
+        for log, own in zip(sources, lines, strict=True):
+            _quarantine(job, log, own, batch_id)
+        handler(*(log.events(log.parse(own)) for log, own in zip(sources, lines, strict=True)), batch_id)
 
-    job.for_each_batch("lines", line_stream(job, sources), parse_batch)
+    for_each_line_batch(job, "lines", sources, parse)
 
 
 def log_event_stream(job: StreamJob, log: LogFormat, location: str) -> DataFrame:
     """The well-formed lines of a log as a stream for Spark's stateful operators. A second query quarantines."""
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(job, log, parse_unusual_lines(with_batch_seq(batch, location, batch_id), [log]), batch_id)
-
-    lines = line_stream(job, {log: location})
-    job.for_each_batch("quarantine", lines, quarantine)
+    for_each_line_batch(job, "quarantine", {log: location}, partial(_quarantine, job, log))
+    limit = job.options.files_per_batch
+    lines = stream_logs(job.spark, {log.name: location}, table_files=limit, text_files=limit)
     return well_formed(log.parse(lines)).select(*log.columns)
 
 
@@ -65,45 +105,47 @@ def table_stream(job: StreamJob, table: Table, location: str, usable: Column | N
 def in_arrival_order(job: StreamJob, handler: BatchHandler) -> BatchHandler:
     """Guard a handler whose result depends on ``seq`` against micro-batches that cut across that order.
 
-    Only a limit on the files per batch can cause that; without one, a batch has everything that has arrived.
+    Only a limit on the Parquet files per batch can cause that; without one, a batch has everything that has arrived.
     """
     if not job.options.files_per_batch:
         return handler
-    last_seq = CarryOver(job, "last-seq", "seq bigint")
+    last_seq = HighWaterMarks(job, "last-seq", "seq")
 
     def check_and_handle(events: DataFrame, batch_id: int) -> None:
-        earlier = last_seq.load(batch_id)
-        (reached,) = earlier.first() or [None]
+        (reached,), _ = last_seq.advance(events, batch_id)
         if not events.where(F.col("seq") <= F.lit(reached)).isEmpty():
             raise ValueError("the files are not in arrival order; start anew without a limit on the files per batch")
         handler(events, batch_id)
-        last_seq.save(earlier.union(events.select("seq")).agg(F.max("seq").alias("seq")), batch_id)
 
     return check_and_handle
 
 
-def for_each_topic_batch(
-    job: StreamJob, location: str, topic: str, handler: BatchHandler, from_latest: bool = False
-) -> None:
+def message_stream(job: StreamJob, location: str, subscription: topics.Subscription) -> DataFrame:
+    """The messages of a broker's topic, or the fetched ones in a stand-in folder, which can hold repeats."""
+    if topics.is_broker(location):
+        return topics.subscribe(job.spark, location, subscription)
+    fetched = topics.stream_messages(job.spark, location, subscription.topic, job.options.files_per_batch)
+    if subscription.from_latest:
+        return _after_attaching(job, fetched, topics.read_messages(job.spark, location, subscription.topic))
+    return fetched
+
+
+def for_each_topic_batch(job: StreamJob, location: str, subscription: topics.Subscription, handler: BatchHandler) -> None:
     """Call ``handler`` with the behaviour events of every micro-batch of a topic, each message once.
 
     Messages that cannot be decoded or parsed go to the output ``quarantine`` with their bytes.
     """
 
     def decode_batch(messages: DataFrame, batch_id: int) -> None:
-        with cached(topics.decode_messages(messages, BEHAVIOR)) as decoded:
-            rejects = rejected_lines(decoded, job.options.strict, [*topics.MESSAGE_ID, "msg_value", "reason"])
-            job.append("quarantine", rejects, batch_id)
-            handler(well_formed(decoded).select(*topics.MESSAGE_ID, *BEHAVIOR.columns), batch_id)
-
-    if topics.is_broker(location):
-        messages = topics.subscribe(job.spark, location, topic, from_latest)
-    else:
-        # A broker hands out every offset once, but a folder of fetched messages can hold repeats.
-        fetched = topics.stream_messages(job.spark, location, topic, job.options.files_per_batch)
-        if from_latest:
-            fetched = _after_attaching(job, fetched, topics.read_messages(job.spark, location, topic))
-        messages = first_arrivals(fetched, [*topics.MESSAGE_ID, "msg_value"])
+        bad_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        decoded = job.spool("messages", topics.decode_messages(messages, BEHAVIOR).withColumn("msg_value", bad_bytes))
+        rejects = rejected_lines(decoded, job.options.strict, [*topics.MESSAGE_ID, "msg_value", "reason"])
+        job.append("quarantine", rejects, batch_id)
+        handler(well_formed(decoded).select(*topics.MESSAGE_ID, *BEHAVIOR.columns), batch_id)
+
+    messages = message_stream(job, location, subscription).select(*topics.MESSAGE_ID, "msg_value")
+    if not topics.is_broker(location):
+        messages = messages.dropDuplicates(topics.MESSAGE_ID)
     job.for_each_batch("messages", messages, decode_batch)
 
 
@@ -111,17 +153,12 @@ def _after_attaching(job: StreamJob, stream: DataFrame, present: DataFrame) -> D
     """The messages beyond the offsets that each partition had reached when the job first ran."""
     offsets = job.path("state/attached")
     if not exists(job.spark, f"{offsets}/_RECORDED"):
-        write_table(present.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset")), offsets)
+        write_table(present.groupBy("msg_partition").agg(F.max("msg_offset").alias("attached_at")), offsets)
         write_note(job.spark, f"{offsets}/_RECORDED")
-    is_newer = F.col("last_offset").isNull() | (F.col("msg_offset") > F.col("last_offset"))
-    return stream.join(job.spark.read.parquet(offsets), "msg_partition", "left").where(is_newer)
-
-
-def _parse_batch(lines: DataFrame, log: LogFormat, location: str, batch_id: int) -> DataFrame:
-    """One log's parsed lines. Only malformed ones keep their text, which makes the batch much smaller to cache."""
-    parsed = log.parse(with_batch_seq(lines.where(F.col("log_name") == log.name), location, batch_id))
-    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    is_newer = F.col("attached_at").isNull() | (F.col("msg_offset") > F.col("attached_at"))
+    return stream.join(job.spark.read.parquet(offsets), "msg_partition", "left").where(is_newer).drop("attached_at")
 
 
-def _quarantine(job: StreamJob, log: LogFormat, parsed: DataFrame, batch_id: int) -> None:
-    job.append(f"quarantine/{log.name}", rejected_lines(parsed, job.options.strict), batch_id)
+def _quarantine(job: StreamJob, log: LogFormat, lines: DataFrame, batch_id: int) -> None:
+    rejects = rejected_lines(parse_unusual_lines(lines, [log]), job.options.strict)
+    job.append(f"quarantine/{log.name}", rejects, batch_id)

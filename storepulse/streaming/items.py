@@ -1,22 +1,23 @@
 """Streaming leaderboards of the most viewed items."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.lateness import IN_ORDER
-from storepulse.operators.ranking import apply_changelog, changes_between, leaderboards
-from storepulse.operators.windows import Windows, pane_counts
+from storepulse.operators.ranking import PLACE, apply_changelog, leaderboards
+from storepulse.operators.windows import Windows
 from storepulse.plans import items
 from storepulse.plans.traffic import LAST_HOUR
 from storepulse.sources.log_formats import BEHAVIOR
 from storepulse.sources.sinks import with_window_date
-from storepulse.sources.storage import cached
-from storepulse.sources.topics import DEFAULT_TOPIC
-from storepulse.streaming.inputs import for_each_log_batch, for_each_topic_batch, log_event_stream
+from storepulse.sources.topics import DEFAULT_TOPIC, Subscription
+from storepulse.streaming.inputs import for_each_log_batch, for_each_topic_batch
 from storepulse.streaming.job import BACKLOG, BatchHandler, RunOptions, StreamJob
-from storepulse.streaming.open_rows import OpenWindows, Step
+from storepulse.streaming.results import Reports, WindowResults
+from storepulse.streaming.state import History, KeyedState
 
 CHANGELOG_SCHEMA = "change_no bigint, is_add boolean, item_id bigint, cnt bigint, window_end timestamp, row_num int"
 
@@ -48,11 +49,13 @@ def hot_items_from_topic(
     top: int = items.TOP_ITEMS,
     delay: timedelta = IN_ORDER,
     from_latest: bool = False,
+    client_options: dict[str, str] | None = None,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Write the most viewed items of each closed window of a message topic to ``rankings`` and ``reports``."""
     job = StreamJob(spark, "hot_items_from_topic", output, options, topic=topic, windows=windows, top=top)
-    for_each_topic_batch(job, source, topic, _rank_closed_windows(job, windows, top, delay), from_latest)
+    subscription = Subscription(topic, from_latest, client_options)
+    for_each_topic_batch(job, source, subscription, _rank_closed_windows(job, windows, top, delay))
     job.run()
     return job.read("rankings", items.ITEM_BOARD_SCHEMA)
 
@@ -65,10 +68,12 @@ def tail_hot_items(
     windows: Windows = LAST_HOUR,
     top: int = items.TOP_ITEMS,
     delay: timedelta = IN_ORDER,
+    client_options: dict[str, str] | None = None,
     options: RunOptions = WITHOUT_END,
 ) -> DataFrame:
     """Attach the item leaderboard to a topic at its latest offsets and run until stopped."""
-    return hot_items_from_topic(spark, source, output, topic, windows, top, delay, from_latest=True, options=options)
+    attached = partial(hot_items_from_topic, from_latest=True, client_options=client_options, options=options)
+    return attached(spark, source, output, topic, windows, top, delay)
 
 
 def hot_items_changelog(
@@ -77,41 +82,51 @@ def hot_items_changelog(
     output: str,
     windows: Windows = LAST_HOUR,
     top: int = items.TOP_ITEMS,
-    delay: timedelta = IN_ORDER,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Rank the items of a behaviour log in SQL and write every change of a ranking to ``changelog``.
 
     Applying the adds and retracts in the order of ``change_no`` gives the current rankings, which are returned.
-    Counts only grow, so a new ranking follows from the standing one and the counts that changed.
+    The state is the views per item and pane, and the standing entry of every place.
     """
     job = StreamJob(spark, "hot_items_changelog", output, options, windows=windows, top=top)
-
-    def write_changes(changed_counts: DataFrame, batch_id: int) -> None:
-        with cached(items.rank_counts_in_sql(changed_counts, top)) as challengers:
-            touched = with_window_date(challengers)
-            earlier = job.read_days_before("changelog", CHANGELOG_SCHEMA, "window_date", touched, batch_id)
-            standing = apply_changelog(earlier.drop("change_no").join(touched, "window_end", "left_semi"))
-            counts = standing.unionByName(challengers).groupBy("item_id", "window_end").agg(F.max("cnt").alias("cnt"))
-            changes = (
-                with_window_date(changes_between(standing, items.rank_counts_in_sql(counts, top)))
-                .withColumn("change_no", 2 * batch_id + F.col("is_add").cast("bigint"))
-                .sortWithinPartitions("window_date", "change_no", "window_end", "row_num")
-            )
-            job.append("changelog", changes, batch_id, "window_date")
-
-    events = job.watermarked(log_event_stream(job, BEHAVIOR, source), delay)
-    job.for_each_batch("counts", items.count_views_in_sql(events, windows, view="behavior_stream"), write_changes)
+    panes = History(job, items.ITEM_PANE_SCHEMA, windows.end(F.col("last_window")))
+    place_schema = "window_end timestamp, row_num int, window_date date"
+    standing = KeyedState(job, "boards", place_schema, "entry struct<minus_cnt bigint, item_id bigint>")
+
+    def write_changes(events: DataFrame, batch_id: int) -> None:
+        arrived = panes.add(items.count_panes_in_sql(events, windows, view="behavior_stream"), batch_id)
+        touched = arrived.widened(before=windows.size)
+        boards = items.rank_panes_in_sql(panes.within(touched.widened(after=windows.size)), windows, top)
+        entry = F.struct((-F.col("cnt")).alias("minus_cnt"), "item_id").alias("entry")
+        places = with_window_date(boards.where(touched.covers("window_end")).select(*PLACE, entry))
+        # Counts only grow, so of a place's old and new entry the new one sorts first.
+        updated = standing.update(places, batch_id, entry=F.min("entry"))
+        job.append("changelog", _as_changes(updated, batch_id), batch_id, "window_date")
+
+    for_each_log_batch(job, {BEHAVIOR: source}, write_changes)
     job.run()
     return apply_changelog(job.read("changelog", CHANGELOG_SCHEMA).drop("change_no"))
 
 
+def _as_changes(places: DataFrame, batch_id: int) -> DataFrame:
+    """A retract of the previous entry and an add of the new one, for every place at which the two differ."""
+    entry = F.when(F.col("is_add"), F.col("entry")).otherwise(F.col("previous.entry"))
+    changed = places.where(~F.col("entry").eqNullSafe(F.col("previous.entry")))
+    return (
+        changed.withColumn("is_add", F.explode(F.lit([False, True])))
+        .where(entry.isNotNull())
+        .select("is_add", entry.item_id.alias("item_id"), (-entry.minus_cnt).alias("cnt"), *PLACE, "window_date")
+        .withColumn("change_no", 2 * batch_id + F.col("is_add").cast("bigint"))
+        .sortWithinPartitions("window_date", "change_no", *PLACE)
+    )
+
+
 def _rank_closed_windows(job: StreamJob, windows: Windows, top: int, delay: timedelta) -> BatchHandler:
-    def publish(panes: DataFrame, step: Step) -> None:
-        boards = step.emit("rankings", leaderboards(panes, windows, "item_id", top))
-        step.emit_reports(items.item_reports(boards))
+    rank, reports = partial(leaderboards, windows=windows, key="item_id", n=top), Reports(items.item_reports)
+    rankings = WindowResults(job, "rankings", items.ITEM_BOARD_SCHEMA, windows, delay, rank, reports)
 
-    open_windows = OpenWindows(
-        job, windows, delay, items.ITEM_PANE_SCHEMA, lambda views: pane_counts(views, windows, ["item_id"]), publish
-    )
-    return lambda events, batch_id: open_windows.take(items.item_views(events), batch_id)
+    def take(events: DataFrame, batch_id: int) -> None:
+        rankings.add_panes(items.item_panes(events, windows), items.item_views(events), batch_id)
+
+    return take

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.times import interval_text
 from storepulse.session import default_settings
-from storepulse.sources.sinks import print_rows, read_days, read_table, write_batch
-from storepulse.sources.storage import pin_parameters
+from storepulse.sources.sinks import print_rows, read_table, write_batch, write_table
+from storepulse.sources.storage import Marker, pin_parameters
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -32,12 +32,13 @@ class RunOptions:
     """How a streaming job treats its input. The defaults work through a backlog and return the complete result.
 
     Attributes:
-        live: Close windows and decide alerts as event time advances, and treat events that come after the job's
-            ``delay`` as late. Otherwise the input is a backlog, in which nothing is late.
-        finish: Once the available input is read, also emit what is still open. If more input comes after all,
-            a later run replaces these rows.
+        live: Hold each result back until event time has passed it by the job's ``delay``. An event that comes even
+            later still counts, and corrects what was published.
+        finish: Once the available input is read, also publish what is still held back. If more input comes after
+            all, a later run corrects these rows.
         every: Keep running and look for new input at this interval, instead of stopping when the input is read.
-        files_per_batch: Read at most this many files per micro-batch, oldest first. That must be their arrival order.
+        files_per_batch: Read at most this many files per micro-batch: text files in the order of their names, and
+            Parquet files oldest first, which must be their arrival order.
         strict: Fail on a malformed line instead of quarantining it.
         echo: Print up to this many rows of whatever a micro-batch writes, labelled with the name of the output.
     """
@@ -49,6 +50,11 @@ class RunOptions:
     strict: bool = False
     echo: int = 0
 
+    @property
+    def holds_back(self) -> bool:
+        """Whether results wait for event time. They need not if the run's only micro-batch is its last."""
+        return self.live or not self.finish or self.every is not None or self.files_per_batch is not None
+
 
 BACKLOG = RunOptions()
 
@@ -79,10 +85,13 @@ class StreamJob:
         """All rows of several outputs of the same shape."""
         return reduce(DataFrame.unionByName, (self.read(name, schema) for name in names))
 
-    def read_days_before(self, name: str, schema: str, day_column: str, days_of: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches appended on the days in ``days_of``, without what a failed ``batch_id`` has left."""
-        rows = read_days(self.path(name), f"{schema}, batch bigint", day_column, days_of)
-        return rows.where(F.col("batch") < batch_id).drop("batch")
+    def marker(self, name: str) -> Marker:
+        """A named record among the job's state."""
+        return Marker(self.spark, self.path(f"state/{name}"))
+
+    def spool(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write down rows that a micro-batch uses several times. Unlike a cache, this suits a backlog of any size."""
+        return write_table(rows, self.path(f"state/spool/{name}"))
 
     def append(self, name: str, rows: DataFrame, batch_id: int, day_column: str | None = None) -> None:
         """Add a micro-batch to a named output, exactly once."""
@@ -94,10 +103,6 @@ class StreamJob:
         if self.options.echo and not name.startswith("state/"):
             print_rows(rows, name, self.options.echo)
 
-    def watermarked(self, events: DataFrame, delay: timedelta) -> DataFrame:
-        """On live input, let Spark drop state and events that are more than ``delay`` behind the latest ``ts``."""
-        return events.withWatermark("ts", interval_text(delay)) if self.options.live else events
-
     def for_each_batch(self, name: str, stream: DataFrame, handler: BatchHandler) -> None:
         """Have ``handler`` called with the new or changed rows of each micro-batch, again if that is replayed."""
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.path(f"checkpoints/{name}"))

@@ -3,30 +3,34 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storepulse.functions.times import shifted
 from storepulse.plans import logins
 from storepulse.sources.log_formats import LOGIN
 from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import CarryOver, OpenRows, Step
+from storepulse.streaming.results import Results
+from storepulse.streaming.state import History, KeyedState
 
 WARNING_SCHEMA = "seq bigint, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string"
 
-_ATTEMPT_SCHEMA = "user_id bigint, seq bigint, ts timestamp, login_state string"
+_ATTEMPT_SCHEMA = "seq bigint, ts timestamp, login_state string"
+_USER_BUCKETS = 32
 
 
 def login_failure_pairs(
     spark: SparkSession, source: str, output: str, gap: timedelta = logins.FAILURE_GAP, options: RunOptions = BACKLOG
 ) -> DataFrame:
     """Warn in ``login-fail`` as soon as two successively arriving attempts of a user fail within ``gap``."""
-    job = StreamJob(spark, "login_failure_pairs", output, options)
-    last_failures = CarryOver(job, "last-failures", _ATTEMPT_SCHEMA)
-
-    def take(arrived: DataFrame, batch_id: int) -> None:
-        attempts = last_failures.load(batch_id).unionByName(arrived.drop("ip"))
+    job = StreamJob(spark, "login_failure_pairs", output, options, gap=gap)
+    last_attempts = KeyedState(job, "last-attempts", "user_id bigint, bucket int", f"last struct<{_ATTEMPT_SCHEMA}>")
+
+    def take(events: DataFrame, batch_id: int) -> None:
+        arrived = job.spool("attempts", events.drop("ip"))
+        latest = logins.last_attempts(arrived).withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS)))
+        earlier = last_attempts.update(latest, batch_id, last=F.max("last")).select("user_id", "previous.last.*")
+        attempts = earlier.where(logins.is_failure()).unionByName(arrived)
         job.append(logins.WARNING_OUTPUT, logins.failure_pairs(attempts, gap), batch_id)
-        last_failures.save(logins.last_failures(attempts), batch_id)
 
     for_each_log_batch(job, {LOGIN: source}, in_arrival_order(job, take))
     job.run()
@@ -43,13 +47,15 @@ def login_failure_runs(
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Append a warning to ``login-fail`` for every ``length`` consecutive failures of a user in under ``limit``."""
-    job = StreamJob(spark, "login_failure_runs", output, options, limit=limit)
+    job = StreamJob(spark, "login_failure_runs", output, options, length=length, limit=limit)
+    history, ended = History(job, f"user_id bigint, {_ATTEMPT_SCHEMA}", key="user_id"), F.col("last_fail_ts")
+    results = Results(job, [logins.WARNING_OUTPUT], WARNING_SCHEMA, ended, ended, delay)
 
-    def settle(attempts: DataFrame, step: Step) -> DataFrame:
-        warnings = logins.failure_runs(attempts, length, limit)
-        step.emit(logins.WARNING_OUTPUT, warnings.where(step.just_passed("last_fail_ts")))
-        return attempts.where(~step.has_passed(shifted("ts", limit)))
+    def take(attempts: DataFrame, batch_id: int) -> None:
+        touched = history.add(attempts.drop("ip"), batch_id).widened(after=limit)
+        warnings = logins.failure_runs(history.within(touched.widened(before=limit)), length, limit)
+        results.revise(touched, lambda _: warnings.where(touched.covers(ended)), attempts, batch_id)
 
-    for_each_log_batch(job, {LOGIN: source}, OpenRows(job, _ATTEMPT_SCHEMA, delay, settle).take)
+    for_each_log_batch(job, {LOGIN: source}, take)
     job.run()
     return job.read(logins.WARNING_OUTPUT, WARNING_SCHEMA)

@@ -1,17 +1,18 @@
 """Streaming counts of the app's promotion events."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.lateness import IN_ORDER
-from storepulse.operators.windows import EXTENT_SCHEMA, Windows, pane_counts, window_totals
+from storepulse.operators.windows import Windows, pane_counts, window_totals
 from storepulse.plans.marketing import CHANNEL_KEYS, PROMO_WINDOWS, as_totals, without_uninstalls
 from storepulse.sources.tables import PROMO_EVENTS
 from storepulse.streaming.inputs import table_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import OpenWindows, Step
+from storepulse.streaming.results import WindowResults
 
 COUNT_SCHEMA = "channel string, behavior string, window_end timestamp, cnt bigint"
 
@@ -47,17 +48,12 @@ def _promotions(job: StreamJob, source: str) -> DataFrame:
 
 
 def _count_per_window(job: StreamJob, promos: DataFrame, windows: Windows, delay: timedelta) -> DataFrame:
-    def publish(panes: DataFrame, step: Step) -> None:
-        step.emit("counts", window_totals(panes, windows, CHANNEL_KEYS))
-
-    open_windows = OpenWindows(
-        job,
-        windows,
-        delay,
-        pane_schema=f"channel string, behavior string, {EXTENT_SCHEMA}, cnt bigint",
-        to_panes=lambda events: pane_counts(events, windows, CHANNEL_KEYS),
-        publish=publish,
-    )
-    job.for_each_batch("events", promos, open_windows.take)
+    summarise = partial(window_totals, windows=windows, keys=CHANNEL_KEYS)
+    results = WindowResults(job, "counts", COUNT_SCHEMA, windows, delay, summarise)
+
+    def take(events: DataFrame, batch_id: int) -> None:
+        results.add_panes(pane_counts(events, windows, CHANNEL_KEYS), events, batch_id)
+
+    job.for_each_batch("events", promos, take)
     job.run()
     return job.read("counts", COUNT_SCHEMA)

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.times import HOUR, shifted
+from storepulse.functions.times import shifted
 from storepulse.plans import orders
 from storepulse.sources.log_formats import ORDER
 from storepulse.streaming.inputs import for_each_log_batch
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import OpenRows, Step
+from storepulse.streaming.results import Results
+from storepulse.streaming.state import FOREVER, History
 
 OUTPUTS = (orders.PAID_OUTPUT, orders.TIMEOUT_OUTPUT)
 ORDER_OUTCOME_SCHEMA = "order_id bigint, status string, deadline timestamp"
@@ -24,26 +25,24 @@ def order_timeouts(
     limit: timedelta = orders.PAY_LIMIT,
     grace: timedelta = orders.PARTNER_GRACE,
     delay: timedelta = orders.ORDER_DELAY,
-    remember: timedelta = HOUR,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Report every order of an order log as paid, paid late, timed out or paid without a create.
 
     On live input an order times out as soon as the events of other orders move time past its deadline and grace.
-    It is then remembered for ``remember`` more, during which repeats of its events change nothing.
+    No order is forgotten, so a repeat changes nothing however much later it comes.
     """
     job = StreamJob(spark, "order_timeouts", output, options, limit=limit, grace=grace)
-
-    def settle(partial_times: DataFrame, step: Step) -> DataFrame:
-        times = orders.merge_order_times(partial_times)
-        decided = orders.outcomes_with_grace(times, limit, grace).where(step.just_passed("decided_ts"))
-        step.emit_routed(OUTPUTS, decided.drop("decided_ts"), orders.outcome_route())
-        return times.where(~step.has_passed(shifted(F.greatest("create_ts", "pay_ts"), limit + grace + remember)))
+    first_seen, decided = F.least("create_ts", "pay_ts"), F.col("decided_ts")
+    history = History(job, "order_id bigint, create_ts timestamp, pay_ts timestamp", first_seen, key="order_id")
+    schema = f"{ORDER_OUTCOME_SCHEMA}, decided_ts timestamp"
+    results = Results(job, OUTPUTS, schema, decided, decided, delay, orders.outcome_route())
 
     def take(events: DataFrame, batch_id: int) -> None:
-        open_orders.hold(orders.order_times(open_orders.without_late(events, batch_id)), events, batch_id)
+        touched = history.add(orders.order_times(events), batch_id).widened(FOREVER, FOREVER)
+        outcomes = orders.outcomes_with_grace(orders.merge_order_times(history.within(touched)), limit, grace)
+        results.revise(touched, lambda _: outcomes, events, batch_id)
 
-    open_orders = OpenRows(job, "order_id bigint, create_ts timestamp, pay_ts timestamp", delay, settle)
     for_each_log_batch(job, {ORDER: source}, take)
     job.run()
     return job.read_together(OUTPUTS, ORDER_OUTCOME_SCHEMA)
@@ -59,13 +58,15 @@ def order_patterns(
 ) -> DataFrame:
     """Report for every create of an order log whether a pay follows it in less than ``limit``."""
     job = StreamJob(spark, "order_patterns", output, options, limit=limit)
+    created, decided = shifted("deadline", -limit), F.coalesce("pay_ts", "deadline")
+    history = History(job, "seq bigint, order_id bigint, event_type string, ts timestamp", key="order_id")
+    results = Results(job, OUTPUTS, CREATE_OUTCOME_SCHEMA, created, decided, delay, orders.outcome_route())
 
-    def settle(events: DataFrame, step: Step) -> DataFrame:
-        decided = orders.create_outcomes(events, limit).where(step.just_passed(F.coalesce("pay_ts", "deadline")))
-        step.emit_routed(OUTPUTS, decided, orders.outcome_route())
-        return orders.creates_and_pays(events).where(~step.has_passed(shifted("ts", limit)))
+    def take(events: DataFrame, batch_id: int) -> None:
+        touched = history.add(orders.creates_and_pays(events).drop("tx_id"), batch_id).widened(before=limit)
+        outcomes = orders.create_outcomes(history.within(touched.widened(after=limit)), limit)
+        results.revise(touched, lambda _: outcomes.where(touched.covers(created)), events, batch_id)
 
-    open_events = OpenRows(job, "seq bigint, order_id bigint, event_type string, ts timestamp", delay, settle)
-    for_each_log_batch(job, {ORDER: source}, open_events.take)
+    for_each_log_batch(job, {ORDER: source}, take)
     job.run()
     return job.read_together(OUTPUTS, CREATE_OUTCOME_SCHEMA)

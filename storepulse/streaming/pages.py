@@ -1,23 +1,22 @@
 """The streaming leaderboard of the most requested pages."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.times import micros, shifted
 from storepulse.operators.lateness import accepted_pane_counts
-from storepulse.operators.ranking import PLACE, leaderboards
-from storepulse.operators.windows import EXTENT_SCHEMA, Windows, clip, merge_pane_counts
+from storepulse.operators.ranking import leaderboards
+from storepulse.operators.windows import Windows
 from storepulse.plans import pages
 from storepulse.sources.log_formats import ACCESS
-from storepulse.sources.sinks import UpsertTable, with_window_date
-from storepulse.sources.storage import cached
 from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import INSTANT, CarryOver, OpenRows, Step
+from storepulse.streaming.results import Reports, WindowResults
+from storepulse.streaming.state import HighWaterMarks
 
-RANKING_SCHEMA = "window_end timestamp, row_num int, url string, cnt bigint, window_date date"
+RANKING_SCHEMA = "window_end timestamp, row_num int, url string, cnt bigint"
 
 
 def hot_pages(
@@ -36,31 +35,18 @@ def hot_pages(
     final and goes to ``reports``. Requests that no window accepts go to ``late``. Each request is judged by the
     lines that arrived before it, on a backlog as on live input, so batch boundaries do not matter.
     """
-    job = StreamJob(spark, "hot_pages", output, options, windows=windows, lateness=lateness, top=top)
-    rankings = UpsertTable(spark, job.path("rankings"), RANKING_SCHEMA, PLACE, "window_date")
-    latest_time = CarryOver(job, "latest", "ts timestamp")
+    job = StreamJob(spark, "hot_pages", output, options, windows=windows, delay=delay, lateness=lateness, top=top)
+    rank, reports = partial(leaderboards, windows=windows, key="url", n=top), Reports(pages.page_reports, lateness)
+    rankings = WindowResults(job, "rankings", RANKING_SCHEMA, windows, delay, rank, reports)
+    latest_time = HighWaterMarks(job, "latest", F.unix_micros("ts"))
+
+    def take(events: DataFrame, batch_id: int) -> None:
+        requests = job.spool("requests", events)
+        (seen_until_us,), _ = latest_time.advance(requests, batch_id)
+        watermarked = job.spool("watermarked", pages.watermarked_page_requests(requests, delay, seen_until_us))
+        job.append("late", pages.late_requests(watermarked, windows, lateness), batch_id)
+        rankings.add_panes(accepted_pane_counts(watermarked, windows, "url", lateness), requests, batch_id)
 
-    def settle(panes: DataFrame, step: Step) -> DataFrame:
-        revisable = clip(
-            panes, windows.first_after(step.previous_us - micros(lateness)), windows.first_after(step.watermark_us)
-        )
-        with cached(leaderboards(revisable, windows, "url", top)) as boards:
-            job.echo("rankings", boards)
-            rankings.upsert(with_window_date(boards))
-            is_final = step.has_passed(shifted("window_end", lateness - INSTANT))
-            step.emit_reports(pages.page_reports(boards.where(is_final)))
-        first_open = windows.first_after(step.watermark_us - micros(lateness))
-        return merge_pane_counts(panes.where(F.col("last_window") >= first_open))
-
-    def take(requests: DataFrame, batch_id: int) -> None:
-        earlier = latest_time.load(batch_id)
-        (seen_until_us,) = earlier.select(F.unix_micros("ts")).first() or [None]
-        with cached(pages.watermarked_page_requests(requests, delay, seen_until_us)) as watermarked:
-            job.append("late", pages.late_requests(watermarked, windows, lateness), batch_id)
-            open_panes.hold(accepted_pane_counts(watermarked, windows, "url", lateness), requests, batch_id)
-        latest_time.save(earlier.union(requests.select("ts")).agg(F.max("ts").alias("ts")), batch_id)
-
-    open_panes = OpenRows(job, f"url string, {EXTENT_SCHEMA}, cnt bigint", delay, settle)
     for_each_log_batch(job, {ACCESS: source}, in_arrival_order(job, take))
     job.run()
-    return rankings.read().drop("window_date")
+    return job.read("rankings", RANKING_SCHEMA)

@@ -1,9 +1,8 @@
 """Streaming jobs that hold the order log against the receipt log. Event time advances with the slower of the two."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import shifted
@@ -12,7 +11,8 @@ from storepulse.plans.orders import ORDER_DELAY
 from storepulse.sources.log_formats import ORDER, RECEIPT
 from storepulse.streaming.inputs import for_each_log_batch
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import OpenRows, Step
+from storepulse.streaming.results import Results
+from storepulse.streaming.state import FOREVER, History, Scope
 
 OUTPUTS = tuple(payments.OUTPUT_OF_STATUS.values())
 OUTCOME_SCHEMA = f"tx_id string, status string, {payments.SIDES_SCHEMA}"
@@ -28,17 +28,26 @@ def reconcile_payments(
     delay: timedelta = ORDER_DELAY,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
-    """Pair payments and receipts one to one into ``pairs``, ``unmatched-pays`` and ``unmatched-receipts``."""
-
-    def settle(entries: DataFrame, step: Step) -> DataFrame:
-        outcomes = payments.pair_entries(entries, tolerance)
-        # Going by an outcome's earlier entry closes each transaction from its start, so the rest pair up as before.
-        is_final = step.has_passed(shifted(F.least("left.ts", "right.ts"), tolerance))
-        step.emit_routed(OUTPUTS, payments.flatten(outcomes.where(is_final)), payments.outcome_route())
-        return payments.entries_of(outcomes.where(~is_final))
+    """Pair payments and receipts one to one into ``pairs``, ``unmatched-pays`` and ``unmatched-receipts``.
 
+    The outputs are their own memory. A transaction is paired from its start, so a new entry can change only its
+    outcomes from ``tolerance`` earlier on, and those are taken apart and paired again.
+    """
     job = StreamJob(spark, "reconcile_payments", output, options, tolerance=tolerance)
-    _run_on_entries(job, order_source, receipt_source, delay, settle)
+    begun = F.least("pay_ts", "receipt_ts")
+    due = shifted(begun, tolerance)
+    results = Results(job, OUTPUTS, OUTCOME_SCHEMA, begun, due, delay, payments.outcome_route(), _both_clocks())
+
+    def take(order_events: DataFrame, receipts: DataFrame, batch_id: int) -> None:
+        entries = job.spool("entries", payments.book_entries(order_events, receipts))
+
+        def pair_again(outcomes: DataFrame) -> DataFrame:
+            return payments.reconcile(payments.unflatten(outcomes).unionByName(entries), tolerance)
+
+        results.revise(Scope.of(entries, "ts", "tx_id").widened(tolerance, FOREVER), pair_again, entries, batch_id)
+
+    for_each_log_batch(job, {ORDER: order_source, RECEIPT: receipt_source}, take)
+    job.run()
     return job.read_together(OUTPUTS, OUTCOME_SCHEMA)
 
 
@@ -49,32 +58,24 @@ def join_payments(
     output: str,
     before: timedelta = payments.RECEIPT_BEFORE,
     after: timedelta = payments.RECEIPT_AFTER,
-    delay: timedelta = ORDER_DELAY,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
-    """Append to ``pairs`` every payment with each of its receipts from ``before`` ahead of it to ``after`` behind."""
-
-    def settle(entries: DataFrame, step: Step) -> DataFrame:
-        pairs = payments.receipts_near_payments(entries, before, after)
-        step.emit("pairs", pairs.where(step.just_passed(F.greatest("pay_ts", "receipt_ts"))))
-        return entries.where(~step.has_passed(shifted("ts", max(before, after))))
+    """Append to ``pairs`` every payment with each of its receipts from ``before`` ahead of it to ``after`` behind.
 
+    A pair is appended by the micro-batch that brings its second side, however late, and is never rewritten.
+    """
     job = StreamJob(spark, "join_payments", output, options, before=before, after=after)
-    _run_on_entries(job, order_source, receipt_source, delay, settle)
-    return job.read("pairs", PAIR_SCHEMA)
+    history, reach = History(job, payments.ENTRY_SCHEMA, key="tx_id"), max(abs(before), abs(after))
 
-
-def _run_on_entries(
-    job: StreamJob,
-    order_source: str,
-    receipt_source: str,
-    delay: timedelta,
-    settle: Callable[[DataFrame, Step], DataFrame],
-) -> None:
     def take(order_events: DataFrame, receipts: DataFrame, batch_id: int) -> None:
-        waiting.take(payments.book_entries(order_events, receipts), batch_id)
+        arrived = history.add(payments.book_entries(order_events, receipts), batch_id)
+        nearby = history.within(arrived.widened(reach, reach))
+        job.append("pairs", payments.new_pairs(nearby, F.col("batch") == batch_id, before, after), batch_id)
 
-    clocks = [F.when(~payments.is_receipt(), F.col("ts")), F.when(payments.is_receipt(), F.col("ts"))]
-    waiting = OpenRows(job, payments.ENTRY_SCHEMA, delay, settle, clocks)
     for_each_log_batch(job, {ORDER: order_source, RECEIPT: receipt_source}, take)
     job.run()
+    return job.read("pairs", PAIR_SCHEMA)
+
+
+def _both_clocks() -> list[Column]:
+    return [F.when(~payments.is_receipt(), F.col("ts")), F.when(payments.is_receipt(), F.col("ts"))]

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.sources import topics
 from storepulse.sources.log_formats import BEHAVIOR
-from storepulse.sources.log_lines import with_batch_seq
 from storepulse.sources.sinks import with_event_date
-from storepulse.streaming.inputs import for_each_topic_batch, line_stream
+from storepulse.streaming.inputs import for_each_line_batch, for_each_topic_batch
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 
 EVENT_SCHEMA = (
@@ -21,6 +20,7 @@ def publish_behavior(
     output: str,
     topic: str = topics.DEFAULT_TOPIC,
     brokers: str | None = None,
+    client_options: dict[str, str] | None = None,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Publish every line of a behaviour log, unparsed, as one keyless message.
@@ -30,19 +30,24 @@ def publish_behavior(
     job = StreamJob(spark, "publish_behavior", output, options, topic=topic)
 
     def send(lines: DataFrame, batch_id: int) -> None:
-        records = topics.encode_lines(with_batch_seq(lines, source, batch_id), topic)
+        records = topics.encode_lines(lines, topic)
         if brokers:
-            topics.send_to_brokers(records, brokers)
+            topics.send_to_brokers(records, brokers, client_options)
         else:
             job.append("messages", topics.as_stored_messages(records), batch_id)
 
-    job.for_each_batch("lines", line_stream(job, {BEHAVIOR: source}), send)
+    for_each_line_batch(job, "lines", {BEHAVIOR: source}, send)
     job.run()
     return job.read("messages", topics.MESSAGE_SCHEMA)
 
 
 def ingest_topic(
-    spark: SparkSession, source: str, output: str, topic: str = topics.DEFAULT_TOPIC, options: RunOptions = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    topic: str = topics.DEFAULT_TOPIC,
+    client_options: dict[str, str] | None = None,
+    options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Append each good message of a behaviour topic once to the typed table ``events``, partitioned by event date."""
     job = StreamJob(spark, "ingest_topic", output, options, topic=topic)
@@ -50,6 +55,6 @@ def ingest_topic(
     def store(events: DataFrame, batch_id: int) -> None:
         job.append("events", with_event_date(events), batch_id, "event_date")
 
-    for_each_topic_batch(job, source, topic, store)
+    for_each_topic_batch(job, source, topics.Subscription(topic, client_options=client_options), store)
     job.run()
     return job.read("events", EVENT_SCHEMA)

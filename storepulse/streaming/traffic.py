@@ -1,24 +1,27 @@
 """Streaming jobs on site traffic: views, visitors, the dashboard, visits and duplicate removal."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.bits import BITMAP_SIZE_LOG2, HASH_MULTIPLIER, bit_offset
-from storepulse.functions.times import HOUR, shifted
+from storepulse.functions.times import HOUR, period_number, shifted, utc_day
 from storepulse.operators.lateness import IN_ORDER
 from storepulse.operators.patterns import merge_sessions
 from storepulse.operators.sketches import bitmap_words
 from storepulse.operators.windows import EXTENT_SCHEMA, Windows
 from storepulse.plans import traffic
 from storepulse.sources.log_formats import BEHAVIOR
-from storepulse.sources.sinks import with_event_date
+from storepulse.sources.sinks import UpsertTable, same_keys, with_event_date
+from storepulse.sources.storage import cached
 from storepulse.sources.tables import SHOP_EVENTS
 from storepulse.streaming.aggregates import WindowTable, aggregate_noting_new, first_arrivals, tumbling, window_end
 from storepulse.streaming.inputs import in_arrival_order, log_event_stream, table_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
-from storepulse.streaming.open_rows import OpenRows, OpenWindows, Step
+from storepulse.streaming.results import Results, WindowResults
+from storepulse.streaming.state import FOREVER, KeyedState, Scope
 
 METRIC_SCHEMA = "metric string, window_end timestamp, cnt bigint"
 DASHBOARD_SCHEMA = "window_end timestamp, views bigint, visitors bigint, top_item_id bigint, top_item_views bigint"
@@ -27,17 +30,12 @@ SESSION_SCHEMA = "user_id bigint, first_ts timestamp, last_ts timestamp, n_event
 
 
 def page_views(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    size: timedelta = HOUR,
-    delay: timedelta = IN_ORDER,
-    options: RunOptions = BACKLOG,
+    spark: SparkSession, source: str, output: str, size: timedelta = HOUR, options: RunOptions = BACKLOG
 ) -> DataFrame:
     """Keep the page views per tumbling window of a behaviour log in the table ``views``."""
     job = StreamJob(spark, "page_views", output, options, size=size)
     totals = WindowTable(job, "views", METRIC_SCHEMA)
-    views = job.watermarked(traffic.views(log_event_stream(job, BEHAVIOR, source)), delay)
+    views = traffic.views(log_event_stream(job, BEHAVIOR, source))
     counts = views.groupBy(tumbling(size)).agg(F.count("*").alias("cnt")).select(window_end(), "cnt")
     job.for_each_batch("views", traffic.as_metric(counts, "pv"), lambda changed, _: totals.upsert(changed))
     job.run()
@@ -45,24 +43,17 @@ def page_views(
 
 
 def unique_visitors(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    size: timedelta = HOUR,
-    delay: timedelta = IN_ORDER,
-    options: RunOptions = BACKLOG,
+    spark: SparkSession, source: str, output: str, size: timedelta = HOUR, options: RunOptions = BACKLOG
 ) -> DataFrame:
     """Keep the exact distinct viewers per tumbling window of a behaviour log in the table ``visitors``."""
     job = StreamJob(spark, "unique_visitors", output, options, size=size)
     totals = WindowTable(job, "visitors", METRIC_SCHEMA)
 
-    def add_up(gains: DataFrame) -> DataFrame:
-        return traffic.as_metric(gains.groupBy("window_end").agg(F.sum("gain").alias("cnt")), "uv")
-
     def count_newcomers(newcomers: DataFrame, batch_id: int) -> None:
-        totals.accumulate(newcomers.groupBy(window_end()).agg(F.count("*").alias("gain")), batch_id, add_up)
+        gains = newcomers.groupBy(window_end()).agg(F.count("*").alias("cnt"))
+        totals.upsert(traffic.as_metric(totals.accumulate(gains, batch_id, cnt=F.sum("cnt")), "uv"))
 
-    views = job.watermarked(traffic.views(log_event_stream(job, BEHAVIOR, source)), delay)
+    views = traffic.views(log_event_stream(job, BEHAVIOR, source))
     job.for_each_batch("visitors", first_arrivals(views, [tumbling(size), "user_id"]), count_newcomers)
     job.run()
     return totals.read()
@@ -75,7 +66,6 @@ def bitmap_visitors(
     size: timedelta = HOUR,
     size_log2: int = BITMAP_SIZE_LOG2,
     multiplier: int = HASH_MULTIPLIER,
-    delay: timedelta = IN_ORDER,
     options: RunOptions = BACKLOG,
 ) -> DataFrame:
     """Keep a running visitor count per window in the table ``visitors``, from a bitmap of ``2^size_log2`` bits.
@@ -84,23 +74,24 @@ def bitmap_visitors(
     """
     job = StreamJob(spark, "bitmap_visitors", output, options, size=size, size_log2=size_log2, multiplier=multiplier)
     totals = WindowTable(job, "visitors", METRIC_SCHEMA)
+    word_schema = "window_end timestamp, word bigint, set_bits int, window_no bigint"
+    bitmaps = UpsertTable(spark, job.path("state/visitors"), word_schema, ["window_end", "word"], "window_no")
 
-    def add_up(versions: DataFrame) -> DataFrame:
-        current = versions.groupBy("window_end", "word").agg(F.max("set_bits").alias("set_bits"))
-        return traffic.as_metric(current.groupBy("window_end").agg(F.sum("set_bits").alias("cnt")), "uv")
+    def count_set_bits(changed: DataFrame, _: int) -> None:
+        with cached(changed.withColumn("window_no", period_number("window_end", size))) as words:
+            bitmaps.upsert(words)
+            counts = bitmaps.read_days_of(words).groupBy("window_end").agg(F.sum("set_bits").alias("cnt"))
+            totals.upsert(traffic.as_metric(counts, "uv"))
 
-    views = job.watermarked(traffic.views(log_event_stream(job, BEHAVIOR, source)), delay)
+    views = traffic.views(log_event_stream(job, BEHAVIOR, source))
     offsets = views.withColumn("offset", bit_offset(F.col("user_id"), size_log2, multiplier))
-    words = bitmap_words(offsets, [tumbling(size)], "offset")
-    changed = words.select(window_end(), "word", F.bit_count("bits").alias("set_bits"))
-    job.for_each_batch("visitors", changed, lambda batch, batch_id: totals.accumulate(batch, batch_id, add_up))
+    words = bitmap_words(offsets, [tumbling(size)], "offset").withColumn("set_bits", F.bit_count("bits"))
+    job.for_each_batch("visitors", words.select(window_end(), F.col("word").cast("long"), "set_bits"), count_set_bits)
     job.run()
     return totals.read()
 
 
-def traffic_dashboard(
-    spark: SparkSession, source: str, output: str, delay: timedelta = HOUR, options: RunOptions = BACKLOG
-) -> DataFrame:
+def traffic_dashboard(spark: SparkSession, source: str, output: str, options: RunOptions = BACKLOG) -> DataFrame:
     """Keep each hour's views, exact visitors and most viewed item in the table ``dashboard``.
 
     One aggregation counts per hour, per user and per item at once, so the figures of a row always agree.
@@ -108,25 +99,19 @@ def traffic_dashboard(
     job = StreamJob(spark, "traffic_dashboard", output, options)
     dashboard = WindowTable(job, "dashboard", DASHBOARD_SCHEMA)
 
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("window_end").agg(
-            F.max("views").alias("views"),
-            F.sum("newcomers").alias("visitors"),
-            F.min("leader")["id"].alias("top_item_id"),
-            (-F.min("leader")["minus_cnt"]).alias("top_item_views"),
-        )
-
     def update(changed: DataFrame, batch_id: int) -> None:
         is_user, is_item = ((F.col("per") == name) & F.col("id").isNotNull() for name in ("user_id", "item_id"))
         parts = changed.groupBy(window_end()).agg(
             F.max(F.when(F.col("per") == "hour", F.col("cnt"))).alias("views"),
-            F.count_if(is_user & F.col("is_new")).alias("newcomers"),
+            F.count_if(is_user & F.col("is_new")).alias("visitors"),
             F.min(F.when(is_item, F.struct((-F.col("cnt")).alias("minus_cnt"), "id"))).alias("leader"),
         )
-        dashboard.accumulate(parts, batch_id, combine)
+        merged = {"views": F.max("views"), "visitors": F.sum("visitors"), "leader": F.min("leader")}
+        leader = {"top_item_id": F.col("leader.id"), "top_item_views": -F.col("leader.minus_cnt")}
+        dashboard.upsert(dashboard.accumulate(parts, batch_id, **merged).withColumns(leader).drop("leader"))
 
     views = traffic.views(table_stream(job, SHOP_EVENTS, source)).withColumn("hour", F.lit(0).cast("bigint"))
-    tallied = job.watermarked(views.unpivot("ts", ["hour", "user_id", "item_id"], "per", "id"), delay)
+    tallied = views.unpivot("ts", ["hour", "user_id", "item_id"], "per", "id")
     counts = aggregate_noting_new(tallied, [tumbling(HOUR), "per", "id"], F.count("*").alias("cnt"))
     job.for_each_batch("dashboard", counts, update)
     job.run()
@@ -143,23 +128,21 @@ def category_visitors(
 ) -> DataFrame:
     """Write each category's views and estimated distinct viewers per closed sliding window to ``visitors``.
 
-    The state is one sketch of bounded size per category and open pane.
+    The state is one sketch of bounded size per category and pane.
     """
     job = StreamJob(spark, "category_visitors", output, options, windows=windows)
-
-    def publish(panes: DataFrame, step: Step) -> None:
-        step.emit("visitors", traffic.estimated_category_visitors(panes, windows))
-
-    open_windows = OpenWindows(
-        job,
-        windows,
-        delay,
-        pane_schema=f"category_id bigint, {EXTENT_SCHEMA}, views bigint, sketch binary",
-        to_panes=lambda views: traffic.category_sketch_panes(views, windows),
-        publish=publish,
-        merge=traffic.merge_category_sketches,
-    )
-    job.for_each_batch("events", traffic.user_views(table_stream(job, SHOP_EVENTS, source)), open_windows.take)
+    summarise = partial(traffic.estimated_category_visitors, windows=windows)
+    results = WindowResults(job, "visitors", CATEGORY_VISITORS_SCHEMA, windows, delay, summarise)
+    pane_keys = f"category_id bigint, {EXTENT_SCHEMA}, event_date date"
+    sketches = KeyedState(job, "sketches", pane_keys, "views bigint, sketch binary")
+
+    def take(views: DataFrame, batch_id: int) -> None:
+        panes = traffic.category_sketch_panes(views, windows).withColumn("event_date", utc_day(results.pane_time))
+        changed = sketches.update(panes, batch_id, views=F.sum("views"), sketch=F.hll_union_agg("sketch"))
+        panes_in = partial(sketches.within, time=results.pane_time)
+        results.revise(Scope.of(changed, results.pane_time), panes_in, views, batch_id)
+
+    job.for_each_batch("events", traffic.user_views(table_stream(job, SHOP_EVENTS, source)), take)
     job.run()
     return job.read("visitors", CATEGORY_VISITORS_SCHEMA)
 
@@ -174,17 +157,16 @@ def user_sessions(
 ) -> DataFrame:
     """Write each user's visits to ``sessions``. A visit ends when the user is idle for more than ``gap``."""
     job = StreamJob(spark, "user_sessions", output, options, gap=gap)
-
-    def settle(fragments: DataFrame, step: Step) -> DataFrame:
-        sessions = merge_sessions(fragments, "user_id", gap)
-        is_closed = step.has_passed(shifted("last_ts", gap))
-        step.emit("sessions", sessions.where(is_closed))
-        return sessions.where(~is_closed)
+    results = Results(job, ["sessions"], SESSION_SCHEMA, F.col("last_ts"), shifted("last_ts", gap), delay)
 
     def take(events: DataFrame, batch_id: int) -> None:
-        open_sessions.hold(traffic.visit_fragments(open_sessions.without_late(events, batch_id), gap), events, batch_id)
+        fragments = job.spool("fragments", traffic.visit_fragments(events, gap))
+
+        def extend(sessions: DataFrame) -> DataFrame:
+            return merge_sessions(sessions.unionByName(fragments), "user_id", gap)
+
+        results.revise(Scope.of(fragments, "first_ts", "user_id").widened(gap, FOREVER), extend, events, batch_id)
 
-    open_sessions = OpenRows(job, SESSION_SCHEMA, delay, settle)
     job.for_each_batch("events", table_stream(job, SHOP_EVENTS, source).dropna(subset=["user_id", "ts"]), take)
     job.run()
     return job.read("sessions", SESSION_SCHEMA)
@@ -193,18 +175,19 @@ def user_sessions(
 def deduplicate_behavior(spark: SparkSession, source: str, output: str, options: RunOptions = BACKLOG) -> DataFrame:
     """Append the first arrival of every behaviour record to ``events``, by event date; untimed rows are set aside.
 
-    The table is its own memory. A copy has the date of its original, so a micro-batch is checked only against the
-    dates it touches, and a copy is recognised however much later it comes.
+    The table is its own memory. A copy has the time of its original, so a micro-batch is checked only against the
+    times it spans, and a copy is recognised however much later it comes.
     """
     job = StreamJob(spark, "deduplicate_behavior", output, options)
     record = ["user_id", "item_id", "category_id", "behavior", "ts", "event_date"]
-    dated_schema = f"{SHOP_EVENTS.schema}, event_date date"
+    stored_schema = f"{SHOP_EVENTS.schema}, event_date date, batch bigint"
 
     def store_unseen(arrived: DataFrame, batch_id: int) -> None:
-        stored = job.read_days_before("events", dated_schema, "event_date", arrived, batch_id)
+        scope = Scope.of(arrived, "ts")
+        stored = scope.restrict(scope.read_days(job, "events", stored_schema), "ts").where(F.col("batch") < batch_id)
         firsts = arrived.groupBy(*record).agg(F.min("seq").alias("seq"))
-        is_copy = [firsts[name].eqNullSafe(stored[name]) for name in record]
-        job.append("events", firsts.join(stored, is_copy, "left_anti"), batch_id, "event_date")
+        unseen = firsts.join(stored, same_keys(firsts, stored, record), "left_anti")
+        job.append("events", unseen, batch_id, "event_date")
 
     timed = table_stream(job, SHOP_EVENTS, source, usable=F.col("ts").isNotNull())
     job.for_each_batch("events", with_event_date(timed), in_arrival_order(job, store_unseen))

@@ -6,7 +6,7 @@ import pytest
 
 from storepulse.session import build_session
 from tests.hostile_tables import hostile_tables, write_tables
-from tests.support import LARGE_INPUT_PLANS, session_settings
+from tests.support import LARGE_INPUT_PLANS, Folders, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -26,13 +26,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture
+def folders(spark, tmp_path):
+    return Folders(spark, tmp_path)
 
 
 @pytest.fixture(scope="session")

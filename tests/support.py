@@ -134,3 +134,29 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 def _column_types(connection: duckdb.DuckDBPyConnection, table: str) -> dict[str, str]:
     described = connection.sql(f"DESCRIBE {table}").fetchall()
     return {name: kind.removesuffix(" WITH TIME ZONE") for name, kind, *_ in described}
+
+
+class Folders:
+    def __init__(self, spark, root: Path) -> None:
+        self.spark, self.root, self.files = spark, root, 0
+        self.source, self.output = f"{root}/in", f"{root}/out"
+
+    def add_text(self, lines: list[str], to: str = "in") -> None:
+        self.files += 1
+        write_lines(self.root / to / f"{self.files:03}.log", lines)
+
+    def add(self, *events: tuple[str, int], to: str = "in") -> None:
+        """A new file of comma-separated lines, each given as its leading fields and its second."""
+        self.add_text([f"{fields},{START_S + second}" for fields, second in events], to)
+
+    def run(self, job, **arguments):
+        return job(self.spark, self.source, self.output, **arguments)
+
+    def written(self, name: str, *columns: str) -> Counter:
+        if not any(Path(self.output, name).rglob("*.parquet")):
+            return Counter()
+        return rows_of(self.spark.read.parquet(f"{self.output}/{name}"), *columns)
+
+    def reports(self) -> list[str]:
+        text = "".join(path.read_text() for path in (self.root / "out" / "reports").rglob("part-*"))
+        return sorted(text.split("\n\n")[:-1])

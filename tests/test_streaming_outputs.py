@@ -15,53 +15,23 @@ from storepulse.sources import topics as topic_io
 from storepulse.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_TOPIC, PROMO_EVENTS
 from storepulse.streaming import ads, items, logins, marketing, orders, pages, payments, topics, traffic
 from storepulse.streaming.job import RunOptions
-from storepulse.streaming.open_rows import OpenRows, Step
-from tests.support import START_S, at, frame, numbered, rows_of, write_lines, write_parquet
+from storepulse.streaming.results import Results
+from tests.support import START_S, at, frame, numbered, rows_of, write_parquet
 
 LIVE = RunOptions(live=True, finish=False)
 TEN_SECONDS = Windows(timedelta(seconds=10), timedelta(seconds=10))
 
 
-class Folders:
-    def __init__(self, spark, root: Path) -> None:
-        self.spark, self.root, self.files = spark, root, 0
-        self.source, self.output = f"{root}/in", f"{root}/out"
-
-    def add_text(self, lines: list[str], to: str = "in") -> None:
-        self.files += 1
-        write_lines(self.root / to / f"{self.files:03}.log", lines)
-
-    def add(self, *events: tuple[str, int], to: str = "in") -> None:
-        """A new file of comma-separated lines, each given as its leading fields and its second."""
-        self.add_text([f"{fields},{START_S + second}" for fields, second in events], to)
-
-    def run(self, job, **arguments):
-        return job(self.spark, self.source, self.output, **arguments)
-
-    def written(self, name: str, *columns: str) -> Counter:
-        return rows_of(self.spark.read.parquet(f"{self.output}/{name}"), *columns)
-
-    def reports(self) -> list[str]:
-        text = "".join(path.read_text() for path in (self.root / "out" / "reports").rglob("part-*"))
-        return sorted(text.split("\n\n")[:-1])
-
-
-@pytest.fixture
-def folders(spark, tmp_path):
-    return Folders(spark, tmp_path)
-
-
-def test_a_window_is_published_when_it_closes_and_stragglers_are_set_aside(folders):
+def test_a_window_is_published_when_it_closes_and_a_straggler_corrects_it(folders):
     folders.add(("1,7,1,pv", 0), ("2,7,1,pv", 9), ("oops", 9), ("1,8,1,pv", 11))
     assert rows_of(folders.run(items.hot_items, windows=TEN_SECONDS, options=LIVE)) == Counter([(10, 1, 7, 2)])
 
     folders.add(("3,7,1,pv", 5), ("3,8,1,pv", 10))
     result = folders.run(items.hot_items, windows=TEN_SECONDS, options=RunOptions(live=True))
-    assert rows_of(result) == Counter([(10, 1, 7, 2), (20, 1, 8, 2)])
-    assert folders.written("late", "user_id", "ts") == Counter([(3, 5)])
+    assert rows_of(result) == Counter([(10, 1, 7, 3), (20, 1, 8, 2)])
     assert folders.written("quarantine/behavior", "file_name", "reason") == Counter([("001.log", "too_few_fields")])
     assert folders.reports() == [
-        "window end: 2024-01-01 00:00:10.0\nNo.1: item = 7 views = 2",
+        "window end: 2024-01-01 00:00:10.0\nNo.1: item = 7 views = 3",
         "window end: 2024-01-01 00:00:20.0\nNo.1: item = 8 views = 2",
     ]
 
@@ -78,7 +48,7 @@ def test_a_job_can_go_live_after_finishing_its_backlog(folders):
 
 @pytest.mark.parametrize("live_at_first", [False, True])
 def test_a_crashed_batch_can_be_replayed_in_the_other_mode(folders, live_at_first):
-    owner, method = (Step, "emit_reports") if live_at_first else (OpenRows, "hold")
+    owner, method = Results, "_write_reports"
     write = getattr(owner, method)
 
     def write_and_crash(*arguments):
@@ -150,7 +120,8 @@ def test_an_order_times_out_without_a_further_event_of_its_own(folders):
 def test_outputs_are_echoed_under_their_names(folders, capsys):
     folders.add(("1,pay,t", 0), ("2,pay,t", 0))
     folders.run(orders.order_timeouts, options=RunOptions(echo=5))
-    expected = [f'order-timeout> {{"order_id":{order},"status":"pay_without_create"}}' for order in (1, 2)]
+    outcome = '"status":"pay_without_create","decided_ts":"2024-01-01T00:00:03.000Z"'
+    expected = [f'order-timeout> {{"order_id":{order},{outcome}}}' for order in (1, 2)]
     assert sorted(capsys.readouterr().out.splitlines()) == expected
 
 

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -26,18 +26,16 @@ from storepulse.queries import (
 from storepulse.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_TOPIC, LOG_LINES, PROMO_EVENTS, SHOP_EVENTS, Table
 from storepulse.streaming import ads, items, logins, marketing, orders, pages, payments, topics, traffic
 from storepulse.streaming.job import RunOptions, StreamJob
+from storepulse.streaming.results import Results
 from tests.hostile_tables import MAX_DISORDER_S, hostile_tables
 from tests.support import assert_matches_sql, side_by_side, write_parquet
 
-ENOUGH_DELAY = {"delay": timedelta(seconds=MAX_DISORDER_S)}
-
 
 @dataclass(frozen=True, eq=False)
 class Case:
     job: Callable[..., DataFrame]
     table: Table
     sql: str
-    live_arguments: dict = field(default_factory=lambda: ENOUGH_DELAY)
     inputs: int = 1
 
 
@@ -45,8 +43,8 @@ CASES = [
     Case(items.hot_items, LOG_LINES, items_sql.DELIVERED_HOT_ITEMS),
     Case(items.hot_items_changelog, LOG_LINES, items_sql.DELIVERED_HOT_ITEMS),
     Case(items.hot_items_from_topic, BEHAVIOR_TOPIC, items_sql.TOPIC_HOT_ITEMS),
-    Case(topics.ingest_topic, BEHAVIOR_TOPIC, loading_sql.TOPIC_EVENTS, {}),
-    Case(pages.hot_pages, LOG_LINES, pages_sql.DELIVERED_HOT_PAGES, {}),
+    Case(topics.ingest_topic, BEHAVIOR_TOPIC, loading_sql.TOPIC_EVENTS),
+    Case(pages.hot_pages, LOG_LINES, pages_sql.DELIVERED_HOT_PAGES),
     Case(traffic.page_views, LOG_LINES, traffic_sql.DELIVERED_HOURLY_VIEWS),
     Case(traffic.unique_visitors, LOG_LINES, traffic_sql.DELIVERED_HOURLY_VISITORS),
     Case(traffic.bitmap_visitors, LOG_LINES, traffic_sql.DELIVERED_HOURLY_SET_BITS),
@@ -54,25 +52,20 @@ CASES = [
     # With so few users the sketches count exactly.
     Case(traffic.category_visitors, SHOP_EVENTS, traffic_sql.EXACT_CATEGORY_VISITORS),
     Case(traffic.user_sessions, SHOP_EVENTS, traffic_sql.SESSIONS),
-    Case(traffic.deduplicate_behavior, SHOP_EVENTS, traffic_sql.FIRST_COPIES, {}),
+    Case(traffic.deduplicate_behavior, SHOP_EVENTS, traffic_sql.FIRST_COPIES),
     Case(marketing.promotions_by_channel, PROMO_EVENTS, marketing_sql.COUNTS_BY_CHANNEL),
     Case(marketing.promotion_totals, PROMO_EVENTS, marketing_sql.TOTALS),
     Case(ads.clicks_by_province, LOG_LINES, ads_sql.DELIVERED_PROVINCE_COUNTS),
-    Case(ads.click_blacklist, AD_CLICK_EVENTS, ads_sql.BLACKLIST, {}),
-    Case(logins.login_failure_pairs, LOG_LINES, logins_sql.DELIVERED_FAILURE_PAIRS, {}),
+    Case(ads.click_blacklist, AD_CLICK_EVENTS, ads_sql.BLACKLIST),
+    Case(logins.login_failure_pairs, LOG_LINES, logins_sql.DELIVERED_FAILURE_PAIRS),
     Case(logins.login_failure_runs, LOG_LINES, logins_sql.DELIVERED_FAILURE_RUNS),
-    Case(
-        orders.order_timeouts,
-        LOG_LINES,
-        orders_sql.DELIVERED_OUTCOMES_WITH_GRACE,
-        ENOUGH_DELAY | {"remember": timedelta(days=1)},
-    ),
+    Case(orders.order_timeouts, LOG_LINES, orders_sql.DELIVERED_OUTCOMES_WITH_GRACE),
     Case(orders.order_patterns, LOG_LINES, orders_sql.DELIVERED_CREATE_OUTCOMES),
     Case(payments.reconcile_payments, LOG_LINES, payments_sql.DELIVERED_OUTCOMES, inputs=2),
     Case(payments.join_payments, LOG_LINES, payments_sql.DELIVERED_NEARBY_RECEIPTS, inputs=2),
 ]
 
-DETECTORS = [case for case in CASES if case.job.__module__ in (logins.__name__, orders.__name__, payments.__name__)]
+DETECTORS = (logins.login_failure_runs, orders.order_timeouts, orders.order_patterns, payments.reconcile_payments)
 
 
 def each(cases: list[Case]):
@@ -96,17 +89,30 @@ def crashable_jobs():
         yield
 
 
+@pytest.fixture(scope="module", autouse=True)
+def noted_corrections():
+    """A job leaves a file ``corrected-...`` in its output for every published folder that it rewrites."""
+    stage = Results._stage_survivors
+
+    def note_and_stage(results, moves, outdated):
+        for folder in outdated:
+            Path(results._job.path(f"corrected-{folder.replace('/', '-')}")).touch()
+        return stage(results, moves, outdated)
+
+    with mock.patch.object(Results, "_stage_survivors", note_and_stage):
+        yield
+
+
 def rows_after_interruptions(spark, folder: Path, case: Case, live: bool) -> int:
     """Deliver the input in three files. The job stops after the first and crashes on the second."""
-    arguments = case.live_arguments if live else {}
-    rows = hostile_tables(stragglers="delay" not in arguments)[case.table]
+    rows = hostile_tables(stragglers=True)[case.table]
     source, output = case.table.path(folder), folder / "output"
 
     def run_after_file(part: int, finish: bool = True) -> DataFrame:
         third = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
         write_parquet(Path(source, f"{part}.parquet"), case.table.schema, third)
         options = RunOptions(live=live, finish=finish)
-        return case.job(spark, *[source] * case.inputs, str(output), options=options, **arguments)
+        return case.job(spark, *[source] * case.inputs, str(output), options=options)
 
     if live:
         assert_matches_sql(run_after_file(0), case.sql, str(folder))
@@ -121,17 +127,23 @@ def rows_after_interruptions(spark, folder: Path, case: Case, live: bool) -> int
     return assert_matches_sql(run_after_file(2), case.sql, str(folder))
 
 
-def rows_after_many_batches(spark, folder: Path, case: Case, files: int = 8) -> int:
-    rows, source = hostile_tables(stragglers=False, seed=21)[case.table], case.table.path(folder)
+def rows_after_many_batches(spark, folder: Path, case: Case, stragglers: bool = True, files: int = 8, **arguments) -> int:
+    rows, source = hostile_tables(stragglers, seed=21)[case.table], case.table.path(folder)
     for part in range(files):
         path = Path(source, f"{part}.parquet")
         write_parquet(path, case.table.schema, rows[len(rows) * part // files : len(rows) * (part + 1) // files])
         os.utime(path, (part + 1, part + 1))
     options = RunOptions(live=True, files_per_batch=1)
-    result = case.job(spark, *[source] * case.inputs, f"{folder}/output", options=options, **case.live_arguments)
+    result = case.job(spark, *[source] * case.inputs, f"{folder}/output", options=options, **arguments)
     return assert_matches_sql(result, case.sql, str(folder))
 
 
+def corrections_within_the_delay(spark, folder: Path, case: Case) -> list[str]:
+    """The published folders that had to be rewritten although no event was later than the job tolerates."""
+    assert rows_after_many_batches(spark, folder, case, stragglers=False, delay=timedelta(seconds=MAX_DISORDER_S)) > 0
+    return [path.name for path in folder.glob("output/corrected-*")]
+
+
 @pytest.fixture(scope="class")
 def runs(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("jobs")
@@ -158,6 +170,14 @@ class TestOnLiveInput:
 class TestInManyBatches:
     scenario = staticmethod(rows_after_many_batches)
 
-    @each(DETECTORS)
-    def test_detector_decides_nothing_too_early(self, runs, case):
+    @each(CASES)
+    def test_no_straggler_is_lost(self, runs, case):
         assert runs[case].result() > 0
+
+
+class TestWithinTheDelay:
+    scenario = staticmethod(corrections_within_the_delay)
+
+    @each([case for case in CASES if case.job in DETECTORS])
+    def test_detector_decides_nothing_too_early(self, runs, case):
+        assert runs[case].result() == []
