@@ -1,9 +1,9 @@
 """Order-dependent columns (previous row, running maximum, row number) that stay parallel when a key is hot.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. :class:`Sequences` finds the keys that are too
-large for that and cuts their rows into consecutive slices. Window functions then run per key and slice, and what
-a slice must know about the slices around it comes from a summary with one row per slice. Other keys are not cut,
-so without a hot key the plan is the plain window. The cuts affect only the balance of the work, never the result.
+large for that, sets their rows apart once and cuts them into consecutive slices. Window functions then run per key
+and slice, and what a slice must know about the slices around it comes from a summary with one row per slice. All
+other rows get the plain window. The cuts affect only the balance of the work, never the result.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.operators.skew import choose_cuts, has_cuts, key_hash
+from storepulse.sources.storage import checkpointed
 
 _SLICE = "_slice"
 
@@ -26,33 +27,36 @@ Aggregate = Callable[[Column | str], Column]
 class Sequences:
     """The rows of each key in a fixed order. Methods add columns; :meth:`rows` gives the result."""
 
-    sliced: DataFrame
+    plain: DataFrame
+    sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Order the rows of each key; with no keys, all rows form one sequence. Scans ``rows`` once for hot keys.
+        """Order the rows of each key; with no keys, all rows form one sequence.
 
-        The ``order`` columns are non-null integers, booleans or timestamps, together unique within a key.
+        The ``order`` columns are non-null integers, booleans or timestamps, together unique within a key. ``rows``
+        is scanned once for hot keys and, if there are any, once for their rows, however many columns are added.
         """
         types = dict(rows.dtypes)
         numbers = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in order]
         cuts = choose_cuts(rows, keys, numbers)
         is_hot = has_cuts(keys, cuts)
         if is_hot is None:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_hot)
-        return cls(_with_slice(rows, F.when(is_hot, F.array(key_hash(keys), *numbers)), cuts), keys, order, is_hot)
+            return cls(rows, None, keys, order)
+        sliced = checkpointed(_with_slice(rows.where(is_hot), F.array(key_hash(keys), *numbers), cuts))
+        return cls(rows.where(~is_hot), sliced, keys, order)
 
     def rows(self) -> DataFrame:
         """The input rows with the added columns."""
-        return self.sliced.drop(_SLICE)
+        return self.plain if self.sliced is None else self.plain.unionByName(self.sliced.drop(_SLICE))
 
     def numbered(self, name: str) -> Sequences:
         """Add each row's position in its sequence, from 1, as a 64-bit number."""
-        counted = self.preceding(name, F.sum, F.lit(1))
-        return replace(counted, sliced=counted.sliced.withColumn(name, F.coalesce(name, F.lit(0)) + 1))
+        counted, position = self.preceding(name, F.sum, F.lit(1)), F.coalesce(name, F.lit(0)) + 1
+        sliced = None if self.sliced is None else counted.sliced.withColumn(name, position)
+        return replace(self, plain=counted.plain.withColumn(name, position), sliced=sliced)
 
     def preceding(self, name: str, aggregate: Aggregate, value: Column) -> Sequences:
         """Add ``F.sum``, ``F.min`` or ``F.max`` of ``value`` over the earlier rows; null if there are none."""
@@ -67,34 +71,37 @@ class Sequences:
 
         Negative offsets look back. The struct is null beyond the ends of the sequence.
         """
-        row = F.struct(*columns)
-        in_slice = self._in_slice(backwards=False)
-        in_own_slice = {name: F.lead(row, step).over(in_slice) for name, step in offsets.items()}
-        if self.is_hot is None:
-            return replace(self, sliced=self.sliced.withColumns(in_own_slice))
+        row, in_slice = F.struct(*columns), self._in_slice(backwards=False)
+
+        def within(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lead(row, step).over(window) for name, step in offsets.items()}
+
+        plain = self.plain.withColumns(within(self._in_order(self.keys, backwards=False)))
+        if self.sliced is None:
+            return replace(self, plain=plain)
 
         from_start = F.row_number().over(in_slice)
         size = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         places = {"_from_start": from_start, "_from_end": size.cast("int") - from_start + 1}
-        sliced = self.sliced.withColumns(in_own_slice | places)
+        sliced = self.sliced.withColumns(within(in_slice) | places)
         for backwards in (False, True):
             if distances := {name: abs(step) for name, step in offsets.items() if (step > 0) == backwards}:
                 sliced = self._look_past_cuts(sliced, row, distances, backwards)
-        return replace(self, sliced=sliced.drop(*places))
+        return replace(self, plain=plain, sliced=sliced.drop(*places))
 
     def _scan(self, name: str, aggregate: Aggregate, value: Column, backwards: bool) -> Sequences:
-        earlier = (Window.unboundedPreceding, -1)
-        sliced = self.sliced.withColumn(name, aggregate(value).over(self._in_slice(backwards).rowsBetween(*earlier)))
-        if self.is_hot is not None:
-            carried = (
-                self.sliced.where(self.is_hot)
-                .groupBy(*self.keys, _SLICE)
-                .agg(aggregate(value).alias("_carried"))
-                .withColumn("_carried", aggregate("_carried").over(self._over_slices(backwards).rowsBetween(*earlier)))
-            )
-            combined = _COMBINE[aggregate](F.col(name), F.col("_carried"))
-            sliced = self._attach(sliced, carried).withColumn(name, combined).drop("_carried")
-        return replace(self, sliced=sliced)
+        def over_earlier(column: Column | str, window: WindowSpec) -> Column:
+            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        plain = self.plain.withColumn(name, over_earlier(value, self._in_order(self.keys, backwards)))
+        if self.sliced is None:
+            return replace(self, plain=plain)
+
+        totals = self.sliced.groupBy(*self.keys, _SLICE).agg(aggregate(value).alias("_carried"))
+        carried = totals.withColumn("_carried", over_earlier("_carried", self._over_slices(backwards)))
+        sliced = self._attach(self.sliced.withColumn(name, over_earlier(value, self._in_slice(backwards))), carried)
+        combined = _COMBINE[aggregate](F.col(name), F.col("_carried"))
+        return replace(self, plain=plain, sliced=sliced.withColumn(name, combined).drop("_carried"))
 
     def _look_past_cuts(self, sliced: DataFrame, row: Column, distances: dict[str, int], backwards: bool) -> DataFrame:
         """Fill in the neighbours that lie in slices passed earlier, when walking in the given direction."""
@@ -102,8 +109,7 @@ class Sequences:
         nearest_last = F.sort_array(F.collect_list(F.struct("_place", row.alias("row"))), asc=False).getField("row")
         passed = self._over_slices(backwards).rowsBetween(-reach, -1)
         carried = (
-            self.sliced.where(self.is_hot)
-            .withColumn("_place", F.row_number().over(self._in_slice(not backwards)))
+            self.sliced.withColumn("_place", F.row_number().over(self._in_slice(not backwards)))
             .where(F.col("_place") <= reach)
             .groupBy(*self.keys, _SLICE)
             .agg(nearest_last.alias("_carried"))
@@ -116,16 +122,19 @@ class Sequences:
         }
         return self._attach(sliced, carried).withColumns(filled).drop("_carried")
 
+    def _in_order(self, partition: Sequence[str], backwards: bool) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*map(F.desc if backwards else F.asc, self.order))
+
     def _in_slice(self, backwards: bool) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc if backwards else F.asc, self.order))
+        return self._in_order([*self.keys, _SLICE], backwards)
 
     def _over_slices(self, backwards: bool) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE) if backwards else F.asc(_SLICE))
 
     def _attach(self, sliced: DataFrame, carried: DataFrame) -> DataFrame:
-        """Join a summary to the rows of its slice. It has one row per slice of a hot key, bounded by ``MAX_CUTS``."""
+        """Join a summary to the rows of its slice. Spark broadcasts it only if it finds it small enough."""
         slice_id = F.struct(*self.keys, _SLICE)
-        summary = F.broadcast(carried.select(slice_id.alias("_slice_id"), "_carried"))
+        summary = carried.select(slice_id.alias("_slice_id"), "_carried")
         return sliced.join(summary, slice_id == F.col("_slice_id"), "left").drop("_slice_id")
 
 

@@ -57,4 +57,4 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_its_times_are_equal(sp
 
 
 def test_small_keys_get_the_plain_window(events):
-    assert Sequences.of(events, ["a", "b"], ORDER).is_hot is None
+    assert Sequences.of(events, ["a", "b"], ORDER).sliced is None
