@@ -17,7 +17,7 @@ from storepulse.operators.windows import EXTENT, Windows, each_window
 from storepulse.plans import items, orders, payments, traffic
 from storepulse.sources.log_formats import BEHAVIOR, ORDER, RECEIPT
 from storepulse.sources.sinks import UpsertTable, read_days, read_table, with_window_date, write_batch, write_table
-from storepulse.sources.storage import checkpointed, pin_parameters
+from storepulse.sources.storage import checkpointed, pin_parameters, stored
 from storepulse.sources.tables import ORDER_EVENTS, PAY_RECEIPTS, SHOP_EVENTS
 
 HOURLY_SCHEMA = "window_end timestamp, views bigint, visitors bigint, window_date date"
@@ -103,8 +103,10 @@ def merge_order_status(
     statuses = UpsertTable(spark, delivery.path("status"), STATUS_SCHEMA, ["order_id"], "first_seen")
 
     def classify_touched_orders() -> DataFrame:
-        delivered = orders.order_times(delivery.events(source, ORDER, ORDER_EVENTS))
-        both = delivered.alias("new").join(statuses.read().alias("old"), "order_id", "left")
+        delivered = stored(orders.order_times(delivery.events(source, ORDER, ORDER_EVENTS)))
+        # The size of a stored table is known, so a small delivery is broadcast and no other order is shuffled.
+        known = statuses.read().join(delivered, "order_id", "left_semi")
+        both = delivered.alias("new").join(known.alias("old"), "order_id", "left")
         times = both.select(
             "order_id",
             F.col("old.status").alias("old_status"),

@@ -13,10 +13,9 @@ from storepulse.models.training import epoch_day, last_day, report_quality
 from storepulse.operators.joins import tagged_union
 from storepulse.operators.ranking import top_n
 from storepulse.operators.sequences import Sequences
-from storepulse.operators.skew import lookup_join
 from storepulse.plans.items import TOP_ITEMS, item_views
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import cached, checkpointed
+from storepulse.sources.storage import stored
 
 # The shop's taste weighs as much as this many items that the user viewed.
 _SHOP_TASTE_WEIGHT = 10
@@ -27,17 +26,18 @@ _WHOLE_SHOP = "all"
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``shelves`` ranks the items by their viewers; ``tastes`` weighs each shelf that a user has viewed."""
+    """``shelves`` ranks items by viewers; per user, ``taken`` has the places seen and ``tastes`` weighs each shelf."""
 
     shelves: DataFrame
+    taken: DataFrame
     tastes: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
         """Read a model saved by :func:`train_tastes`."""
-        return cls(spark.read.parquet(f"{path}/shelves"), spark.read.parquet(f"{path}/tastes"))
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("shelves", "taken", "tastes")))
 
-    def candidates(self, seen: DataFrame, n: int) -> DataFrame:
+    def candidates(self, n: int) -> DataFrame:
         """The first ``n`` unseen items on each of a user's shelves, as ``(user_id, shelf, item_id, score)``.
 
         An item further back is beaten by those ``n``, so leaving it out changes no list. The unseen places are the
@@ -45,7 +45,7 @@ class TasteModel:
         """
         user_shelf = ["user_id", "shelf"]
         fronts = self.tastes.select(*user_shelf, F.lit(0).alias("place"))
-        taken = _on_shelves(seen, self.shelves, "place").unionByName(fronts)
+        taken = self.taken.unionByName(fronts)
 
         place = F.col("place")
         nth_unseen = F.col("position") - 1 + n
@@ -59,7 +59,7 @@ class TasteModel:
             .join(self.tastes, user_shelf)
             .select(*user_shelf, "weight", F.explode(F.sequence(place + 1, gap_end)).alias("place"))
         )
-        return lookup_join(unseen, self.shelves, ["shelf", "place"]).select(
+        return unseen.join(self.shelves, ["shelf", "place"]).select(
             *user_shelf, "item_id", (F.col("weight") * F.col("viewers")).alias("score")
         )
 
@@ -67,7 +67,7 @@ class TasteModel:
 def train_tastes(seen: DataFrame, path: str) -> None:
     """Learn from distinct ``(user_id, item_id)`` with a ``category_id``, and save the model."""
     category = F.max(F.struct("viewers", "category_id"))["category_id"]
-    shelved = checkpointed(
+    shelved = stored(
         seen.groupBy("item_id", "category_id")
         .agg(F.count("*").alias("viewers"))
         .groupBy("item_id")
@@ -78,11 +78,13 @@ def train_tastes(seen: DataFrame, path: str) -> None:
     ranked = Sequences.of(shelved, ["shelf"], ["minus_viewers", "item_id"]).numbered("place").rows()
     shelves = write_table(ranked.drop("minus_viewers"), f"{path}/shelves")
 
-    sizes = shelves.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
-    counts = _on_shelves(seen, shelves).groupBy("user_id", "shelf").agg(F.count("*").alias("seen_items"))
+    # Every join here has a written table on one side, so Spark either broadcasts that or splits the hot keys.
+    taken = write_table(seen.join(shelves, "item_id").select("user_id", "shelf", "place"), f"{path}/taken")
+    sizes = stored(shelves.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers")))
+    counts = taken.groupBy("user_id", "shelf").agg(F.count("*").alias("seen_items"))
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen_items") / F.col("shelf_viewers")).otherwise(0)
     weight = own_taste + _SHOP_TASTE_WEIGHT / max(seen.count(), 1)
-    tastes = lookup_join(counts, sizes, ["shelf"]).select("user_id", "shelf", weight.alias("weight"))
+    tastes = counts.join(sizes, "shelf").select("user_id", "shelf", weight.alias("weight"))
     write_table(tastes, f"{path}/tastes")
 
 
@@ -102,21 +104,15 @@ def recommend_items(events: DataFrame, output: str, n: int = TOP_ITEMS) -> DataF
     first_views = views.groupBy("user_id", "item_id").agg(
         F.min("day").alias("day"), F.min(F.when(is_training, F.col("category_id"))).alias("category_id")
     )
-    with cached(first_views):
-        seen, discovered = first_views.where(is_training), first_views.where(~is_training)
-        train_tastes(seen, f"{output}/model")
-        with cached(TasteModel.load(events.sparkSession, f"{output}/model").candidates(seen, n)) as candidates:
-            lists = write_table(best_candidates(candidates, n), f"{output}/recommendations")
-            most_viewed = candidates.where(F.col("shelf") == _WHOLE_SHOP)
-            report_quality(_hit_shares(discovered, hit_share=lists, most_viewed_hit_share=most_viewed), output)
+    first_views = stored(first_views)
+    train_tastes(first_views.where(is_training), f"{output}/model")
+    candidates = stored(TasteModel.load(events.sparkSession, f"{output}/model").candidates(n))
+    lists = write_table(best_candidates(candidates, n), f"{output}/recommendations")
+    discovered, most_viewed = first_views.where(~is_training), candidates.where(F.col("shelf") == _WHOLE_SHOP)
+    report_quality(_hit_shares(discovered, hit_share=lists, most_viewed_hit_share=most_viewed), output)
     return lists
 
 
-def _on_shelves(seen: DataFrame, shelves: DataFrame, *details: str) -> DataFrame:
-    placed = lookup_join(seen.select("user_id", "item_id"), shelves.select("item_id", "shelf", *details), ["item_id"])
-    return placed.drop("item_id")
-
-
 def _hit_shares(discovered: DataFrame, **offers: DataFrame) -> DataFrame:
     """Of the users with an offer who discover any item, the share who discover one that each kind of list offers."""
     pair = ["user_id", "item_id"]
