@@ -16,7 +16,8 @@ from storepulse.llm.arrays import Ragged, expand_ranges, offsets_of
 # Input symbols with a fixed meaning. Those of tokens follow.
 PADDING, START, FIRST_TOKEN = 0, 1, 2
 
-_SCORING_BATCH = 128
+# Windows per batch. More would no longer fit the cache of a processor.
+_SCORING_BATCH = 64
 _TRAINING_BATCH = 64
 _MAX_LOGIT = 40.0
 _ADAM_DECAYS = (0.9, 0.99)
