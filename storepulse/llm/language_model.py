@@ -120,7 +120,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
     ``n_known`` counts the tokens that occur in training. The counts of the ``common_words`` most frequent words are
     sent to every task, and those of all other words are joined in, so the result is exact for any vocabulary.
     """
-    common = model.words.table.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
+    common = model.words.most_frequent(common_words)
     subwords, lexicon, network, weights = model.subwords, model.lexicon, model.network, model.weights
 
     def score(batch: pa.RecordBatch) -> Columns:

@@ -34,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     # A lot scaled by the size of its class is about the document's rank within that class.
     rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
     drawn = known.join(class_sizes, "label").select("doc_id", "label", rank.alias("rank"))
-    drawn = drawn.orderBy("rank", "doc_id", "label").limit(bound.documents)
+    drawn = drawn.where(F.col("rank") < 2 * bound.documents).orderBy("rank", "doc_id", "label").limit(bound.documents)
     pool = stored(texts.join(F.broadcast(drawn), "doc_id").withColumn("key", F.xxhash64("text", "label")))
 
     sizes = pool.groupBy("key", "label", F.octet_length("text").alias("size")).agg(F.min("rank").alias("rank"))

@@ -1,6 +1,7 @@
 """Running NumPy code on executors, over pieces of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -23,6 +24,7 @@ PIECE_BYTES = 1 << 19
 
 _BYTES_PER_ROW = 64
 _ARCHIVE_NAME = "storepulse-tasks.zip"
+_SHIPPING_LOCK = threading.Lock()
 
 
 def map_texts(
@@ -62,7 +64,8 @@ def pieces(batch: pa.RecordBatch | pa.Table, piece_bytes: int = PIECE_BYTES) ->
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_library(spark)
+    with _SHIPPING_LOCK:
+        _ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

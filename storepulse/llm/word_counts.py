@@ -21,6 +21,9 @@ SMOOTHING = 0.1
 # Work is done once per distinct word of a piece, so larger pieces than usual pay off.
 PIECE_BYTES = 4 << 20
 
+_CONTENDERS_PER_PLACE = 100
+_LONGEST_FREQUENT_WORD = 64
+
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -35,6 +38,12 @@ class WordCounts:
         """The log10 of the smoothed total, which leaves room for one unknown word."""
         return math.log10(self.total + SMOOTHING * (self.distinct + 1))
 
+    def most_frequent(self, limit: int) -> pa.Table:
+        """Up to ``limit`` frequent words. Long ones are left out, which bounds the size of the result."""
+        is_contender = F.col("count") >= self.total / (_CONTENDERS_PER_PLACE * limit)
+        contenders = self.table.where(is_contender & (F.octet_length("word") <= _LONGEST_FREQUENT_WORD))
+        return contenders.orderBy(F.desc("count"), "word").limit(limit).toArrow().combine_chunks()
+
 
 def word_tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, Ragged]:
     """The distinct tokens of some texts, with :data:`END` last, and each text as positions among them.

@@ -70,7 +70,7 @@ def test_each_rule_finds_its_example(spark):
 
 
 def test_report_agrees_with_a_full_scan(spark, tmp_path):
-    parts = ["token", "PASSWD", "ſecret", "api", "_key", "=", ": ", '"', " ", "abc", "AKIA", "Z9" * 4, "0f" * 6, "😀", "\n"]
+    parts = [*'token PASSWD ſecret api _key = " abc AKIA 😀'.split(), "Z9" * 4, "0f" * 6, ": ", " ", "\n"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(500)]
     texts += [*ODD_TEXTS, "token=token:abcdefg", "f" * 23, "AKIA" + "X" * 15, f"{prose('long', 60_000)} secret=abcdef"]
