@@ -1,6 +1,7 @@
 """Spark settings. The library works in any session; :func:`build_session` gives the command line a tuned one."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,7 +26,8 @@ _UNLESS_SET = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_OPEN_BLOCKS: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(app_name: str = "storepulse", settings: dict[str, str] | None = None) -> SparkSession:
@@ -37,14 +39,18 @@ def build_session(app_name: str = "storepulse", settings: dict[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for the length of a block and one thread at a time."""
+    """Fill in the settings that the session leaves open, until the last block that asked for them has ended."""
     with _SETTINGS_LOCK:
-        filled = _set_where_unset(spark, defaults)
-        try:
-            yield
-        finally:
+        filled = [key for key in defaults if _OPEN_BLOCKS[id(spark), key]] + _set_where_unset(spark, defaults)
+        _OPEN_BLOCKS.update((id(spark), key) for key in filled)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
             for key in filled:
-                spark.conf.unset(key)
+                _OPEN_BLOCKS[id(spark), key] -= 1
+                if not _OPEN_BLOCKS[id(spark), key]:
+                    spark.conf.unset(key)
 
 
 def _set_where_unset(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
