@@ -12,7 +12,7 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
-from storepulse.jobs import ingest, merges
+from storepulse.jobs import daily_close, ingest, merges
 from storepulse.operators.windows import Windows
 from storepulse.queries.catalog import catalog
 from storepulse.session import build_session
@@ -27,6 +27,7 @@ JOBS: dict[str, Command] = {
     "validate-delivery": ingest.validate_delivery,
     "publish-behavior": topics.publish_behavior,
     "ingest-topic": topics.ingest_topic,
+    "audit-topic": topics.audit_topic,
     "hot-items": items.hot_items,
     "hot-items-changelog": items.hot_items_changelog,
     "hot-items-from-topic": items.hot_items_from_topic,
@@ -47,8 +48,11 @@ JOBS: dict[str, Command] = {
     "login-failure-runs": logins.login_failure_runs,
     "order-timeouts": orders.order_timeouts,
     "order-patterns": orders.order_patterns,
+    "order-alerts": orders.order_alerts,
+    "match-arrivals": payments.match_arrivals,
     "reconcile-payments": payments.reconcile_payments,
     "join-payments": payments.join_payments,
+    "close-days": daily_close.close_days,
     "merge-traffic": merges.merge_traffic,
     "restate-hot-items": merges.restate_hot_items,
     "merge-order-status": merges.merge_order_status,

@@ -38,7 +38,7 @@ def validate_delivery(spark: SparkSession, source: str, output: str) -> DataFram
 
     ``source`` is the collected table, or a folder with one subfolder of text files per log.
     """
-    lines = _lines_of_all_logs(spark, source)
+    lines = lines_of_all_logs(spark, source)
     malformed = rejected_lines(parse_unusual_lines(lines, LOG_FORMATS.values()))
     rejects = write_table(malformed, f"{output}/quarantine", ["log_name"])
 
@@ -54,7 +54,8 @@ def validate_delivery(spark: SparkSession, source: str, output: str) -> DataFram
     return rejects
 
 
-def _lines_of_all_logs(spark: SparkSession, source: str) -> DataFrame:
+def lines_of_all_logs(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of the six logs, from the collected table or from one subfolder of text files per log."""
     if is_line_table(source):
         return LOG_LINES.read_path(spark, source).where(F.col("log_name").isin(*LOG_FORMATS))
     logs = [read_log(spark, f"{source}/{name}", name) for name in child_names(spark, source) if name in LOG_FORMATS]

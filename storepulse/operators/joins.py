@@ -1,6 +1,6 @@
 """Time-bounded joins of two event streams that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -66,30 +66,43 @@ def pair_one_to_one(
     the other side and at most ``tolerance`` later (``None``: however late), and the walk continues after both.
     Rows with a null key pair with nothing. Returns the key and the structs ``left`` and ``right``, of which a
     leftover has only one.
+    """
+
+    def is_near(earlier: Column, later: Column) -> Column:
+        return F.lit(True) if tolerance is None else micros_between(earlier.ts, later.ts) <= micros(tolerance)
+
+    return pair_neighbours(rows, key, is_right, ["ts", "is_right", *ties], is_near).drop("is_last")
+
+
+def pair_neighbours(
+    rows: DataFrame, key: str, is_right: Column, order: Sequence[str], may_pair: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """:func:`pair_one_to_one` for any condition, and any ``order`` that names ``is_right`` among its columns.
+
+    The further column ``is_last`` marks a leftover that no row of its key follows.
 
     The walk needs no loop. Neighbours that could pair form chains in which the sides alternate, so pairs start at
     exactly those rows that are of the same side as the first row of their chain.
     """
 
-    def could_pair(neighbour: str) -> Column:
-        possible = F.col(key).isNotNull() & (F.col(f"{neighbour}.is_right") != F.col("is_right"))
-        if tolerance is not None:
-            possible &= F.abs(micros_between("ts", f"{neighbour}.ts")) <= micros(tolerance)
+    def could_pair(earlier: Column, later: Column) -> Column:
+        possible = F.col(key).isNotNull() & (earlier.is_right != later.is_right) & may_pair(earlier, later)
         return F.coalesce(possible, F.lit(False))
 
-    order = ["ts", "is_right", *ties]
     sided = rows.withColumn("is_right", is_right)
     payload = [name for name in sided.columns if name != key]
-    chain_start = F.when(~could_pair("previous"), F.struct(*order))
+    own = F.struct(*payload)
+    chain_start = F.when(~could_pair(F.col("previous"), own), F.struct(*order))
     walked = (
         Sequences.of(sided, [key], order)
         .neighbours(payload, previous=-1, next=1)
         .preceding("earlier_start", F.max, chain_start)
         .rows()
     )
-    own, partner = F.struct(*payload), F.when(could_pair("next"), F.col("next"))
+    partner = F.when(could_pair(own, F.col("next")), F.col("next"))
     return walked.where(F.coalesce(chain_start, "earlier_start")["is_right"] == F.col("is_right")).select(
         key,
         F.when(F.col("is_right"), partner).otherwise(own).alias("left"),
         F.when(F.col("is_right"), own).otherwise(partner).alias("right"),
+        F.col("next").isNull().alias("is_last"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import SHOP_ZONE, floor_div, local_day, micros, seconds_between, shifted
 from storepulse.operators.patterns import followed_by
+from storepulse.operators.sequences import Sequences
 
 CREATE = "create"
 PAY = "pay"
@@ -15,6 +16,7 @@ PAID = "paid"
 PAID_LATE = "paid_late"
 TIMEOUT = "timeout"
 PAY_WITHOUT_CREATE = "pay_without_create"
+STANDING = "standing"
 
 # An order must be paid within 15 minutes. Events may be 3 s out of order, and a partner is awaited as long.
 PAY_LIMIT = timedelta(minutes=15)
@@ -104,6 +106,52 @@ def create_outcomes(events: DataFrame, limit: timedelta = PAY_LIMIT) -> DataFram
     )
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """``(order_id, event_type, seq, ts)``: each order's first create and first pay to arrive."""
+    firsts = creates_and_pays(events).groupBy("order_id", "event_type").agg(F.min(F.struct("seq", "ts")).alias("first"))
+    return firsts.select("order_id", "event_type", "first.*")
+
+
+def with_triggers(
+    arrivals: DataFrame, events: DataFrame, reached: Column, limit: timedelta, delay: timedelta
+) -> DataFrame:
+    """Add ``trigger_seq``: the first of ``events``, from an arrival on, by which time is ``delay`` past its due time.
+
+    A create is due after ``limit`` and a pay at once. ``reached`` is the greatest time before these events.
+    """
+    alarm = shifted(_due(F.col("event_type"), F.col("ts"), limit), delay)
+    alarms = arrivals.withColumns({"at": alarm, "is_tick": F.lit(False)})
+    ticks = events.groupBy(F.col("ts").alias("at")).agg(F.min("seq").alias("seq"), F.lit(True).alias("is_tick"))
+    # The greatest time so far first reaches an alarm with the first event to arrive that is stamped at or after it.
+    trigger = F.when(F.col("at") <= reached, F.col("seq")).when(F.col("tick").isNotNull(), F.greatest("seq", "tick"))
+    return (
+        Sequences.of(alarms.unionByName(ticks, allowMissingColumns=True), [], ["at", "is_tick", "seq"])
+        .following("tick", F.min, F.when(F.col("is_tick"), F.col("seq")))
+        .rows()
+        .where(~F.col("is_tick"))
+        .select(*arrivals.columns, trigger.alias("trigger_seq"))
+    )
+
+
+def alert_ledger(arrivals: DataFrame, limit: timedelta = PAY_LIMIT) -> DataFrame:
+    """One row for each order of :func:`with_triggers` whose partner event had not come by its opener's trigger."""
+    # An arrival can be listed twice, before and after its trigger was known.
+    arrival = F.struct("seq", F.col("trigger_seq").isNull().alias("untriggered"), "trigger_seq", "event_type", "ts")
+    create, pay = F.col("create"), F.col("pay")
+    firsts = arrivals.groupBy("order_id").agg(*(earliest(kind, arrival).alias(kind) for kind in (CREATE, PAY)))
+    opener, is_alone = F.least(create, pay), create.isNull() | pay.isNull()
+    partner_seq = F.when(~is_alone, F.greatest(create.seq, pay.seq))
+    outcome = F.when(is_alone, STANDING).when(pay.ts < shifted(create.ts, limit), PAID).otherwise(PAID_LATE)
+    return firsts.where(is_alone | (partner_seq > opener.trigger_seq)).select(
+        "order_id",
+        F.when(opener.event_type == CREATE, TIMEOUT).otherwise(PAY_WITHOUT_CREATE).alias("alert"),
+        _due(opener.event_type, opener.ts, limit).alias("due_ts"),
+        opener.trigger_seq.alias("raised_seq"),
+        partner_seq.alias("closed_seq"),
+        outcome.alias("outcome"),
+    )
+
+
 def outcome_route() -> Column:
     """The output for a row's ``status``: paid orders go to one, all others to the other."""
     return F.when(F.col("status") == PAID, PAID_OUTPUT).otherwise(TIMEOUT_OUTPUT)
@@ -139,3 +187,7 @@ def pay_latency_quantiles(times: DataFrame, zone: str = SHOP_ZONE, accuracy: int
             *(quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)),
         )
     )
+
+
+def _due(event_type: Column, ts: Column, limit: timedelta) -> Column:
+    return F.when(event_type == CREATE, shifted(ts, limit)).otherwise(ts)

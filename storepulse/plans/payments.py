@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.parsing import non_empty
-from storepulse.functions.times import SHOP_ZONE, local_day, seconds_between
-from storepulse.operators.joins import first_in_interval, interval_join, pair_one_to_one, tagged_union
+from storepulse.functions.times import SHOP_ZONE, local_day, seconds_between, shifted
+from storepulse.operators.joins import first_in_interval, interval_join, pair_neighbours, pair_one_to_one, tagged_union
 from storepulse.operators.sequences import Sequences
 from storepulse.operators.skew import find_hot_keys, salted_join
 from storepulse.plans.orders import CREATE, PAY, PAY_LIMIT, creates_and_pays, earliest, payment_status
@@ -64,12 +64,22 @@ def new_pairs(entries: DataFrame, is_new: Column, before: timedelta, after: time
 
 def pair_entries(entries: DataFrame, tolerance: timedelta | None, ties: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Pairs and leftovers with their ``status``; the payment is the struct ``left``, the receipt ``right``."""
-    status = (
-        F.when(F.col("right").isNull(), UNMATCHED_PAY)
-        .when(F.col("left").isNull(), UNMATCHED_RECEIPT)
-        .otherwise(MATCHED)
-    )
-    return pair_one_to_one(entries, "tx_id", is_receipt(), tolerance, ties).withColumn("status", status)
+    return pair_one_to_one(entries, "tx_id", is_receipt(), tolerance, ties).withColumn("status", _status())
+
+
+def pair_on_arrival(entries: DataFrame, wait: timedelta = MATCH_TOLERANCE) -> DataFrame:
+    """Pair each entry with the next of its transaction to arrive, however far apart their times are.
+
+    An entry waits until the ``watermark_ts`` of what arrives is more than ``wait`` past it. ``waits_until`` is that
+    time for a leftover that a further entry could still pair with, and otherwise null.
+    """
+
+    def is_awaited(earlier: Column, later: Column) -> Column:
+        return later.watermark_ts.isNull() | (later.watermark_ts <= shifted(earlier.ts, wait))
+
+    outcomes = pair_neighbours(entries, "tx_id", is_receipt(), ["seq", "is_right"], is_awaited)
+    waits_until = F.when(F.col("is_last") & F.col("tx_id").isNotNull(), shifted(F.least("left.ts", "right.ts"), wait))
+    return flatten(outcomes.withColumns({"status": _status(), "waits_until": waits_until}).drop("is_last"))
 
 
 def reconcile(entries: DataFrame, tolerance: timedelta | None = MATCH_TOLERANCE) -> DataFrame:
@@ -207,6 +217,11 @@ def duplicate_payments(order_events: DataFrame, receipts: DataFrame) -> DataFram
     )
 
 
+def _status() -> Column:
+    leftover = F.when(F.col("right").isNull(), UNMATCHED_PAY).when(F.col("left").isNull(), UNMATCHED_RECEIPT)
+    return leftover.otherwise(MATCHED)
+
+
 def _with_id_count(leftovers: DataFrame, entries: DataFrame, is_other_side: Column, name: str) -> DataFrame:
     counts = entries.where(is_other_side).groupBy("tx_id").agg(F.count("*").alias(name))
     is_hot = find_hot_keys(entries.where(~is_other_side).select("tx_id", "seq"), ["tx_id"])

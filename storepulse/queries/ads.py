@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import ads
+from storepulse.plans import ads, attribution
 from storepulse.sources.sinks import write_table
-from storepulse.sources.storage import fresh_folder
-from storepulse.sources.tables import AD_CLICK_EVENTS, LOG_LINES
+from storepulse.sources.storage import fresh_folder, stored
+from storepulse.sources.tables import AD_CLICK_EVENTS, LOG_LINES, SHOP_EVENTS
 from storepulse.streaming import ads as streaming
 
 
@@ -51,5 +51,13 @@ def ad_blacklist_stream(spark: SparkSession, data_dir: str, output: str | None =
     return streaming.click_blacklist(spark, AD_CLICK_EVENTS.path(data_dir), output or fresh_folder(spark))
 
 
+def ad_attribution_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every buy with the billable click that it is credited to, in ``buys``, and the totals in ``per-ad``."""
+    output, billable = output or fresh_folder(spark), stored(ads.first_clicks(_clicks(spark, data_dir).drop("city")))
+    credited = write_table(attribution.credit_buys(SHOP_EVENTS.read(spark, data_dir), billable), f"{output}/buys")
+    write_table(attribution.sales_per_ad(billable, credited), f"{output}/per-ad")
+    return credited
+
+
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.dated_clicks(AD_CLICK_EVENTS.read(spark, data_dir))

@@ -47,3 +47,11 @@ TOP_ADS_BY_PROVINCE = f"""
     SELECT window_end, province, row_num, ad_id, cnt
     FROM {ranked(_passed_counts(_CLICKS, "province, ad_id"), "ad_id", 5, within="window_end, province")}
 """
+
+CREDITED_BUYS = f"""
+    SELECT b.seq, b.user_id, b.item_id, b.ts, c.seq AS click_seq, c.ad_id, c.province, c.ts AS click_ts
+    FROM {stored("shop_events", "behavior = 'buy' AND ts IS NOT NULL")} AS b
+    LEFT JOIN {_numbered(stored("ad_click_events"))} AS c
+        ON c.user_id = b.user_id AND c.click_no <= 100 AND c.ts <= b.ts AND c.ts > b.ts - INTERVAL 24 HOUR
+    QUALIFY row_number() OVER (PARTITION BY b.seq ORDER BY c.ts DESC, c.seq DESC) = 1
+"""

@@ -19,6 +19,7 @@ from storepulse.queries import (
     payments,
     predictions,
     traffic,
+    users,
 )
 
 # In the order in which the command line lists them.
@@ -32,6 +33,7 @@ _MODULES = (
     orders,
     payments,
     alerts,
+    users,
     predictions,
     loading,
     disorder,

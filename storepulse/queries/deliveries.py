@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.jobs import merges
+from storepulse.jobs import daily_close, merges
 from storepulse.sources.storage import fresh_folder
 from storepulse.sources.tables import LOG_LINES, ORDER_EVENTS, PAY_RECEIPTS, SHOP_EVENTS
 
 STORED, NEW = "stored", "new"
 
 
+def daily_close_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One report per day on the delivery's traffic, billable ads, login failures, orders and confirmed payments."""
+    return daily_close.close_days(spark, LOG_LINES.path(data_dir), output or fresh_folder(spark))
+
+
 def traffic_hourly_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The hourly table of views and visitors after the new behaviour lines have been merged in."""
     store = output or fresh_folder(spark)

@@ -1,7 +1,7 @@
 """The results of :mod:`storepulse.queries.deliveries` in DuckDB's SQL, as full recounts of both inputs."""
 
 from storepulse.queries import items_sql, orders_sql, payments_sql
-from storepulse.queries.shared_sql import HOUR_END, delivered, stored
+from storepulse.queries.shared_sql import HOUR_END, LOG_FIELDS, SHOP_DAY, delivered, stored
 
 _BEHAVIOR = f"""(
     SELECT *, false AS is_new FROM {stored("shop_events")} UNION ALL SELECT *, true FROM {delivered("behavior")}
@@ -37,3 +37,30 @@ CARRIED_OVER_OUTCOMES = f"""
     )
     SELECT tx_id, status, pay_source, pay_seq, receipt_source, receipt_seq FROM {payments_sql.outcomes("carried")}
 """
+
+_ALL_LINES = " UNION ALL BY NAME ".join(f"SELECT *, '{name}' AS log FROM {delivered(name)}" for name in LOG_FIELDS)
+
+DAILY_REPORT = f"""
+    WITH lines AS MATERIALIZED (
+        SELECT *, {SHOP_DAY} AS day, row_number() OVER (PARTITION BY user_id, ad_id, day) AS click_no
+        FROM ({_ALL_LINES})
+    )
+    SELECT day, count(*) AS n_lines, count(*) FILTER (behavior = 'pv') AS views,
+           count(DISTINCT user_id) FILTER (behavior = 'pv') AS visitors,
+           count(*) FILTER (http_method = 'GET' AND NOT regexp_matches(url, '[.](css|js|png|ico)$')) AS page_requests,
+           count(*) FILTER (log = 'ad_click' AND click_no <= 100) AS billable_clicks,
+           count(*) FILTER (login_state = 'fail') AS failed_logins,
+           count(*) FILTER (event_type = 'create') AS creates,
+           count(*) FILTER (event_type = 'create' AND NOT is_paid) AS timeouts,
+           count(tx_id) FILTER (log = 'order') AS payments,
+           count(*) FILTER (log = 'order' AND has_receipt) AS confirmed
+    FROM (
+        SELECT *,
+            EXISTS (FROM lines AS p WHERE p.order_id = l.order_id AND p.event_type = 'pay'
+                    AND (p.ts, p.seq) > (l.ts, l.seq) AND p.ts < l.ts + INTERVAL 900 SECOND) AS is_paid,
+            EXISTS (FROM lines AS r WHERE r.tx_id = l.tx_id AND r.log = 'receipt'
+                    AND r.ts BETWEEN l.ts - INTERVAL 3 SECOND AND l.ts + INTERVAL 5 SECOND) AS has_receipt
+        FROM lines AS l
+    )
+    GROUP BY day
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators.ranking import successive_changes
-from storepulse.plans import ads, items
+from storepulse.plans import ads, baskets, items
 from storepulse.plans.traffic import LAST_HOUR
 from storepulse.sources.sinks import write_reports, write_table
 from storepulse.sources.storage import fresh_folder
@@ -102,5 +102,10 @@ def hot_items_topic_job(spark: SparkSession, data_dir: str, output: str | None =
     return streaming.hot_items_from_topic(spark, BEHAVIOR_TOPIC.path(data_dir), output or fresh_folder(spark))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the five others that its buyers most often also bought."""
+    return baskets.bought_together(SHOP_EVENTS.read(spark, data_dir))
+
+
 def _boards(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.hot_items(SHOP_EVENTS.read(spark, data_dir))

@@ -92,3 +92,16 @@ EXACT_DAILY_ITEM_VIEWS = f"""
     SELECT {SHOP_DAY} AS day, item_id, count(*) AS views, sum(count(*)) OVER (PARTITION BY day) AS day_views
     FROM {_EVENTS} WHERE behavior = 'pv' AND item_id IS NOT NULL GROUP BY day, item_id
 """
+
+BOUGHT_TOGETHER = """
+    WITH baskets AS (
+        SELECT user_id, item_id, count(*) OVER (PARTITION BY item_id) AS buyers
+        FROM (SELECT DISTINCT user_id, item_id FROM shop_events WHERE behavior = 'buy' AND ts IS NOT NULL)
+        WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+    )
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS both_buyers, count(*) / a.buyers AS confidence,
+           count(*) / a.buyers * (SELECT count(DISTINCT user_id) FROM baskets) / b.buyers AS lift,
+           CAST(row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id) AS INT) AS row_num
+    FROM baskets AS a JOIN baskets AS b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY a.item_id, b.item_id, a.buyers, b.buyers QUALIFY row_num <= 5
+"""

@@ -9,7 +9,7 @@ from storepulse.sources.log_formats import ACCESS, AD_CLICK, BEHAVIOR, LOGIN, OR
 from storepulse.sources.log_lines import read_log
 from storepulse.sources.storage import fresh_folder
 from storepulse.sources.tables import BEHAVIOR_TOPIC, LOG_LINES
-from storepulse.streaming.topics import ingest_topic, publish_behavior
+from storepulse.streaming.topics import audit_topic, ingest_topic, publish_behavior
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,6 +52,11 @@ def ingest_behavior_topic(spark: SparkSession, data_dir: str, output: str | None
     return ingest_topic(spark, BEHAVIOR_TOPIC.path(data_dir), output or fresh_folder(spark))
 
 
+def topic_consumer_audit_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the fetched topic messages into ranges of offsets, with their repeats, bad messages and gaps."""
+    return audit_topic(spark, BEHAVIOR_TOPIC.path(data_dir), output or fresh_folder(spark))
+
+
 def behavior_publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the behaviour log to a folder of messages, and read the messages back as text."""
     return publish_behavior(spark, LOG_LINES.path(data_dir), output or fresh_folder(spark)).select(

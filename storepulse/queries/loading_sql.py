@@ -26,3 +26,16 @@ PUBLISHED_MESSAGES = """
 """
 
 BROKER_RECORDS = f"SELECT seq, topic, msg_key AS key, hex(encode(msg_text)) AS value FROM ({PUBLISHED_MESSAGES})"
+
+OFFSET_RANGES = f"""
+    WITH messages AS (
+        SELECT msg_partition, msg_offset, count(*) AS fetches, max(broker_ts) AS broker_ts,
+               msg_offset - row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS run
+        FROM behavior_topic GROUP BY msg_partition, msg_offset
+    )
+    SELECT msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+           CAST(sum(fetches - 1) AS BIGINT) AS refetched, count(*) - count(ts) AS bad_messages,
+           run - lag(run) OVER (PARTITION BY msg_partition ORDER BY run) AS skipped_before,
+           make_timestamp(epoch_us(max(broker_ts))) AS last_broker_ts
+    FROM messages LEFT JOIN ({TOPIC_EVENTS}) USING (msg_partition, msg_offset) GROUP BY msg_partition, run
+"""

@@ -54,5 +54,10 @@ def order_pattern_job(spark: SparkSession, data_dir: str, output: str | None = N
     return streaming.order_patterns(spark, LOG_LINES.path(data_dir), output or fresh_folder(spark))
 
 
+def order_alert_ledger_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream order events into alerts on overdue orders, and note which of those a late event closed."""
+    return streaming.order_alerts(spark, ORDER_EVENTS.path(data_dir), output or fresh_folder(spark))
+
+
 def _times(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_times(ORDER_EVENTS.read(spark, data_dir))

@@ -70,3 +70,29 @@ SORTED_LATENCIES = f"""
            list_sort(list((epoch_us(pay_ts) - epoch_us(create_ts)) / 1e6)) AS latencies
     FROM {statuses(EVENTS)} WHERE pay_ts >= create_ts GROUP BY day
 """
+
+ALERT_LEDGER = f"""
+    WITH used AS (
+        SELECT *, max(ts) OVER (ORDER BY seq) AS clock
+        FROM {stored("order_events", "order_id IS NOT NULL AND ts IS NOT NULL")}
+    ),
+    firsts AS (
+        FROM used WHERE event_type IN ('create', 'pay')
+        QUALIFY row_number() OVER (PARTITION BY order_id, event_type ORDER BY seq) = 1
+    ),
+    opened AS (
+        SELECT order_id, seq, ts, event_type = 'create' AS by_create,
+               ts + to_seconds(if(event_type = 'create', 900, 0)) AS due_ts,
+               lead(seq) OVER arrivals AS closed_seq, lead(ts) OVER arrivals AS partner_ts
+        FROM firsts WINDOW arrivals AS (PARTITION BY order_id ORDER BY seq) QUALIFY row_number() OVER arrivals = 1
+    ),
+    triggered AS (
+        SELECT opened.*, min(used.seq) AS raised_seq
+        FROM opened LEFT JOIN used ON used.seq >= opened.seq AND clock >= due_ts + INTERVAL 3 SECOND GROUP BY ALL
+    )
+    SELECT order_id, if(by_create, 'timeout', 'pay_without_create') AS alert, due_ts, raised_seq, closed_seq,
+           CASE WHEN closed_seq IS NULL THEN 'standing'
+                WHEN if(by_create, partner_ts - ts, ts - partner_ts) < INTERVAL 900 SECOND THEN 'paid'
+                ELSE 'paid_late' END AS outcome
+    FROM triggered WHERE closed_seq IS NULL OR closed_seq > raised_seq
+"""

@@ -82,5 +82,10 @@ def payment_interval_join_job(spark: SparkSession, data_dir: str, output: str |
     return streaming.join_payments(spark, lines, lines, output or fresh_folder(spark))
 
 
+def payment_arrival_match_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream raw order and receipt lines into pairs formed as they arrive, and both kinds of leftover."""
+    return streaming.match_arrivals(spark, LOG_LINES.path(data_dir), output or fresh_folder(spark))
+
+
 def _books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return ORDER_EVENTS.read(spark, data_dir), PAY_RECEIPTS.read(spark, data_dir)

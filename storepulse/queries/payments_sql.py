@@ -101,3 +101,26 @@ DUPLICATE_PAYMENTS = f"""
            min(ts) AS first_pay_ts, max(ts) AS last_pay_ts
     FROM {orders_sql.EVENTS} WHERE event_type = 'pay' AND tx_id <> '' GROUP BY order_id HAVING n_tx >= 2
 """
+
+OUTCOMES_BY_ARRIVAL = f"""
+    WITH lines AS (
+        SELECT *, max(ts) FILTER (is_pay) OVER earlier AS pay_clock, max(ts) FILTER (NOT is_pay) OVER earlier AS clock
+        FROM (SELECT *, true AS is_pay FROM {delivered("order")}
+              UNION ALL BY NAME SELECT *, false AS is_pay FROM {delivered("receipt")})
+        WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ),
+    entries AS (
+        SELECT *, coalesce(tx_id IS NOT NULL AND lag(is_pay) OVER arrivals <> is_pay AND (
+            pay_clock IS NULL OR clock IS NULL OR least(pay_clock, clock) <= lag(ts) OVER arrivals + INTERVAL 5 SECOND
+        ), false) AS is_awaited
+        FROM lines WHERE tx_id IS NOT NULL OR NOT is_pay WINDOW arrivals AS (PARTITION BY tx_id ORDER BY seq)
+    ),
+    chained AS (SELECT *, max(seq) FILTER (NOT is_awaited) OVER (PARTITION BY tx_id ORDER BY seq) AS head FROM entries),
+    walked AS (SELECT *, (row_number() OVER (PARTITION BY head ORDER BY seq) + 1) // 2 AS step FROM chained)
+    SELECT tx_id,
+           CASE WHEN count(*) = 2 THEN 'matched' WHEN bool_or(is_pay) THEN 'unmatched_pay' ELSE 'unmatched_receipt' END
+               AS status,
+           max(seq) FILTER (is_pay) AS pay_seq, max(order_id) AS order_id,
+           max(seq) FILTER (NOT is_pay) AS receipt_seq, max(pay_channel) AS pay_channel
+    FROM walked GROUP BY tx_id, head, step
+"""

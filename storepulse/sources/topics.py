@@ -39,7 +39,8 @@ class Subscription:
             "kafka.group.id": self.group,
             "maxOffsetsPerTrigger": self.messages_per_batch,
         }
-        return {name: str(value) for name, value in own.items() if value} | broker_options(location, self.client_options)
+        given = {name: str(value) for name, value in own.items() if value}
+        return given | broker_options(location, self.client_options)
 
 
 def is_broker(location: str) -> bool:

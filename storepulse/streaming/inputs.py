@@ -130,7 +130,9 @@ def message_stream(job: StreamJob, location: str, subscription: topics.Subscript
     return fetched
 
 
-def for_each_topic_batch(job: StreamJob, location: str, subscription: topics.Subscription, handler: BatchHandler) -> None:
+def for_each_topic_batch(
+    job: StreamJob, location: str, subscription: topics.Subscription, handler: BatchHandler
+) -> None:
     """Call ``handler`` with the behaviour events of every micro-batch of a topic, each message once.
 
     Messages that cannot be decoded or parsed go to the output ``quarantine`` with their bytes.

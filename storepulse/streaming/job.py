@@ -6,7 +6,6 @@ from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.times import interval_text

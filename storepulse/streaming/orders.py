@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from storepulse.functions.times import shifted
 from storepulse.plans import orders
 from storepulse.sources.log_formats import ORDER
-from storepulse.streaming.inputs import for_each_log_batch
+from storepulse.sources.tables import ORDER_EVENTS
+from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order, table_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 from storepulse.streaming.results import Results
-from storepulse.streaming.state import FOREVER, History
+from storepulse.streaming.state import FOREVER, INSTANT, CarryOver, HighWaterMarks, History
 
 OUTPUTS = (orders.PAID_OUTPUT, orders.TIMEOUT_OUTPUT)
 ORDER_OUTCOME_SCHEMA = "order_id bigint, status string, deadline timestamp"
 CREATE_OUTCOME_SCHEMA = "seq bigint, order_id bigint, status string, deadline timestamp, pay_ts timestamp"
+ALERT_SCHEMA = "order_id bigint, alert string, due_ts timestamp"
+LEDGER_SCHEMA = f"{ALERT_SCHEMA}, raised_seq bigint, closed_seq bigint, outcome string"
+
+_EVENT_SCHEMA = "seq bigint, order_id bigint, event_type string, ts timestamp"
 
 
 def order_timeouts(
@@ -59,7 +64,7 @@ def order_patterns(
     """Report for every create of an order log whether a pay follows it in less than ``limit``."""
     job = StreamJob(spark, "order_patterns", output, options, limit=limit)
     created, decided = shifted("deadline", -limit), F.coalesce("pay_ts", "deadline")
-    history = History(job, "seq bigint, order_id bigint, event_type string, ts timestamp", key="order_id")
+    history = History(job, _EVENT_SCHEMA, key="order_id")
     results = Results(job, OUTPUTS, CREATE_OUTCOME_SCHEMA, created, decided, delay, orders.outcome_route())
 
     def take(events: DataFrame, batch_id: int) -> None:
@@ -70,3 +75,43 @@ def order_patterns(
     for_each_log_batch(job, {ORDER: source}, take)
     job.run()
     return job.read_together(OUTPUTS, CREATE_OUTCOME_SCHEMA)
+
+
+def order_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    limit: timedelta = orders.PAY_LIMIT,
+    delay: timedelta = orders.ORDER_DELAY,
+    options: RunOptions = BACKLOG,
+) -> DataFrame:
+    """Append to ``alerts`` each order whose create or pay is overdue, and keep what became of it in ``ledger``.
+
+    An event settles an open order however late it is stamped. If it comes after the alert, it closes the ledger row.
+    """
+    job = StreamJob(spark, "order_alerts", output, options, limit=limit, delay=delay)
+    history = History(job, f"{_EVENT_SCHEMA}, trigger_seq bigint", key="order_id")
+    untriggered = CarryOver(job, "untriggered", _EVENT_SCHEMA)
+    latest_time = HighWaterMarks(job, "latest", F.unix_micros("ts"))
+    outputs = [
+        Results(job, [name], schema, F.col("due_ts"), shifted("due_ts", -INSTANT), delay)
+        for name, schema in (("alerts", ALERT_SCHEMA), ("ledger", LEDGER_SCHEMA))
+    ]
+
+    def take(events: DataFrame, batch_id: int) -> None:
+        (reached_us,), _ = latest_time.advance(events, batch_id)
+        reached, is_triggered = F.timestamp_micros(F.lit(reached_us).cast("long")), F.col("trigger_seq").isNotNull()
+        new = orders.first_arrivals(events).withColumn("is_new", F.lit(True))
+        arrivals = new.unionByName(untriggered.load(batch_id).withColumn("is_new", F.lit(False)))
+        timed = job.spool("arrivals", orders.with_triggers(arrivals, events, reached, limit, delay))
+        untriggered.save(timed.where(~is_triggered), batch_id)
+
+        touched = history.add(timed.where(F.col("is_new") | is_triggered), batch_id).widened(FOREVER, FOREVER)
+        ledger = job.spool("ledger", orders.alert_ledger(history.within(touched), limit))
+        for results in outputs:
+            results.revise(touched, lambda _: ledger, events, batch_id)
+
+    usable = F.col("order_id").isNotNull() & F.col("ts").isNotNull()
+    job.for_each_batch("events", table_stream(job, ORDER_EVENTS, source, usable), in_arrival_order(job, take))
+    job.run()
+    return job.read("ledger", LEDGER_SCHEMA)

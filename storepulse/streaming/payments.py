@@ -5,18 +5,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.times import shifted
+from storepulse.functions.times import micros, shifted
+from storepulse.operators.joins import tagged_union
+from storepulse.operators.sequences import Sequences
 from storepulse.plans import payments
 from storepulse.plans.orders import ORDER_DELAY
 from storepulse.sources.log_formats import ORDER, RECEIPT
-from storepulse.streaming.inputs import for_each_log_batch
+from storepulse.sources.log_lines import is_line_table
+from storepulse.streaming.inputs import for_each_log_batch, in_arrival_order
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
 from storepulse.streaming.results import Results
-from storepulse.streaming.state import FOREVER, History, Scope
+from storepulse.streaming.state import FOREVER, HighWaterMarks, History, Scope
 
 OUTPUTS = tuple(payments.OUTPUT_OF_STATUS.values())
 OUTCOME_SCHEMA = f"tx_id string, status string, {payments.SIDES_SCHEMA}"
 PAIR_SCHEMA = f"tx_id string, {payments.SIDES_SCHEMA}"
+ARRIVAL_SCHEMA = "tx_id string, status string, pay_seq bigint, order_id bigint, receipt_seq bigint, pay_channel string"
 
 
 def reconcile_payments(
@@ -51,6 +55,48 @@ def reconcile_payments(
     return job.read_together(OUTPUTS, OUTCOME_SCHEMA)
 
 
+def match_arrivals(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    wait: timedelta = payments.MATCH_TOLERANCE,
+    options: RunOptions = BACKLOG,
+) -> DataFrame:
+    """Append a transaction to ``pairs`` as soon as its second side arrives, as long as the first is still waiting.
+
+    A side waits until both logs are more than ``wait`` past it, and then goes to ``unmatched-pays`` or
+    ``unmatched-receipts``. ``source`` is the collected table, because only that orders the two logs' arrivals.
+    """
+    if not is_line_table(source):
+        raise ValueError("matching by arrival needs both logs in one collected table")
+    job = StreamJob(spark, "match_arrivals", output, options, wait=wait)
+    schema, begun, clocks = f"{OUTCOME_SCHEMA}, waits_until timestamp", F.least("pay_ts", "receipt_ts"), _both_clocks()
+    results = Results(job, OUTPUTS, schema, begun, F.col("waits_until"), route=payments.outcome_route(), clocks=clocks)
+    latest_times = HighWaterMarks(job, "latest", *map(F.unix_micros, clocks))
+
+    def take(lines: DataFrame, batch_id: int) -> None:
+        reached_us, _ = latest_times.advance(lines, batch_id)
+        is_entry = payments.is_receipt() | F.col("tx_id").isNotNull()
+        entries = job.spool("entries", _with_watermark(lines, reached_us).where(is_entry))
+
+        def pair_with_waiting(outcomes: DataFrame) -> DataFrame:
+            is_waiting = F.col("waits_until").isNotNull()
+            both = payments.unflatten(outcomes.where(is_waiting)).unionByName(entries, allowMissingColumns=True)
+            return outcomes.where(~is_waiting).unionByName(payments.pair_on_arrival(both, wait))
+
+        waiting_from_us = -micros(FOREVER) if None in reached_us else min(reached_us) - micros(wait)
+        scope = Scope([(waiting_from_us, micros(FOREVER))], entries.select("tx_id"))
+        results.revise(scope, pair_with_waiting, lines, batch_id)
+
+    def take_both(order_events: DataFrame, receipts: DataFrame, batch_id: int) -> None:
+        guarded(job.spool("lines", tagged_union(pay=order_events.drop("event_type"), receipt=receipts)), batch_id)
+
+    guarded = in_arrival_order(job, take)
+    for_each_log_batch(job, {ORDER: source, RECEIPT: source}, take_both)
+    job.run()
+    return job.read_together(OUTPUTS, ARRIVAL_SCHEMA)
+
+
 def join_payments(
     spark: SparkSession,
     order_source: str,
@@ -79,3 +125,13 @@ def join_payments(
 
 def _both_clocks() -> list[Column]:
     return [F.when(~payments.is_receipt(), F.col("ts")), F.when(payments.is_receipt(), F.col("ts"))]
+
+
+def _with_watermark(lines: DataFrame, reached_us: list[int | None]) -> DataFrame:
+    """Add ``watermark_ts``: the smaller of the two logs' greatest earlier times, once both have one."""
+    walk, latest = Sequences.of(lines, [], ["seq"]), []
+    for log, (clock, before_us) in enumerate(zip(_both_clocks(), reached_us, strict=True)):
+        walk = walk.preceding(f"latest_{log}", F.max, clock)
+        latest.append(F.greatest(f"latest_{log}", F.timestamp_micros(F.lit(before_us).cast("long"))))
+    watermark = F.when(latest[0].isNotNull() & latest[1].isNotNull(), F.least(*latest))
+    return walk.rows().select(*lines.columns, watermark.alias("watermark_ts"))

@@ -20,6 +20,8 @@ from storepulse.sources.storage import cached
 from storepulse.streaming.job import StreamJob
 from storepulse.streaming.state import FOREVER, INSTANT, HighWaterMarks, History, Scope
 
+Plan = Callable[[DataFrame], DataFrame]
+
 _PARTITION = ["event_date", "batch"]
 _PARTITION_SCHEMA = "event_date date, batch bigint"
 _NOT_DUE = "not-due"
@@ -29,7 +31,7 @@ _NOT_DUE = "not-due"
 class Reports:
     """How a job's only output becomes one text block per window, and how long after its end a window is final."""
 
-    render: Callable[[DataFrame], DataFrame]
+    render: Plan
     after: timedelta = timedelta(0)
 
 
@@ -61,7 +63,7 @@ class Results:
         self._clocks = HighWaterMarks(job, f"{outputs[0]}/clocks", *map(F.unix_micros, clocks))
         job.at_end_of_input(self._publish_the_rest)
 
-    def revise(self, scope: Scope, work_out: Callable[[DataFrame], DataFrame], events: DataFrame, batch_id: int) -> None:
+    def revise(self, scope: Scope, work_out: Plan, events: DataFrame, batch_id: int) -> None:
         """Replace the results in scope with what ``work_out`` makes of them, and publish those that are now due."""
         last = self._resume()
         if last.get("batch") == batch_id:
@@ -93,7 +95,7 @@ class Results:
         self._write_reports(scope, watermark_us)
         self._progress.write({"step": 0, "batch": batch_id, "watermark_us": watermark_us, "is_holding": is_holding})
 
-    def _step(self, last: dict, scope: Scope, work_out: Callable, watermark_us: int, batch_id: int) -> None:
+    def _step(self, last: dict, scope: Scope, work_out: Plan, watermark_us: int, batch_id: int) -> None:
         """Stage and note every change before any output is touched, so that a crash in between can be repaired."""
         step = last["step"] + 1
         moves = self._placed(self._moves(last, scope, work_out, watermark_us), step)
@@ -109,18 +111,20 @@ class Results:
             "periods": [(day * micros(DAY),) * 2 for day in {kind.day for kind in kinds}],
         }
         if self._reports and self._reports.after:
-            plan["periods"].append([us - micros(self._reports.after) for us in (last["watermark_us"], watermark_us + 1)])
+            wait_us = micros(self._reports.after)
+            plan["periods"].append((last["watermark_us"] - wait_us, watermark_us - wait_us + 1))
         progress = {"step": step, "batch": batch_id, "watermark_us": watermark_us}
         self._progress.write(progress | {"is_holding": _NOT_DUE in destinations, "plan": plan})
         self._resume()
 
-    def _moves(self, last: dict, scope: Scope, work_out: Callable, watermark_us: int) -> DataFrame:
+    def _moves(self, last: dict, scope: Scope, work_out: Plan, watermark_us: int) -> DataFrame:
         """The rows that are new, gone or not due, with the folder of their ``origin`` and their ``destination``."""
         schema = f"{self._schema}, {_PARTITION_SCHEMA}"
         published = (_with_origin(scope.read_days(self._job, name, schema), name) for name in self._outputs)
         held = self._job.read(f"{self._state}/{_NOT_DUE}", self._schema) if last["is_holding"] else self._nothing()
         held = held.withColumn("origin", F.lit(_NOT_DUE))
-        before = scope.restrict(reduce(DataFrame.union, (rows.drop(*_PARTITION) for rows in published), held), self._time)
+        stored = reduce(DataFrame.union, (rows.drop(*_PARTITION) for rows in published), held)
+        before = scope.restrict(stored, self._time)
         after = work_out(before.select(*self._columns)).select(*self._columns)
 
         parts = held, before.withColumn("change", F.lit(-1)), after.withColumn("change", F.lit(1))
@@ -201,7 +205,7 @@ class WindowResults:
         schema: str,
         windows: Windows,
         delay: timedelta,
-        summarise: Callable[[DataFrame], DataFrame],
+        summarise: Plan,
         reports: Reports | None = None,
     ) -> None:
         self._job, self._windows, self._summarise = job, windows, summarise

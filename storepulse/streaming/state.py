@@ -94,8 +94,9 @@ class History:
         """Append the rows of a micro-batch, and return their scope."""
         spark, table = self._job.spark, self._job.path(self._name)
         self._job.append(self._name, rows.withColumn("event_date", utc_day(self._time)), batch_id, "event_date")
-        added = read_folders(spark, table, matching_paths(spark, f"{table}/event_date=*/batch={batch_id}"), self._schema)
-        return Scope.of(added, self._time, self._key if batch_id else None)
+        folders = matching_paths(spark, f"{table}/event_date=*/batch={batch_id}")
+        # The first batch has all the keys there are, so it needs no filter on them.
+        return Scope.of(read_folders(spark, table, folders, self._schema), self._time, self._key if batch_id else None)
 
     def within(self, scope: Scope) -> DataFrame:
         """The rows in scope, each with the ``batch`` that brought it."""
@@ -120,8 +121,9 @@ class KeyedState:
         with cached(rows):
             stored = self._table.read_days_of(rows)
             previous = F.when(F.col("batch") == batch_id, F.col("previous")).otherwise(F.struct(*merged))
-            earlier = stored.join(rows, same_keys(stored, rows, self._keys), "left_semi").withColumn("previous", previous)
-            both = earlier.select(*self._keys, "previous.*", "previous").unionByName(rows, allowMissingColumns=True)
+            touched = stored.join(rows, same_keys(stored, rows, self._keys), "left_semi")
+            earlier = touched.withColumn("previous", previous).select(*self._keys, "previous.*", "previous")
+            both = earlier.unionByName(rows, allowMissingColumns=True)
             values = merged | {"previous": F.first("previous", ignorenulls=True), "batch": F.lit(batch_id).cast("long")}
             self._table.upsert(both.groupBy(*self._keys).agg(*(value.alias(name) for name, value in values.items())))
             return self._table.read_days_of(rows).where(F.col("batch") == batch_id).drop("batch")

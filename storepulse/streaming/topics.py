@@ -1,12 +1,19 @@
 """Streaming jobs that move the behaviour log into and out of a message topic."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storepulse.operators.sequences import Sequences
+from storepulse.plans.offsets import RANGE_SCHEMA, extend_ranges
 from storepulse.sources import topics
 from storepulse.sources.log_formats import BEHAVIOR
 from storepulse.sources.sinks import with_event_date
-from storepulse.streaming.inputs import for_each_line_batch, for_each_topic_batch
+from storepulse.streaming.inputs import for_each_line_batch, for_each_part, for_each_topic_batch, message_stream
 from storepulse.streaming.job import BACKLOG, RunOptions, StreamJob
+from storepulse.streaming.results import Results
+from storepulse.streaming.state import FOREVER, Scope
 
 EVENT_SCHEMA = (
     "msg_partition int, msg_offset bigint, "
@@ -58,3 +65,44 @@ def ingest_topic(
     for_each_topic_batch(job, source, topics.Subscription(topic, client_options=client_options), store)
     job.run()
     return job.read("events", EVENT_SCHEMA)
+
+
+def audit_topic(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    topic: str = topics.DEFAULT_TOPIC,
+    group: str = "consumer-group",
+    from_latest: bool = False,
+    messages_per_batch: int | None = None,
+    client_options: dict[str, str] | None = None,
+    options: RunOptions = BACKLOG,
+) -> DataFrame:
+    """Account for every offset of a behaviour topic in ``ranges``: read, fetched again, unusable or skipped.
+
+    Each consumer ``group`` has a folder of its own under ``output``, and resumes from its own position.
+    """
+    job = StreamJob(spark, "audit_topic", f"{output}/group-{quote(group, safe='')}", options, topic=topic)
+    results = Results(job, ["ranges"], RANGE_SCHEMA, F.col("last_broker_ts"))
+
+    def divide(messages: DataFrame, most: int | None) -> list[DataFrame]:
+        is_bad = F.col("reason").isNotNull().alias("is_bad")
+        decoded = topics.decode_messages(messages, BEHAVIOR).select(*topics.MESSAGE_ID, "broker_ts", is_bad)
+        fetched = job.spool("fetched", decoded)
+        if not most:
+            return [fetched]
+        ids = fetched.select(*topics.MESSAGE_ID).distinct()
+        numbers = Sequences.of(ids, [], ["msg_offset", "msg_partition"]).numbered("number").rows()
+        numbered = job.spool("numbered", fetched.join(numbers, list(topics.MESSAGE_ID)))
+        return [numbered.where(F.col("number").between(done + 1, done + most)) for done in range(0, ids.count(), most)]
+
+    def account(fetched: DataFrame, batch_id: int, _: dict) -> None:
+        partitions = Scope([(0, 0)], fetched.select("msg_partition").distinct()).widened(FOREVER, FOREVER)
+        results.revise(partitions, lambda ranges: extend_ranges(ranges, fetched), fetched, batch_id)
+
+    subscription = topics.Subscription(topic, from_latest, client_options, group, messages_per_batch)
+    # A broker limits its batches itself. A folder delivers whole files, which are divided here.
+    limit = None if topics.is_broker(source) else messages_per_batch
+    for_each_part(job, "messages", message_stream(job, source, subscription), limit, divide, account)
+    job.run()
+    return job.read("ranges", RANGE_SCHEMA)

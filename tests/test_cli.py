@@ -29,6 +29,11 @@ def test_options_become_arguments():
     }
 
 
+def test_client_options_are_passed_on():
+    given = arguments("audit-topic --source kafka://a:1 --output out --client-options kafka.client.id=a=b x=1")
+    assert given["client_options"] == {"kafka.client.id": "a=b", "x": "1"}
+
+
 @pytest.mark.parametrize("command_line", ["page-views --source in", "page-views --source a --output b --size 5"])
 def test_bad_options_are_refused(command_line):
     with pytest.raises(SystemExit):

@@ -7,9 +7,10 @@ from itertools import product
 import pytest
 
 from storepulse.jobs.ingest import ingest_log, validate_delivery
+from storepulse.operators.skew import BROADCAST_BYTES_SETTING
 from storepulse.sources.log_formats import ACCESS, LOGIN, MalformedLineError
 from storepulse.sources.log_lines import scan_text_files
-from tests.support import START_S, frame, rows_of, session_settings, write_lines
+from tests.support import START_S, frame, physical_plan, rows_of, session_settings, write_lines
 
 LOGIN_REASONS = {
     "1,a,fail,0": None,
@@ -84,6 +85,17 @@ def test_positions_do_not_depend_on_how_files_are_split(spark, tmp_path, split_b
         assert rows_of(scanned) == Counter((seq, *line) for seq, line in enumerate(lines))
 
 
+def test_lines_are_not_shuffled_when_their_splits_exceed_one_broadcast(spark, tmp_path):
+    for number in range(12):
+        write_lines(tmp_path / f"node-{number % 2}" / f"{number // 2}.log", [f"{number} {line}" for line in range(30)])
+    expected = rows_of(scan_text_files(spark, str(tmp_path)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64", BROADCAST_BYTES_SETTING: "3000"}):
+        scanned = scan_text_files(spark, str(tmp_path))
+        plan = physical_plan(scanned)
+        assert plan.count("Exchange") == plan.count("BroadcastExchange") > 1
+        assert rows_of(scanned) == expected
+
+
 def test_loading_a_folder_twice_leaves_the_same_tables(spark, tmp_path):
     write_lines(tmp_path / "in" / "1.log", [f"1,,fail,{START_S}", "oops", f"2,a,success,{START_S + 86_400}"])
     for _ in range(2):

@@ -15,7 +15,7 @@ from storepulse.sources.tables import (
     PROMO_EVENTS,
     SHOP_EVENTS,
 )
-from tests.support import physical_plan, session_settings
+from tests.support import LARGE_INPUT_PLANS, physical_plan, rows_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -53,3 +53,24 @@ def test_without_hot_keys_detectors_shuffle_once(spark, sample_dir):
     attempts = logins.attempts_of_users(LOGIN_ATTEMPTS.read(spark, sample_dir))
     for result in (payments.reconcile(entries), logins.failure_runs(attempts)):
         assert physical_plan(result).count("Exchange") == 1
+
+
+def test_hot_keys_do_not_multiply_the_scans(spark, hostile_dir):
+    def plans():
+        entries = payments.book_entries(ORDER_EVENTS.read(spark, hostile_dir), PAY_RECEIPTS.read(spark, hostile_dir))
+        attempts = logins.attempts_of_users(LOGIN_ATTEMPTS.read(spark, hostile_dir))
+        funnel = marketing.funnel(PROMO_EVENTS.read(spark, hostile_dir))
+        return payments.reconcile(entries), logins.attack_incidents(attempts), funnel
+
+    plain = [rows_of(result) for result in plans()]
+    with session_settings(spark, LARGE_INPUT_PLANS):
+        for result, tables, expected in zip(plans(), (2, 1, 1), plain, strict=True):
+            plan = physical_plan(result)
+            assert plan.count("FileScan") == tables and "_slice" in plan and "Broadcast" not in plan
+            assert rows_of(result) == expected
+
+
+def test_the_sql_leaderboard_counts_panes_and_limits_before_expanding(spark, sample_dir):
+    plan = physical_plan(items.hot_items_in_sql(SHOP_EVENTS.read(spark, sample_dir)))
+    assert "Expand" not in plan
+    assert plan.index("explode(sequence") < plan.rindex("WindowGroupLimit") < plan.index("partial_count")

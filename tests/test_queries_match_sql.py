@@ -29,6 +29,8 @@ from storepulse.queries import (
     payments_sql,
     traffic,
     traffic_sql,
+    users,
+    users_sql,
 )
 from tests.support import LARGE_INPUT_PLANS, assert_matches_sql, session_settings, side_by_side
 
@@ -144,6 +146,13 @@ EXPECTED = {
     deliveries.hot_items_restatement: deliveries_sql.RESTATED_PLACES,
     deliveries.order_status_upsert: deliveries_sql.MERGED_STATUSES,
     deliveries.reconcile_carry_over: deliveries_sql.CARRIED_OVER_OUTCOMES,
+    orders.order_alert_ledger_job: orders_sql.ALERT_LEDGER,
+    payments.payment_arrival_match_job: payments_sql.OUTCOMES_BY_ARRIVAL,
+    loading.topic_consumer_audit_job: loading_sql.OFFSET_RANGES,
+    deliveries.daily_close_job: deliveries_sql.DAILY_REPORT,
+    ads.ad_attribution_job: ads_sql.CREDITED_BUYS,
+    users.user_profiles_job: users_sql.PROFILES,
+    items.items_bought_together: items_sql.BOUGHT_TOGETHER,
 }
 
 pytestmark = pytest.mark.parametrize("case", EXPECTED, ids=lambda query: query.__name__)

@@ -58,7 +58,11 @@ def test_a_late_pay_settles_its_order_and_a_much_later_repeat_changes_nothing(fo
 
 @pytest.mark.parametrize(
     ("job", "line", "rows_per_day"),
-    [(items.hot_items, "1,7,1,pv", 12), (logins.login_failure_runs, "1,a,fail", 1), (orders.order_patterns, "1,create,", 3)],
+    [
+        (items.hot_items, "1,7,1,pv", 12),
+        (logins.login_failure_runs, "1,a,fail", 1),
+        (orders.order_patterns, "1,create,", 3),
+    ],
 )
 def test_a_rerun_neither_reads_nor_rewrites_other_days(folders, job, line, rows_per_day):
     folders.add(*[(line, 5000)] * 3, *[(line, 4 * DAY_S + 5000)] * 3)

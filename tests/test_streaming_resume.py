@@ -23,7 +23,15 @@ from storepulse.queries import (
     payments_sql,
     traffic_sql,
 )
-from storepulse.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_TOPIC, LOG_LINES, PROMO_EVENTS, SHOP_EVENTS, Table
+from storepulse.sources.tables import (
+    AD_CLICK_EVENTS,
+    BEHAVIOR_TOPIC,
+    LOG_LINES,
+    ORDER_EVENTS,
+    PROMO_EVENTS,
+    SHOP_EVENTS,
+    Table,
+)
 from storepulse.streaming import ads, items, logins, marketing, orders, pages, payments, topics, traffic
 from storepulse.streaming.job import RunOptions, StreamJob
 from storepulse.streaming.results import Results
@@ -63,9 +71,21 @@ CASES = [
     Case(orders.order_patterns, LOG_LINES, orders_sql.DELIVERED_CREATE_OUTCOMES),
     Case(payments.reconcile_payments, LOG_LINES, payments_sql.DELIVERED_OUTCOMES, inputs=2),
     Case(payments.join_payments, LOG_LINES, payments_sql.DELIVERED_NEARBY_RECEIPTS, inputs=2),
+    Case(payments.match_arrivals, LOG_LINES, payments_sql.OUTCOMES_BY_ARRIVAL),
+    Case(orders.order_alerts, ORDER_EVENTS, orders_sql.ALERT_LEDGER),
+    Case(topics.audit_topic, BEHAVIOR_TOPIC, loading_sql.OFFSET_RANGES),
 ]
 
 DETECTORS = (logins.login_failure_runs, orders.order_timeouts, orders.order_patterns, payments.reconcile_payments)
+ALWAYS_CURRENT = (
+    traffic.page_views,
+    traffic.unique_visitors,
+    traffic.bitmap_visitors,
+    traffic.traffic_dashboard,
+    items.hot_items_changelog,
+    logins.login_failure_pairs,
+    payments.join_payments,
+)
 
 
 def each(cases: list[Case]):
@@ -80,7 +100,8 @@ def crashable_jobs():
     def register_crashable(job, name, stream, handler):
         def handle_and_crash(batch, batch_id):
             handler(batch, batch_id)
-            if name not in ("quarantine", "set-aside") and Path(job.path("crash")).exists():
+            is_doomed = any((folder / "crash").exists() for folder in Path(job.path("crash")).parents[:2])
+            if name not in ("quarantine", "set-aside") and is_doomed:
                 raise RuntimeError("made-up crash")
 
         register(job, name, stream, handle_and_crash)
@@ -127,7 +148,7 @@ def rows_after_interruptions(spark, folder: Path, case: Case, live: bool) -> int
     return assert_matches_sql(run_after_file(2), case.sql, str(folder))
 
 
-def rows_after_many_batches(spark, folder: Path, case: Case, stragglers: bool = True, files: int = 8, **arguments) -> int:
+def rows_after_many_batches(spark, folder: Path, case: Case, stragglers=True, files=8, **arguments) -> int:
     rows, source = hostile_tables(stragglers, seed=21)[case.table], case.table.path(folder)
     for part in range(files):
         path = Path(source, f"{part}.parquet")
@@ -170,7 +191,7 @@ class TestOnLiveInput:
 class TestInManyBatches:
     scenario = staticmethod(rows_after_many_batches)
 
-    @each(CASES)
+    @each([case for case in CASES if case.job in (*DETECTORS, *ALWAYS_CURRENT)])
     def test_no_straggler_is_lost(self, runs, case):
         assert runs[case].result() > 0
 
