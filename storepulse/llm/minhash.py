@@ -62,6 +62,18 @@ def spanning_links(nodes: np.ndarray, sets: Ragged, percent: int) -> tuple[np.nd
     return nodes[linked], smallest[linked]
 
 
+def star_links(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace some links by those from each node to the smallest node that they connect it with."""
+    nodes, ends = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    linked = nodes[roots] != nodes
+    return nodes[linked], nodes[roots[linked]]
+
+
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
     """Shared members of every two different sets, as a product of their incidence matrix with itself."""
     order = np.argsort(sets.values)

@@ -4,12 +4,13 @@ Documents that share a table key are candidates, but they are never listed as pa
 bounded size, and a tile returns only a spanning forest of its links. Two rounds cover every candidate:
 
 1. Each document goes to the tile of the smallest document that it collides with. This settles nearly all buckets.
-2. A bucket is still open if its members lie in several classes and did not all meet in one tile. There, the members
-   outside the largest class meet all others, block by block.
+2. A bucket is still open if its members lie in several classes and did not all meet in one tile. Its left half key
+   then forms a pool, in which the members outside the largest class meet all others, block by block.
 
 A group of copies of any size therefore costs work in proportion to its size.
 """
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import Ragged
 from storepulse.llm.documents import id_and_text, one_per_id, precedence, whole_row
-from storepulse.llm.minhash import TensoredBanding, shingle_sets, spanning_links
+from storepulse.llm.minhash import TensoredBanding, shingle_sets, spanning_links, star_links
 from storepulse.llm.tasks import Columns, map_groups, map_texts
 from storepulse.operators.graphs import connected_components
 from storepulse.sources.storage import stored
 
+_LINKS_PER_CONTRACTION = 500_000
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -56,12 +59,12 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
     candidates = stored(_shared_halves(members.where(F.col("doc_id") == F.col("original")), rule))
     sets = stored(_candidate_sets(texts, _homes(candidates), rule))
 
-    classes = stored(connected_components(_confirmed_links(_home_tiles(sets), rule)))
-    open_members = _open_bucket_members(candidates, sets, classes)
-    merged = connected_components(_confirmed_links(_open_tiles(open_members, sets), rule))
+    classes = _confirmed_classes(_home_tiles(sets), rule)
+    merged = _confirmed_classes(_open_tiles(_open_pool_members(candidates, sets, classes), sets), rule)
+    final = stored(merged.union(_relabel(classes.toDF("member", "node"), merged).select("member", "node")))
 
     labelled = members.select("doc_id", "n_shingles", F.col("original").alias("node"))
-    return _relabel(_relabel(labelled, classes), merged).select(
+    return _relabel(labelled, final).select(
         "doc_id", "n_shingles", F.col("node").alias("component_id"), (F.col("node") == F.col("doc_id")).alias("kept")
     )
 
@@ -143,13 +146,14 @@ def _home_tiles(sets: DataFrame) -> DataFrame:
     return sets.select(tile.alias("tile"), F.col("doc_id").alias("node"), "shingles")
 
 
-def _open_bucket_members(candidates: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of open buckets with their class as ``node``. Buckets with the same left half are pooled."""
+def _open_pool_members(candidates: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents, with their class as ``node``, under each ``left`` half key that is part of an open bucket's."""
     placed = _relabel(sets.select("doc_id", F.col("doc_id").alias("node"), _home_tile(0).alias("home")), classes)
-    entries = _table_entries(stored(candidates.join(placed, "doc_id")))
+    colliding = stored(candidates.join(placed, "doc_id"))
     is_open = (F.min("node") != F.max("node")) & (F.min("home") != F.max("home"))
-    open_keys = stored(entries.groupBy("key").agg(is_open.alias("is_open")).where("is_open").select("key"))
-    return stored(entries.join(open_keys, "key", "left_semi").select("left", "doc_id", "node", "share").distinct())
+    buckets = _table_entries(colliding).groupBy("left", "right").agg(is_open.alias("is_open"))
+    halves = colliding.select(F.explode("lefts").alias("left"), "doc_id", "node", "share")
+    return stored(halves.join(stored(buckets.where("is_open").select("left").distinct()), "left"))
 
 
 def _open_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -174,11 +178,25 @@ def _open_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     return tiles.join(sets, "doc_id").select("tile", "node", "shingles")
 
 
-def _confirmed_links(tiles: DataFrame, rule: NearDuplicates) -> DataFrame:
+def _confirmed_classes(tiles: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """``(node, component)`` for the nodes that the tiles link to a smaller one.
+
+    Parts of bounded size contract their links to stars first, which spares the distributed search most of its rounds.
+    """
+
     def confirm(tile: pa.Table) -> Columns:
         return spanning_links(tile["node"].to_numpy(), Ragged.from_binary(tile["shingles"], "uint64"), rule.percent)
 
-    return stored(map_groups(tiles, ["tile"], confirm, "a bigint, b bigint"))
+    def contract(part: pa.Table) -> Columns:
+        return star_links(part["a"].to_numpy(), part["b"].to_numpy())
+
+    links = stored(map_groups(tiles, ["tile"], confirm, "a bigint, b bigint"))
+    parts = math.ceil(links.count() / _LINKS_PER_CONTRACTION)
+    if not parts:
+        return links.toDF("node", "component")
+    divided = links.withColumn("part", F.pmod(F.hash("a"), F.lit(parts)))
+    stars = map_groups(divided, ["part"], contract, "a bigint, b bigint")
+    return stored(connected_components(stars).where(F.col("node") != F.col("component")))
 
 
 def _relabel(rows: DataFrame, classes: DataFrame) -> DataFrame:
