@@ -15,16 +15,20 @@ _END_OF_NIGHT = 6
 def click_profiles(rows: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Per user, how much they click and how those clicks spread over ads, places and time."""
     local_hour = F.pmod(period_number(F.from_utc_timestamp("ts", zone), HOUR), F.lit(24))
+    times = {"minute": period_number("ts", MINUTE), "hour": period_number("ts", HOUR)}
     return (
         dated_clicks(rows, zone)
+        .withColumns(times)
+        .groupBy("user_id", "ad_id", "province", *times)
+        .agg(F.count("*").alias("n_clicks"), F.count_if(local_hour < _END_OF_NIGHT).alias("night_clicks"))
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_clicks"),
+            F.sum("n_clicks").alias("n_clicks"),
             F.count_distinct("ad_id").alias("ads"),
             F.count_distinct("province").alias("provinces"),
-            F.count_distinct(period_number("ts", MINUTE)).alias("minutes"),
-            F.count_distinct(period_number("ts", HOUR)).alias("hours"),
-            F.count_if(local_hour < _END_OF_NIGHT).alias("night_clicks"),
+            F.count_distinct("minute").alias("minutes"),
+            F.count_distinct("hour").alias("hours"),
+            F.sum("night_clicks").alias("night_clicks"),
         )
     )
 

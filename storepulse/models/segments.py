@@ -41,7 +41,8 @@ def _fit(users: DataFrame, segments: int) -> KMeansModel:
     if users.isEmpty():
         points = users.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in COUNTS), F.lit(1).alias("users"))
     points = stored(points.orderBy(*COUNTS)).withColumn("features", _point())
-    runs = (KMeans(k=segments, weightCol="users", seed=seed).fit(points) for seed in range(_RESTARTS))
+    # Unlike the block solver, the row solver copes with fewer points than segments.
+    runs = (KMeans(k=segments, weightCol="users", solver="row", seed=seed).fit(points) for seed in range(_RESTARTS))
     return min(runs, key=lambda model: model.summary.trainingCost)
 
 

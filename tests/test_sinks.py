@@ -32,13 +32,13 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table, tmp_path):
 
 
 def test_an_upsert_that_dies_while_replacing_a_day_loses_no_row(spark, table):
-    replace = sinks._replace_partitions
+    replace = sinks.replace_partitions
 
     def replace_in_part(rows, path, partition_by):
         replace(rows.where("key = 3"), path, partition_by)
         raise OSError("made-up crash")
 
-    with mock.patch.object(sinks, "_replace_partitions", replace_in_part), pytest.raises(OSError):
+    with mock.patch.object(sinks, "replace_partitions", replace_in_part), pytest.raises(OSError):
         table.upsert(frame(spark, SCHEMA, [(3, "new", TUESDAY)]))
     assert rows_of(table.read(), "key", "value") == Counter([(1, "old"), (2, "old"), (3, "new")])
 
