@@ -134,7 +134,7 @@ class AttentionNetwork:
 
         # The masks are factors of zero on the unnormalised attention: one for the future and one for padding.
         distances = self._distances()
-        attention = _bounded_exp(queries @ np.ascontiguousarray(embedded.mT))
+        attention = _bounded_exp(queries @ embedded.mT)
         attention *= np.exp(parts.distance_bias[distances]) * (distances >= 0)
         attention[symbols[:, 0] == PADDING, :, : self.stride] = 0
         attention /= _row_sums(attention)[..., None]
@@ -143,7 +143,7 @@ class AttentionNetwork:
         hidden = tokens @ parts.from_token
         hidden += context @ parts.from_context
         hidden += parts.hidden_bias
-        np.maximum(hidden, 0, out=hidden)
+        np.clip(hidden, 0.0, np.inf, out=hidden)
         logits = hidden @ parts.output
         logits += parts.output_bias
         return SimpleNamespace(

@@ -120,26 +120,31 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
     ``n_known`` counts the tokens that occur in training. The counts of the ``common_words`` most frequent words are
     sent to every task, and those of all other words are joined in, so the result is exact for any vocabulary.
     """
-    common = model.words.most_frequent(common_words)
     subwords, lexicon, network, weights = model.subwords, model.lexicon, model.network, model.weights
+    common, common_counts = (column.combine_chunks() for column in model.words.most_frequent(common_words).columns)
+    common_spellings = _spellings(subwords, common)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        distinct, tokens = word_tokens(batch["text"])
-        counts = common["count"].take(pc.index_in(distinct, common["word"])).fill_null(0).to_numpy()
-        rare = tokens.where((counts == 0)[tokens.values])
-        log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
-        ids = _subword_ids(subwords, distinct, tokens)
-        logs = network.log_probabilities(weights, lexicon.windows(network, ids)) + lexicon.log_shares[ids.values]
-        return (
-            batch["doc_id"],
-            batch["row_key"],
-            tokens.lengths,
-            tokens.lengths - rare.lengths,
-            tokens.with_values(log_counts[tokens.values]).reduce(np.add),
-            ids.lengths,
-            ids.with_values(logs).reduce(np.add) / math.log(10),
-            list_column(rare.offsets, distinct.take(rare.values)),
-        )
+        distinct, parts = word_tokens(batch)
+        found = pc.index_in(distinct, common)
+        rare_spellings = _spellings(subwords, distinct.filter(found.is_null()))
+        spellings = pc.replace_with_mask(common_spellings.take(found), found.is_null(), rare_spellings)
+        spellings, counts = Ragged.from_binary(spellings, np.int32), common_counts.take(found).fill_null(0).to_numpy()
+        is_rare, log_counts = counts == 0, np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
+
+        def score_part(tokens: Ragged) -> Columns:
+            rare, ids = tokens.where(is_rare[tokens.values]), _spell_out(tokens, spellings)
+            logs = network.log_probabilities(weights, lexicon.windows(network, ids)) + lexicon.log_shares[ids.values]
+            return (
+                pa.array(tokens.lengths),
+                pa.array(tokens.lengths - rare.lengths),
+                pa.array(tokens.with_values(log_counts[tokens.values]).reduce(np.add)),
+                pa.array(ids.lengths),
+                pa.array(ids.with_values(logs).reduce(np.add) / math.log(10)),
+                list_column(rare.offsets, distinct.take(rare.values)),
+            )
+
+        return batch["doc_id"], batch["row_key"], *map(pa.concat_arrays, zip(*map(score_part, parts)))
 
     keyed = id_and_text(docs, F.xxhash64("text").alias("row_key"))
     scored = stored(map_texts(keyed, score, _SCORED, PIECE_BYTES)).withColumn("row", F.struct("doc_id", "row_key"))
@@ -165,21 +170,22 @@ def _rare_word_totals(scored: DataFrame, words: WordCounts) -> DataFrame:
     return totals.select(F.struct("doc_id", "row_key").alias("row"), "rare_known", "rare_logs")
 
 
-def _subword_ids(subwords: Subwords, distinct: pa.Array, tokens: Ragged) -> Ragged:
-    """The texts of :func:`word_tokens` as subword ids. Each distinct word is spelled only once."""
-    spelled = subwords.spell(distinct[:-1].to_pylist())
-    with_end = Ragged.from_lengths(np.append(spelled.values, np.int32(len(subwords))), np.append(spelled.lengths, 1))
-    ids = with_end.take(tokens.values)
+def _spellings(subwords: Subwords, tokens: pa.Array) -> pa.Array:
+    """The packed subword ids of each token. The end of a text has the id after the vocabulary's last."""
+    is_word, as_ends = pc.not_equal(tokens, END), pa.repeat(np.int32(len(subwords)).tobytes(), len(tokens))
+    return pc.replace_with_mask(as_ends, is_word, subwords.spell(tokens.filter(is_word)).to_binary())
+
+
+def _spell_out(tokens: Ragged, spellings: Ragged) -> Ragged:
+    ids = spellings.take(tokens.values)
     return Ragged(ids.values, ids.offsets[tokens.offsets])
 
 
 def _subword_counts(words: WordCounts, subwords: Subwords) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        is_end, counts = pc.equal(batch["word"], END).to_numpy(zero_copy_only=False), batch["count"].to_numpy()
-        spelled = subwords.spell(batch["word"].filter(~is_end).to_pylist())
+        spellings = Ragged.from_binary(_spellings(subwords, batch["word"]), np.int32)
         totals = np.zeros(len(subwords) + 1, np.int64)
-        np.add.at(totals, spelled.values, counts[~is_end][spelled.owners])
-        totals[-1] = counts[is_end].sum()
+        np.add.at(totals, spellings.values, batch["count"].to_numpy()[spellings.owners])
         yield np.flatnonzero(totals), totals[totals > 0]
 
     totals = map_batches(words.table, count, "id bigint, count bigint").groupBy("id").sum("count").toArrow()
@@ -193,7 +199,8 @@ def _train_round(model: LanguageModel, lessons: DataFrame, learning_rate: float)
     subwords, lexicon, network, weights = model.subwords, model.lexicon, model.network, model.weights
 
     def improve(lesson: pa.Table) -> Columns:
-        ids = _subword_ids(subwords, *word_tokens(lesson.sort_by("text")["text"]))
+        distinct, parts = word_tokens(lesson.sort_by("text"))
+        ids = _spell_out(Ragged.concatenate(parts), Ragged.from_binary(_spellings(subwords, distinct), np.int32))
         improved = network.train(weights, lexicon.windows(network, ids), learning_rate, lesson["worker"][0].as_py())
         return np.arange(len(improved)), improved, np.full(len(improved), len(ids.values))
 

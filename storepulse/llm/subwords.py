@@ -6,6 +6,8 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from storepulse.llm.arrays import Ragged
@@ -28,10 +30,11 @@ class Subwords:
     def __len__(self) -> int:
         return len(_load(self._ranks)[1])
 
-    def spell(self, words: list[str]) -> Ragged:
+    def spell(self, words: pa.Array) -> Ragged:
         """The ids of each word, which must not be empty or contain a space. The first id carries a leading space."""
         encoding, opens_word = _load(self._ranks)
-        ids = np.array(encoding.encode_ordinary(" ".join(["", *words])), np.int32)
+        text = Ragged.from_binary(pc.binary_join_element_wise("", words, " ")).values.tobytes().decode()
+        ids = encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
         return Ragged(ids, np.append(np.flatnonzero(opens_word[ids]), len(ids)))
 
 

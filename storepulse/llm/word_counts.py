@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import Ragged
-from storepulse.llm.tasks import Columns, map_texts
+from storepulse.llm.tasks import Columns, map_texts, pieces
 from storepulse.llm.words import is_word_byte, lowered_bytes, marked_runs
 from storepulse.sources.storage import stored
 
@@ -19,7 +19,7 @@ END = ""
 SMOOTHING = 0.1
 
 # Work is done once per distinct word of a piece, so larger pieces than usual pay off.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 16 << 20
 
 _CONTENDERS_PER_PLACE = 100
 _LONGEST_FREQUENT_WORD = 64
@@ -45,27 +45,30 @@ class WordCounts:
         return contenders.orderBy(F.desc("count"), "word").limit(limit).toArrow().combine_chunks()
 
 
-def word_tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, Ragged]:
-    """The distinct tokens of some texts, with :data:`END` last, and each text as positions among them.
+def word_tokens(batch: pa.RecordBatch | pa.Table) -> tuple[pa.Array, list[Ragged]]:
+    """The distinct tokens of one or more texts, and for each of their :func:`pieces`, its texts as token numbers.
 
     Words lie between ASCII white space, and A to Z count as lower case.
     """
-    content = lowered_bytes(texts)
-    in_word = is_word_byte(content.values)
-    runs = marked_runs(content.with_values(in_word))
-    words = Ragged.from_lengths(content.values[in_word], runs.ends - runs.starts).to_binary().view(pa.string())
-    encoded = pc.dictionary_encode(words)
-    tokens = np.insert(encoded.indices.to_numpy(), runs.offsets[1:], len(encoded.dictionary))
-    distinct = pa.concat_arrays([encoded.dictionary, pa.array([END])])
-    return distinct, Ragged.from_lengths(tokens, np.diff(runs.offsets) + 1)
+    words, layouts = [], []
+    for piece in pieces(batch):
+        content = lowered_bytes(piece["text"])
+        in_word = is_word_byte(content.values)
+        runs = marked_runs(content.with_values(in_word))
+        lengths = np.insert(runs.ends - runs.starts, runs.offsets[1:], len(END))
+        words.append(Ragged.from_lengths(content.values[in_word], lengths).to_binary().view(pa.string()))
+        layouts.append(np.diff(runs.offsets) + 1)
+    encoded = pc.dictionary_encode(pa.chunked_array(words)).chunks
+    tokens = [Ragged.from_lengths(chunk.indices.to_numpy(), counts) for chunk, counts in zip(encoded, layouts)]
+    return encoded[0].dictionary, tokens
 
 
 def count_words(texts: DataFrame) -> WordCounts:
     """Count every token of every ``text``. Each piece is counted before the shuffle, so no word is a hot key."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        distinct, tokens = word_tokens(batch["text"])
-        return distinct, np.bincount(tokens.values)
+        distinct, tokens = word_tokens(batch)
+        return distinct, np.bincount(Ragged.concatenate(tokens).values)
 
     partial_counts = map_texts(texts.select("text"), count, "word string, count bigint", PIECE_BYTES)
     table = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))

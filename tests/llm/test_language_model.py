@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storepulse.llm import queries
@@ -69,8 +70,8 @@ def test_next_subword_probabilities_add_up_to_one():
 
 def test_words_are_spelled_alike_alone_and_together():
     subwords, words = Subwords(), ["a", "don't", "日本語😀", " ", "x" * 5000, "<|endoftext|>", "\x00", "1,5"]
-    together = subwords.spell(words)
-    assert [together[row].tolist() for row in range(len(together))] == [subwords.spell([w])[0].tolist() for w in words]
+    together, alone = subwords.spell(pa.array(words)), [subwords.spell(pa.array([word])) for word in words]
+    assert [together[row].tolist() for row in range(len(together))] == [spelled[0].tolist() for spelled in alone]
 
 
 def test_word_order_is_learned_and_odd_rows_are_counted(spark):
