@@ -41,12 +41,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination
     Tokens are runs of letters and digits, in any case. Null and empty texts match nothing, and neither does an item
     of fewer than ``min_match`` tokens, which is too short to be evidence. Repeated items count once.
     """
-    items = stored(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct())
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     total_bytes = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     blocks = math.ceil(total_bytes / rule.block_bytes)
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    scans = (_scan(id_and_text(docs), items.where(block_of_item == block).toArrow(), rule) for block in range(blocks))
-    return reduce(DataFrame.union, scans)
+    collected = (items.where(block_of_item == block).distinct().toArrow() for block in range(blocks))
+    return reduce(DataFrame.union, (_scan(id_and_text(docs), block, rule) for block in collected))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:

@@ -25,15 +25,13 @@ from storepulse.llm.tasks import Columns, map_groups, map_texts
 from storepulse.operators.graphs import connected_components
 from storepulse.sources.storage import stored
 
-_LINKS_PER_CONTRACTION = 500_000
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """Documents are linked if their sets of ``shingle_words``-word shingles have ``percent`` Jaccard similarity.
 
     A tile is two blocks of about ``block_shingles`` shingles or ``block_documents`` documents, whichever is reached
-    first. These two limits change how the work is split, not the result.
+    first, and a task contracts about ``part_links`` links. These limits change how the work is split, not the result.
     """
 
     shingle_words: int = 5
@@ -41,6 +39,7 @@ class NearDuplicates:
     banding: TensoredBanding = TensoredBanding()
     block_shingles: int = 1 << 17
     block_documents: int = 512
+    part_links: int = 500_000
 
     def block_share(self) -> Column:
         """How much of a block a document fills."""
@@ -123,8 +122,8 @@ def _homes(candidates: DataFrame) -> DataFrame:
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     leaders = stored(buckets.where(F.col("members") > 1).drop("members"))
     followers = stored(entries.join(leaders, "key").groupBy("doc_id", "share").agg(F.min("leader").alias("leader")))
-    loads = stored(followers.groupBy("leader").agg(F.ceil(F.sum("share")).alias("tiles")))
-    return followers.join(loads, "leader").drop("share")
+    crowded = stored(followers.groupBy("leader").agg(F.ceil(F.sum("share")).alias("tiles")).where("tiles > 1"))
+    return followers.join(crowded, "leader", "left").fillna(1, ["tiles"]).drop("share")
 
 
 def _candidate_sets(texts: DataFrame, homes: DataFrame, rule: NearDuplicates) -> DataFrame:
@@ -153,7 +152,7 @@ def _open_pool_members(candidates: DataFrame, sets: DataFrame, classes: DataFram
     is_open = (F.min("node") != F.max("node")) & (F.min("home") != F.max("home"))
     buckets = _table_entries(colliding).groupBy("left", "right").agg(is_open.alias("is_open"))
     halves = colliding.select(F.explode("lefts").alias("left"), "doc_id", "node", "share")
-    return stored(halves.join(stored(buckets.where("is_open").select("left").distinct()), "left"))
+    return stored(halves.join(stored(buckets.where("is_open").select("left")), "left", "left_semi"))
 
 
 def _open_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def _open_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _confirmed_classes(tiles: DataFrame, rule: NearDuplicates) -> DataFrame:
     """``(node, component)`` for the nodes that the tiles link to a smaller one.
 
-    Parts of bounded size contract their links to stars first, which spares the distributed search most of its rounds.
+    Parts of bounded size contract their links to stars. If there are several, a distributed search connects them.
     """
 
     def confirm(tile: pa.Table) -> Columns:
@@ -191,12 +190,13 @@ def _confirmed_classes(tiles: DataFrame, rule: NearDuplicates) -> DataFrame:
         return star_links(part["a"].to_numpy(), part["b"].to_numpy())
 
     links = stored(map_groups(tiles, ["tile"], confirm, "a bigint, b bigint"))
-    parts = math.ceil(links.count() / _LINKS_PER_CONTRACTION)
+    parts = math.ceil(links.count() / rule.part_links)
     if not parts:
         return links.toDF("node", "component")
     divided = links.withColumn("part", F.pmod(F.hash("a"), F.lit(parts)))
     stars = map_groups(divided, ["part"], contract, "a bigint, b bigint")
-    return stored(connected_components(stars).where(F.col("node") != F.col("component")))
+    classes = connected_components(stars) if parts > 1 else stars.toDF("node", "component")
+    return stored(classes.where(F.col("node") != F.col("component")))
 
 
 def _relabel(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def test_groups_larger_than_a_tile_lose_no_link(spark):
     original, passage = prose("original", 120), prose("passage", 100)
     texts = [edited(original, copy, 1 + copy % 6) for copy in range(150)]
     texts += [f"{passage} {prose(own, 8 + own % 40)}" for own in range(100)] + [original] * 100
-    rule = NearDuplicates(block_documents=16)
+    rule = NearDuplicates(block_documents=16, part_links=60)
     assert rows_of(near_duplicate_classes(documents(spark, texts), rule)) == classes_by_all_pairs(texts)
 
 
