@@ -3,7 +3,8 @@
 Suffixes that agree in their first ``length`` bytes have the same first trigger. The parse can thus be sharded by
 trigger, and each shard put into corpus order on its own:
 
-1. Find the triggers that several documents have. All other phrases are unique and need no sorting.
+1. Find the triggers that several documents have. All other phrases are unique and need no sorting. Exact copies of
+   earlier documents are left out, because they are removed whole and bring no new string.
 2. Send the phrases of those triggers to their shards, combine the suffix arrays of each shard's dictionary and parse,
    and mark every suffix that agrees with one of an earlier document.
 3. Cut the marked bytes out of the texts.
@@ -57,7 +58,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, sharding: Sharding
     """
     parser = PrefixFreeParser(length)
     texts = id_and_text(docs, precedence()).where(F.col("doc_id").isNotNull())
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    copies, total_bytes = _exact_copies(texts, length)
     shards = max(sharding.min_shards, total_bytes // sharding.shard_bytes)
 
     def through_shards(rows: DataFrame, deal: Callable, fields: list[str], gather: Callable, schema: str) -> DataFrame:
@@ -65,25 +66,35 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, sharding: Sharding
         packets = map_texts(rows, partial(deal, parser=parser, shards=shards), packet, _PIECE_BYTES)
         return stored(map_groups(packets, ["shard"], gather, schema))
 
-    def texts_with(findings: DataFrame, column: str) -> DataFrame:
+    def texts_with(findings: DataFrame, column: str, how: str) -> DataFrame:
         lists = findings.groupBy("doc_id").agg(F.flatten(F.collect_list(column)).alias(column))
-        return one_per_id(texts.join(lists, "doc_id", "left"))
+        return one_per_id(texts.join(lists, "doc_id", how))
 
     shared = through_shards(
-        texts,
+        texts.join(copies, "doc_id", "left_anti"),
         _deal_triggers,
         ["doc_ids", "triggers", "documents"],
         partial(_shared_triggers, hot_documents=sharding.hot_documents),
         "doc_id bigint, triggers array<int>, hot_triggers array<int>",
     )
     repeats = through_shards(
-        texts_with(shared, "triggers"),
+        texts_with(shared, "triggers", "inner"),
         partial(_deal_phrases, hot_triggers=_hottest(shared)),
         ["doc_ids", "starts", "counts", "leads", "settled", "excerpts"],
         partial(_repeats_in_shard, parser=parser),
         "doc_id bigint, repeats array<bigint>",
     )
-    return map_texts(texts_with(repeats, "repeats"), _cut, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary")
+    marked = texts_with(repeats.unionByName(copies), "repeats", "left")
+    return map_texts(marked, _cut, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary")
+
+
+def _exact_copies(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The copies of earlier texts, each with its one span from byte 0 to its end, and the size of the corpus."""
+    measured = texts.withColumns({"size": F.octet_length("text").cast("long"), "digest": F.sha2("text", 256)})
+    digests = stored(one_per_id(measured.drop("text")).where(F.col("size") >= length))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("members"))
+    copies = digests.join(stored(groups.where("members > 1")), "digest").where(F.col("doc_id") > F.col("original"))
+    return stored(copies.select("doc_id", F.array("size").alias("repeats"))), digests.agg(F.sum("size")).first()[0] or 0
 
 
 def _deal_triggers(batch: pa.RecordBatch, parser: PrefixFreeParser, shards: int) -> Columns:
