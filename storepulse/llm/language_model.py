@@ -33,14 +33,11 @@ _SCORED = (
 
 @dataclass(frozen=True)
 class Training:
-    """Gradient steps see ``share`` of the training texts, or more if that is under ``min_words`` words.
+    """One pass over all training texts, which are divided among ``rounds`` by hash.
 
-    The texts are drawn by hash and divided among ``rounds``. A worker gets about ``worker_words`` words in a round,
-    so the number of workers grows with the corpus.
+    A worker gets about ``worker_words`` words in a round, so the number of workers grows with the corpus.
     """
 
-    share: float = 0.02
-    min_words: int = 1_000_000
     rounds: int = 3
     worker_words: int = 200_000
     learning_rate: float = 0.02
@@ -98,18 +95,13 @@ def fit_language_model(
     texts = id_and_text(docs)
     words = count_words(texts)
     lexicon = Lexicon.from_counts(_subword_counts(words, subwords), network)
-    share = min(1.0, max(training.share, training.min_words / max(1, words.total)))
-    workers = max(1, math.ceil(share * words.total / training.rounds / training.worker_words))
-    lot = F.xxhash64("doc_id", "text")
-    turn, worker = F.pmod(lot, F.lit(training.rounds)), F.pmod(F.xxhash64(lot), F.lit(workers))
-    drawn = texts.where(lot / 2.0**64 + 0.5 <= share).select("text", turn.alias("turn"), worker.alias("worker"))
-    lessons = stored(drawn.distinct())
+    workers = max(1, math.ceil(words.total / training.rounds / training.worker_words))
 
     weights = network.initial_weights(lexicon.class_shares)
     for number in range(training.rounds):
         model = LanguageModel(words, subwords, lexicon, network, weights)
         rate = training.learning_rate * (1 - number / training.rounds)
-        weights = _train_round(model, lessons.where(F.col("turn") == number), rate)
+        weights = _train_round(model, _lessons(texts, number, training.rounds, workers), rate)
     return LanguageModel(words, subwords, lexicon, network, weights)
 
 
@@ -194,6 +186,13 @@ def _subword_counts(words: WordCounts, subwords: Subwords) -> np.ndarray:
     return counts
 
 
+def _lessons(texts: DataFrame, turn: int, rounds: int, workers: int) -> DataFrame:
+    """``(text, worker)`` for each row of one round. Equal rows are numbered, so that they spread over the workers."""
+    own = texts.withColumn("lot", F.xxhash64("doc_id", "text")).where(F.pmod("lot", F.lit(rounds)) == turn)
+    numbered = own.groupBy("lot", "text").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return numbered.select("text", F.pmod(F.xxhash64("lot", "copy"), F.lit(workers)).alias("worker"))
+
+
 def _train_round(model: LanguageModel, lessons: DataFrame, learning_rate: float) -> np.ndarray:
     """The workers' weights, averaged by their numbers of tokens."""
     subwords, lexicon, network, weights = model.subwords, model.lexicon, model.network, model.weights

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from storepulse.llm import queries
+from storepulse.llm import language_model, queries
 from storepulse.llm.arrays import Ragged
 from storepulse.llm.attention import FIRST_TOKEN, AttentionNetwork
 from storepulse.llm.language_model import Lexicon, Training, fit_language_model, score_texts
@@ -89,6 +89,21 @@ def test_word_order_is_learned_and_odd_rows_are_counted(spark):
     assert sorted(row.base_score for row in twins) == pytest.approx([scored[0].base_score] * 3 + [scored[6].base_score])
 
 
+def test_every_row_of_a_large_corpus_is_trained_on_once(spark, monkeypatch):
+    texts = [f"text{row}" + " a b" * 1000 for row in range(600)] + ["one row, many times"] * 200
+    taught = []
+
+    def note_lessons(model, lessons, learning_rate):
+        taught.extend(lessons.collect())
+        return model.weights
+
+    monkeypatch.setattr(language_model, "_train_round", note_lessons)
+    fit_language_model(documents(spark, texts, ids=[*range(600), *[None] * 200]), Subwords())
+    assert len(taught) == len(texts)
+    assert Counter(row.text for row in taught) == Counter(texts)
+    assert len({row.worker for row in taught if row.text == texts[-1]}) > 1
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), Subwords())
     assert_unigram_scores(by_id(score_texts(documents(spark, ["a b"]), model)), {0: "a b"}, [])
