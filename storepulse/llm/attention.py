@@ -2,6 +2,9 @@
 
 A sequence is cut into blocks of ``stride`` tokens, and a window is a block with the one before it. Only the second
 half of a window is predicted, so every token is scored once, from up to ``2 * stride`` tokens of context.
+
+The output is a hierarchical softmax (Morin and Bengio, 2005): first the token's class, then each fork on the way down
+that class's binary tree to the token. All these choices are made from the hidden state.
 """
 
 import math
@@ -24,15 +27,20 @@ _ADAM_DECAYS = (0.9, 0.99)
 
 
 class Windows(NamedTuple):
-    """Input symbols per window, and for its second half the classes to predict and which of them are real."""
+    """Input symbols per window, and for its second half the classes and symbols to predict and which of them are real.
+
+    ``paths`` has a row for each symbol: the branches, as ``2 * fork + side``, that lead to it from its class.
+    """
 
     symbols: np.ndarray
     targets: np.ndarray
+    leaves: np.ndarray
     scored: np.ndarray
+    paths: Ragged
 
     def take(self, rows: np.ndarray | slice) -> "Windows":
         """Some of the windows."""
-        return Windows(self.symbols[rows], self.targets[rows], self.scored[rows])
+        return Windows(self.symbols[rows], self.targets[rows], self.leaves[rows], self.scored[rows], self.paths)
 
 
 @dataclass(frozen=True)
@@ -43,14 +51,19 @@ class AttentionNetwork:
     query and feed-forward matrices. All weights lie in one flat vector.
     """
 
-    symbols: int = 2048
+    symbols: int
     classes: int = 64
     width: int = 16
     hidden: int = 32
     stride: int = 16
 
-    def windows(self, symbols: Ragged, classes: np.ndarray) -> Windows:
-        """Lay out non-empty sequences so that each token's class is predicted from the symbols before it."""
+    def windows(self, symbols: Ragged, classes: np.ndarray, paths: Ragged | None = None) -> Windows:
+        """Lay out non-empty sequences so that each token is predicted from the symbols before it.
+
+        Without ``paths``, a class is taken to have one member.
+        """
+        if paths is None:
+            paths = Ragged.from_lengths(np.empty(0, np.intp), np.zeros(self.symbols, np.intp))
         first_blocks = offsets_of(-(-symbols.lengths // self.stride))
         slots = expand_ranges(first_blocks[:-1] * self.stride, symbols.lengths)
         previous = np.roll(symbols.values, 1)
@@ -64,10 +77,11 @@ class AttentionNetwork:
         blocks = in_blocks(previous)
         context = np.roll(blocks, 1, axis=0)
         context[first_blocks[:-1]] = PADDING
-        return Windows(np.hstack([context, blocks]), in_blocks(classes), in_blocks(np.ones(len(slots), bool)))
+        scored = in_blocks(np.ones(len(slots), bool))
+        return Windows(np.hstack([context, blocks]), in_blocks(classes), in_blocks(symbols.values), scored, paths)
 
-    def initial_weights(self, class_shares: np.ndarray) -> np.ndarray:
-        """Random weights that predict exactly the given shares, whatever the context."""
+    def initial_weights(self, class_shares: np.ndarray, fork_odds: np.ndarray | float = 1.0) -> np.ndarray:
+        """Random weights that predict exactly the given shares and odds of side 1, whatever the context."""
         weights = np.zeros(sum(map(math.prod, self._shapes().values())), np.float32)
         parts, draw = self._parts(weights), np.random.default_rng(0)
         parts.embedding[:] = draw.normal(0, 0.3, parts.embedding.shape)
@@ -75,57 +89,77 @@ class AttentionNetwork:
             matrix[:] = draw.normal(0, self.width**-0.5, matrix.shape)
         parts.distance_bias[:] = -np.log1p(np.arange(2 * self.stride))
         parts.output_bias[:] = np.log(class_shares)
+        parts.fork_bias[:] = np.log(fork_odds)
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
-        """The natural logarithm of the probability of each token's class, in the order of the tokens."""
+        """The natural logarithm of the probability of each token, in their order."""
         parts, result = self._parts(weights), np.empty(windows.targets.shape, np.float32)
         for start in range(0, len(result), _SCORING_BATCH):
             rows = slice(start, start + _SCORING_BATCH)
-            odds = self._forward(parts, windows.symbols[rows]).odds
-            chosen = odds[np.arange(len(odds)), windows.targets[rows].ravel()]
-            result[rows] = np.log(chosen / _row_sums(odds)).reshape(-1, self.stride)
+            state = self._forward(parts, windows.symbols[rows])
+            forks = _descend(parts, state.hidden, windows.take(rows))
+            chosen = state.odds[np.arange(len(state.odds)), windows.targets[rows].ravel()]
+            within_class = np.bincount(forks.owners, -np.log1p(forks.odds_against), len(chosen))
+            result[rows] = (np.log(chosen / _row_sums(state.odds)) + within_class).reshape(-1, self.stride)
         return result[windows.scored]
 
     def train(self, weights: np.ndarray, windows: Windows, learning_rate: float, seed: int) -> np.ndarray:
-        """The weights after one pass of Adam over the windows, in shuffled order."""
-        weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+        """The weights after one pass of Adam over the windows, in shuffled order.
+
+        A step moves only the embeddings and forks that its batch uses, so its cost does not grow with the vocabulary.
+        """
+        weights = weights.copy()
+        parts, means, squares = map(self._parts, (weights, np.zeros_like(weights), np.zeros_like(weights)))
         order, (fast, slow) = np.random.default_rng(seed).permutation(len(windows.symbols)), _ADAM_DECAYS
         for step, start in enumerate(range(0, len(order), _TRAINING_BATCH), 1):
-            gradient = self.gradient(weights, windows.take(order[start : start + _TRAINING_BATCH]))
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient - square)
-            weights -= learning_rate / (1 - fast**step) * mean / (np.sqrt(square / (1 - slow**step)) + 1e-6)
+            for name, rows, slope in self._slopes(parts, windows.take(order[start : start + _TRAINING_BATCH])):
+                part, mean_of, square_of = (getattr(each, name) for each in (parts, means, squares))
+                mean_of[rows] = mean = fast * mean_of[rows] + (1 - fast) * slope
+                square_of[rows] = square = slow * square_of[rows] + (1 - slow) * slope * slope
+                part[rows] -= learning_rate / (1 - fast**step) * mean / (np.sqrt(square / (1 - slow**step)) + 1e-6)
         return weights
 
     def gradient(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the scored tokens."""
         gradient = np.zeros_like(weights)
-        parts, slopes = self._parts(weights), self._parts(gradient)
+        for name, rows, slope in self._slopes(self._parts(weights), windows):
+            getattr(self._parts(gradient), name)[rows] = slope
+        return gradient
+
+    def _slopes(self, parts: SimpleNamespace, windows: Windows) -> list[tuple[str, np.ndarray | slice, np.ndarray]]:
+        """For each part of the weights: its name, the rows that the windows use, and the gradient in those rows."""
         state, scored = self._forward(parts, windows.symbols), windows.scored.ravel()
+        forks, slopes, used = _descend(parts, state.hidden, windows), SimpleNamespace(), {}
         by_window = (-1, self.stride, self.width)
 
         d_logits = state.odds / _row_sums(state.odds)[:, None]
         d_logits[np.arange(len(scored)), windows.targets.ravel()] -= 1
-        d_logits *= (scored / scored.sum()).astype(weights.dtype)[:, None]
-        slopes.output[:], slopes.output_bias[:] = state.hidden.T @ d_logits, d_logits.sum(axis=0)
+        d_logits *= (scored / scored.sum()).astype(d_logits.dtype)[:, None]
+        slopes.output, slopes.output_bias = state.hidden.T @ d_logits, d_logits.sum(axis=0)
+
+        d_forks = forks.signs * forks.odds_against / (1 + forks.odds_against) / int(scored.sum())
+        used["forks"], places = _distinct(forks.numbers, self.symbols)
+        used["fork_bias"], slopes.fork_bias = used["forks"], np.bincount(places, d_forks).astype(d_forks.dtype)
+        slopes.forks = _sum_rows_at(places, d_forks[:, None] * forks.hidden, len(used["forks"]))
 
-        d_hidden = (d_logits @ parts.output.T) * (state.hidden > 0)
-        slopes.from_token[:], slopes.from_context[:] = state.tokens.T @ d_hidden, state.context.T @ d_hidden
-        slopes.hidden_bias[:] = d_hidden.sum(axis=0)
+        d_hidden = d_logits @ parts.output.T + _sum_rows_at(forks.owners, d_forks[:, None] * forks.vectors, len(scored))
+        d_hidden *= state.hidden > 0
+        slopes.from_token, slopes.from_context = state.tokens.T @ d_hidden, state.context.T @ d_hidden
+        slopes.hidden_bias = d_hidden.sum(axis=0)
 
         d_context = (d_hidden @ parts.from_context.T).reshape(by_window)
         d_attention = d_context @ state.embedded.mT
         d_scores = state.attention * (d_attention - _row_sums(d_attention * state.attention)[..., None])
-        slopes.distance_bias[:] = np.bincount(self._distances().clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        slopes.distance_bias = np.bincount(self._distances().clip(0).ravel(), d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ state.embedded).reshape(-1, self.width)
-        slopes.query[:] = state.tokens.T @ d_queries
+        slopes.query = state.tokens.T @ d_queries
 
         d_embedded = state.attention.mT @ d_context + d_scores.mT @ state.queries
         d_embedded[:, self.stride :] += (d_hidden @ parts.from_token.T + d_queries @ parts.query.T).reshape(by_window)
-        cells = windows.symbols.astype(np.intp)[..., None] * self.width + np.arange(self.width)
-        slopes.embedding.flat = np.bincount(cells.ravel(), d_embedded.ravel(), slopes.embedding.size)
-        return gradient
+        used["embedding"], places = _distinct(windows.symbols.ravel(), self.symbols)
+        slopes.embedding = _sum_rows_at(places, d_embedded.reshape(-1, self.width), len(used["embedding"]))
+        return [(name, used.get(name, slice(None)), slope) for name, slope in vars(slopes).items()]
 
     def _forward(self, parts: SimpleNamespace, symbols: np.ndarray) -> SimpleNamespace:
         embedded = parts.embedding.take(symbols, axis=0)
@@ -170,6 +204,8 @@ class AttentionNetwork:
             "hidden_bias": (self.hidden,),
             "output": (self.hidden, self.classes),
             "output_bias": (self.classes,),
+            "forks": (self.symbols, self.hidden),
+            "fork_bias": (self.symbols,),
         }
 
     def _parts(self, weights: np.ndarray) -> SimpleNamespace:
@@ -178,6 +214,34 @@ class AttentionNetwork:
         return SimpleNamespace(**{name: view.reshape(shape) for (name, shape), view in zip(shapes.items(), views)})
 
 
+def _descend(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> SimpleNamespace:
+    """Every fork on the paths to the predicted tokens, with the odds against the side that the path takes."""
+    branches = windows.paths.take(windows.leaves.ravel())
+    numbers, signs = branches.values >> 1, (1 - 2 * (branches.values & 1)).astype(hidden.dtype)
+    vectors, hidden = parts.forks.take(numbers, axis=0), hidden.take(branches.owners, axis=0)
+    odds_against = _bounded_exp(signs * (np.einsum("ij,ij->i", vectors, hidden) + parts.fork_bias[numbers]))
+    return SimpleNamespace(
+        numbers=numbers, owners=branches.owners, signs=signs, vectors=vectors, hidden=hidden, odds_against=odds_against
+    )
+
+
+def _distinct(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, all below ``limit``, and the place of each number among them. Faster than sorting."""
+    seen, places = np.zeros(limit, bool), np.empty(limit, np.intp)
+    seen[numbers] = True
+    distinct = np.flatnonzero(seen)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[numbers]
+
+
+def _sum_rows_at(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """``count`` rows, each the sum of the given rows that have its place."""
+    width = rows.shape[1]
+    sums = np.zeros(count * width, rows.dtype)
+    np.add.at(sums, (places[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums.reshape(count, width)
+
+
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 

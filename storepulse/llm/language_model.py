@@ -1,9 +1,9 @@
 """Scoring texts with a causal self-attention model over subwords, beside a unigram baseline over words.
 
-The model factors each subword into a frequency class, which the network predicts from the context, and the subword's
-share of that class (Mikolov et al., 2011). Classes, shares and the baseline come from exact counts over all training
-texts. The network is trained on the executors: in each round, workers improve copies of it on their own texts, and
-Spark averages the copies.
+Every subword has its own embedding. The network predicts from the context both a subword's frequency class (Mikolov
+et al., 2011) and the subword within that class. The classes, the network's starting point and the baseline come from
+exact counts over all training texts. The network is trained on the executors: in each round, workers improve copies of
+it on their own texts, and Spark averages the copies.
 """
 
 import math
@@ -30,6 +30,9 @@ _SCORED = (
     "n_subwords bigint, score double, rare_words array<string>"
 )
 
+# Workers report their weights in blocks of this many, and leave out the blocks that they have not changed.
+_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class Training:
@@ -45,16 +48,22 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For each subword, and last for the end of a text: its input symbol, its class and its log share of that class."""
+    """For each subword, and last for the end of a text: its symbol and its class. Symbols run from frequent to rare.
+
+    ``paths`` lead from a class to each of its symbols. ``class_shares`` and ``fork_odds`` are those of the counts.
+    """
 
     symbols: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
     class_shares: np.ndarray
+    paths: Ragged
+    fork_odds: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, network: AttentionNetwork) -> Self:
-        """Make classes of about equal mass. Subwords too rare for a symbol of their own use that of their class."""
+        """Make classes of about equal mass, and a tree in each."""
+        if network.symbols != FIRST_TOKEN + len(counts):
+            raise ValueError(f"this vocabulary needs a network of {FIRST_TOKEN + len(counts)} symbols")
         shares = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
         ranked = np.argsort(-shares, kind="stable")
         classes, done = np.empty(len(shares), np.int16), 0
@@ -63,15 +72,12 @@ class Lexicon:
             members = min(np.searchsorted(mass, mass[-1] / left) + 1, len(mass) - left + 1) if left > 1 else len(mass)
             classes[ranked[done : done + members]] = network.classes - left
             done += members
-        symbols = FIRST_TOKEN + classes.astype(np.int32)
-        frequent = ranked[: network.symbols - FIRST_TOKEN - network.classes]
-        symbols[frequent] = FIRST_TOKEN + network.classes + np.arange(len(frequent))
-        class_shares = np.bincount(classes, shares)
-        return cls(symbols, classes, np.log(shares / class_shares[classes]), class_shares)
+        symbols = FIRST_TOKEN + np.argsort(ranked).astype(np.int32)
+        return cls(symbols, classes, np.bincount(classes, shares), *_class_trees(shares[ranked], classes[ranked]))
 
     def windows(self, network: AttentionNetwork, ids: Ragged) -> Windows:
         """The network's input for sequences of subword ids."""
-        return network.windows(ids.with_values(self.symbols[ids.values]), self.classes[ids.values])
+        return network.windows(ids.with_values(self.symbols[ids.values]), self.classes[ids.values], self.paths)
 
 
 @dataclass(frozen=True)
@@ -88,16 +94,17 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     subwords: Subwords,
-    network: AttentionNetwork = AttentionNetwork(),
+    network: AttentionNetwork | None = None,
     training: Training = Training(),
 ) -> LanguageModel:
     """Learn from every row, repeated or not. A null text is empty. Without rows, all subwords are equally likely."""
+    network = network or AttentionNetwork(symbols=FIRST_TOKEN + len(subwords) + 1)
     texts = id_and_text(docs)
     words = count_words(texts)
     lexicon = Lexicon.from_counts(_subword_counts(words, subwords), network)
     workers = max(1, math.ceil(words.total / training.rounds / training.worker_words))
 
-    weights = network.initial_weights(lexicon.class_shares)
+    weights = network.initial_weights(lexicon.class_shares, lexicon.fork_odds)
     for number in range(training.rounds):
         model = LanguageModel(words, subwords, lexicon, network, weights)
         rate = training.learning_rate * (1 - number / training.rounds)
@@ -126,7 +133,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
 
         def score_part(tokens: Ragged) -> Columns:
             rare, ids = tokens.where(is_rare[tokens.values]), _spell_out(tokens, spellings)
-            logs = network.log_probabilities(weights, lexicon.windows(network, ids)) + lexicon.log_shares[ids.values]
+            logs = network.log_probabilities(weights, lexicon.windows(network, ids))
             return (
                 pa.array(tokens.lengths),
                 pa.array(tokens.lengths - rare.lengths),
@@ -152,6 +159,28 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
     )
 
 
+def _class_trees(shares: np.ndarray, classes: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Halve the ranked subwords of each class by mass until each is alone. Return their paths and the odds of forks.
+
+    A fork has the number of the first symbol on its side 1, the rarer side.
+    """
+    # Summed from the rare end, so that the smallest shares are not lost to rounding.
+    rest = np.append(np.cumsum(shares[::-1])[::-1], 0)
+    ranks, odds = np.arange(len(shares)), np.ones(FIRST_TOKEN + len(shares))
+    first, beyond = np.searchsorted(classes, classes), np.searchsorted(classes, classes, "right")
+    levels = []
+    while len(open_ranks := ranks[beyond - first > 1]):
+        low, high = first[open_ranks], beyond[open_ranks]
+        cuts = np.searchsorted(-rest, -(rest[low] + rest[high]) / 2).clip(low + 1, high - 1)
+        sides = open_ranks >= cuts
+        odds[FIRST_TOKEN + cuts] = (rest[cuts] - rest[high]) / (rest[low] - rest[cuts])
+        levels.append(np.full(len(odds), -1, np.int32))
+        levels[-1][FIRST_TOKEN + open_ranks] = 2 * (FIRST_TOKEN + cuts) + sides
+        first[open_ranks], beyond[open_ranks] = np.where(sides, cuts, low), np.where(sides, high, cuts)
+    branches = np.array(levels, np.int32).reshape(-1, len(odds)).T
+    return Ragged.from_lengths(branches[branches >= 0], (branches >= 0).sum(axis=1)), odds
+
+
 def _rare_word_totals(scored: DataFrame, words: WordCounts) -> DataFrame:
     distinct_rows = scored.select("row", "rare_words").dropDuplicates(["row"])
     uses = distinct_rows.select("row.*", F.explode("rare_words").alias("word")).join(words.table, "word", "left")
@@ -201,9 +230,17 @@ def _train_round(model: LanguageModel, lessons: DataFrame, learning_rate: float)
         distinct, parts = word_tokens(lesson.sort_by("text"))
         ids = _spell_out(Ragged.concatenate(parts), Ragged.from_binary(_spellings(subwords, distinct), np.int32))
         improved = network.train(weights, lexicon.windows(network, ids), learning_rate, lesson["worker"][0].as_py())
-        return np.arange(len(improved)), improved, np.full(len(improved), len(ids.values))
-
-    copies = map_groups(lessons, ["worker"], improve, "position bigint, weight float, tokens bigint")
-    mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
-    averaged = copies.groupBy("position").agg(mean.cast("float").alias("weight")).toArrow()
-    return averaged.sort_by("position")["weight"].to_numpy() if len(averaged) else weights
+        changes = np.pad(improved - weights, (0, -len(weights) % _BLOCK)).reshape(-1, _BLOCK) * len(ids.values)
+        # Every worker reports block 0, which therefore counts the tokens of all.
+        blocks = np.union1d(0, np.flatnonzero(changes.any(axis=1)))
+        return blocks, np.full(len(blocks), len(ids.values)), *np.ascontiguousarray(changes[blocks].T)
+
+    names = [f"change_{place}" for place in range(_BLOCK)]
+    schema = ", ".join(["block bigint", "tokens bigint", *(f"{name} float" for name in names)])
+    sums = (F.sum(name).alias(name) for name in ("tokens", *names))
+    totals = map_groups(lessons, ["worker"], improve, schema).groupBy("block").agg(*sums).toArrow().sort_by("block")
+    if not len(totals):
+        return weights
+    changes = np.zeros((math.ceil(len(weights) / _BLOCK), _BLOCK))
+    changes[totals["block"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
+    return (weights + changes.ravel()[: len(weights)] / totals["tokens"][0].as_py()).astype(weights.dtype)

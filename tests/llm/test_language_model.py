@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, wi
 TINY = AttentionNetwork(symbols=12, classes=4, width=3, hidden=5, stride=4)
 
 
-def random_weights() -> np.ndarray:
-    return np.random.default_rng(0).normal(size=len(TINY.initial_weights(np.full(4, 0.25))))
+def random_weights(network: AttentionNetwork = TINY) -> np.ndarray:
+    return np.random.default_rng(0).normal(size=len(network.initial_weights(np.full(4, 0.25))))
 
 
 def windows(*sequences: list):
@@ -62,12 +63,43 @@ def test_each_token_is_scored_once_from_its_own_past_only():
 
 
 def test_next_subword_probabilities_add_up_to_one():
-    lexicon = Lexicon.from_counts(np.arange(30) ** 3, TINY)
+    network = replace(TINY, symbols=FIRST_TOKEN + 30)
+    lexicon = Lexicon.from_counts(np.arange(30) ** 3, network)
     ids = Ragged.from_lengths(np.array([[4, 29, 17, 8, 1, last] for last in range(30)]).ravel(), [6] * 30)
-    logs = TINY.log_probabilities(random_weights(), lexicon.windows(TINY, ids)) + lexicon.log_shares[ids.values]
+    logs = network.log_probabilities(random_weights(network), lexicon.windows(network, ids))
     assert np.exp(logs[5::6]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_an_untrained_network_predicts_the_smoothed_counts():
+    counts = np.arange(10) ** 3
+    lexicon = Lexicon.from_counts(counts, TINY)
+    weights = TINY.initial_weights(lexicon.class_shares, lexicon.fork_odds)
+    logs = TINY.log_probabilities(weights, lexicon.windows(TINY, Ragged.from_lengths(np.arange(10), [10])))
+    assert np.exp(logs) == pytest.approx((counts + 0.1) / (counts + 0.1).sum(), rel=1e-4)
+
+
+def test_gradient_within_classes_equals_finite_differences():
+    lexicon, weights = Lexicon.from_counts(np.arange(10) ** 3, TINY), random_weights()
+    batch = lexicon.windows(TINY, Ragged.from_lengths(np.arange(16) * 3 % 10, [10, 1, 5]))
+    for direction in np.random.default_rng(1).normal(size=(20, len(weights))):
+        up, down = (-TINY.log_probabilities(weights + step * direction, batch).mean() for step in (1e-3, -1e-3))
+        assert TINY.gradient(weights, batch) @ direction == pytest.approx((up - down) / 2e-3, rel=0.02, abs=0.02)
+
+
+def test_subwords_of_one_class_are_told_apart_by_their_context(spark):
+    model = fit_language_model(documents(spark, []), Subwords())
+    lexicon, network = model.lexicon, model.network
+    a, b, c, d = np.flatnonzero(lexicon.classes == network.classes - 1)[-4:]
+
+    def laid_out(ids: list):
+        return lexicon.windows(network, Ragged.from_lengths(np.array(ids), [len(ids)]))
+
+    weights = network.train(model.weights, laid_out([a, b, c, d] * 10_000), learning_rate=0.02, seed=0)
+    seen, swapped = (network.log_probabilities(weights, laid_out(ids)).sum() for ids in ([a, b, c, d], [a, d, c, b]))
+    assert seen > swapped + 5
+    assert len(set(lexicon.symbols)) == len(model.subwords) + 1
+
+
 def test_words_are_spelled_alike_alone_and_together():
     subwords, words = Subwords(), ["a", "don't", "日本語😀", " ", "x" * 5000, "<|endoftext|>", "\x00", "1,5"]
     together, alone = subwords.spell(pa.array(words)), [subwords.spell(pa.array([word])) for word in words]
