@@ -63,6 +63,23 @@ RANK_COUNTS_SQL = """
     WHERE row_num <= :n
 """
 
+# Ranking sorts all of a task's rows before it limits them, so counts that cannot be placed are dropped first. A hash
+# aggregate picks up to n items per window and count. The n-th best of those is the window's bar: whatever lies behind
+# it is beaten n times. The bars are one row per window, however many items and views there are.
+_LEADING_COUNTS_SQL = """
+    SELECT min(item_id) AS item_id, window_end, cnt
+    FROM {counts}
+    GROUP BY window_end, cnt, pmod(hash(item_id), greatest(:n, 1))
+"""
+
+_BARS_SQL = f"SELECT * FROM ({RANK_COUNTS_SQL.format(counts=f'({_LEADING_COUNTS_SQL})')}) WHERE row_num = :n"
+
+_CONTENDING_COUNTS_SQL = f"""
+    SELECT /*+ BROADCAST(bar) */ own.item_id, own.window_end, own.cnt
+    FROM {{counts}} AS own LEFT JOIN ({_BARS_SQL}) AS bar ON own.window_end = bar.window_end
+    WHERE (own.cnt < bar.cnt OR own.cnt = bar.cnt AND own.item_id > bar.item_id) IS NOT TRUE
+"""
+
 SUM_PANES_SQL = _EACH_WINDOW_SQL.format(spans=_SPANS_SQL)
 RANK_PANES_SQL = RANK_COUNTS_SQL.format(counts=f"({_EACH_WINDOW_SQL.format(spans=_CONTENDING_SPANS_SQL)})")
 
@@ -122,7 +139,8 @@ def rank_panes_in_sql(panes: DataFrame, windows: Windows = LAST_HOUR, n: int = T
 
 def rank_counts_in_sql(counts: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
     """The first ``n`` places of each window of ``(item_id, window_end, cnt)``, stated in SQL."""
-    return counts.sparkSession.sql(RANK_COUNTS_SQL, {"n": n}, counts=counts)
+    statement = RANK_COUNTS_SQL.format(counts=f"({_CONTENDING_COUNTS_SQL})")
+    return counts.sparkSession.sql(statement, {"n": n}, counts=counts)
 
 
 def hot_items_by_category(events: DataFrame, size: timedelta = HOUR, n: int = TOP_ITEMS) -> DataFrame:

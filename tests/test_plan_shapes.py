@@ -1,9 +1,12 @@
 """Properties of the physical plans that matter on large inputs."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from storepulse.operators.ranking import top_n
 from storepulse.plans import ads, items, logins, marketing, payments
 from storepulse.sources.log_formats import BEHAVIOR
 from storepulse.sources.tables import (
@@ -15,7 +18,7 @@ from storepulse.sources.tables import (
     PROMO_EVENTS,
     SHOP_EVENTS,
 )
-from tests.support import LARGE_INPUT_PLANS, physical_plan, rows_of, session_settings
+from tests.support import LARGE_INPUT_PLANS, frame, physical_plan, rows_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -74,3 +77,30 @@ def test_the_sql_leaderboard_counts_panes_and_limits_before_expanding(spark, sam
     plan = physical_plan(items.hot_items_in_sql(SHOP_EVENTS.read(spark, sample_dir)))
     assert "Expand" not in plan
     assert plan.index("explode(sequence") < plan.rindex("WindowGroupLimit") < plan.index("partial_count")
+
+
+@pytest.mark.parametrize("cnt", ["id % 1000", "1L"], ids=["spread", "all_tied"])
+def test_ranking_counts_needs_no_more_sort_memory_for_more_items(spark, cnt):
+    def sort_bytes(node) -> int:
+        own = node.metrics().apply("peakMemory").value() if node.nodeName() == "Sort" else 0
+        return own + sum(sort_bytes(node.children().apply(place)) for place in range(node.children().size()))
+
+    def memory_for(rows: int) -> int:
+        columns = "id AS item_id", "timestamp_seconds(id % 3) AS window_end", f"{cnt} AS cnt"
+        boards = items.rank_counts_in_sql(spark.range(rows, numPartitions=1).selectExpr(*columns))
+        assert len(boards.collect()) == 15
+        return sort_bytes(boards._jdf.queryExecution().executedPlan())
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert memory_for(2_000_000) < 1.2 * memory_for(2_000)
+
+
+@pytest.mark.parametrize("n", [1, 5, 40])
+def test_ranking_counts_drops_no_row_that_has_a_place(spark, n):
+    draw = random.Random(n)
+    ends = [None] * 30 + [0] * 3 + [300] * 5 + [600] * 12 + [900] * 400
+    rows = [(draw.choice([None, *range(-20, 20)]), end, draw.choice([None, 1, 1, 2, 3])) for end in ends]
+    rows += [(item, 1200, 7) for item in range(100)] + [(4, 1500, 2)] * 8 + [(item, 1800, None) for item in range(50)]
+    counts = frame(spark, "item_id bigint, window_end timestamp, cnt bigint", rows)
+    expected = top_n(counts, ["window_end"], [F.desc("cnt"), "item_id"], n)
+    assert rows_of(items.rank_counts_in_sql(counts, n)) == rows_of(expected, "item_id", "cnt", "window_end", "row_num")
