@@ -9,6 +9,7 @@ that class's binary tree to the token. All these choices are made from the hidde
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -19,12 +20,15 @@ from storepulse.llm.arrays import Ragged, expand_ranges, offsets_of
 # Input symbols with a fixed meaning. Those of tokens follow.
 PADDING, START, FIRST_TOKEN = 0, 1, 2
 
-# Windows per batch. More would no longer fit the cache of a processor.
-_SCORING_BATCH = 64
+# Windows per batch. In scoring their number affects the speed alone.
+_SCORING_BATCH = 256
 _TRAINING_BATCH = 64
 _MAX_LOGIT = 40.0
 _ADAM_DECAYS = (0.9, 0.99)
 
+# BLAS multiplies this many rows by a layer's weights where they lie. More would be copied first.
+_ROWS_PER_PRODUCT = 256
+
 
 class Windows(NamedTuple):
     """Input symbols per window, and for its second half the classes and symbols to predict and which of them are real.
@@ -97,11 +101,10 @@ class AttentionNetwork:
         parts, result = self._parts(weights), np.empty(windows.targets.shape, np.float32)
         for start in range(0, len(result), _SCORING_BATCH):
             rows = slice(start, start + _SCORING_BATCH)
-            state = self._forward(parts, windows.symbols[rows])
-            forks = _descend(parts, state.hidden, windows.take(rows))
-            chosen = state.odds[np.arange(len(state.odds)), windows.targets[rows].ravel()]
-            within_class = np.bincount(forks.owners, -np.log1p(forks.odds_against), len(chosen))
-            result[rows] = (np.log(chosen / _row_sums(state.odds)) + within_class).reshape(-1, self.stride)
+            batch = windows.take(rows)
+            hidden = self._forward(parts, batch.symbols).hidden
+            logs = _class_logs(parts, hidden, batch) + _fork_logs(parts, hidden, batch)
+            result[rows] = logs.reshape(-1, self.stride)
         return result[windows.scored]
 
     def train(self, weights: np.ndarray, windows: Windows, learning_rate: float, seed: int) -> np.ndarray:
@@ -110,14 +113,15 @@ class AttentionNetwork:
         A step moves only the embeddings and forks that its batch uses, so its cost does not grow with the vocabulary.
         """
         weights = weights.copy()
-        parts, means, squares = map(self._parts, (weights, np.zeros_like(weights), np.zeros_like(weights)))
-        order, (fast, slow) = np.random.default_rng(seed).permutation(len(windows.symbols)), _ADAM_DECAYS
-        for step, start in enumerate(range(0, len(order), _TRAINING_BATCH), 1):
-            for name, rows, slope in self._slopes(parts, windows.take(order[start : start + _TRAINING_BATCH])):
-                part, mean_of, square_of = (getattr(each, name) for each in (parts, means, squares))
-                mean_of[rows] = mean = fast * mean_of[rows] + (1 - fast) * slope
-                square_of[rows] = square = slow * square_of[rows] + (1 - slow) * slope * slope
-                part[rows] -= learning_rate / (1 - fast**step) * mean / (np.sqrt(square / (1 - slow**step)) + 1e-6)
+        parts, means, squares = map(self._parts, (weights, *np.zeros((2, len(weights)), weights.dtype)))
+        states = {name: [_whole_rows(getattr(each, name)) for each in (parts, means, squares)] for name in vars(parts)}
+        shuffled = windows.take(np.random.default_rng(seed).permutation(len(windows.symbols)))
+        for step, start in enumerate(range(0, len(shuffled.symbols), _TRAINING_BATCH), 1):
+            for name, rows, slope in self._slopes(parts, shuffled.take(slice(start, start + _TRAINING_BATCH))):
+                moved = [table[rows] for table in states[name]]
+                _adam_step(*[values.view(weights.dtype) for values in moved], slope.ravel(), learning_rate, step)
+                for table, values in zip(states[name], moved):
+                    table[rows] = values
         return weights
 
     def gradient(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
@@ -129,67 +133,63 @@ class AttentionNetwork:
 
     def _slopes(self, parts: SimpleNamespace, windows: Windows) -> list[tuple[str, np.ndarray | slice, np.ndarray]]:
         """For each part of the weights: its name, the rows that the windows use, and the gradient in those rows."""
-        state, scored = self._forward(parts, windows.symbols), windows.scored.ravel()
-        forks, slopes, used = _descend(parts, state.hidden, windows), SimpleNamespace(), {}
+        state, slopes, used = self._forward(parts, windows.symbols), SimpleNamespace(), {}
         by_window = (-1, self.stride, self.width)
 
-        d_logits = state.odds / _row_sums(state.odds)[:, None]
-        d_logits[np.arange(len(scored)), windows.targets.ravel()] -= 1
-        d_logits *= (scored / scored.sum()).astype(d_logits.dtype)[:, None]
-        slopes.output, slopes.output_bias = state.hidden.T @ d_logits, d_logits.sum(axis=0)
-
-        d_forks = forks.signs * forks.odds_against / (1 + forks.odds_against) / int(scored.sum())
-        used["forks"], places = _distinct(forks.numbers, self.symbols)
-        used["fork_bias"], slopes.fork_bias = used["forks"], np.bincount(places, d_forks).astype(d_forks.dtype)
-        slopes.forks = _sum_rows_at(places, d_forks[:, None] * forks.hidden, len(used["forks"]))
-
-        d_hidden = d_logits @ parts.output.T + _sum_rows_at(forks.owners, d_forks[:, None] * forks.vectors, len(scored))
+        d_output, d_output_bias, d_hidden = _class_slopes(parts, state.hidden, windows)
+        used["forks"], slopes.forks, slopes.fork_bias, d_within_class = _fork_slopes(parts, state.hidden, windows)
+        used["fork_bias"] = used["forks"]
+        d_hidden += d_within_class
         d_hidden *= state.hidden > 0
-        slopes.from_token, slopes.from_context = state.tokens.T @ d_hidden, state.context.T @ d_hidden
-        slopes.hidden_bias = d_hidden.sum(axis=0)
-
-        d_context = (d_hidden @ parts.from_context.T).reshape(by_window)
-        d_attention = d_context @ state.embedded.mT
-        d_scores = state.attention * (d_attention - _row_sums(d_attention * state.attention)[..., None])
-        slopes.distance_bias = np.bincount(self._distances().clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        d_feed_forward = state.tokens.T @ d_hidden, state.context.T @ d_hidden, _column_sums(d_hidden)
+        slopes.layers = np.concatenate([*d_feed_forward, d_output, d_output_bias], axis=None)
+
+        d_context = _times(d_hidden, parts.from_context.T).reshape(by_window)
+        d_scores = d_context @ state.keys
+        d_scores -= _row_sums(d_scores * state.attention)[..., None]
+        d_scores *= state.attention
+        slopes.distance_bias = np.bincount(np.maximum(self._distances, 0).ravel(), d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ state.embedded).reshape(-1, self.width)
         slopes.query = state.tokens.T @ d_queries
 
-        d_embedded = state.attention.mT @ d_context + d_scores.mT @ state.queries
-        d_embedded[:, self.stride :] += (d_hidden @ parts.from_token.T + d_queries @ parts.query.T).reshape(by_window)
-        used["embedding"], places = _distinct(windows.symbols.ravel(), self.symbols)
+        d_tokens = _times(d_hidden, parts.from_token.T)
+        d_tokens += _times(d_queries, parts.query.T)
+        d_embedded = np.matmul(state.attention.mT, d_context, out=state.embedded)
+        d_embedded += d_scores.mT @ state.queries
+        d_embedded[:, self.stride :] += d_tokens.reshape(by_window)
+        used["embedding"], places = _distinct(windows.symbols.ravel())
         slopes.embedding = _sum_rows_at(places, d_embedded.reshape(-1, self.width), len(used["embedding"]))
         return [(name, used.get(name, slice(None)), slope) for name, slope in vars(slopes).items()]
 
     def _forward(self, parts: SimpleNamespace, symbols: np.ndarray) -> SimpleNamespace:
         embedded = parts.embedding.take(symbols, axis=0)
-        tokens = embedded[:, self.stride :].reshape(-1, self.width)
-        queries = (tokens @ parts.query).reshape(-1, self.stride, self.width)
+        tokens, keys = embedded[:, self.stride :].reshape(-1, self.width), embedded.mT.copy()
+        queries = _times(tokens, parts.query).reshape(-1, self.stride, self.width)
 
         # The masks are factors of zero on the unnormalised attention: one for the future and one for padding.
-        distances = self._distances()
-        attention = _bounded_exp(queries @ embedded.mT)
-        attention *= np.exp(parts.distance_bias[distances]) * (distances >= 0)
+        attention = _bounded_exp(queries @ keys)
+        attention *= np.exp(parts.distance_bias).take(self._distances) * (self._distances >= 0)
         attention[symbols[:, 0] == PADDING, :, : self.stride] = 0
         attention /= _row_sums(attention)[..., None]
         context = (attention @ embedded).reshape(-1, self.width)
 
-        hidden = tokens @ parts.from_token
-        hidden += context @ parts.from_context
+        hidden = _times(tokens, parts.from_token)
+        hidden += _times(context, parts.from_context)
         hidden += parts.hidden_bias
-        np.clip(hidden, 0.0, np.inf, out=hidden)
-        logits = hidden @ parts.output
-        logits += parts.output_bias
+        # NumPy compares with an array of zeros several times faster than with a single one.
+        chunks = _in_chunks(hidden)
+        np.maximum(chunks, np.zeros(chunks.shape[1:], chunks.dtype), out=chunks)
         return SimpleNamespace(
             embedded=embedded,
             tokens=tokens,
+            keys=keys,
             queries=queries,
             attention=attention,
             context=context,
             hidden=hidden,
-            odds=_bounded_exp(logits),
         )
 
+    @cached_property
     def _distances(self) -> np.ndarray:
         """How far each predicted place lies after each place of its window."""
         return np.arange(self.stride, 2 * self.stride)[:, None] - np.arange(2 * self.stride)
@@ -211,39 +211,120 @@ class AttentionNetwork:
     def _parts(self, weights: np.ndarray) -> SimpleNamespace:
         shapes = self._shapes()
         views = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-        return SimpleNamespace(**{name: view.reshape(shape) for (name, shape), view in zip(shapes.items(), views)})
+        parts = {name: view.reshape(shape) for (name, shape), view in zip(shapes.items(), views)}
+        # The feed-forward and output weights lie side by side, so a training step can move them as one part.
+        ends = dict(zip(parts, np.cumsum([view.size for view in views])))
+        return SimpleNamespace(layers=weights[ends["distance_bias"] : ends["output_bias"]], **parts)
+
+
+def _class_odds(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of the classes for each token, and the flat position of its own class among them."""
+    logits = _times(hidden, parts.output)
+    logits += parts.output_bias
+    return _bounded_exp(logits), np.arange(0, logits.size, logits.shape[1]) + windows.targets.ravel()
+
+
+def _class_logs(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> np.ndarray:
+    odds, chosen = _class_odds(parts, hidden, windows)
+    return np.log(odds.take(chosen) / _row_sums(odds))
+
+
+def _class_slopes(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
+    """The gradient of the choice of class: in the output weights, in their bias and in the hidden states."""
+    (d_logits, chosen), scored = _class_odds(parts, hidden, windows), windows.scored.ravel()
+    d_logits /= _row_sums(d_logits)[:, None]
+    d_logits.ravel()[chosen] -= 1
+    d_logits *= 1 / int(np.count_nonzero(scored))
+    d_logits[~scored] = 0
+    return hidden.T @ d_logits, _column_sums(d_logits), _times(d_logits, parts.output.T)
 
 
 def _descend(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> SimpleNamespace:
     """Every fork on the paths to the predicted tokens, with the odds against the side that the path takes."""
-    branches = windows.paths.take(windows.leaves.ravel())
-    numbers, signs = branches.values >> 1, (1 - 2 * (branches.values & 1)).astype(hidden.dtype)
-    vectors, hidden = parts.forks.take(numbers, axis=0), hidden.take(branches.owners, axis=0)
-    odds_against = _bounded_exp(signs * (np.einsum("ij,ij->i", vectors, hidden) + parts.fork_bias[numbers]))
+    paths, leaves = windows.paths, windows.leaves.ravel().astype(np.intp)
+    lengths = paths.lengths.take(leaves)
+    owners, shifts = np.arange(len(leaves)).repeat(lengths), paths.offsets[1:].take(leaves) - lengths.cumsum()
+    branches = paths.values.take(shifts.take(owners) + np.arange(len(owners)))
+    numbers, signs = (branches >> 1).astype(np.intp), (1 - 2 * (branches & 1)).astype(hidden.dtype)
+    vectors, hidden = parts.forks.take(numbers, axis=0), hidden.take(owners, axis=0)
+    odds_against = _bounded_exp(signs * (np.einsum("ij,ij->i", vectors, hidden) + parts.fork_bias.take(numbers)))
     return SimpleNamespace(
-        numbers=numbers, owners=branches.owners, signs=signs, vectors=vectors, hidden=hidden, odds_against=odds_against
+        numbers=numbers, owners=owners, signs=signs, vectors=vectors, hidden=hidden, odds_against=odds_against
     )
 
 
-def _distinct(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers, all below ``limit``, and the place of each number among them. Faster than sorting."""
+def _fork_logs(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> np.ndarray:
+    forks = _descend(parts, hidden, windows)
+    return np.bincount(forks.owners, -np.log1p(forks.odds_against), len(hidden))
+
+
+def _fork_slopes(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
+    """The forks passed, and the gradient of the choices there: in their vectors, their bias and the hidden states."""
+    forks = _descend(parts, hidden, windows)
+    d_forks = forks.signs * forks.odds_against / (1 + forks.odds_against) / int(np.count_nonzero(windows.scored))
+    used, places = _distinct(forks.numbers)
+    forks.hidden *= d_forks[:, None]
+    d_vectors, d_bias = _sum_rows_at(places, forks.hidden, len(used)), np.bincount(places, d_forks)
+    forks.vectors *= d_forks[:, None]
+    return used, d_vectors, d_bias.astype(d_forks.dtype), _sum_rows_at(forks.owners, forks.vectors, len(hidden))
+
+
+def _adam_step(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray, learning_rate: float, step: int
+) -> None:
+    """Move the weights and the running means of their slopes and squared slopes in place."""
+    fast, slow = _ADAM_DECAYS
+    new_mean, new_square = fast * mean + (1 - fast) * slope, slow * square + (1 - slow) * slope * slope
+    mean[:], square[:] = new_mean, new_square
+    weights -= learning_rate / (1 - fast**step) * new_mean / (np.sqrt(new_square / (1 - slow**step)) + 1e-6)
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, none negative, and the place of each number among them. Faster than sorting."""
+    numbers, limit = numbers.astype(np.intp, copy=False), numbers.max(initial=0) + 1
     seen, places = np.zeros(limit, bool), np.empty(limit, np.intp)
     seen[numbers] = True
-    distinct = np.flatnonzero(seen)
+    (distinct,) = seen.nonzero()
     places[distinct] = np.arange(len(distinct))
-    return distinct, places[numbers]
+    return distinct, places.take(numbers)
 
 
 def _sum_rows_at(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """``count`` rows, each the sum of the given rows that have its place."""
-    width = rows.shape[1]
-    sums = np.zeros(count * width, rows.dtype)
-    np.add.at(sums, (places[:, None] * width + np.arange(width)).ravel(), rows.ravel())
-    return sums.reshape(count, width)
+    sums = np.zeros((count, rows.shape[1]), rows.dtype)
+    # The time goes into each index, so two columns are added at once, as the parts of a complex number.
+    cells = sums if rows.shape[1] % 2 else sums.view(np.promote_types(rows.dtype, np.complex64))
+    positions = np.arange(cells.size).reshape(cells.shape).take(places, axis=0)
+    np.add.at(cells.ravel(), positions.ravel(), rows.view(cells.dtype).ravel())
+    return sums
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one item per row, so that indexing copies a row at once."""
+    return table.reshape(-1).view((np.void, table[0].nbytes))
+
+
+def _in_chunks(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, _ROWS_PER_PRODUCT if len(rows) % _ROWS_PER_PRODUCT == 0 else len(rows), rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, in chunks where the rows divide into such."""
+    if len(rows) % _ROWS_PER_PRODUCT:
+        return rows @ matrix
+    return (_in_chunks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    # Looking for a logit out of bounds is cheaper than clipping, and there is hardly ever one.
+    if logits.min(initial=0) < -_MAX_LOGIT or logits.max(initial=0) > _MAX_LOGIT:
+        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _column_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the first axis. For short rows this is faster than ``sum``."""
+    return np.einsum("ij->j", values)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

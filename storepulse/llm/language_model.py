@@ -33,6 +33,9 @@ _SCORED = (
 # Workers report their weights in blocks of this many, and leave out the blocks that they have not changed.
 _BLOCK = 16
 
+# So many frequent words are spelled once for all workers, who spell only the others themselves.
+_WORDS_SPELLED_AHEAD = 100_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -80,6 +83,20 @@ class Lexicon:
         return network.windows(ids.with_values(self.symbols[ids.values]), self.classes[ids.values], self.paths)
 
 
+class Speller:
+    """Turns tokens into subword ids. Those of the ``known`` tokens are worked out once, and then looked up."""
+
+    def __init__(self, subwords: Subwords, known: pa.Array):
+        self._subwords, self._known, self._spellings = subwords, known, _spellings(subwords, known)
+
+    def spell(self, tokens: pa.Array) -> tuple[Ragged, pa.Array]:
+        """The ids of each token, and its place among the known ones or else null."""
+        found = pc.index_in(tokens, self._known)
+        others = _spellings(self._subwords, tokens.filter(found.is_null()))
+        spellings = pc.replace_with_mask(self._spellings.take(found), found.is_null(), others)
+        return Ragged.from_binary(spellings, np.int32), found
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """All that :func:`fit_language_model` has learned."""
@@ -89,6 +106,7 @@ class LanguageModel:
     lexicon: Lexicon
     network: AttentionNetwork
     weights: np.ndarray
+    speller: Speller
 
 
 def fit_language_model(
@@ -103,13 +121,14 @@ def fit_language_model(
     words = count_words(texts)
     lexicon = Lexicon.from_counts(_subword_counts(words, subwords), network)
     workers = max(1, math.ceil(words.total / training.rounds / training.worker_words))
+    speller = Speller(subwords, words.most_frequent(_WORDS_SPELLED_AHEAD)["word"].combine_chunks())
 
     weights = network.initial_weights(lexicon.class_shares, lexicon.fork_odds)
     for number in range(training.rounds):
-        model = LanguageModel(words, subwords, lexicon, network, weights)
+        model = LanguageModel(words, subwords, lexicon, network, weights, speller)
         rate = training.learning_rate * (1 - number / training.rounds)
         weights = _train_round(model, _lessons(texts, number, training.rounds, workers), rate)
-    return LanguageModel(words, subwords, lexicon, network, weights)
+    return LanguageModel(words, subwords, lexicon, network, weights, speller)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_000) -> DataFrame:
@@ -119,16 +138,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
     ``n_known`` counts the tokens that occur in training. The counts of the ``common_words`` most frequent words are
     sent to every task, and those of all other words are joined in, so the result is exact for any vocabulary.
     """
-    subwords, lexicon, network, weights = model.subwords, model.lexicon, model.network, model.weights
+    lexicon, network, weights = model.lexicon, model.network, model.weights
     common, common_counts = (column.combine_chunks() for column in model.words.most_frequent(common_words).columns)
-    common_spellings = _spellings(subwords, common)
+    speller = Speller(model.subwords, common)
 
     def score(batch: pa.RecordBatch) -> Columns:
         distinct, parts = word_tokens(batch)
-        found = pc.index_in(distinct, common)
-        rare_spellings = _spellings(subwords, distinct.filter(found.is_null()))
-        spellings = pc.replace_with_mask(common_spellings.take(found), found.is_null(), rare_spellings)
-        spellings, counts = Ragged.from_binary(spellings, np.int32), common_counts.take(found).fill_null(0).to_numpy()
+        spellings, found = speller.spell(distinct)
+        counts = common_counts.take(found).fill_null(0).to_numpy()
         is_rare, log_counts = counts == 0, np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
 
         def score_part(tokens: Ragged) -> Columns:
@@ -224,11 +241,11 @@ def _lessons(texts: DataFrame, turn: int, rounds: int, workers: int) -> DataFram
 
 def _train_round(model: LanguageModel, lessons: DataFrame, learning_rate: float) -> np.ndarray:
     """The workers' weights, averaged by their numbers of tokens."""
-    subwords, lexicon, network, weights = model.subwords, model.lexicon, model.network, model.weights
+    speller, lexicon, network, weights = model.speller, model.lexicon, model.network, model.weights
 
     def improve(lesson: pa.Table) -> Columns:
         distinct, parts = word_tokens(lesson.sort_by("text"))
-        ids = _spell_out(Ragged.concatenate(parts), Ragged.from_binary(_spellings(subwords, distinct), np.int32))
+        ids = _spell_out(Ragged.concatenate(parts), speller.spell(distinct)[0])
         improved = network.train(weights, lexicon.windows(network, ids), learning_rate, lesson["worker"][0].as_py())
         changes = np.pad(improved - weights, (0, -len(weights) % _BLOCK)).reshape(-1, _BLOCK) * len(ids.values)
         # Every worker reports block 0, which therefore counts the tokens of all.

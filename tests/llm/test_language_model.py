@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -86,6 +87,48 @@ def test_gradient_within_classes_equals_finite_differences():
         assert TINY.gradient(weights, batch) @ direction == pytest.approx((up - down) / 2e-3, rel=0.02, abs=0.02)
 
 
+def test_training_takes_the_steps_of_adam():
+    network = replace(TINY, width=4, hidden=6)
+    lexicon, weights = Lexicon.from_counts(np.arange(10) ** 3, network), random_weights(network)
+    lesson = lexicon.windows(network, Ragged.from_lengths(np.random.default_rng(2).integers(0, 10, 665), [7] * 95))
+    order, expected, mean, square = np.random.default_rng(3).permutation(len(lesson.symbols)), weights.copy(), 0, 0
+    for step, rows in enumerate(np.split(order, [64, 128]), 1):
+        batch = [lesson.take([row]) for row in rows]
+        sizes = [window.scored.sum() for window in batch]
+        slope = np.average([network.gradient(expected, window) for window in batch], axis=0, weights=sizes)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        expected -= 0.02 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    assert network.train(weights, lesson, learning_rate=0.02, seed=3) == pytest.approx(expected)
+
+
+def test_a_training_step_holds_few_arrays_at_once():
+    network = AttentionNetwork(symbols=FIRST_TOKEN + 256)
+    lexicon = Lexicon.from_counts(np.ones(256), network)
+    weights = network.initial_weights(lexicon.class_shares, lexicon.fork_odds)
+    batch = lexicon.windows(network, Ragged.from_lengths(np.arange(1024) % 256, [1024]))
+    tracemalloc.start()
+    try:
+        network.gradient(weights, batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2_400_000
+
+
+def test_workers_do_not_spell_frequent_words_again(spark, monkeypatch):
+    model = fit_language_model(documents(spark, ["the cat sat", "the dog ran"]), Subwords())
+    tokens, spelled, spell = pa.array(["cat", "unheard", "", "the", "日本語"]), [], Subwords.spell
+    expected = language_model._spellings(model.subwords, tokens)
+
+    def note_words(subwords, words):
+        spelled.extend(words.to_pylist())
+        return spell(subwords, words)
+
+    monkeypatch.setattr(Subwords, "spell", note_words)
+    spellings, _ = model.speller.spell(tokens)
+    assert spellings.to_binary() == expected and spelled == ["unheard", "日本語"]
+
+
 def test_subwords_of_one_class_are_told_apart_by_their_context(spark):
     model = fit_language_model(documents(spark, []), Subwords())
     lexicon, network = model.lexicon, model.network
