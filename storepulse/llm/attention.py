@@ -8,14 +8,16 @@ that class's binary tree to the token. All these choices are made from the hidde
 """
 
 import math
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache, partial
+from itertools import accumulate
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 
-from storepulse.llm.arrays import Ragged, expand_ranges, offsets_of
+from storepulse.llm.arrays import Ragged, offsets_of
 
 # Input symbols with a fixed meaning. Those of tokens follow.
 PADDING, START, FIRST_TOKEN = 0, 1, 2
@@ -29,6 +31,10 @@ _ADAM_DECAYS = (0.9, 0.99)
 # BLAS multiplies this many rows by a layer's weights where they lie. More would be copied first.
 _ROWS_PER_PRODUCT = 256
 
+# Rows are looked up so many at a time, so that they are still in the cache when they are used.
+_ROWS_PER_LOOKUP = 1024
+_CACHE_LINE_BYTES = 64
+
 
 class Windows(NamedTuple):
     """Input symbols per window, and for its second half the classes and symbols to predict and which of them are real.
@@ -47,6 +53,20 @@ class Windows(NamedTuple):
         return Windows(self.symbols[rows], self.targets[rows], self.leaves[rows], self.scored[rows], self.paths)
 
 
+class _Tables(NamedTuple):
+    """Weights in the rows that a training step moves whole: one per symbol for embeddings and forks, else just one.
+
+    With several copies of a network, each row is there once per copy, one after another.
+    """
+
+    embedding: np.ndarray
+    query: np.ndarray
+    distance_bias: np.ndarray
+    layers: np.ndarray
+    forks: np.ndarray
+    fork_bias: np.ndarray
+
+
 @dataclass(frozen=True)
 class AttentionNetwork:
     """Embeddings, one masked attention head with a bias per distance, a feed-forward layer and a softmax.
@@ -69,42 +89,41 @@ class AttentionNetwork:
         if paths is None:
             paths = Ragged.from_lengths(np.empty(0, np.intp), np.zeros(self.symbols, np.intp))
         first_blocks = offsets_of(-(-symbols.lengths // self.stride))
-        slots = expand_ranges(first_blocks[:-1] * self.stride, symbols.lengths)
+        scored = np.ones((first_blocks[-1], self.stride), bool)
+        scored[first_blocks[1:] - 1] = np.arange(self.stride) <= (symbols.lengths[:, None] - 1) % self.stride
         previous = np.roll(symbols.values, 1)
         previous[symbols.offsets[:-1]] = START
 
         def in_blocks(values: np.ndarray) -> np.ndarray:
-            padded = np.zeros(first_blocks[-1] * self.stride, values.dtype)
-            padded[slots] = values
-            return padded.reshape(-1, self.stride)
+            padded = np.zeros(scored.shape, values.dtype)
+            padded[scored] = values
+            return padded
 
         blocks = in_blocks(previous)
         context = np.roll(blocks, 1, axis=0)
         context[first_blocks[:-1]] = PADDING
-        scored = in_blocks(np.ones(len(slots), bool))
         return Windows(np.hstack([context, blocks]), in_blocks(classes), in_blocks(symbols.values), scored, paths)
 
     def initial_weights(self, class_shares: np.ndarray, fork_odds: np.ndarray | float = 1.0) -> np.ndarray:
         """Random weights that predict exactly the given shares and odds of side 1, whatever the context."""
-        weights = np.zeros(sum(map(math.prod, self._shapes().values())), np.float32)
-        parts, draw = self._parts(weights), np.random.default_rng(0)
-        parts.embedding[:] = draw.normal(0, 0.3, parts.embedding.shape)
-        for matrix in (parts.query, parts.from_token, parts.from_context):
+        weights = np.zeros(_size(self._table_shapes()), np.float32)
+        tables, draw = self._tables(weights), np.random.default_rng(0)
+        layers = self._layers(tables, range(1))
+        tables.embedding[:] = draw.normal(0, 0.3, tables.embedding.shape)
+        for matrix in (layers.query, layers.feed_forward[..., :-1, :]):
             matrix[:] = draw.normal(0, self.width**-0.5, matrix.shape)
-        parts.distance_bias[:] = -np.log1p(np.arange(2 * self.stride))
-        parts.output_bias[:] = np.log(class_shares)
-        parts.fork_bias[:] = np.log(fork_odds)
+        layers.distance_bias[:] = -np.log1p(np.arange(2 * self.stride))
+        layers.output_bias[:] = np.log(class_shares)
+        tables.fork_bias[:, 0] = np.log(fork_odds)
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each token, in their order."""
-        parts, result = self._parts(weights), np.empty(windows.targets.shape, np.float32)
+        workspace = lru_cache(1)(partial(self._workspace, self._tables(weights), range(1)))
+        result = np.empty(windows.targets.shape, np.float32)
         for start in range(0, len(result), _SCORING_BATCH):
             rows = slice(start, start + _SCORING_BATCH)
-            batch = windows.take(rows)
-            hidden = self._forward(parts, batch.symbols).hidden
-            logs = _class_logs(parts, hidden, batch) + _fork_logs(parts, hidden, batch)
-            result[rows] = logs.reshape(-1, self.stride)
+            result[rows] = workspace(len(result[rows])).logs(windows.take(rows)).reshape(-1, self.stride)
         return result[windows.scored]
 
     def train(self, weights: np.ndarray, windows: Windows, learning_rate: float, seed: int) -> np.ndarray:
@@ -112,171 +131,268 @@ class AttentionNetwork:
 
         A step moves only the embeddings and forks that its batch uses, so its cost does not grow with the vocabulary.
         """
-        weights = weights.copy()
-        parts, means, squares = map(self._parts, (weights, *np.zeros((2, len(weights)), weights.dtype)))
-        states = {name: [_whole_rows(getattr(each, name)) for each in (parts, means, squares)] for name in vars(parts)}
-        shuffled = windows.take(np.random.default_rng(seed).permutation(len(windows.symbols)))
-        for step, start in enumerate(range(0, len(shuffled.symbols), _TRAINING_BATCH), 1):
-            for name, rows, slope in self._slopes(parts, shuffled.take(slice(start, start + _TRAINING_BATCH))):
-                moved = [table[rows] for table in states[name]]
-                _adam_step(*[values.view(weights.dtype) for values in moved], slope.ravel(), learning_rate, step)
-                for table, values in zip(states[name], moved):
-                    table[rows] = values
-        return weights
+        return next(self.train_copies(weights, {seed: windows}, learning_rate))
+
+    def train_copies(
+        self, weights: np.ndarray, lessons: Mapping[int, Windows], learning_rate: float
+    ) -> Iterator[np.ndarray]:
+        """What :meth:`train` gives for each seed and its windows, which must all have the same ``paths``.
+
+        The copies learn nothing from each other. They only share the NumPy calls of each step, and so their fixed cost.
+        """
+        # The longest lesson comes first, so the copies that have batches left are always the first ones.
+        seeds = sorted(lessons, key=lambda seed: -len(lessons[seed].symbols))
+        tables = _Tables(*(_repeated(table, len(seeds)) for table in self._tables(weights)))
+        optimisers = [_Adam(table, learning_rate) for table in tables]
+        workspace = lru_cache(1)(partial(self._workspace, tables))
+        for step, copies, batch in _training_batches({seed: lessons[seed] for seed in seeds}):
+            work = workspace(copies, len(batch.symbols) // len(copies))
+            for optimiser, (rows, slope) in zip(optimisers, work.slopes(batch)):
+                optimiser.step(step, rows, slope, work.spare(*[slope.shape] * 3))
+        for copy in map(seeds.index, lessons):
+            yield np.concatenate([table[copy :: len(seeds)] for table in tables], axis=None)
 
     def gradient(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the scored tokens."""
+        slopes = self._workspace(self._tables(weights), range(1), len(windows.symbols)).slopes(windows)
         gradient = np.zeros_like(weights)
-        for name, rows, slope in self._slopes(self._parts(weights), windows):
-            getattr(self._parts(gradient), name)[rows] = slope
+        for table, (rows, slope) in zip(self._tables(gradient), slopes):
+            table[rows] = slope
         return gradient
 
-    def _slopes(self, parts: SimpleNamespace, windows: Windows) -> list[tuple[str, np.ndarray | slice, np.ndarray]]:
-        """For each part of the weights: its name, the rows that the windows use, and the gradient in those rows."""
-        state, slopes, used = self._forward(parts, windows.symbols), SimpleNamespace(), {}
-        by_window = (-1, self.stride, self.width)
-
-        d_output, d_output_bias, d_hidden = _class_slopes(parts, state.hidden, windows)
-        used["forks"], slopes.forks, slopes.fork_bias, d_within_class = _fork_slopes(parts, state.hidden, windows)
-        used["fork_bias"] = used["forks"]
-        d_hidden += d_within_class
-        d_hidden *= state.hidden > 0
-        d_feed_forward = state.tokens.T @ d_hidden, state.context.T @ d_hidden, _column_sums(d_hidden)
-        slopes.layers = np.concatenate([*d_feed_forward, d_output, d_output_bias], axis=None)
-
-        d_context = _times(d_hidden, parts.from_context.T).reshape(by_window)
-        d_scores = d_context @ state.keys
-        d_scores -= _row_sums(d_scores * state.attention)[..., None]
-        d_scores *= state.attention
-        slopes.distance_bias = np.bincount(np.maximum(self._distances, 0).ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ state.embedded).reshape(-1, self.width)
-        slopes.query = state.tokens.T @ d_queries
-
-        d_tokens = _times(d_hidden, parts.from_token.T)
-        d_tokens += _times(d_queries, parts.query.T)
-        d_embedded = np.matmul(state.attention.mT, d_context, out=state.embedded)
-        d_embedded += d_scores.mT @ state.queries
-        d_embedded[:, self.stride :] += d_tokens.reshape(by_window)
-        used["embedding"], places = _distinct(windows.symbols.ravel())
-        slopes.embedding = _sum_rows_at(places, d_embedded.reshape(-1, self.width), len(used["embedding"]))
-        return [(name, used.get(name, slice(None)), slope) for name, slope in vars(slopes).items()]
-
-    def _forward(self, parts: SimpleNamespace, symbols: np.ndarray) -> SimpleNamespace:
-        embedded = parts.embedding.take(symbols, axis=0)
-        tokens, keys = embedded[:, self.stride :].reshape(-1, self.width), embedded.mT.copy()
-        queries = _times(tokens, parts.query).reshape(-1, self.stride, self.width)
+    def _workspace(self, tables: _Tables, copies: range, size: int) -> "_Workspace":
+        return _Workspace(self, tables, self._layers(tables, copies), copies, size)
 
-        # The masks are factors of zero on the unnormalised attention: one for the future and one for padding.
-        attention = _bounded_exp(queries @ keys)
-        attention *= np.exp(parts.distance_bias).take(self._distances) * (self._distances >= 0)
-        attention[symbols[:, 0] == PADDING, :, : self.stride] = 0
-        attention /= _row_sums(attention)[..., None]
-        context = (attention @ embedded).reshape(-1, self.width)
-
-        hidden = _times(tokens, parts.from_token)
-        hidden += _times(context, parts.from_context)
-        hidden += parts.hidden_bias
-        # NumPy compares with an array of zeros several times faster than with a single one.
-        chunks = _in_chunks(hidden)
-        np.maximum(chunks, np.zeros(chunks.shape[1:], chunks.dtype), out=chunks)
+    def _layer_shapes(self) -> dict[str, tuple[int, ...]]:
+        return {
+            # Rows for the token, for its context, and last for the bias.
+            "feed_forward": (2 * self.width + 1, self.hidden),
+            "output": (self.hidden, self.classes),
+            "output_bias": (1, self.classes),
+        }
+
+    def _table_shapes(self) -> list[tuple[int, int]]:
+        shared = [(1, size) for size in (self.width**2, 2 * self.stride, _size(self._layer_shapes().values()))]
+        return [(self.symbols, self.width), *shared, (self.symbols, self.hidden), (self.symbols, 1)]
+
+    def _layers(self, tables: _Tables, copies: range) -> SimpleNamespace:
+        """Views of the weights that all symbols share, behind an axis for the copies and one to broadcast over."""
+        rows, shapes = np.s_[copies.start : copies.stop, None], self._layer_shapes()
         return SimpleNamespace(
-            embedded=embedded,
-            tokens=tokens,
-            keys=keys,
-            queries=queries,
-            attention=attention,
-            context=context,
-            hidden=hidden,
+            query=tables.query[rows].reshape(-1, 1, self.width, self.width),
+            distance_bias=tables.distance_bias[rows],
+            **dict(zip(shapes, _split(tables.layers[rows], shapes.values()))),
         )
 
-    @cached_property
-    def _distances(self) -> np.ndarray:
-        """How far each predicted place lies after each place of its window."""
-        return np.arange(self.stride, 2 * self.stride)[:, None] - np.arange(2 * self.stride)
+    def _tables(self, weights: np.ndarray) -> _Tables:
+        return _Tables(*_split(weights, self._table_shapes()))
+
+
+class _Workspace:
+    """Runs batches of ``size`` windows for each of some copies of the network, one after another in the same arrays."""
+
+    def __init__(self, network: AttentionNetwork, tables: _Tables, layers: SimpleNamespace, own: range, size: int):
+        stride, width, copies = network.stride, network.width, len(own)
+        array = partial(_aligned, dtype=tables.layers.dtype)
+        self._network, self._tables, self._layers, self._spare = network, tables, layers, array(0)
+
+        # An array with a row per predicted token is seen by window, or in chunks for products with the weights.
+        rows = _ROWS_PER_PRODUCT if size * stride % _ROWS_PER_PRODUCT == 0 else size * stride
+        self._by_window, self._chunks = (copies, size, stride, -1), (copies, size * stride // rows, rows)
+        self._copies, self._copy_of_token = np.array(own), np.repeat(own, size * stride)
+        self._first_classes = np.arange(copies * size * stride) * network.classes
+
+        self._embedded, self._keys = array(copies, size, 2 * stride, width), array(copies, size, width, 2 * stride)
+        self._queries, self._attention = array(*self._chunks, width), array(copies, size, stride, 2 * stride)
+        self._tokens, self._context = array(*self._chunks, width), array(*self._chunks, width)
+        self._hidden, self._d_hidden = array(*self._chunks, network.hidden), array(*self._chunks, network.hidden)
+        # NumPy compares with an array of zeros faster than with a single one.
+        self._zeros = array(rows, network.hidden)
+
+        distances = np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
+        self._distances, self._in_past = np.maximum(distances, 0), distances >= 0
+
+    def spare(self, *shapes: tuple[int, ...]) -> list[np.ndarray]:
+        """Arrays for passing results. Those of the next call overwrite them."""
+        ends = list(accumulate(map(math.prod, shapes), initial=0))
+        if ends[-1] > len(self._spare):
+            self._spare = _aligned(ends[-1] + ends[-1] // 16, dtype=self._spare.dtype)
+        return [self._spare[start:end].reshape(shape) for start, end, shape in zip(ends, ends[1:], shapes)]
+
+    def logs(self, windows: Windows) -> np.ndarray:
+        """The log probability at each predicted place, scored or not."""
+        self._forward(windows.symbols)
+        odds, chosen = self._class_odds(windows)
+        class_logs = np.log(odds.take(chosen) / _row_sums(odds).ravel())
+        forks = self._descend(windows)
+        return class_logs - np.bincount(forks.owners, np.log1p(forks.odds_against), len(class_logs))
+
+    def slopes(self, windows: Windows) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each table: the rows that the windows use, and the gradient in those rows."""
+        copies = len(self._copies)
+        counts = np.array([np.count_nonzero(scored) for scored in windows.scored.reshape(copies, -1)])
+
+        symbols, places = _distinct(self._forward(windows.symbols).ravel())
+        forks, d_forks, d_fork_bias, d_hidden = self._fork_slopes(windows, counts)
+        d_output, d_output_bias, d_by_class = self._class_slopes(windows, counts)
+        d_hidden += d_by_class
+        d_hidden *= self._hidden > 0
+        d_feed_forward = _products(self._tokens, d_hidden), _products(self._context, d_hidden), _column_sums(d_hidden)
+        d_query, d_distance_bias, d_embedded = self._attention_slopes(d_hidden)
+        d_embedding = np.zeros((len(symbols), self._network.width), d_embedded.dtype)
+        return [
+            (symbols, _add_rows_at(d_embedding, places, lambda part: _rows(d_embedded)[part])),
+            (self._copies, d_query),
+            (self._copies, d_distance_bias),
+            (self._copies, np.concatenate([*d_feed_forward, d_output, d_output_bias], axis=1)),
+            (forks, d_forks),
+            (forks, d_fork_bias),
+        ]
+
+    def _forward(self, symbols: np.ndarray) -> np.ndarray:
+        """Fill the arrays up to the hidden states. Return the rows of the embeddings that were read."""
+        layers, stride, by_window = self._layers, self._network.stride, self._by_window
+        embedded, keys, attention, hidden = self._embedded, self._keys, self._attention, self._hidden
+        symbols = symbols.reshape(embedded.shape[:-1])
+        rows = symbols * np.intp(len(self._tables.layers)) + self._copies[:, None, None]
+        _take_rows(self._tables.embedding, rows, embedded)
+        self._tokens.reshape(by_window)[:], keys[:] = embedded[..., stride:, :], embedded.mT
+        queries = np.matmul(self._tokens, layers.query, out=self._queries).reshape(by_window)
 
-    def _shapes(self) -> dict[str, tuple[int, ...]]:
-        return {
-            "embedding": (self.symbols, self.width),
-            "query": (self.width, self.width),
-            "distance_bias": (2 * self.stride,),
-            "from_token": (self.width, self.hidden),
-            "from_context": (self.width, self.hidden),
-            "hidden_bias": (self.hidden,),
-            "output": (self.hidden, self.classes),
-            "output_bias": (self.classes,),
-            "forks": (self.symbols, self.hidden),
-            "fork_bias": (self.symbols,),
-        }
+        # The masks are factors of zero on the unnormalised attention: one for the future and one for padding.
+        _bounded_exp(np.matmul(queries, keys, out=attention))
+        attention *= np.exp(layers.distance_bias).take(self._distances, axis=-1) * self._in_past
+        attention[symbols[..., 0] == PADDING, :, :stride] = 0
+        attention /= _row_sums(attention)
+        np.matmul(attention, embedded, out=self._context.reshape(by_window))
+
+        width, (by_context,) = self._network.width, self.spare(hidden.shape)
+        np.matmul(self._tokens, layers.feed_forward[..., :width, :], out=hidden)
+        hidden += np.matmul(self._context, layers.feed_forward[..., width:-1, :], out=by_context)
+        _add_bias(hidden, layers.feed_forward[..., -1:, :])
+        np.maximum(hidden, self._zeros, out=hidden)
+        return rows
+
+    def _class_odds(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of the classes for each token, and the flat position of its own class among them."""
+        (logits,) = self.spare((*self._chunks, self._network.classes))
+        _add_bias(np.matmul(self._hidden, self._layers.output, out=logits), self._layers.output_bias)
+        return _bounded_exp(logits), self._first_classes + windows.targets.ravel()
+
+    def _class_slopes(self, windows: Windows, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradient of the choice of class: in the output weights, in their bias and in the hidden states."""
+        d_logits, chosen = self._class_odds(windows)
+        d_logits /= _row_sums(d_logits)
+        d_logits.ravel()[chosen] -= 1
+        for own, count in zip(d_logits, counts.tolist()):
+            own *= 1 / count
+        _rows(d_logits)[~windows.scored.ravel()] = 0
+        d_hidden = _times_transposed(d_logits, self._layers.output)
+        return _products(self._hidden, d_logits), _column_sums(d_logits), d_hidden
+
+    def _descend(self, windows: Windows) -> SimpleNamespace:
+        """Every fork on the paths to the predicted tokens, with the odds against the side that the path takes."""
+        tables, paths, leaves = self._tables, windows.paths, windows.leaves.ravel().astype(np.intp)
+        lengths = paths.lengths.take(leaves)
+        owners, ends = np.arange(len(leaves)).repeat(lengths), lengths.cumsum()
+        branches = paths.values.take((paths.offsets[1:].take(leaves) - ends).take(owners) + np.arange(len(owners)))
+        rows, signs = (branches >> 1).astype(np.intp), (1 - 2 * (branches & 1)).astype(tables.forks.dtype)
+        if len(tables.layers) > 1:
+            rows = rows * len(tables.layers) + self._copy_of_token.take(owners)
+        logits, hidden = tables.fork_bias.take(rows), _rows(self._hidden)
+        for part in _lookups(len(rows)):
+            vectors = tables.forks.take(rows[part], axis=0)
+            logits[part] += np.einsum("ij,ij->i", vectors, hidden.take(owners[part], axis=0))
+        return SimpleNamespace(
+            rows=rows, owners=owners, lengths=lengths, ends=ends, signs=signs, odds_against=_bounded_exp(signs * logits)
+        )
 
-    def _parts(self, weights: np.ndarray) -> SimpleNamespace:
-        shapes = self._shapes()
-        views = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-        parts = {name: view.reshape(shape) for (name, shape), view in zip(shapes.items(), views)}
-        # The feed-forward and output weights lie side by side, so a training step can move them as one part.
-        ends = dict(zip(parts, np.cumsum([view.size for view in views])))
-        return SimpleNamespace(layers=weights[ends["distance_bias"] : ends["output_bias"]], **parts)
-
-
-def _class_odds(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """The odds of the classes for each token, and the flat position of its own class among them."""
-    logits = _times(hidden, parts.output)
-    logits += parts.output_bias
-    return _bounded_exp(logits), np.arange(0, logits.size, logits.shape[1]) + windows.targets.ravel()
-
-
-def _class_logs(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> np.ndarray:
-    odds, chosen = _class_odds(parts, hidden, windows)
-    return np.log(odds.take(chosen) / _row_sums(odds))
-
-
-def _class_slopes(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """The gradient of the choice of class: in the output weights, in their bias and in the hidden states."""
-    (d_logits, chosen), scored = _class_odds(parts, hidden, windows), windows.scored.ravel()
-    d_logits /= _row_sums(d_logits)[:, None]
-    d_logits.ravel()[chosen] -= 1
-    d_logits *= 1 / int(np.count_nonzero(scored))
-    d_logits[~scored] = 0
-    return hidden.T @ d_logits, _column_sums(d_logits), _times(d_logits, parts.output.T)
-
-
-def _descend(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> SimpleNamespace:
-    """Every fork on the paths to the predicted tokens, with the odds against the side that the path takes."""
-    paths, leaves = windows.paths, windows.leaves.ravel().astype(np.intp)
-    lengths = paths.lengths.take(leaves)
-    owners, shifts = np.arange(len(leaves)).repeat(lengths), paths.offsets[1:].take(leaves) - lengths.cumsum()
-    branches = paths.values.take(shifts.take(owners) + np.arange(len(owners)))
-    numbers, signs = (branches >> 1).astype(np.intp), (1 - 2 * (branches & 1)).astype(hidden.dtype)
-    vectors, hidden = parts.forks.take(numbers, axis=0), hidden.take(owners, axis=0)
-    odds_against = _bounded_exp(signs * (np.einsum("ij,ij->i", vectors, hidden) + parts.fork_bias.take(numbers)))
-    return SimpleNamespace(
-        numbers=numbers, owners=owners, signs=signs, vectors=vectors, hidden=hidden, odds_against=odds_against
-    )
-
-
-def _fork_logs(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> np.ndarray:
-    forks = _descend(parts, hidden, windows)
-    return np.bincount(forks.owners, -np.log1p(forks.odds_against), len(hidden))
-
-
-def _fork_slopes(parts: SimpleNamespace, hidden: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """The forks passed, and the gradient of the choices there: in their vectors, their bias and the hidden states."""
-    forks = _descend(parts, hidden, windows)
-    d_forks = forks.signs * forks.odds_against / (1 + forks.odds_against) / int(np.count_nonzero(windows.scored))
-    used, places = _distinct(forks.numbers)
-    forks.hidden *= d_forks[:, None]
-    d_vectors, d_bias = _sum_rows_at(places, forks.hidden, len(used)), np.bincount(places, d_forks)
-    forks.vectors *= d_forks[:, None]
-    return used, d_vectors, d_bias.astype(d_forks.dtype), _sum_rows_at(forks.owners, forks.vectors, len(hidden))
-
-
-def _adam_step(
-    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray, learning_rate: float, step: int
-) -> None:
-    """Move the weights and the running means of their slopes and squared slopes in place."""
-    fast, slow = _ADAM_DECAYS
-    new_mean, new_square = fast * mean + (1 - fast) * slope, slow * square + (1 - slow) * slope * slope
-    mean[:], square[:] = new_mean, new_square
-    weights -= learning_rate / (1 - fast**step) * new_mean / (np.sqrt(new_square / (1 - slow**step)) + 1e-6)
+    def _fork_slopes(self, windows: Windows, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The forks passed, and the gradient of the choices there: in their vectors and bias, and the hidden states."""
+        forks = self._descend(windows)
+        d_forks = forks.signs * forks.odds_against / (1 + forks.odds_against)
+        d_forks /= counts.astype(d_forks.dtype).repeat(windows.scored.size // len(counts)).take(forks.owners)
+
+        def times_slope(table: np.ndarray, rows: np.ndarray, part: np.ndarray | slice) -> np.ndarray:
+            values = table.take(rows[part], axis=0)
+            return np.multiply(values, d_forks[part][:, None], out=values)
+
+        to_forks = partial(times_slope, _rows(self._hidden), forks.owners)
+        to_hidden = partial(times_slope, self._tables.forks, forks.rows)
+        used, places = _distinct(forks.rows)
+        d_vectors = _add_rows_at(np.zeros((len(used), self._network.hidden), d_forks.dtype), places, to_forks)
+        d_hidden = _sum_runs(to_hidden, forks.ends - forks.lengths, forks.lengths, self._d_hidden)
+        return used, d_vectors, np.bincount(places, d_forks).astype(d_forks.dtype)[:, None], d_hidden
+
+    def _attention_slopes(self, d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradient in the query weights, in the distance bias and in the embedded windows, which it replaces."""
+        layers, width, stride, by_window = self._layers, self._network.width, self._network.stride, self._by_window
+        attention, embedded, queries = self._attention, self._embedded, self._queries
+        d_scores, weighted, d_queries, d_tokens, d_context = self.spare(*[attention.shape] * 2, *[queries.shape] * 3)
+        _times_transposed(d_hidden, layers.feed_forward[..., :width, :], d_tokens)
+        _times_transposed(d_hidden, layers.feed_forward[..., width:-1, :], d_context)
+
+        np.matmul(d_context.reshape(by_window), self._keys, out=d_scores)
+        d_scores -= _row_sums(np.multiply(d_scores, attention, out=weighted))
+        d_scores *= attention
+        by_place = _column_sums(d_scores.reshape(*d_scores.shape[:2], -1))
+        d_distance_bias = np.array([np.bincount(self._distances.ravel(), sums) for sums in by_place])
+        np.matmul(d_scores, embedded, out=d_queries.reshape(by_window))
+
+        d_embedded = np.matmul(attention.mT, d_context.reshape(by_window), out=embedded)
+        d_embedded += np.matmul(d_scores.mT, queries.reshape(by_window), out=self._keys.reshape(embedded.shape))
+        d_tokens += _times_transposed(d_queries, layers.query, d_context)
+        d_embedded[..., stride:, :] += d_tokens.reshape(by_window)
+        return _products(self._tokens, d_queries), d_distance_bias, d_embedded
+
+
+class _Adam:
+    """Moves rows of a table in place, and keeps the running means of their slopes and squared slopes."""
+
+    def __init__(self, table: np.ndarray, learning_rate: float):
+        self._state = [_whole_rows(each) for each in (table, *_aligned(2, *table.shape, dtype=table.dtype))]
+        self._learning_rate = learning_rate
+
+    def step(self, number: int, rows: np.ndarray, slope: np.ndarray, spare: list[np.ndarray]) -> None:
+        """Overwrites ``slope``, and the three ``spare`` arrays of its shape."""
+        (weights, mean, square), (fast, slow), whole_row = spare, _ADAM_DECAYS, self._state[0].dtype
+        for table, values in zip(self._state, spare):
+            _take_rows(table, rows, values.view(whole_row).ravel())
+        new_square = (1 - slow) * slope
+        new_square *= slope
+        new_square += np.multiply(square, slow, out=square)
+        new_mean = np.multiply(slope, 1 - fast, out=slope)
+        new_mean += np.multiply(mean, fast, out=mean)
+        for table, values in zip(self._state[1:], (new_mean, new_square)):
+            table.put(rows, values.astype(weights.dtype, copy=False).view(whole_row))
+
+        new_square /= 1 - slow**number
+        spread = np.sqrt(new_square, out=new_square)
+        spread += 1e-6
+        new_mean *= self._learning_rate / (1 - fast**number)
+        weights -= np.divide(new_mean, spread, out=new_mean)
+        self._state[0].put(rows, weights.view(whole_row))
+
+
+def _training_batches(lessons: Mapping[int, Windows]) -> Iterator[tuple[int, range, Windows]]:
+    """The number of each step, the copies that take it, and their next shuffled windows. Longer lessons come first.
+
+    Full batches are taken together. Then each copy takes what is left of its lesson alone.
+    """
+    steps, rests = [len(windows.symbols) // _TRAINING_BATCH for windows in lessons.values()], []
+    *columns, paths = next(iter(lessons.values()))
+    stacks = [np.empty((steps[0], len(steps), _TRAINING_BATCH, column.shape[1]), column.dtype) for column in columns]
+    for copy, (seed, windows) in enumerate(lessons.items()):
+        order = np.random.default_rng(seed).permutation(len(windows.symbols))
+        full, rest = np.split(order, [steps[copy] * _TRAINING_BATCH])
+        for stack, column in zip(stacks, windows):
+            stack[: steps[copy], copy] = column.take(full.reshape(-1, _TRAINING_BATCH), axis=0)
+        if len(rest):
+            rests.append((steps[copy] + 1, range(copy, copy + 1), windows.take(rest)))
+    for step in range(steps[0]):
+        busy = sum(step < count for count in steps)
+        yield step + 1, range(busy), Windows(*(_rows(stack[step, :busy]) for stack in stacks), paths)
+    yield from rests
 
 
 def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -289,30 +405,92 @@ def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places.take(numbers)
 
 
-def _sum_rows_at(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """``count`` rows, each the sum of the given rows that have its place."""
-    sums = np.zeros((count, rows.shape[1]), rows.dtype)
+def _lookups(count: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_PER_LOOKUP) for start in range(0, count, _ROWS_PER_LOOKUP))
+
+
+def _add_rows_at(sums: np.ndarray, places: np.ndarray, rows: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """Add one row to ``sums`` for each of the places. ``rows`` gives those for a stretch of the places."""
     # The time goes into each index, so two columns are added at once, as the parts of a complex number.
-    cells = sums if rows.shape[1] % 2 else sums.view(np.promote_types(rows.dtype, np.complex64))
-    positions = np.arange(cells.size).reshape(cells.shape).take(places, axis=0)
-    np.add.at(cells.ravel(), positions.ravel(), rows.view(cells.dtype).ravel())
+    cells = sums if sums.shape[1] % 2 else sums.view(np.promote_types(sums.dtype, np.complex64))
+    positions = np.arange(cells.size).reshape(cells.shape)
+    for part in _lookups(len(places)):
+        np.add.at(cells.ravel(), positions.take(places[part], axis=0).ravel(), rows(part).view(cells.dtype).ravel())
     return sums
 
 
-def _whole_rows(table: np.ndarray) -> np.ndarray:
-    """A view with one item per row, so that indexing copies a row at once."""
-    return table.reshape(-1).view((np.void, table[0].nbytes))
+def _sum_runs(
+    rows: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, lengths: np.ndarray, out: np.ndarray
+) -> np.ndarray:
+    """The sum of each short run of consecutive rows. The first rows of all runs are added at once, then the second."""
+    # With the longest runs in front, those that reach a depth lie side by side. 16-bit numbers sort fastest.
+    keys = (-lengths).astype(np.int16)
+    order = keys.argsort(kind="stable")
+    sizes = keys.take(order).searchsorted(-np.arange(max(1, lengths[order[0]]), dtype=keys.dtype)).tolist()
+    starts = starts.take(order[: sizes[0]])
+    by_depth = rows(np.concatenate([starts[:size] + depth for depth, size in enumerate(sizes)]))
+    sums = by_depth[: sizes[0]]
+    for start, size in zip(accumulate(sizes), sizes[1:]):
+        sums[:size] += by_depth[start : start + size]
+    out.view(np.uint8).fill(0)
+    _whole_rows(out).put(order[: len(sums)], _whole_rows(sums))
+    return out
+
+
+def _add_bias(chunks: np.ndarray, bias: np.ndarray) -> None:
+    # Broadcasting a whole chunk is faster than broadcasting one short row.
+    chunks += bias.repeat(chunks.shape[-2], axis=-2)
+
+
+def _times_transposed(chunks: np.ndarray, matrices: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``chunks @ matrices.mT``. For chunks of the usual size it pays to lay the matrices out anew."""
+    return np.matmul(chunks, matrices.mT.copy() if chunks.shape[-2] == _ROWS_PER_PRODUCT else matrices.mT, out=out)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each copy, ``left.T @ right`` over all its rows, as one flat row."""
+    return (_rows_by_copy(left).mT @ _rows_by_copy(right)).reshape(len(left), -1)
+
+
+def _aligned(*shape: int, dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions are up to twice as fast."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
 
 
-def _in_chunks(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, _ROWS_PER_PRODUCT if len(rows) % _ROWS_PER_PRODUCT == 0 else len(rows), rows.shape[1])
+def _repeated(table: np.ndarray, copies: int) -> np.ndarray:
+    rows = _aligned(len(table), copies, table.shape[1], dtype=table.dtype)
+    rows[:] = table[:, None]
+    return _rows(rows)
+
+
+def _size(shapes: Collection[tuple[int, ...]]) -> int:
+    return sum(map(math.prod, shapes))
+
+
+def _split(values: np.ndarray, shapes: Collection[tuple[int, ...]]) -> list[np.ndarray]:
+    """Views of consecutive stretches of the last axis, in the given shapes."""
+    views = np.split(values, np.cumsum([math.prod(shape) for shape in shapes])[:-1], axis=-1)
+    return [view.reshape(*values.shape[:-1], *shape) for view, shape in zip(views, shapes)]
+
+
+def _rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
+def _rows_by_copy(values: np.ndarray) -> np.ndarray:
+    return values.reshape(len(values), -1, values.shape[-1])
+
+
+def _whole_rows(values: np.ndarray) -> np.ndarray:
+    """A view with one item per row, so that indexing copies a row at once."""
+    return values.reshape(-1).view((np.void, values.shape[-1] * values.itemsize))
 
 
-def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``rows @ matrix``, in chunks where the rows divide into such."""
-    if len(rows) % _ROWS_PER_PRODUCT:
-        return rows @ matrix
-    return (_in_chunks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+def _take_rows(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    # In its default mode, ``take`` fills a copy of ``out`` first.
+    return table.take(rows, axis=0, out=out, mode="clip")
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -323,11 +501,11 @@ def _bounded_exp(logits: np.ndarray) -> np.ndarray:
 
 
 def _column_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the first axis. For short rows this is faster than ``sum``."""
-    return np.einsum("ij->j", values)
+    """For each copy, the sum of its rows. A product with two rows of ones is fast and, unlike one, adds in order."""
+    rows = _rows_by_copy(values)
+    return (np.ones((2, rows.shape[1]), rows.dtype) @ rows)[:, 0]
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows a matrix product is several times faster than ``sum``."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(values.shape[:-1])
+    """Sums over the last axis, which is kept. For short rows a matrix product is several times faster than ``sum``."""
+    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)

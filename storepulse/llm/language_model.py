@@ -9,6 +9,7 @@ it on their own texts, and Spark averages the copies.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.arrays import Ragged, list_column
+from storepulse.llm.arrays import Ragged, list_column, run_offsets
 from storepulse.llm.attention import FIRST_TOKEN, AttentionNetwork, Windows
 from storepulse.llm.documents import id_and_text
 from storepulse.llm.subwords import Subwords
@@ -36,6 +37,11 @@ _BLOCK = 16
 # So many frequent words are spelled once for all workers, who spell only the others themselves.
 _WORDS_SPELLED_AHEAD = 100_000
 
+# The workers of a team spell their words together and share NumPy calls, which has no effect on what each learns.
+# They team up only as far as that leaves enough teams to spread over the tasks.
+_TEAM_SIZE = 3
+_LEAST_TEAMS = 32
+
 
 @dataclass(frozen=True)
 class Training:
@@ -80,7 +86,8 @@ class Lexicon:
 
     def windows(self, network: AttentionNetwork, ids: Ragged) -> Windows:
         """The network's input for sequences of subword ids."""
-        return network.windows(ids.with_values(self.symbols[ids.values]), self.classes[ids.values], self.paths)
+        symbols, classes = self.symbols.take(ids.values), self.classes.take(ids.values)
+        return network.windows(ids.with_values(symbols), classes, self.paths)
 
 
 class Speller:
@@ -233,29 +240,52 @@ def _subword_counts(words: WordCounts, subwords: Subwords) -> np.ndarray:
 
 
 def _lessons(texts: DataFrame, turn: int, rounds: int, workers: int) -> DataFrame:
-    """``(text, worker)`` for each row of one round. Equal rows are numbered, so that they spread over the workers."""
+    """``(text, worker, team)`` for each row of one round. Equal rows are numbered, so they spread over the workers."""
     own = texts.withColumn("lot", F.xxhash64("doc_id", "text")).where(F.pmod("lot", F.lit(rounds)) == turn)
     numbered = own.groupBy("lot", "text").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    return numbered.select("text", F.pmod(F.xxhash64("lot", "copy"), F.lit(workers)).alias("worker"))
+    lessons = numbered.select("text", F.pmod(F.xxhash64("lot", "copy"), F.lit(workers)).alias("worker"))
+    return lessons.withColumn("team", F.col("worker") % max(_LEAST_TEAMS, math.ceil(workers / _TEAM_SIZE)))
+
+
+def _ids_by_worker(team: pa.Table, speller: Speller) -> Iterator[tuple[int, Ragged]]:
+    """Each worker of a team with the subword ids of its texts, in the order of the texts."""
+    team = team.sort_by([("worker", "ascending"), ("text", "ascending")])
+    (distinct, parts), workers = word_tokens(team), team["worker"].to_numpy()
+    spellings, _ = speller.spell(distinct)
+    ids = Ragged.concatenate([_spell_out(tokens, spellings) for tokens in parts])
+    for start, end in pairwise(run_offsets(workers)):
+        own = ids.values[ids.offsets[start] : ids.offsets[end]]
+        yield int(workers[start]), Ragged.from_lengths(own, ids.lengths[start:end])
+
+
+def _changed_blocks(weights: np.ndarray, improved: np.ndarray, tokens: int) -> Columns:
+    """The blocks that a worker has changed, its number of tokens, and that number times each change in a block."""
+    changed = np.flatnonzero(improved != weights)
+    # Every worker reports block 0, which therefore counts the tokens of all.
+    is_reported = np.zeros(math.ceil(len(weights) / _BLOCK), bool)
+    is_reported[0] = is_reported[changed // _BLOCK] = True
+    blocks = np.flatnonzero(is_reported)
+    # The last block may reach beyond the weights. What it holds there is never used.
+    places = np.minimum(blocks * _BLOCK + np.arange(_BLOCK)[:, None], len(weights) - 1)
+    return blocks, np.full(len(blocks), tokens), *((improved.take(places) - weights.take(places)) * tokens)
 
 
 def _train_round(model: LanguageModel, lessons: DataFrame, learning_rate: float) -> np.ndarray:
     """The workers' weights, averaged by their numbers of tokens."""
     speller, lexicon, network, weights = model.speller, model.lexicon, model.network, model.weights
 
-    def improve(lesson: pa.Table) -> Columns:
-        distinct, parts = word_tokens(lesson.sort_by("text"))
-        ids = _spell_out(Ragged.concatenate(parts), speller.spell(distinct)[0])
-        improved = network.train(weights, lexicon.windows(network, ids), learning_rate, lesson["worker"][0].as_py())
-        changes = np.pad(improved - weights, (0, -len(weights) % _BLOCK)).reshape(-1, _BLOCK) * len(ids.values)
-        # Every worker reports block 0, which therefore counts the tokens of all.
-        blocks = np.union1d(0, np.flatnonzero(changes.any(axis=1)))
-        return blocks, np.full(len(blocks), len(ids.values)), *np.ascontiguousarray(changes[blocks].T)
+    def improve(team: pa.Table) -> Columns:
+        windows = {worker: lexicon.windows(network, ids) for worker, ids in _ids_by_worker(team, speller)}
+        reports = [
+            _changed_blocks(weights, improved, int(np.count_nonzero(own.scored)))
+            for own, improved in zip(windows.values(), network.train_copies(weights, windows, learning_rate))
+        ]
+        return [np.concatenate(column) for column in zip(*reports)]
 
     names = [f"change_{place}" for place in range(_BLOCK)]
     schema = ", ".join(["block bigint", "tokens bigint", *(f"{name} float" for name in names)])
     sums = (F.sum(name).alias(name) for name in ("tokens", *names))
-    totals = map_groups(lessons, ["worker"], improve, schema).groupBy("block").agg(*sums).toArrow().sort_by("block")
+    totals = map_groups(lessons, ["team"], improve, schema).groupBy("block").agg(*sums).toArrow().sort_by("block")
     if not len(totals):
         return weights
     changes = np.zeros((math.ceil(len(weights) / _BLOCK), _BLOCK))

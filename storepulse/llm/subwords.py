@@ -15,7 +15,9 @@ from storepulse.llm.arrays import Ragged
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Merges stay within a run of letters, digits or other signs. Runs are bounded because merging is quadratic.
-_MERGE_UNIT = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
+_LONGEST_RUN = 64
+_RUN = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
+_BOUNDED_RUN = _RUN.replace("+", f"{{1,{_LONGEST_RUN}}}")
 
 
 class Subwords:
@@ -28,19 +30,30 @@ class Subwords:
         self._ranks = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
 
     def __len__(self) -> int:
-        return len(_load(self._ranks)[1])
+        return len(_load(self._ranks, _RUN)[1])
 
     def spell(self, words: pa.Array) -> Ragged:
         """The ids of each word, which must not be empty or contain a space. The first id carries a leading space."""
-        encoding, opens_word = _load(self._ranks)
+        # Counting makes a pattern much slower, and only a long word can reach the bound.
+        is_long = pc.greater(pc.binary_length(words), _LONGEST_RUN)
+        spellings = pa.repeat(b"", len(words))
+        for pattern, chosen in ((_RUN, pc.invert(is_long)), (_BOUNDED_RUN, is_long)):
+            if chosen.true_count:
+                spellings = pc.replace_with_mask(spellings, chosen, self._merge(words.filter(chosen), pattern))
+        return Ragged.from_binary(spellings, np.int32)
+
+    def _merge(self, words: pa.Array, pattern: str) -> pa.Array:
+        encoding, opens_word = _load(self._ranks, pattern)
         text = Ragged.from_binary(pc.binary_join_element_wise("", words, " ")).values.tobytes().decode()
         ids = encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-        return Ragged(ids, np.append(np.flatnonzero(opens_word[ids]), len(ids)))
+        return Ragged(ids, np.append(np.flatnonzero(opens_word.take(ids)), len(ids))).to_binary()
 
 
 @cache
-def _load(content: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _load(content: bytes, pattern: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, content.splitlines())}
     opens_word = np.zeros(max(ranks.values()) + 1, bool)
     opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
-    return tiktoken.Encoding("subwords", pat_str=_MERGE_UNIT, mergeable_ranks=ranks, special_tokens={}), opens_word
+    # Without a special token, tiktoken finds an empty one at every character. No text of words has two spaces in a row.
+    unused = {"  ": len(opens_word)}
+    return tiktoken.Encoding("subwords", pat_str=pattern, mergeable_ranks=ranks, special_tokens=unused), opens_word

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import Ragged
 from storepulse.llm.tasks import Columns, map_texts, pieces
-from storepulse.llm.words import is_word_byte, lowered_bytes, marked_runs
+from storepulse.llm.words import is_word_byte
 from storepulse.sources.storage import stored
 
 # The token that ends every text. No word is empty, so it cannot be mistaken for one.
@@ -24,6 +24,9 @@ PIECE_BYTES = 16 << 20
 _CONTENDERS_PER_PLACE = 100
 _LONGEST_FREQUENT_WORD = 64
 
+# Turns A to Z into lower case, and all white space into spaces.
+_FOLDING = bytes(byte if is_word_byte(byte) else ord(" ") for byte in range(256)).lower()
+
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -52,15 +55,20 @@ def word_tokens(batch: pa.RecordBatch | pa.Table) -> tuple[pa.Array, list[Ragged
     """
     words, layouts = [], []
     for piece in pieces(batch):
-        content = lowered_bytes(piece["text"])
-        in_word = is_word_byte(content.values)
-        runs = marked_runs(content.with_values(in_word))
-        lengths = np.insert(runs.ends - runs.starts, runs.offsets[1:], len(END))
-        words.append(Ragged.from_lengths(content.values[in_word], lengths).to_binary().view(pa.string()))
-        layouts.append(np.diff(runs.offsets) + 1)
+        # Each token is cut out with the space behind it. Dropping only the other spaces leaves long stretches to copy.
+        texts = piece["text"].cast(pa.string()).fill_null("")
+        content = Ragged.from_binary(pc.binary_join_element_wise(texts, END, "", " "))
+        folded = np.frombuffer(content.values.tobytes().translate(_FOLDING), np.uint8)
+        keep = folded != ord(" ")
+        keep[1:] |= keep[:-1].copy()
+        keep[content.offsets[1:] - 1] = True
+        kept = folded[keep]
+        spaced = Ragged(kept, np.append(0, np.flatnonzero(kept == ord(" ")) + 1))
+        words.append(spaced.to_binary())
+        layouts.append(np.diff(np.flatnonzero(spaced.lengths == len(END) + 1), prepend=-1))
     encoded = pc.dictionary_encode(pa.chunked_array(words)).chunks
     tokens = [Ragged.from_lengths(chunk.indices.to_numpy(), counts) for chunk, counts in zip(encoded, layouts)]
-    return encoded[0].dictionary, tokens
+    return pc.binary_slice(encoded[0].dictionary, 0, -1).view(pa.string()), tokens
 
 
 def count_words(texts: DataFrame) -> WordCounts:

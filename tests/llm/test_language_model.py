@@ -17,6 +17,7 @@ from storepulse.llm.arrays import Ragged
 from storepulse.llm.attention import FIRST_TOKEN, AttentionNetwork
 from storepulse.llm.language_model import Lexicon, Training, fit_language_model, score_texts
 from storepulse.llm.subwords import Subwords
+from storepulse.llm.tasks import map_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
 
 TINY = AttentionNetwork(symbols=12, classes=4, width=3, hidden=5, stride=4)
@@ -115,6 +116,39 @@ def test_a_training_step_holds_few_arrays_at_once():
     assert peak < 2_400_000
 
 
+def test_copies_trained_together_learn_what_each_learns_alone():
+    lexicon, weights, draw = Lexicon.from_counts(np.arange(10) ** 3, TINY), random_weights(), np.random.default_rng(4)
+    lessons = {
+        seed: lexicon.windows(TINY, Ragged.from_lengths(draw.integers(0, 10, 7 * texts), [7] * texts))
+        for seed, texts in {5: 32, 0: 150, 9: 1, 2: 70}.items()
+    }
+    for (seed, lesson), together in zip(lessons.items(), TINY.train_copies(weights, lessons, 0.02), strict=True):
+        assert together == pytest.approx(TINY.train(weights, lesson, 0.02, seed))
+
+
+def test_extreme_logits_are_bounded():
+    weights, batch = 8 * random_weights().astype(np.float32), windows([1, 2, 3, 4, 5, 6, 7, 8, 9, 0] * 5)
+    assert -80 - math.log(TINY.classes) < TINY.log_probabilities(weights, batch).min() < -79
+    assert np.isfinite(TINY.gradient(weights, batch)).all()
+
+
+def test_many_workers_form_teams_and_learn_the_same(spark, monkeypatch):
+    docs, groups = documents(spark, [prose(str(row), 20) for row in range(600)]), []
+
+    def note_groups(rows, keys, work, schema):
+        groups.append(rows.select(*keys).distinct().count())
+        return map_groups(rows, keys, work, schema)
+
+    def fit() -> np.ndarray:
+        return fit_language_model(docs, Subwords(), training=Training(rounds=1, worker_words=180)).weights
+
+    monkeypatch.setattr(language_model, "map_groups", note_groups)
+    in_teams = fit()
+    assert groups == [32]
+    monkeypatch.setattr(language_model, "_TEAM_SIZE", 1)
+    assert np.allclose(in_teams, fit(), rtol=0, atol=1e-6) and groups == [32, 70]
+
+
 def test_workers_do_not_spell_frequent_words_again(spark, monkeypatch):
     model = fit_language_model(documents(spark, ["the cat sat", "the dog ran"]), Subwords())
     tokens, spelled, spell = pa.array(["cat", "unheard", "", "the", "日本語"]), [], Subwords.spell
@@ -149,6 +183,14 @@ def test_words_are_spelled_alike_alone_and_together():
     assert [together[row].tolist() for row in range(len(together))] == [spelled[0].tolist() for spelled in alone]
 
 
+def test_merges_stop_after_64_characters_of_a_run():
+    subwords = Subwords()
+    words = pa.array([(run * 130)[:size] for run in ("tion", "é", "12", "=", "a1-") for size in (1, 32, 64, 65, 130)])
+    expected = subwords._merge(words, r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}")
+    assert subwords.spell(words).to_binary() == expected
+    assert len(subwords.spell(words[:0])) == 0
+
+
 def test_word_order_is_learned_and_odd_rows_are_counted(spark):
     phrases = ["the cat sat down", "a dog ran off", "my bird flew home", "our fish swam away"]
     training = [" ".join(random.Random(row).choices(phrases, k=100)) for row in range(300)] + ODD_TEXTS * 2
