bitmap_visitors_job: keep each bitmap once, in the table it is counted from

Symptom: The job took 532 CPU seconds per GB of log lines to keep one count per hour.
Evidence: Every word went into RocksDB and then into a Parquet table; the stateful query ran without adaptive execution, so 219 tasks read back 73 hours, and every view was hashed anew.
Fix: OR each micro-batch's distinct viewers straight into the word table, which is safe to replay; output folders with the earlier state layout are refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 245 s, shuffle 0.02 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 80 MB; at 6 GB of input CPU 791 -> 455 s, shuffle 0.10 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 143 -> 117 MB; with hot keys, at 1 GB of input CPU 694 -> 256 s, shuffle 0.02 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 80 MB.

@@ -28,6 +28,8 @@ DASHBOARD_SCHEMA = "window_end timestamp, views bigint, visitors bigint, top_ite
 CATEGORY_VISITORS_SCHEMA = "window_end timestamp, category_id bigint, views bigint, visitors bigint"
 SESSION_SCHEMA = "user_id bigint, first_ts timestamp, last_ts timestamp, n_events bigint, views bigint, buys bigint"
 
+_WORD_SCHEMA = "window_end timestamp, word bigint, bits bigint, window_no bigint"
+
 
 def page_views(
     spark: SparkSession, source: str, output: str, size: timedelta = HOUR, options: RunOptions = BACKLOG
@@ -71,22 +73,26 @@ def bitmap_visitors(
     """Keep a running visitor count per window in the table ``visitors``, from a bitmap of ``2^size_log2`` bits.
 
     The state of a window never outgrows its bitmap, however many users come. Users who share a bit count once.
+    Setting a bit again changes nothing, so a micro-batch can safely be replayed.
     """
-    job = StreamJob(spark, "bitmap_visitors", output, options, size=size, size_log2=size_log2, multiplier=multiplier)
+    pinned = {"size": size, "size_log2": size_log2, "multiplier": multiplier, "state": _WORD_SCHEMA}
+    job = StreamJob(spark, "bitmap_visitors", output, options, **pinned)
     totals = WindowTable(job, "visitors", METRIC_SCHEMA)
-    word_schema = "window_end timestamp, word bigint, set_bits int, window_no bigint"
-    bitmaps = UpsertTable(spark, job.path("state/visitors"), word_schema, ["window_end", "word"], "window_no")
-
-    def count_set_bits(changed: DataFrame, _: int) -> None:
-        with cached(changed.withColumn("window_no", period_number("window_end", size))) as words:
-            bitmaps.upsert(words)
-            counts = bitmaps.read_days_of(words).groupBy("window_end").agg(F.sum("set_bits").alias("cnt"))
+    word_key = ["window_end", "word"]
+    bitmaps = UpsertTable(spark, job.path("state/visitors"), _WORD_SCHEMA, word_key, "window_no")
+
+    def set_and_count_bits(viewers: DataFrame, _: int) -> None:
+        offsets = viewers.distinct().withColumn("offset", bit_offset(F.col("user_id"), size_log2, multiplier))
+        words = bitmap_words(offsets, ["window_end"], "offset")
+        with cached(words.withColumn("window_no", period_number("window_end", size))) as arrived:
+            both = arrived.unionByName(bitmaps.read_days_of(arrived).join(arrived, word_key, "left_semi"))
+            bitmaps.upsert(both.groupBy(*word_key, "window_no").agg(F.bit_or("bits").alias("bits")))
+            counts = bitmaps.read_days_of(arrived).groupBy("window_end").agg(F.sum(F.bit_count("bits")).alias("cnt"))
             totals.upsert(traffic.as_metric(counts, "uv"))
 
     views = traffic.views(log_event_stream(job, BEHAVIOR, source))
-    offsets = views.withColumn("offset", bit_offset(F.col("user_id"), size_log2, multiplier))
-    words = bitmap_words(offsets, [tumbling(size)], "offset").withColumn("set_bits", F.bit_count("bits"))
-    job.for_each_batch("visitors", words.select(window_end(), F.col("word").cast("long"), "set_bits"), count_set_bits)
+    viewers = views.select(tumbling(size), "user_id").select(window_end(), "user_id")
+    job.for_each_batch("visitors", viewers, set_and_count_bits)
     job.run()
     return totals.read()
 
