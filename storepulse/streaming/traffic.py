traffic_dashboard_stream: update the streaming state once per micro-batch

Symptom: The dashboard took 1,243 CPU seconds per GB of shop events.
Evidence: The state stage ran twice over the same 1,965,814 rows (22 and 21 JVM seconds), because a batch that is still partitioned by its grouping keys misses the cache on its second use in a plan.
Fix: Turn the tallies into per-hour figures inside the stream, so the keys end there and the merge finds the cached batch; stored state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 500 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2821 -> 1703 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 604 -> 423 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -106,20 +106,24 @@ def traffic_dashboard(spark: SparkSession, source: str, output: str, options: Ru
     dashboard = WindowTable(job, "dashboard", DASHBOARD_SCHEMA)
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        is_user, is_item = ((F.col("per") == name) & F.col("id").isNotNull() for name in ("user_id", "item_id"))
-        parts = changed.groupBy(window_end()).agg(
-            F.max(F.when(F.col("per") == "hour", F.col("cnt"))).alias("views"),
-            F.count_if(is_user & F.col("is_new")).alias("visitors"),
-            F.min(F.when(is_item, F.struct((-F.col("cnt")).alias("minus_cnt"), "id"))).alias("leader"),
-        )
         merged = {"views": F.max("views"), "visitors": F.sum("visitors"), "leader": F.min("leader")}
+        parts = changed.groupBy("window_end").agg(*(value.alias(name) for name, value in merged.items()))
         leader = {"top_item_id": F.col("leader.id"), "top_item_views": -F.col("leader.minus_cnt")}
         dashboard.upsert(dashboard.accumulate(parts, batch_id, **merged).withColumns(leader).drop("leader"))
 
     views = traffic.views(table_stream(job, SHOP_EVENTS, source)).withColumn("hour", F.lit(0).cast("bigint"))
     tallied = views.unpivot("ts", ["hour", "user_id", "item_id"], "per", "id")
     counts = aggregate_noting_new(tallied, [tumbling(HOUR), "per", "id"], F.count("*").alias("cnt"))
-    job.for_each_batch("dashboard", counts, update)
+    is_user, is_item = ((F.col("per") == name) & F.col("id").isNotNull() for name in ("user_id", "item_id"))
+    # The grouping keys end here. A micro-batch that is still partitioned by them misses the cache when a plan uses
+    # it twice, and the whole state update would run again.
+    figures = counts.select(
+        window_end(),
+        F.when(F.col("per") == "hour", F.col("cnt")).alias("views"),
+        (is_user & F.col("is_new")).cast("bigint").alias("visitors"),
+        F.when(is_item, F.struct((-F.col("cnt")).alias("minus_cnt"), "id")).alias("leader"),
+    )
+    job.for_each_batch("dashboard", figures, update)
     job.run()
     return dashboard.read()
 

@@ -3,8 +3,32 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+from pyspark.sql.streaming import DataStreamWriter
+
+from storepulse.sources.tables import SHOP_EVENTS
 from storepulse.streaming import traffic
-from tests.support import rows_of
+from tests.support import numbered, rows_of, write_parquet
+
+
+@pytest.fixture
+def started_queries(monkeypatch):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    return queries
+
+
+def dashboard_after(folders, views: list[tuple]) -> Counter:
+    """Deliver a file of ``(user_id, item_id, second)`` and run the job on it."""
+    folders.files += 1
+    events = numbered(((user, item, 1, "pv", second) for user, item, second in views), 1000 * folders.files)
+    write_parquet(Path(folders.source, f"{folders.files}.parquet"), SHOP_EVENTS.schema, events)
+    return rows_of(folders.run(traffic.traffic_dashboard))
 
 
 def files_per_partition(folders, table: str) -> list[int]:
@@ -30,3 +54,20 @@ def test_bitmaps_merge_repeated_late_and_odd_lines_across_runs(folders):
     folders.add_text(["", "5,7,1,pv,"])
     assert rows_of(folders.run(traffic.bitmap_visitors)) == expected
     assert folders.written("quarantine/behavior", "reason") == Counter([("bad_id",), ("empty",), ("bad_time",)])
+
+
+def test_the_dashboard_updates_each_tally_once_per_batch(folders, started_queries):
+    for _ in range(2):
+        dashboard_after(folders, [(1, 7, 0), (2, 7, 5)])
+        (progress,) = started_queries[-1].recentProgress
+        assert progress.stateOperators[0].numRowsUpdated == 4
+
+
+def test_the_dashboard_merges_null_repeated_and_late_views_across_runs(folders):
+    assert dashboard_after(folders, [(1, 7, None)]) == Counter()
+
+    views = [(0, 9, 0), (0, 9, 0), (-1, 0, 1), (None, None, 2), (None, None, 3), (9, None, 4), (None, None, 3600)]
+    assert dashboard_after(folders, views) == Counter([(3600, 6, 3, 9, 2), (7200, 1, 0, None, None)])
+
+    late = [(0, 0, 3599), (5, None, 10)]
+    assert dashboard_after(folders, late) == Counter([(3600, 8, 4, 0, 2), (7200, 1, 0, None, None)])
