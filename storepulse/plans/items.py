hot_items_without_fraud: rule out hopeless items before the sliding sums

Symptom: The leaderboard shuffled 114 MB for 53 MB of input.
Evidence: 88 MB of that were running-sum edges (4.5 million rows) and spans of every viewed item, although only five items per window are kept.
Fix: Count views per item and half hour, drop the items that provably cannot reach fifth place, and rank the rest in a second scan; the shortlist is used only if it measures small enough to broadcast.
Effect: at 1 GB of input CPU 363 -> 257 s, shuffle 1.11 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.70 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 1188 -> 704 s, shuffle 6.58 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 4.17 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 310 -> 233 s, shuffle 0.96 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.66 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -9,6 +9,7 @@ from storepulse.functions.times import HOUR, SHOP_ZONE, local_day, micros, perio
 from storepulse.operators.patterns import followed_by
 from storepulse.operators.ranking import leaderboards, rank_spans, text_reports, top_n
 from storepulse.operators.sketches import frequent_items
+from storepulse.operators.shortlists import shortlisted
 from storepulse.operators.skew import lookup_join
 from storepulse.operators.windows import EXTENT, EXTENT_SCHEMA, Windows, pane_counts, sum_into_spans, window_totals
 from storepulse.plans.traffic import BUY, LAST_HOUR, VIEW, views
@@ -104,6 +105,11 @@ def hot_items(events: DataFrame, windows: Windows = LAST_HOUR, n: int = TOP_ITEM
     return leaderboards(item_panes(events, windows), windows, "item_id", n)
 
 
+def contending_views(events: DataFrame, windows: Windows = LAST_HOUR, n: int = TOP_ITEMS) -> DataFrame:
+    """The views without those of clear outsiders. :func:`hot_items` with the same windows and ``n`` is unchanged."""
+    return shortlisted(item_views(events), windows, "item_id", n)
+
+
 def item_reports(boards: DataFrame) -> DataFrame:
     """Item leaderboards as one text block per window."""
     return text_reports(boards, "item_id", key_label="item", count_label="views")

@@ -43,7 +43,8 @@ def hot_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_without_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five without the views of users who passed the ad-click cap on the same day."""
     blacklist = ads.blacklist(ads.dated_clicks(AD_CLICK_EVENTS.read(spark, data_dir)))
-    return items.hot_items(items.without_blacklisted(SHOP_EVENTS.read(spark, data_dir), blacklist))
+    honest = items.without_blacklisted(SHOP_EVENTS.read(spark, data_dir), blacklist)
+    return items.hot_items(items.contending_views(honest))
 
 
 def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
